@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymart.analytics import census, hosts, lifecycle, sampling, supply
 from staymart.sources.market import Market
-from staymart.sources.store import DATAMART, Warehouse
+from staymart.sources.store import DATAMART, publish
 
 
 def lga_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,6 @@ def host_transfer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_listing_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a tenth of each neighbourhood's listings with their whole history, for exploration."""
-    snapshots, warehouse = Market(spark, data_dir).snapshots, Warehouse.of(spark)
-    drawn = warehouse.table(DATAMART, "sample_draws").replace(sampling.draw_listings(snapshots))
-    warehouse.table(DATAMART, "sample_snapshots").replace(sampling.panel(snapshots, drawn))
+    drawn, panel = sampling.draw_panel(Market(spark, data_dir).snapshots)
+    publish(panel, DATAMART, "listing_sample")
     return drawn

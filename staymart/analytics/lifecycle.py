@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staymart.functions.measures import booked_nights, if_active, is_active
 from staymart.functions.months import month_label, month_start
 from staymart.operators.graphs import connected_components, trace_roots
-from staymart.operators.joins import attach
+from staymart.operators.joins import attach_salted
 from staymart.operators.nearest import nearest_match
 from staymart.sources.scratch import materialise
 from staymart.warehouse.current import current_rows, latest_month, month_before, timeline
@@ -128,7 +128,8 @@ def lineage(snapshots: DataFrame) -> DataFrame:
         .drop("count")
     )
     themselves = origins.withColumns({"listing_id": F.col("origin_id"), "generation": F.lit(0)})
-    return attach(descendants, origins, ["origin_id"], "inner").unionByName(themselves)
+    families = origins.where(F.col("family_size") > 1)
+    return attach_salted(descendants, families, ["origin_id"], "family_size").unionByName(themselves)
 
 
 def transfer_networks(snapshots: DataFrame) -> DataFrame:
@@ -138,8 +139,11 @@ def transfer_networks(snapshots: DataFrame) -> DataFrame:
     all of them pairwise, with one edge per host. Only hosts with such an edge enter the iteration.
     """
     holdings = materialise(snapshots.select("listing_id", "host_id").dropna().distinct())
-    anchors = holdings.groupBy("listing_id").agg(F.min("host_id").alias("anchor"))
-    ties = materialise(attach(holdings, anchors, ["listing_id"]).groupBy("host_id", "anchor").count())
+    anchors = holdings.groupBy("listing_id").agg(
+        F.min("host_id").alias("anchor"), F.count("*").alias("holders")
+    )
+    holdings = attach_salted(holdings, anchors, ["listing_id"], "holders")
+    ties = materialise(holdings.groupBy("host_id", "anchor").count())
     components = connected_components(ties.select("host_id", "anchor").toDF("a", "b"))
 
     # A listing is counted at its anchor, and so once per network.
@@ -155,4 +159,4 @@ def transfer_networks(snapshots: DataFrame) -> DataFrame:
         F.count("*").alias("network_hosts"),
         F.sum("listings").alias("network_listings"),
     )
-    return attach(hosts, networks, ["leader"]).drop("leader", "listings")
+    return attach_salted(hosts, networks, ["leader"], "network_hosts").drop("leader", "listings")

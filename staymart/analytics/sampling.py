@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.joins import attach
+from staymart.operators.joins import HOT_ROWS, attach_salted
 from staymart.operators.ranking import number_within
 from staymart.sources.scratch import materialise
 
@@ -13,31 +13,29 @@ STRATUM = "listing_neighbourhood"
 BAND_BITS = 10
 
 
-def draw_listings(snapshots: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
+def draw_panel(snapshots: DataFrame, one_in: int = 10, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Draw exactly one in `one_in` listings of every neighbourhood, rounded up.
 
-    Listings are drawn in the order of a seeded hash of their id. That gives all the same chance,
-    and the same sample for any row order or partitioning, and after any task failure.
+    Returns the drawn listings, and all their readings with a `sample_weight`. Listings are drawn in
+    the order of a seeded hash of their id. That gives all the same chance, and the same sample for
+    any row order or partitioning, and after any task failure.
     """
+    readings = snapshots.where(F.col("listing_id").isNotNull())
     listings = materialise(
-        snapshots.where(F.col("listing_id").isNotNull())
-        .groupBy("listing_id")
+        readings.groupBy("listing_id")
         .agg(F.min(F.lower(STRATUM)).alias(STRATUM), F.count("*").alias("row_count"))
         .withColumn("ticket", F.xxhash64(F.lit(seed), "listing_id"))
         .withColumn("band", F.shiftright("ticket", 64 - BAND_BITS))
     )
-    queue = number_within(listings, [STRATUM], "band", ["ticket", "listing_id"], "draw_no")
-    quota = F.ceil(F.col("group_size") / one_in)
-    return queue.where(F.col("draw_no") <= quota).select(
-        STRATUM,
-        "draw_no",
-        "listing_id",
-        F.col("group_size").alias("stratum_listings"),
-        (F.col("group_size") / quota).alias("sample_weight"),
-        "row_count",
+    quota = F.ceil(F.col("stratum_listings") / one_in)
+    is_drawn = F.col("draw_no") <= quota
+    # Hot listings stay in the table even if not drawn, so that the join below knows to spread them.
+    queue = materialise(
+        number_within(listings, [STRATUM], "band", ["ticket", "listing_id"], "draw_no")
+        .withColumnRenamed("group_size", "stratum_listings")
+        .withColumn("sample_weight", F.col("stratum_listings") / quota)
+        .where(is_drawn | (F.col("row_count") >= HOT_ROWS))
+        .select(STRATUM, "draw_no", "listing_id", "stratum_listings", "sample_weight", "row_count")
     )
-
-
-def panel(snapshots: DataFrame, drawn: DataFrame) -> DataFrame:
-    """All readings of the drawn listings, each with its `sample_weight`."""
-    return attach(snapshots, drawn.select("listing_id", "sample_weight"), ["listing_id"], "inner")
+    panel = attach_salted(readings, queue.drop(STRATUM), ["listing_id"], "row_count")
+    return queue.where(is_drawn), panel.where(is_drawn).select(*readings.columns, "sample_weight")

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import (
@@ -12,9 +12,10 @@ from staymart.functions.measures import (
     is_on_offer,
     revenue,
 )
-from staymart.operators.joins import attach
+from staymart.operators.joins import attach_salted
 from staymart.operators.quantiles import MEDIAN, cumulate, quantile
 from staymart.operators.ranking import number_rows
+from staymart.sources.scratch import materialise
 from staymart.warehouse.current import KEY, REVENUE_INPUTS, current_rows
 from staymart.warehouse.marts import PROPERTY
 
@@ -62,25 +63,57 @@ def price_positions(snapshots: DataFrame) -> DataFrame:
     positions = histogram.select(
         *PEERS,
         "price",
+        "count",
         F.col("weight_total").alias("peer_count"),
         quantile("price", MEDIAN, peers).alias("peer_median"),
         (cheaper / F.col("weight_total")).alias("cheaper_share"),
         (~F.col("price").between(low - fence, high + fence)).alias("is_outlier"),
     )
-    return attach(offers, positions, [*PEERS, "price"]).select(
+    return attach_salted(offers, positions, [*PEERS, "price"], "count").select(
         *KEY, "price", "peer_count", "peer_median", "cheaper_share", "is_outlier"
     )
 
 
+def _appearances(rows: DataFrame, identifier: str, name: str) -> DataFrame:
+    """One row, with `name` set to 1, for each id and each cell of the cube in which it appears.
+
+    The months of an id travel as one array until the last step. The shuffles therefore carry four
+    rows per id where a plain cube of distinct counts would carry eight per id and month.
+    """
+    place, room = CUBE[:2]
+    subtotals = [[identifier, *kept] for kept in ([place, room], [place], [room], [])]
+    months = F.array_distinct(F.flatten(F.collect_set("months")))
+    return (
+        rows.where(F.col(identifier).isNotNull())
+        .groupBy(identifier, place, room)
+        .agg(F.sort_array(F.collect_set("month_year")).alias("months"))
+        .groupingSets(subtotals, identifier, place, room)
+        .agg(F.grouping_id().alias("level"), months.alias("months"))
+        .withColumn("month_year", F.explode(F.array_append("months", F.lit(None).cast("string"))))
+        .select(
+            (2 * F.col("level") + F.col("month_year").isNull().cast("int")).alias("grouping_level"),
+            *CUBE,
+            F.lit(1).alias(name),
+        )
+    )
+
+
 def revenue_cube(snapshots: DataFrame) -> DataFrame:
     """Supply, hosts and revenue for all eight subtotals of neighbourhood, room type and month."""
-    rows = current_rows(snapshots, "host_id", *CUBE[:2], *REVENUE_INPUTS)
-    cube = rows.cube(*CUBE).agg(
-        F.grouping_id().alias("grouping_level"),
-        F.count("*").alias("listing_months"),
-        F.count_if(is_active()).alias("active_months"),
-        F.count_distinct("listing_id").alias("listings"),
-        F.count_distinct("host_id").alias("hosts"),
-        F.sum(earned_revenue()).alias("revenue"),
+    rows = materialise(current_rows(snapshots, "host_id", *CUBE[:2], *REVENUE_INPUTS))
+    additive = {
+        "listing_months": F.count("*"),
+        "active_months": F.count_if(is_active()),
+        "revenue": F.sum(earned_revenue()),
+    }
+    cells = rows.groupBy(*CUBE).agg(*(total.alias(name) for name, total in additive.items()))
+    totals = cells.cube(*CUBE).agg(
+        F.grouping_id().alias("grouping_level"), *(F.sum(name).alias(name) for name in additive)
+    )
+    measures = "listing_months", "active_months", "listings", "hosts", "revenue"
+    return (
+        totals.unionByName(_appearances(rows, "listing_id", "listings"), allowMissingColumns=True)
+        .unionByName(_appearances(rows, "host_id", "hosts"), allowMissingColumns=True)
+        .groupBy("grouping_level", *CUBE)
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
     )
-    return cube.select("grouping_level", *(name for name in cube.columns if name != "grouping_level"))

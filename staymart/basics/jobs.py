@@ -141,7 +141,7 @@ def join_census(spark: SparkSession, data_dir: str) -> DataFrame:
     census = star.dim_census(market.medians).select(
         F.col("clean_lga_code").alias("lga_code"), "median_age", "median_rent_weekly"
     )
-    fact = star.fact_table(market.snapshots, market.codes)
+    fact = star.fact_table(star.listing_links(market.snapshots, market.codes))
     return attach(fact, census.dropna(subset=["lga_code"]), ["lga_code"])
 
 

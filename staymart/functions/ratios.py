@@ -21,8 +21,9 @@ def _nearest_integer(numerator: Column, divisor: Column) -> Column:
 def rounded_ratio(numerator: Column, divisor: Column, places: int = 2) -> Column:
     """`numerator / divisor` as a double with at most six places, ties away from zero."""
     scale = 10**places
-    units = _nearest_integer(numerator.cast(WIDE_INTEGER) * scale, divisor)
-    return (units / scale).cast("double")
+    remainder = F.try_mod(numerator, divisor).cast(WIDE_INTEGER)
+    whole = F.try_divide(numerator - remainder, divisor)
+    return (whole + _nearest_integer(remainder * scale, divisor) / scale).cast("double")
 
 
 def percentage(part: Column, whole: Column) -> Column:

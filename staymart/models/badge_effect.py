@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import has_badge, plausible_nights
-from staymart.warehouse.current import REVENUE_INPUTS, current_rows, timeline
+from staymart.warehouse.current import REVENUE_INPUTS, current_rows, month_before, timeline
 
 OUTCOMES = ("booked_nights", "revenue")
 
@@ -40,35 +40,37 @@ def _host_months(snapshots: DataFrame) -> DataFrame:
 
 
 def _changes(hosts: DataFrame) -> DataFrame:
-    """From every second-or-later month without the badge, each outcome's change per event month."""
-    months = timeline("host_id")
+    """Each outcome's change per event month, from every second month in a row without the badge."""
+    months, state = timeline("host_id"), F.struct("month", "badge", *OUTCOMES)
 
-    def shifted(name: str, by: int) -> Column:
-        unbroken = F.lead("month", by).over(months) == F.col("month") + by
-        return F.when(unbroken, F.lead(name, by).over(months))
+    def at(event_month: int) -> Column:
+        other = F.lead(state, event_month + 1).over(months)
+        return other.withField("event_month", F.lit(event_month).cast("bigint"))
 
-    def observation(outcome: str, event_month: int) -> Column:
-        badges = (shifted("badge", by) for by in range(1, max(event_month, 0) + 2))
+    def is_on_time(event: Column) -> Column:
+        return event["month"] == F.col("month") + event["event_month"] + 1
+
+    def badged_by(event_month: Column) -> Column:
+        return F.exists("events", lambda e: e["badge"] & (e["event_month"] <= event_month))
+
+    def change(outcome: str) -> Column:
         return F.struct(
             F.lit(outcome).alias("outcome"),
-            F.lit(event_month).cast("bigint").alias("months_since_badge"),
             F.col(outcome).alias("baseline"),
-            (shifted(outcome, event_month + 1) - F.col(outcome)).alias("change"),
-            (~F.array_contains(F.array(*badges), True)).alias("stays_without"),
+            (F.col("event")[outcome] - F.col(outcome)).alias("change"),
         )
 
-    observations = (observation(name, month) for name in OUTCOMES for month in EVENT_MONTHS)
+    since = F.col("event.event_month")
     return (
-        hosts.select(
-            "month",
-            "likeness",
-            (~F.col("badge") & ~shifted("badge", -1)).alias("eligible"),
-            shifted("badge", 1).alias("gains"),
-            F.array(*observations).alias("observations"),
-        )
+        hosts.withColumn("events", F.array(*map(at, EVENT_MONTHS)))
+        .withColumn("eligible", ~F.col("badge") & ~month_before("badge", months))
         .where("eligible")
-        .select("month", "likeness", "gains", F.inline("observations"))
-        .where(F.col("change").isNotNull() & (F.col("gains") | F.col("stays_without")))
+        .withColumn("events", F.filter("events", is_on_time))
+        .withColumn("event", F.explode("events"))
+        .withColumns({"gains": badged_by(F.lit(0)), "months_since_badge": since})
+        .where(F.col("gains") | ~badged_by(since))
+        .select("*", F.inline(F.array(*map(change, OUTCOMES))))
+        .where(F.col("change").isNotNull())
     )
 
 

@@ -27,7 +27,7 @@ def _signals() -> dict[str, Column]:
         "log_nights": F.log1p(plausible_nights()),
         "unrated": rating.isNull(),
         "rating_shortfall": F.when(rating.between(0, 100), 100 - rating),
-        "log_reviews": F.log1p(F.greatest(reviews, F.lit(0))),
+        "review_band": F.floor(F.log1p(reviews)),
         "newly_reviewed": reviews > month_before(reviews, months),
         "absent_last_month": month_before("month", months).isNull(),
         "superhost": has_badge(),
@@ -50,9 +50,10 @@ def fit_risk(months: DataFrame) -> GeneralizedLinearRegressionModel:
     passes cost the same for any size of market. Half an observation of each outcome is added, which
     keeps the fit defined when no listing, or every listing, has left.
     """
-    pooled = months.groupBy("signals", F.col("delisted").cast("double").alias("label")).count()
+    share = F.avg(F.col("delisted").cast("int"))
+    pooled = months.groupBy("signals").agg(share.alias("label"), F.count("*").alias("count"))
     no_signal = F.array_repeat(F.lit(0.0), len(_signals()))
-    prior = months.sparkSession.range(2).select(no_signal, "id", F.lit(0.5))
+    prior = months.sparkSession.range(1).select(no_signal, F.lit(0.5), F.lit(1))
     examples = materialise(pooled.union(prior)).withColumn("features", array_to_vector("signals"))
     solver = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-4)
     return solver.fit(examples)

@@ -20,26 +20,40 @@ from staymart.warehouse.current import REVENUE_INPUTS, current_rows, timeline
 SHARE_DECAY = 0.7
 
 
+def _autoregression(values: np.ndarray, order: int) -> tuple[np.ndarray, float]:
+    """Yule-Walker slopes, oldest lag first, and the noise variance. The fit is always stable."""
+    padded = np.concatenate([values, np.zeros(order)])
+    products = np.array([padded @ np.roll(padded, lag) for lag in range(order + 1)])
+    lags = np.arange(order)
+    slopes = np.linalg.lstsq(products[abs(lags - lags[:, None])], products[1:], rcond=None)[0]
+    noise = max(products[0] - slopes @ products[1:], 0.0) / max(len(values) - order - 1, 1)
+    return slopes[::-1], noise
+
+
+def _project(last_two: np.ndarray, slopes: np.ndarray, noise: float, steps: int) -> np.ndarray:
+    """Means and variances of the next `steps` values of a second-order recurrence."""
+    path, response = list(last_two), [0.0, 1.0]
+    for _ in range(steps):
+        path.append(slopes @ path[-2:])
+        response.append(slopes @ response[-2:])
+    return np.array([path[2:], noise * np.cumsum(np.square(response[1:-1]))])
+
+
 def extend_series(series: dict[int, float], months: range) -> tuple[np.ndarray, np.ndarray]:
     """Means and variances of a monthly series in the later `months`.
 
-    A second-order autoregression can follow a seasonal swing before a whole season has repeated,
-    and with Yule-Walker estimates it always returns to the mean instead of running away.
+    A year or less of history cannot tell a seasonal swing from a lasting shift. The forecast is the
+    average of a model for each: an autoregression that returns to the mean, and a damped trend.
     """
     known = sorted(series)
     values = np.interp(range(known[0], known[-1] + 1), known, [series[month] for month in known])
-    count, level = len(values), values.mean()
-    centred = np.concatenate([[0.0, 0.0], values - level])
-    lag0, lag1, lag2 = (centred[2:] @ centred[2 - lag : count + 2 - lag] for lag in range(3))
-    slopes = np.linalg.lstsq([[lag0, lag1], [lag1, lag0]], [lag2, lag1], rcond=None)[0]
-    noise = max(lag0 - slopes @ [lag2, lag1], 0.0) / max(count - 3, 1)
-
-    path, response = list(centred[-2:]), [0.0, 1.0]
-    for _ in range(known[-1], months[-1]):
-        path.append(slopes @ path[-2:])
-        response.append(slopes @ response[-2:])
-    variances = noise * np.cumsum(np.square(response[1:-1]))
-    return level + np.array(path[-len(months) :]), variances[-len(months) :]
+    centred = values - values.mean()
+    last_two, steps = np.append(0.0, centred)[-2:], months[-1] - known[-1]
+    (damping,), trend_noise = _autoregression(np.diff(values), order=1)
+    swing = _project(last_two, *_autoregression(centred, order=2), steps)
+    shift = _project(last_two, np.array([-damping, 1 + damping]), trend_noise, steps)
+    means, variances = ((swing + shift) / 2)[:, -len(months) :]
+    return values.mean() + means, variances
 
 
 def _by_month(values: dict[int, float]) -> Column:

@@ -49,7 +49,9 @@ def price_index(snapshots: DataFrame) -> DataFrame:
     # Nested so that it travels to the executors by value and they need not import this package.
     def solve(cells: pd.DataFrame) -> pd.DataFrame:
         months = cells[cells["month"] == cells["other"]].sort_values("month")
-        overlap = cells.pivot(index="month", columns="other", values="overlap").fillna(0).to_numpy()
+        row, column = (np.searchsorted(months["month"], cells[n]) for n in ("month", "other"))
+        overlap = np.zeros((len(months), len(months)))
+        overlap[row, column] = cells["overlap"]
         linked = np.arange(len(months)) == 0
         while not np.array_equal(reached := overlap[linked].any(axis=0), linked):
             linked = reached

@@ -2,8 +2,9 @@
 
 from math import log
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ PREDICTORS = (
     "review_scores_rating",
 )
 
-# Traits are hashed into this many coefficients, so the model's size does not grow with the market.
-TRAIT_SLOTS = 1 << 16
+# The model has a coefficient for at most this many of the commonest traits, whatever the market.
+MAX_TRAITS = 1 << 18
 # Suggested when there is nothing to learn from.
 DEFAULT_PRICE = 100
 NEGLIGIBLE = 1e-9
@@ -46,37 +47,34 @@ def _traits() -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=TRAIT_SLOTS, inputCol="traits", outputCol="features").transform(rows)
-
-
-def fit_prices(rows: DataFrame) -> LinearRegressionModel:
+def fit_prices(rows: DataFrame) -> PipelineModel:
     """Ridge regression of ln(price) on the traits of current rows with a price.
 
     Every month but the last has an effect of its own, so suggestions are at the last month's price
     level. Rows with equal traits are pooled into one weighted row, which leaves the least-squares
-    solution unchanged and lets the solver iterate over far fewer rows.
+    solution unchanged and leaves the solver far fewer rows.
     """
     pooled = materialise(
         rows.where(F.col("price") > 0)
         .groupBy("month", _traits().alias("traits"))
         .agg(F.avg(F.ln("price")).alias("label"), F.count("*").cast("double").alias("weight"))
     )
-    is_past = F.col("month") < pooled.agg(F.max("month")).scalar()
-    month = F.when(is_past, F.concat(F.lit("month="), "month"))
+    (last_month,) = pooled.agg(F.max("month")).first()
+    month = F.when(F.col("month") < last_month, F.concat(F.lit("month="), "month"))
     examples = pooled.select(
         F.array_compact(F.array_append("traits", month)).alias("traits"), "label", "weight"
     )
     prior = rows.sparkSession.range(1).select(
         F.array(), F.lit(log(DEFAULT_PRICE)), F.lit(NEGLIGIBLE)
     )
-    solver = LinearRegression(weightCol="weight", regParam=1e-3, tol=1e-5, solver="l-bfgs")
-    return solver.fit(_hashed(examples.union(prior)))
+    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+    regression = LinearRegression(weightCol="weight", regParam=1e-3)
+    return Pipeline(stages=[vocabulary, regression]).fit(examples.union(prior))
 
 
-def suggest_prices(rows: DataFrame, model: LinearRegressionModel) -> DataFrame:
+def suggest_prices(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Each row's price beside the model's. A trait that the model never saw has no effect."""
-    scored = model.transform(_hashed(rows.withColumn("traits", _traits())))
+    scored = model.transform(rows.withColumn("traits", _traits()))
     return scored.select("listing_id", "price", F.exp("prediction").alias("predicted_price"))
 
 

@@ -5,44 +5,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEYS = 20_000
+from staymart.sources.scratch import materialise
 
+HOT_ROWS = 50_000
+MAX_HOT_KEYS = 100_000
 
-def attach(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Add the columns of `per_key` to the rows with the same key. Null keys match each other.
+
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join the columns of `per_key` to the rows with the same key. Null keys match too.
 
     There is no broadcast hint: Spark broadcasts `per_key` if it measures it as small and shuffles
     otherwise. The null-safe condition gives both sides a shuffle of their own, which is the only
     plan shape in which adaptive execution splits a hot partition. A plain join straight onto an
     aggregate would reuse the aggregate's shuffle and leave the hot key in one task.
     """
-    renamed = per_key.withColumnsRenamed({key: f"_{key}" for key in keys})
-    same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-    return rows.join(renamed, same_key, how).drop(*(f"_{key}" for key in keys))
+    same_key = F.expr(" AND ".join(f"many.`{key}` <=> one.`{key}`" for key in keys))
+    added = (f"one.`{name}`" for name in per_key.columns if name not in keys)
+    joined = rows.alias("many").join(per_key.alias("one"), same_key, "left")
+    return joined.selectExpr("many.*", *added)
 
 
-def attach_by_size(
-    rows: DataFrame, per_key: DataFrame, key: str, size: str, hot_keys: int = HOT_KEYS
+def attach_salted(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size: str, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
-    """Left join for a `per_key` table whose `size` column says how many rows each key has.
+    """`attach` for when column `size` of `per_key` says how many rows each key has.
+
+    The largest keys, at most `MAX_HOT_KEYS` of those with `hot_rows` or more, are broadcast. Their
+    rows then need no partner and are salted by input partition, so they pass evenly spread through
+    the shuffle join that serves all other keys. This also splits a flood of identical rows, which
+    compress too well for adaptive execution to notice them.
 
-    The `hot_keys` largest keys are broadcast, so the broadcast has a fixed bound. Their rows, and
-    rows without a key, are salted by input partition and pass through the shuffle join evenly
-    spread. No key left to that join holds more than `1 / hot_keys` of the rows. Null matches
-    nothing.
+    `per_key` is stored first. If it turns out small, `rows` are not shuffled at all.
     """
-    values = F.struct(*(name for name in per_key.columns if name != key))
-    hottest = per_key.orderBy(F.desc(size), key).limit(hot_keys).select(key, values.alias("_hot"))
-    unsalted = per_key.select(key, F.lit(-1).alias("_salt"), values.alias("_cold"))
-    needs_no_partner = F.col("_hot").isNotNull() | F.col(key).isNull()
-    salted = rows.join(F.broadcast(hottest), key, "left").withColumn(
-        "_salt", F.when(needs_no_partner, F.spark_partition_id()).otherwise(-1)
-    )
-    # One struct key, because Spark would turn a constant salt column into a filter and drop it
-    # from the shuffle key.
-    route = F.struct(key, "_salt").alias("_route")
-    joined = salted.select("*", route).join(unsalted.select(route, "_cold"), "_route", "left")
-    found = joined.select(*rows.columns, F.coalesce("_hot", "_cold").alias("_found"))
-    return found.select(*rows.columns, "_found.*")
+    per_key = materialise(per_key)
+    hot = per_key.where(F.col(size) >= hot_rows)
+    if hot.first() is None:
+        return attach(rows, per_key, keys)
+    values = F.struct(*(name for name in per_key.columns if name not in keys))
+    hot = hot.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS).select(*keys, values.alias("_hot"))
+    by_key = F.xxhash64(*keys)
+    route = F.when(F.col("_hot").isNull(), by_key).otherwise(F.spark_partition_id())
+    routed = attach(rows, F.broadcast(hot), keys).withColumn("_route", route)
+    others = per_key.select(by_key.alias("_route"), *keys, values.alias("_cold"))
+    joined = attach(routed, others, ["_route", *keys])
+    return joined.withColumn("_hot", F.coalesce("_hot", "_cold")).select(*rows.columns, "_hot.*")

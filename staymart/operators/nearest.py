@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.operators.joins import attach
+from staymart.operators.joins import attach_salted
 
 
 def nearest_match(
@@ -22,7 +22,11 @@ def nearest_match(
         candidates.select(*block, value, F.col(identifier).alias("_id"))
         .unionByName(seekers.select(*block, value), allowMissingColumns=True)
         .groupBy(*block, value)
-        .agg(F.min("_id").alias("_id"), F.count("_id").alias("_candidates"))
+        .agg(
+            F.min("_id").alias("_id"),
+            F.count("_id").alias("_candidates"),
+            F.count_if(F.col("_id").isNull()).alias("_seekers"),
+        )
     )
     whole_block = Window.partitionBy(*block)
     offer = F.when(F.col("_id").isNotNull(), F.struct("_id", F.col(value).alias("_value")))
@@ -38,16 +42,19 @@ def nearest_match(
     swept = points.select(
         *block,
         value,
+        "_seekers",
         last_offer(F.asc(value)).alias("_below"),
         last_offer(F.desc(value)).alias("_above"),
         F.sum("_candidates").over(whole_block).alias("candidate_count"),
     )
     best = F.least(scored("_below"), scored("_above"))
-    matches = swept.where(F.col("candidate_count") > 0).select(
+    matches = swept.where(F.col("_seekers") > 0).select(
         *block,
         value,
+        "_seekers",
         best["_id"].alias("match_id"),
         best["_value"].alias("match_value"),
         "candidate_count",
     )
-    return attach(seekers, matches, [*block, value], "inner")
+    matched = attach_salted(seekers, matches, [*block, value], "_seekers")
+    return matched.where(F.col("candidate_count") > 0).drop("_seekers")

@@ -1,6 +1,6 @@
 """What every table above the staging layer is built from, listed in build order.
 
-Besides the star schema and the marts there are three work tables, which hold results that several
+Besides the star schema and the marts there are four work tables, which hold results that several
 marts share, and a report of unreadable join dates.
 """
 
@@ -46,13 +46,14 @@ DERIVATIONS = [
     Derivation(DATAWAREHOUSE, "dim_lga", star.dim_lga, ["staging_code", "staging_suburb"]),
     Derivation(DATAWAREHOUSE, "dim_censusg01", star.dim_census, ["staging_g01"]),
     Derivation(DATAWAREHOUSE, "dim_censusg02", star.dim_census, ["staging_g02"]),
-    Derivation(DATAWAREHOUSE, "fact_table", star.fact_table, ["staging_listing", "staging_code"]),
+    Derivation(WORK, "listing_links", star.listing_links, ["staging_listing", "staging_code"]),
+    Derivation(DATAWAREHOUSE, "fact_table", star.fact_table, ["listing_links"]),
     Derivation(QUARANTINE, "join_dates", star.unreadable_join_dates, ["staging_listing"]),
     Derivation(
         WORK,
         "weighted_listings",
         marts.weighted_listings,
-        ["dim_listing", "dim_hosting", "fact_table"],
+        ["dim_listing", "dim_hosting", "listing_links"],
     ),
     *_marts_by(
         marts.NEIGHBOURHOOD,

@@ -49,7 +49,7 @@ def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag LGA codes that a dimension repeats or lacks."""
     market = Market(spark, data_dir)
     return schema_audit.key_audit(
-        star.fact_table(market.snapshots, market.codes),
+        star.fact_table(star.listing_links(market.snapshots, market.codes)),
         star.dim_lga(market.codes, market.suburbs),
         star.dim_census(market.population),
         star.dim_census(market.medians),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField
 
 from staymart.functions.measures import HORIZON_NIGHTS
-from staymart.operators.joins import attach
+from staymart.operators.joins import attach_salted
 from staymart.warehouse.current import KEY, PLACE_COLUMNS
 
 
@@ -86,12 +86,12 @@ def rule_failures(passing: DataFrame, failing: DataFrame) -> DataFrame:
 def duplicates(snapshots: DataFrame) -> DataFrame:
     """Listings read more than once in a month, and the columns in which the readings differ.
 
-    Exact copies are collapsed on the map side first, so a flood of them loads no single task.
+    Keys are counted first, so that only the few repeated readings are compared column by column.
     """
     others = [name for name in snapshots.columns if name not in KEY]
     keyed = snapshots.where(F.col("listing_id").isNotNull())
     repeated = keyed.groupBy(*KEY).count().where(F.col("count") > 1)
-    versions = attach(keyed, repeated, KEY, "inner").distinct()
+    versions = attach_salted(keyed, repeated, KEY, "count").dropna(subset="count").distinct()
 
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)

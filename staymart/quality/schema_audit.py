@@ -9,6 +9,7 @@ from staymart.functions.months import is_valid_month, month_index, month_label
 from staymart.operators.joins import attach
 from staymart.warehouse import marts
 from staymart.warehouse.marts import NEIGHBOURHOOD
+from staymart.warehouse.summary import weighted_mean
 
 
 def key_audit(
@@ -50,7 +51,7 @@ def join_bias(snapshots: DataFrame, codes: DataFrame) -> DataFrame:
             F.count("*").alias("source_rows"),
             F.sum("weight").cast("bigint").alias("joined_rows"),
             F.avg("price").alias("plain_avg_price"),
-            marts.weighted_mean("price").alias("joined_avg_price"),
+            weighted_mean("price").alias("joined_avg_price"),
         )
     )
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 shuffle partitions Spark reports average block sizes, which would hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every column expression slows down plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staymart.operators.joins import attach
 from staymart.sources.scratch import held
 from staymart.sources.store import Warehouse, read_if_present
 
@@ -56,4 +55,6 @@ class BatchLog:
             row_hash = F.xxhash64(*self.columns).alias("row_hash")
             earlier = self.read(last=batch_id - 1).where(F.col(self.period).isin(periods))
             alike = earlier.select("*", row_hash).join(rows.select(row_hash), "row_hash", "semi")
-            self.append(attach(rows, alike, self.columns, "anti"), batch_id)
+            whole_row = F.struct(*self.columns).alias("whole_row")
+            unseen = rows.select("*", whole_row).join(alike.select(whole_row), "whole_row", "anti")
+            self.append(unseen, batch_id)

@@ -17,69 +17,42 @@ from staymart.functions.measures import (
 )
 from staymart.functions.months import month_index, month_start
 from staymart.functions.ratios import percent_change, percentage
-from staymart.operators.joins import attach
-from staymart.operators.quantiles import MEDIAN, cumulate, quantile
 from staymart.warehouse.current import REVENUE_INPUTS, current_rows, month_before, timeline
-from staymart.warehouse.marts import CHANGES, HOSTS, STATES, Grain, with_revenue_per_host
+from staymart.warehouse.marts import CHANGES, PRICE_KINDS, STATES, Grain, with_revenue_per_host
 from staymart.warehouse.places import with_host_lga, with_listing_lga
-
-
-def _supply_and_prices(rows: DataFrame, grain: Grain) -> DataFrame:
-    """Counts and sums travel with the price histogram, so one aggregation serves them all."""
-    rating = if_active(F.col("review_scores_rating"))
-    sums = {
-        "total_listings": F.count("*"),
-        "active": F.count_if(is_active()),
-        "inactive": F.count_if(is_inactive()),
-        "rating_sum": F.sum(rating),
-        "ratings": F.count(rating),
-        "total_number_of_stays": F.sum(if_active(booked_nights())),
-        "revenue": F.sum(if_active(revenue())),
-    }
-    histogram = rows.groupBy(*grain.keys, if_active(F.col("price")).alias("offer")).agg(
-        *(total.alias(name) for name, total in sums.items())
-    )
-    mean = F.sum(F.col("offer") * F.col("total_listings")) / F.max("weight_total")
-    return (
-        cumulate(histogram, grain.keys, "offer", "total_listings")
-        .groupBy(*grain.keys)
-        .agg(
-            F.min("offer").alias("min_price"),
-            F.max("offer").alias("max_price"),
-            mean.alias("avg_price"),
-            quantile("offer", MEDIAN).alias("median_price"),
-            *(F.sum(name).alias(name) for name in sums),
-        )
-    )
-
-
-def _hosts(rows: DataFrame, grain: Grain) -> DataFrame:
-    hosts = rows.groupBy(*grain.keys, "host_id").agg(F.bool_or(has_badge()).alias("badge"))
-    return hosts.groupBy(*grain.keys).agg(
-        F.count("host_id").alias("total_distinct_hosts"),
-        F.count(F.when(F.col("badge"), F.col("host_id"))).alias("total_superhost_count"),
-    )
+from staymart.warehouse.summary import summarise
 
 
 def monthly_report(snapshots: DataFrame, grain: Grain) -> DataFrame:
     """Supply, prices, hosts, ratings, change, stays and revenue; nothing weighted or rounded."""
     needed = "host_id", "host_superhost", *grain.entity, *REVENUE_INPUTS, "review_scores_rating"
-    rows = current_rows(snapshots, *needed)
-    totals = attach(_supply_and_prices(rows, grain), _hosts(rows, grain), grain.keys)
+    rows = current_rows(snapshots, *needed).withColumns(
+        {
+            "superhost": has_badge(),
+            "price": if_active(F.col("price")),
+            "rating": if_active(F.col("review_scores_rating")),
+            "weight": F.lit(1),
+        }
+    )
+    summary = summarise(
+        rows,
+        grain.keys,
+        active=is_active().cast("int"),
+        inactive=is_inactive().cast("int"),
+        total_number_of_stays=if_active(booked_nights()),
+        revenue=revenue(),
+    )
     months = timeline(*grain.entity)
     changes = (percent_change(F.col(state), month_before(state, months)) for state in STATES)
-    badge_rate = percentage(F.col("total_superhost_count"), F.col("total_distinct_hosts"))
-    return totals.withColumn("month", month_index()).select(
+    return summary.withColumn("month", month_index()).select(
         *grain.keys,
-        "total_listings",
-        percentage(F.col("active"), F.col("total_listings")).alias("active_listings_rate"),
-        "min_price",
-        "max_price",
-        "avg_price",
-        "median_price",
-        *HOSTS,
-        badge_rate.alias("superhost_rate"),
-        F.try_divide("rating_sum", "ratings").alias("avg_rating"),
+        F.col("weight").alias("total_listings"),
+        percentage(F.col("active"), F.col("weight")).alias("active_listings_rate"),
+        *(f"{kind}_price" for kind in PRICE_KINDS),
+        F.col("hosts").alias("total_distinct_hosts"),
+        F.col("superhosts").alias("total_superhost_count"),
+        percentage(F.col("superhosts"), F.col("hosts")).alias("superhost_rate"),
+        "avg_rating",
         *(change.alias(name) for change, name in zip(changes, CHANGES)),
         "total_number_of_stays",
         F.try_divide("revenue", "active").alias("avg_rev"),

@@ -30,7 +30,8 @@ def _hosts_and_prices(market: Market, grain: Grain) -> DataFrame:
 
 
 def _monthly_report(market: Market, grain: Grain) -> DataFrame:
-    return marts.monthly_report(_hosts_and_prices(market, grain), _activity(market, grain), grain)
+    weighted, monthly = marts.weigh_readings(market.snapshots, market.codes), _activity(market, grain)
+    return marts.monthly_report(marts.hosts_and_prices(weighted, monthly, grain), monthly, grain)
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ def dim_censusg02(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table that ties listings to their hosts and LGAs."""
     market = Market(spark, data_dir)
-    return publish(star.fact_table(market.snapshots, market.codes), DATAWAREHOUSE, "fact_table")
+    rows = star.fact_table(star.listing_links(market.snapshots, market.codes))
+    return publish(rows, DATAWAREHOUSE, "fact_table")
 
 
 def preview_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +178,7 @@ def dm_host_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = marts.host_report(
         star.dim_listing(market.snapshots),
         star.dim_hosting(market.snapshots),
-        star.dim_lga(market.codes, market.suburbs),
+        dim_lga(spark, data_dir),
     )
     return publish(rows, DATAMART, "dm_host_neighbourhood")
 

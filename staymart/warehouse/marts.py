@@ -24,9 +24,9 @@ from staymart.functions.measures import (
     revenue,
 )
 from staymart.functions.ratios import WIDE_INTEGER, percent_text, percentage, rounded_ratio
-from staymart.operators.joins import attach, attach_by_size
-from staymart.operators.quantiles import MEDIAN, cumulate, quantile
+from staymart.operators.joins import HOT_ROWS, attach, attach_salted
 from staymart.warehouse import star
+from staymart.warehouse.summary import summarise
 
 
 @dataclass(frozen=True)
@@ -55,89 +55,65 @@ NEIGHBOURHOOD = Grain(("listing_neighbourhood",), month_first=False)
 PROPERTY = Grain(("property_type", "room_type", "accommodates"), month_first=True)
 
 STATES = ("active", "inactive")
-PRICES = [f"true_{kind}_price_active_listings" for kind in ("min", "max", "avg", "median")]
+PRICE_KINDS = ("min", "max", "avg", "median")
+PRICES = [f"true_{kind}_price_active_listings" for kind in PRICE_KINDS]
 RATING = "true_avg_review_score_rating"
 HOSTS = ["total_distinct_hosts", "total_superhost_count"]
 CHANGES = [f"percentage_change_{state}" for state in STATES]
 
 
-def weighted_listings(listings: DataFrame, hosting: DataFrame, fact: DataFrame) -> DataFrame:
+def weighted_listings(listings: DataFrame, hosting: DataFrame, links: DataFrame) -> DataFrame:
     """Each reading with its `weight` in the star join and the badges its host ever showed.
 
-    `price` and `rating` are null unless the listing is active. A reading without a listing id
-    joins to nothing, which leaves a blank row.
+    `price` and `rating` are null unless the listing is active. A reading without a host joins to no
+    host row, and one without a listing id joins to nothing at all, which leaves a blank row.
     """
-    has_id = F.col("listing_id").isNotNull()
+    has_id, has_host = F.col("listing_id").isNotNull(), F.col("host_id").isNotNull()
     values = {name: F.col(name) for name in ("host_id", *NEIGHBOURHOOD.entity, *PROPERTY.keys)}
     values["price"] = if_active(F.col("price"))
     values["rating"] = if_active(F.col("review_scores_rating"))
-    rows = listings.select(
-        "listing_id", *(F.when(has_id, value).alias(name) for name, value in values.items())
-    )
-
-    # Most listings have one fact row, so only the others need to be joined.
-    moved = fact.groupBy("listing_id").agg(F.count("*").alias("fact_rows")).where("fact_rows > 1")
     hosts = hosting.groupBy("host_id").agg(
         F.count("*").alias("host_rows"), F.count_if(has_badge()).alias("badge_rows")
     )
-    rows = attach_by_size(attach(rows, moved, ["listing_id"]), hosts, "host_id", "host_rows")
-    rows = rows.fillna({"fact_rows": 1, "host_rows": 1, "badge_rows": 0})
+    # Most listings have one fact row and need no entry, unless they are hot enough to be salted.
+    unusual = (
+        links.groupBy("listing_id")
+        .agg(F.count("*").alias("fact_rows"), F.sum("readings").alias("readings"))
+        .where((F.col("fact_rows") > 1) | (F.col("readings") >= HOT_ROWS))
+    )
+    rows = attach_salted(listings, unusual, ["listing_id"], "readings")
+    rows = attach_salted(rows, hosts, ["host_id"], "host_rows")
+    fact_rows = F.coalesce("fact_rows", F.lit(1)).cast(WIDE_INTEGER)
     return rows.select(
-        *values,
-        (F.col("fact_rows").cast(WIDE_INTEGER) * F.col("host_rows")).alias("weight"),
-        (F.col("badge_rows") > 0).alias("ever_superhost"),
-        (F.col("badge_rows") < F.col("host_rows")).alias("ever_other"),
+        *(F.when(has_id, value).alias(name) for name, value in values.items()),
+        (fact_rows * F.when(has_host, F.col("host_rows")).otherwise(1)).alias("weight"),
+        (has_host & (F.col("badge_rows") > 0)).alias("superhost"),
+        (~has_host | (F.col("badge_rows") < F.col("host_rows"))).alias("ever_other"),
     )
 
 
 def weigh_readings(readings: DataFrame, codes: DataFrame) -> DataFrame:
     """`weighted_listings` straight from readings, without a stored star schema."""
-    fact = star.fact_table(readings, codes)
-    return weighted_listings(star.dim_listing(readings), star.dim_hosting(readings), fact)
-
-
-def weight_of(value: str) -> Column:
-    """The summed weight of the rows in which `value` is present."""
-    return F.sum(F.when(F.col(value).isNotNull(), F.col("weight")))
+    links = star.listing_links(readings, codes)
+    return weighted_listings(star.dim_listing(readings), star.dim_hosting(readings), links)
 
 
-def weighted_mean(value: str) -> Column:
-    """The mean of `value` over rows repeated by weight: exact sums and one division."""
-    return F.sum(F.col(value) * F.col("weight")).cast("double") / weight_of(value)
-
-
-def price_statistics(weighted: DataFrame, grain: Grain) -> DataFrame:
-    """Range, weighted mean and weighted median of active prices, and the weighted mean rating."""
-    histogram = weighted.groupBy(*grain.keys, "price").agg(
-        F.sum(F.col("rating") * F.col("weight")).alias("rating_sum"),
-        weight_of("rating").alias("rating_weight"),
-        F.sum("weight").alias("weight"),
-    )
-    statistics = F.min("price"), F.max("price"), weighted_mean("price"), quantile("price", MEDIAN)
-    return (
-        cumulate(histogram, grain.keys, "price", "weight")
-        .groupBy(*grain.keys)
-        .agg(
-            *(statistic.alias(name) for statistic, name in zip(statistics, PRICES)),
-            (F.sum("rating_sum").cast("double") / F.sum("rating_weight")).alias(RATING),
-        )
-    )
-
+def star_statistics(weighted: DataFrame, grain: Grain) -> DataFrame:
+    """The figures that depend on the star join: host counts, and active prices and ratings.
 
-def host_counts(weighted: DataFrame, grain: Grain) -> DataFrame:
-    """Distinct hosts and superhosts. Everyone ever seen without the badge counts as one more."""
-    hosts = weighted.select(*grain.keys, "host_id", "ever_superhost", "ever_other").distinct()
-    superhosts = F.count_if("ever_superhost") + F.bool_or("ever_other").cast("int")
-    return hosts.groupBy(*grain.keys).agg(
-        F.count("host_id").alias("total_distinct_hosts"), superhosts.alias("total_superhost_count")
+    Everyone who was ever seen without the badge counts, together, as one more superhost.
+    """
+    summary = summarise(weighted, grain.keys, others=F.col("ever_other").cast("int"))
+    superhosts = F.col("superhosts") + (F.col("others") > 0).cast("int")
+    return summary.select(
+        *grain.keys,
+        F.col("hosts").alias("total_distinct_hosts"),
+        superhosts.alias("total_superhost_count"),
+        *(F.col(f"{kind}_price").alias(name) for kind, name in zip(PRICE_KINDS, PRICES)),
+        F.col("avg_rating").alias(RATING),
     )
 
 
-def star_statistics(weighted: DataFrame, grain: Grain) -> DataFrame:
-    """The figures that depend on the star join."""
-    return attach(price_statistics(weighted, grain), host_counts(weighted, grain), grain.keys)
-
-
 def activity(listings: DataFrame, grain: Grain) -> DataFrame:
     """Every unweighted measure in one aggregation. Spark prunes those that a caller leaves out."""
     return listings.groupBy(*grain.keys).agg(

@@ -58,13 +58,17 @@ def dim_census(census: DataFrame) -> DataFrame:
     return census.select(census_lga_code().alias("clean_lga_code"), "*")
 
 
-def fact_table(readings: DataFrame, areas: DataFrame) -> DataFrame:
-    """The distinct combinations of listing, host and LGA code; null for places that are no LGA.
+def listing_links(readings: DataFrame, codes: DataFrame) -> DataFrame:
+    """The number of `readings` for each combination of listing, host and LGA code.
 
-    `areas` is the code list or `dim_lga`. It is reduced to distinct names and codes first, so that
-    suburbs do not multiply the readings on their way to the shuffle.
+    The code is null for a place that is no LGA. Neither suburbs nor the census can change which
+    combinations occur, so only the code list is joined.
     """
-    named = areas.where(F.col("lga_name").isNotNull())
-    named = named.select(F.lower("lga_name").alias("place"), "lga_code").distinct()
-    placed = readings.select("listing_id", "host_id", F.lower("listing_neighbourhood").alias("place"))
-    return attach(placed, named, ["place"]).drop("place").distinct()
+    areas = codes.select(F.lower("lga_name").alias("place"), "lga_code").dropna(subset="place")
+    placed = attach(readings.withColumn("place", F.lower("listing_neighbourhood")), areas, ["place"])
+    return placed.groupBy("listing_id", "host_id", "lga_code").agg(F.count("*").alias("readings"))
+
+
+def fact_table(links: DataFrame) -> DataFrame:
+    """The fact table: the combinations of `listing_links` alone, without any measure."""
+    return links.drop("readings")

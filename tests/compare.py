@@ -1,7 +1,10 @@
 """Comparing results as bags of rows, and running the DuckDB statements."""
 
+import io
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from math import isclose
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -54,3 +57,15 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         assert types == dict(zip(expected.columns, map(str, expected.types)))
         positions = [expected.columns.index(name) for name in actual.columns]
         assert_same_rows(actual, ([row[n] for n in positions] for row in expected.fetchall()))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints; after an action on `rows`, the plan that really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files below a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))

@@ -14,7 +14,7 @@ from tests.markets import write_awkward_market
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
