@@ -16,23 +16,23 @@ from staymart.functions.measures import (
     revenue,
 )
 from staymart.operators.quantiles import MEDIAN, cumulate, neighbours, quantile
-from staymart.warehouse.current import REVENUE_INPUTS, current_rows, latest_month
+from staymart.warehouse.current import REVENUE_INPUTS, CurrentRows
 from staymart.warehouse.places import with_census, with_listing_lga, within_lgas
 
 LGA_MONTH = ["lga_code", "month_year"]
 
 
-def _rows_in_lgas(snapshots: DataFrame, codes: DataFrame, *columns: str) -> DataFrame:
-    rows = current_rows(snapshots, "listing_neighbourhood", *REVENUE_INPUTS, *columns)
+def _rows_in_lgas(current: CurrentRows, codes: DataFrame, *columns: str) -> DataFrame:
+    rows = current.select("listing_neighbourhood", *REVENUE_INPUTS, *columns)
     return within_lgas(rows, codes)
 
 
 def market_profile(
-    snapshots: DataFrame, codes: DataFrame, population: DataFrame, medians: DataFrame
+    current: CurrentRows, codes: DataFrame, population: DataFrame, medians: DataFrame
 ) -> DataFrame:
     """Monthly supply and revenue of each LGA, in total and per resident, with age and income."""
     totals = (
-        _rows_in_lgas(snapshots, codes)
+        _rows_in_lgas(current, codes)
         .groupBy(*LGA_MONTH)
         .agg(
             F.count("*").alias("listings"),
@@ -51,11 +51,11 @@ def market_profile(
 
 
 def best_and_worst_demographics(
-    snapshots: DataFrame, codes: DataFrame, population: DataFrame
+    current: CurrentRows, codes: DataFrame, population: DataFrame
 ) -> DataFrame:
     """The age structure of the LGAs with the highest and lowest revenue per active listing."""
     earnings = (
-        _rows_in_lgas(snapshots, codes)
+        _rows_in_lgas(current, codes)
         .groupBy("lga_code")
         .agg(F.avg(if_active(revenue())).alias("avg_revenue"))
         .dropna()
@@ -73,10 +73,10 @@ def best_and_worst_demographics(
     )
 
 
-def mortgage_coverage(snapshots: DataFrame, codes: DataFrame, medians: DataFrame) -> DataFrame:
+def mortgage_coverage(current: CurrentRows, codes: DataFrame, medians: DataFrame) -> DataFrame:
     """Per LGA, the one-listing hosts whose last twelve months paid a year's median mortgage."""
-    rows = current_rows(snapshots, "host_id", "listing_neighbourhood", *REVENUE_INPUTS).where(
-        F.col("host_id").isNotNull() & (F.col("month") > latest_month(snapshots) - 12)
+    rows = current.select("host_id", "listing_neighbourhood", *REVENUE_INPUTS).where(
+        F.col("host_id").isNotNull() & (F.col("month") > current.latest_month() - 12)
     )
     hosts = (
         with_listing_lga(rows, codes)
@@ -103,10 +103,10 @@ def mortgage_coverage(snapshots: DataFrame, codes: DataFrame, medians: DataFrame
     )
 
 
-def rent_premium(snapshots: DataFrame, codes: DataFrame, medians: DataFrame) -> DataFrame:
+def rent_premium(current: CurrentRows, codes: DataFrame, medians: DataFrame) -> DataFrame:
     """Per LGA and month, how entire homes' short-stay revenue compares with the median rent."""
     weekly = F.col("median_rent_weekly")
-    homes = _rows_in_lgas(snapshots, codes, "room_type").where(
+    homes = _rows_in_lgas(current, codes, "room_type").where(
         (F.col("room_type") == "Entire home") & is_on_offer() & revenue().isNotNull()
     )
     keys = [*LGA_MONTH, "median_rent_weekly"]
@@ -143,9 +143,9 @@ def _correlation(x: Column, y: Column) -> Column:
     return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
-def price_correlation(snapshots: DataFrame, codes: DataFrame, medians: DataFrame) -> DataFrame:
+def price_correlation(current: CurrentRows, codes: DataFrame, medians: DataFrame) -> DataFrame:
     """Per month and census median, its correlation with the median nightly price across LGAs."""
-    histogram = _rows_in_lgas(snapshots, codes).where(is_on_offer()).groupBy(*LGA_MONTH, "price")
+    histogram = _rows_in_lgas(current, codes).where(is_on_offer()).groupBy(*LGA_MONTH, "price")
     typical = (
         cumulate(histogram.count(), LGA_MONTH, "price", "count")
         .groupBy(*LGA_MONTH)

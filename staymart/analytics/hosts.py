@@ -13,25 +13,25 @@ from staymart.functions.months import year_of
 from staymart.functions.parsing import day_first_date
 from staymart.operators.joins import attach
 from staymart.operators.ranking import top_per_group
-from staymart.warehouse.current import REVENUE_INPUTS, current_rows, month_before, timeline
+from staymart.warehouse.current import REVENUE_INPUTS, CurrentRows, month_before, timeline
 from staymart.warehouse.marts import NEIGHBOURHOOD
 from staymart.warehouse.places import with_host_lga, with_listing_lga
 
 MARKET = NEIGHBOURHOOD.keys
 
 
-def _hosted_rows(snapshots: DataFrame, *columns: str) -> DataFrame:
-    return current_rows(snapshots, "host_id", *columns).where(F.col("host_id").isNotNull())
+def _hosted_rows(current: CurrentRows, *columns: str) -> DataFrame:
+    return current.select("host_id", *columns).where(F.col("host_id").isNotNull())
 
 
 def _listings_and_revenue() -> list[Column]:
     return [F.count("*").alias("listings"), F.sum(earned_revenue()).alias("revenue")]
 
 
-def lga_flows(snapshots: DataFrame, codes: DataFrame, suburbs: DataFrame) -> DataFrame:
+def lga_flows(current: CurrentRows, codes: DataFrame, suburbs: DataFrame) -> DataFrame:
     """Listings, hosts and revenue per month, LGA of the host's home and LGA of the listing."""
     places = "host_neighbourhood", "listing_neighbourhood"
-    rows = current_rows(snapshots, "host_id", *places, *REVENUE_INPUTS)
+    rows = current.select("host_id", *places, *REVENUE_INPUTS)
     rows = with_host_lga(rows, codes, suburbs, "host_lga_code")
     listings, earned = _listings_and_revenue()
     return (
@@ -42,9 +42,9 @@ def lga_flows(snapshots: DataFrame, codes: DataFrame, suburbs: DataFrame) -> Dat
     )
 
 
-def top_earners(snapshots: DataFrame, limit: int = 10) -> DataFrame:
+def top_earners(current: CurrentRows, limit: int = 10) -> DataFrame:
     """The highest-earning hosts of each neighbourhood and month, with their share of it."""
-    rows = _hosted_rows(snapshots, "listing_neighbourhood", *REVENUE_INPUTS)
+    rows = _hosted_rows(current, "listing_neighbourhood", *REVENUE_INPUTS)
     hosts = rows.groupBy(*MARKET, "host_id").agg(*_listings_and_revenue())
     leaders = top_per_group(hosts, MARKET, [F.desc("revenue"), "host_id"], limit, "host_rank")
     totals = rows.groupBy(*MARKET).agg(F.sum(earned_revenue()).alias("market_revenue"))
@@ -54,9 +54,9 @@ def top_earners(snapshots: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def concentration(snapshots: DataFrame) -> DataFrame:
+def concentration(current: CurrentRows) -> DataFrame:
     """Top share, Herfindahl-Hirschman index and multi-listing share per neighbourhood and month."""
-    holdings = _hosted_rows(snapshots, "listing_neighbourhood").groupBy(*MARKET, "host_id").count()
+    holdings = _hosted_rows(current, "listing_neighbourhood").groupBy(*MARKET, "host_id").count()
     portfolio = F.sum("count").over(Window.partitionBy("host_id", "month_year"))
     with_several = F.when(F.col("portfolio") > 1, F.col("count")).otherwise(0)
     listings = F.sum("count")
@@ -73,13 +73,13 @@ def concentration(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def superhost_comparison(snapshots: DataFrame) -> DataFrame:
+def superhost_comparison(current: CurrentRows) -> DataFrame:
     """Price, nights and review scores of active listings by month, room type and badge."""
     scores = {f"review_scores_{aspect}": f"avg_{aspect}" for aspect in schemas.REVIEW_ASPECTS}
     needed = "host_id", "host_superhost", "room_type", *REVENUE_INPUTS, *scores
     host_class = F.when(has_badge(), "superhost").when(F.col("host_superhost") == "f", "regular")
     return (
-        current_rows(snapshots, *needed)
+        current.select(*needed)
         .where(is_active())
         .groupBy("month_year", "room_type", host_class.otherwise("unknown").alias("host_class"))
         .agg(
@@ -92,9 +92,9 @@ def superhost_comparison(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def vintage_performance(snapshots: DataFrame) -> DataFrame:
+def vintage_performance(current: CurrentRows) -> DataFrame:
     """Monthly supply, badges and revenue by the year in which the hosts joined."""
-    rows = current_rows(snapshots, "host_id", "host_since", "host_superhost", *REVENUE_INPUTS)
+    rows = current.select("host_id", "host_since", "host_superhost", *REVENUE_INPUTS)
     joined = F.year(day_first_date(F.col("host_since"))).cast("bigint")
     hosts = rows.groupBy("month_year", joined.alias("joined_year"), "host_id").agg(
         *_listings_and_revenue(), F.bool_or(has_badge()).alias("badge")
@@ -107,9 +107,9 @@ def vintage_performance(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def revenue_trend(snapshots: DataFrame) -> DataFrame:
+def revenue_trend(current: CurrentRows) -> DataFrame:
     """Each host's monthly revenue with its change, trailing quarter and year to date."""
-    monthly = _hosted_rows(snapshots, *REVENUE_INPUTS).groupBy("host_id", "month_year", "month")
+    monthly = _hosted_rows(current, *REVENUE_INPUTS).groupBy("host_id", "month_year", "month")
     months, earned = timeline("host_id"), F.col("revenue")
     this_year = Window.partitionBy("host_id", year_of(F.col("month"))).orderBy("month")
     return (

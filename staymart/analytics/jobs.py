@@ -5,107 +5,113 @@ from pyspark.sql import DataFrame, SparkSession
 from staymart.analytics import census, hosts, lifecycle, sampling, supply
 from staymart.sources.market import Market
 from staymart.sources.store import DATAMART, publish
+from staymart.warehouse.current import current_of
 
 
 def lga_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large is each LGA's short-stay market for the people who live there?"""
-    market = Market(spark, data_dir)
-    return census.market_profile(market.snapshots, market.codes, market.population, market.medians)
+    current, market = current_of(spark, data_dir), Market(spark, data_dir)
+    return census.market_profile(current, market.codes, market.population, market.medians)
 
 
 def best_worst_lga_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old are the residents where listings earn most, and where they earn least?"""
-    market = Market(spark, data_dir)
-    return census.best_and_worst_demographics(market.snapshots, market.codes, market.population)
+    current, market = current_of(spark, data_dir), Market(spark, data_dir)
+    return census.best_and_worst_demographics(current, market.codes, market.population)
 
 
 def mortgage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where does a single listing pay the mortgage?"""
-    market = Market(spark, data_dir)
-    return census.mortgage_coverage(market.snapshots, market.codes, market.medians)
+    current, market = current_of(spark, data_dir), Market(spark, data_dir)
+    return census.mortgage_coverage(current, market.codes, market.medians)
 
 
 def short_stay_rent_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where do owners earn more from guests than they would from a tenant?"""
-    market = Market(spark, data_dir)
-    return census.rent_premium(market.snapshots, market.codes, market.medians)
+    current, market = current_of(spark, data_dir), Market(spark, data_dir)
+    return census.rent_premium(current, market.codes, market.medians)
 
 
 def census_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which census medians go with high nightly prices?"""
-    market = Market(spark, data_dir)
-    return census.price_correlation(market.snapshots, market.codes, market.medians)
+    current, market = current_of(spark, data_dir), Market(spark, data_dir)
+    return census.price_correlation(current, market.codes, market.medians)
 
 
 def host_lga_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does revenue stay in the listing's LGA or go to hosts who live elsewhere?"""
-    market = Market(spark, data_dir)
-    return hosts.lga_flows(market.snapshots, market.codes, market.suburbs)
+    current, market = current_of(spark, data_dir), Market(spark, data_dir)
+    return hosts.lga_flows(current, market.codes, market.suburbs)
 
 
 def top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ten hosts earn most in each neighbourhood and month?"""
-    return hosts.top_earners(Market(spark, data_dir).snapshots)
+    return hosts.top_earners(current_of(spark, data_dir))
 
 
 def host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each neighbourhood's supply lies with a few professional hosts?"""
-    return hosts.concentration(Market(spark, data_dir).snapshots)
+    return hosts.concentration(current_of(spark, data_dir))
 
 
 def superhost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do superhosts charge more, fill more nights or score better?"""
-    return hosts.superhost_comparison(Market(spark, data_dir).snapshots)
+    return hosts.superhost_comparison(current_of(spark, data_dir))
 
 
 def host_vintage_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do long-standing hosts do better than recent ones?"""
-    return hosts.vintage_performance(Market(spark, data_dir).snapshots)
+    return hosts.vintage_performance(current_of(spark, data_dir))
 
 
 def host_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How is each host's revenue developing?"""
-    return hosts.revenue_trend(Market(spark, data_dir).snapshots)
+    return hosts.revenue_trend(current_of(spark, data_dir))
 
 
 def best_listing_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """What should one offer in each neighbourhood, and which neighbourhoods pay best?"""
-    return supply.best_listing_types(Market(spark, data_dir).snapshots)
+    return supply.best_listing_types(current_of(spark, data_dir))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """What are supply and revenue at every level to which a dashboard can drill?"""
-    return supply.revenue_cube(Market(spark, data_dir).snapshots)
+    return supply.revenue_cube(current_of(spark, data_dir))
 
 
 def comparable_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Is a listing cheap, dear or implausible beside listings like it?"""
-    return supply.price_positions(Market(spark, data_dir).snapshots)
+    return supply.price_positions(current_of(spark, data_dir))
 
 
 def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much turnover hides behind each neighbourhood's monthly total?"""
-    return lifecycle.churn(Market(spark, data_dir).snapshots)
+    return lifecycle.churn(current_of(spark, data_dir))
 
 
 def listing_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long do new listings last?"""
-    return lifecycle.cohort_retention(Market(spark, data_dir).snapshots)
+    return lifecycle.cohort_retention(current_of(spark, data_dir))
 
 
 def review_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do reviews bear out the demand that blocked nights suggest?"""
-    return lifecycle.review_velocity(Market(spark, data_dir).snapshots)
+    return lifecycle.review_velocity(current_of(spark, data_dir))
+
+
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did a neighbourhood's revenue move because of prices, bookings or turnover of listings?"""
+    return lifecycle.revenue_bridge(current_of(spark, data_dir))
 
 
 def relisted_listing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which new listings are really old ones under a new id?"""
-    return lifecycle.relisting_matches(Market(spark, data_dir).snapshots)
+    return lifecycle.relisting_matches(current_of(spark, data_dir))
 
 
 def listing_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Since when has each home been on the market, under any of its ids?"""
-    return lifecycle.lineage(Market(spark, data_dir).snapshots)
+    return lifecycle.lineage(current_of(spark, data_dir))
 
 
 def host_transfer_networks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,27 +3,33 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymart.functions.measures import booked_nights, if_active, is_active
+from staymart.functions.measures import booked_nights, earned_revenue, if_active, is_active
 from staymart.functions.months import month_label, month_start
 from staymart.operators.graphs import connected_components, trace_roots
 from staymart.operators.joins import attach_salted
 from staymart.operators.nearest import nearest_match
 from staymart.sources.scratch import materialise
-from staymart.warehouse.current import current_rows, latest_month, month_before, timeline
+from staymart.warehouse.current import (
+    REVENUE_INPUTS,
+    CurrentRows,
+    month_before,
+    present_next_month,
+    timeline,
+)
 from staymart.warehouse.marts import NEIGHBOURHOOD, PROPERTY
 
 # What a home keeps when its host lists it again under a new id.
 SAME_HOME = ("host_id", "listing_neighbourhood", *PROPERTY.entity)
 
 
-def churn(snapshots: DataFrame) -> DataFrame:
+def churn(current: CurrentRows) -> DataFrame:
     """Each neighbourhood's monthly supply as new, continuing and returning, and who then leaves."""
     months, month = timeline("listing_id"), F.col("month")
-    leaves = ~F.lead(month).over(months).eqNullSafe(month + 1)
-    rows = current_rows(snapshots, "listing_neighbourhood").withColumns(
+    leaves = ~present_next_month(months)
+    rows = current.select("listing_neighbourhood").withColumns(
         {"gap": month - F.lag(month).over(months), "leaves": leaves.cast("int")}
     )
-    rows = rows.withColumn("leaves", F.when(month < latest_month(snapshots), F.col("leaves")))
+    rows = rows.withColumn("leaves", F.when(month < current.latest_month(), F.col("leaves")))
     return rows.groupBy(*NEIGHBOURHOOD.keys).agg(
         F.count("*").alias("listings"),
         F.count_if(F.col("gap").isNull()).alias("new_listings"),
@@ -33,11 +39,11 @@ def churn(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(snapshots: DataFrame) -> DataFrame:
+def cohort_retention(current: CurrentRows) -> DataFrame:
     """How many of each month's new listings are present and active in every later month."""
     month = F.col("month")
     counts = (
-        current_rows(snapshots, "has_availability")
+        current.select("has_availability")
         .withColumn("cohort", F.min(month).over(Window.partitionBy("listing_id")))
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("present"), F.count_if(is_active()).alias("active"))
@@ -45,7 +51,7 @@ def cohort_retention(snapshots: DataFrame) -> DataFrame:
         .withColumn("next_seen", F.lead(month).over(timeline("cohort")))
     )
     # Each counted month also stands for the empty months that follow it.
-    covered = F.sequence(month, F.coalesce(F.col("next_seen") - 1, latest_month(snapshots)))
+    covered = F.sequence(month, F.coalesce(F.col("next_seen") - 1, current.latest_month()))
     present, active = (
         F.when(F.col("shown") == month, F.col(name)).otherwise(0) for name in ("present", "active")
     )
@@ -63,11 +69,11 @@ def cohort_retention(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def review_velocity(snapshots: DataFrame) -> DataFrame:
+def review_velocity(current: CurrentRows) -> DataFrame:
     """New reviews per neighbourhood and month against the nights blocked the month before."""
     months, reviews = timeline("listing_id"), F.col("number_of_reviews")
     needed = "listing_neighbourhood", "has_availability", "availability_30", "number_of_reviews"
-    pairs = current_rows(snapshots, *needed).withColumns(
+    pairs = current.select(*needed).withColumns(
         {
             "rise": reviews - month_before(reviews, months),
             "nights": F.coalesce(F.lag(if_active(booked_nights())).over(months), F.lit(0)),
@@ -86,10 +92,47 @@ def review_velocity(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _lifespans(snapshots: DataFrame) -> DataFrame:
+def revenue_bridge(current: CurrentRows) -> DataFrame:
+    """Split each neighbourhood's monthly change in revenue into four parts that add up to it.
+
+    A listing that earned there in both months contributes its change in price, at last month's
+    nights, and its change in nights, at this month's price. Any other is gained or lost whole.
+    """
+    place, month = "listing_neighbourhood", F.col("month")
+    months = timeline("listing_id", place)
+    terms = F.struct("price", booked_nights().alias("nights"))
+    earning = current.select(place, *REVENUE_INPUTS).where(earned_revenue() != 0)
+    earning = earning.withColumns(
+        {"before": month_before(terms, months), "stops": ~present_next_month(months)}
+    )
+    steps = F.array(
+        F.struct(month, F.col("before").alias("old"), terms.alias("new")),
+        F.when(
+            F.col("stops"),
+            F.struct((month + 1).alias("month"), terms.alias("old"), F.lit(None).alias("new")),
+        ),
+    )
+    old, new = F.col("old"), F.col("new")
+    sums = {
+        "previous_revenue": old.price * old.nights,
+        "price_effect": (new.price - old.price) * old.nights,
+        "nights_effect": (new.nights - old.nights) * new.price,
+        "gained_revenue": F.when(old.isNull(), new.price * new.nights),
+        "lost_revenue": F.when(new.isNull(), -old.price * old.nights),
+        "revenue": new.price * new.nights,
+    }
+    return (
+        earning.select(place, F.inline(steps))
+        .where(month <= current.latest_month())
+        .groupBy(place, month_label(month).alias("month_year"))
+        .agg(*(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()))
+    )
+
+
+def _lifespans(current: CurrentRows) -> DataFrame:
     """Each listing's `first` and `last` current row. Stored, because it is read several times."""
     row = F.struct("month", *SAME_HOME, "price")
-    listings = current_rows(snapshots, *SAME_HOME, "price").groupBy("listing_id")
+    listings = current.select(*SAME_HOME, "price").groupBy("listing_id")
     return materialise(listings.agg(F.min(row).alias("first"), F.max(row).alias("last")))
 
 
@@ -101,9 +144,9 @@ def _relistings(lifespans: DataFrame) -> DataFrame:
     return nearest_match(comparable("first"), closed, ["month", *SAME_HOME], "price", "listing_id")
 
 
-def relisting_matches(snapshots: DataFrame) -> DataFrame:
+def relisting_matches(current: CurrentRows) -> DataFrame:
     """Link new listings to a like listing of their host that closed the month before."""
-    return _relistings(_lifespans(snapshots)).select(
+    return _relistings(_lifespans(current)).select(
         "listing_id",
         month_label(F.col("month")).alias("month_year"),
         F.col("match_id").alias("predecessor_id"),
@@ -112,9 +155,9 @@ def relisting_matches(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def lineage(snapshots: DataFrame) -> DataFrame:
+def lineage(current: CurrentRows) -> DataFrame:
     """Every listing's original id, through any number of relistings, and the size of its family."""
-    lifespans = _lifespans(snapshots)
+    lifespans = _lifespans(current)
     links = _relistings(lifespans).select("listing_id", "match_id").toDF("node", "parent")
     descendants = trace_roots(links).toDF("listing_id", "origin_id", "generation")
     origins = (
@@ -129,7 +172,8 @@ def lineage(snapshots: DataFrame) -> DataFrame:
     )
     themselves = origins.withColumns({"listing_id": F.col("origin_id"), "generation": F.lit(0)})
     families = origins.where(F.col("family_size") > 1)
-    return attach_salted(descendants, families, ["origin_id"], "family_size").unionByName(themselves)
+    descendants = attach_salted(descendants, families, ["origin_id"], "family_size")
+    return descendants.unionByName(themselves)
 
 
 def transfer_networks(snapshots: DataFrame) -> DataFrame:

@@ -13,7 +13,9 @@ STRATUM = "listing_neighbourhood"
 BAND_BITS = 10
 
 
-def draw_panel(snapshots: DataFrame, one_in: int = 10, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def draw_panel(
+    snapshots: DataFrame, one_in: int = 10, seed: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """Draw exactly one in `one_in` listings of every neighbourhood, rounded up.
 
     Returns the drawn listings, and all their readings with a `sample_weight`. Listings are drawn in

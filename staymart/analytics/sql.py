@@ -56,7 +56,8 @@ SELECT lga_code, month_year, count(*) AS homes, rent_30_days,
        avg(earned / rent_30_days) AS avg_premium,
        median(rent_30_days / price) AS median_breakeven_nights
 FROM ({_LOCATED})
-JOIN (SELECT lga_code, median_rent_weekly * 30 / 7 AS rent_30_days FROM ({_MEDIANS})) USING (lga_code)
+JOIN (SELECT lga_code, median_rent_weekly * 30 / 7 AS rent_30_days
+      FROM ({_MEDIANS})) USING (lga_code)
 WHERE room_type = 'Entire home' AND active AND price > 0 AND nights IS NOT NULL AND rent_30_days > 0
 GROUP BY ALL
 """
@@ -157,7 +158,8 @@ COMPARABLE_PRICE_POSITION = f"""
 SELECT listing_id, month_year, price, peer_count, q[2] AS peer_median,
        cheaper / peer_count AS cheaper_share,
        price < q[1] - 1.5 * (q[3] - q[1]) OR price > q[3] + 1.5 * (q[3] - q[1]) AS is_outlier
-FROM (SELECT *, count(*) OVER peers AS peer_count, rank() OVER (peers ORDER BY price) - 1 AS cheaper,
+FROM (SELECT *, count(*) OVER peers AS peer_count,
+             rank() OVER (peers ORDER BY price) - 1 AS cheaper,
              quantile_cont(price, [0.25, 0.5, 0.75]) OVER peers AS q
       FROM ({CURRENT_ROWS}) WHERE active AND price > 0
       WINDOW peers AS (PARTITION BY month_year, room_type, accommodates, listing_neighbourhood))
@@ -210,6 +212,23 @@ WHERE n.number_of_reviews - o.number_of_reviews IS NOT NULL
 GROUP BY n.listing_neighbourhood, n.month_year
 """
 
+REVENUE_CHANGE_BRIDGE = f"""
+WITH monthly AS ({CURRENT_ROWS}), earning AS (FROM monthly WHERE earned <> 0), pairs AS (
+    SELECT coalesce(n.listing_neighbourhood, o.listing_neighbourhood) AS place,
+           coalesce(n.first_day, o.first_day + INTERVAL 1 MONTH) AS later,
+           o.earned AS previous_revenue, n.price * o.nights - o.earned AS price_effect,
+           n.earned - n.price * o.nights AS nights_effect,
+           if(o.earned IS NULL, n.earned, 0) AS gained_revenue,
+           if(n.earned IS NULL, -o.earned, 0) AS lost_revenue, n.earned AS revenue
+    FROM earning o FULL JOIN earning n
+      ON n.listing_id = o.listing_id AND n.first_day = o.first_day + INTERVAL 1 MONTH
+     AND n.listing_neighbourhood IS NOT DISTINCT FROM o.listing_neighbourhood
+)
+SELECT place AS listing_neighbourhood, strftime(later, '%m_%Y') AS month_year,
+       coalesce(sum(COLUMNS('revenue|effect')), 0)::BIGINT
+FROM pairs WHERE later <= (SELECT max(first_day) FROM monthly) GROUP BY place, later
+"""
+
 RELISTED_LISTING_MATCHES = f"""
 WITH spans AS (
     SELECT *, min(first_day) OVER listing AS opened, max(first_day) OVER listing AS closed

@@ -12,22 +12,22 @@ from staymart.functions.measures import (
     is_on_offer,
     revenue,
 )
-from staymart.operators.joins import attach_salted
+from staymart.operators.joins import attach_salted, stack
 from staymart.operators.quantiles import MEDIAN, cumulate, quantile
 from staymart.operators.ranking import number_rows
 from staymart.sources.scratch import materialise
-from staymart.warehouse.current import KEY, REVENUE_INPUTS, current_rows
+from staymart.warehouse.current import KEY, REVENUE_INPUTS, CurrentRows
 from staymart.warehouse.marts import PROPERTY
 
 PEERS = ["month_year", "listing_neighbourhood", "room_type", "accommodates"]
 CUBE = ["listing_neighbourhood", "room_type", "month_year"]
 
 
-def best_listing_types(snapshots: DataFrame) -> DataFrame:
+def best_listing_types(current: CurrentRows) -> DataFrame:
     """Each neighbourhood's most booked kind of listing, and its rank by mean revenue."""
     place, kind = "listing_neighbourhood", PROPERTY.entity
     kinds = (
-        current_rows(snapshots, place, *kind, *REVENUE_INPUTS)
+        current.select(place, *kind, *REVENUE_INPUTS)
         .where(is_active() & F.col(place).isNotNull() & revenue().isNotNull())
         .groupBy(place, *kind)
         .agg(
@@ -48,13 +48,13 @@ def best_listing_types(snapshots: DataFrame) -> DataFrame:
     return numbered.select(place, "avg_revenue", rank, *kind, "total_number_of_stays")
 
 
-def price_positions(snapshots: DataFrame) -> DataFrame:
+def price_positions(current: CurrentRows) -> DataFrame:
     """Where each active listing's price stands among its peers, with Tukey's outlier fences.
 
     The statistics are worked out once per distinct price and joined back, so the listings of a
     large peer group are never sorted together.
     """
-    offers = current_rows(snapshots, *PEERS[1:], "price", "has_availability").where(is_on_offer())
+    offers = current.select(*PEERS[1:], "price", "has_availability").where(is_on_offer())
     histogram = cumulate(offers.groupBy(*PEERS, "price").count(), PEERS, "price", "count")
     peers = Window.partitionBy(*PEERS)
     low, high = (quantile("price", Fraction(quarter, 4), peers) for quarter in (1, 3))
@@ -98,9 +98,9 @@ def _appearances(rows: DataFrame, identifier: str, name: str) -> DataFrame:
     )
 
 
-def revenue_cube(snapshots: DataFrame) -> DataFrame:
+def revenue_cube(current: CurrentRows) -> DataFrame:
     """Supply, hosts and revenue for all eight subtotals of neighbourhood, room type and month."""
-    rows = materialise(current_rows(snapshots, "host_id", *CUBE[:2], *REVENUE_INPUTS))
+    rows = materialise(current.select("host_id", *CUBE[:2], *REVENUE_INPUTS))
     additive = {
         "listing_months": F.count("*"),
         "active_months": F.count_if(is_active()),
@@ -111,9 +111,9 @@ def revenue_cube(snapshots: DataFrame) -> DataFrame:
         F.grouping_id().alias("grouping_level"), *(F.sum(name).alias(name) for name in additive)
     )
     measures = "listing_months", "active_months", "listings", "hosts", "revenue"
+    ids = _appearances(rows, "listing_id", "listings"), _appearances(rows, "host_id", "hosts")
     return (
-        totals.unionByName(_appearances(rows, "listing_id", "listings"), allowMissingColumns=True)
-        .unionByName(_appearances(rows, "host_id", "hosts"), allowMissingColumns=True)
+        stack([totals, *ids])
         .groupBy("grouping_level", *CUBE)
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
     )

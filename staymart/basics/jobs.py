@@ -4,27 +4,24 @@ They call the same functions as the tables do, over the whole input, and apart f
 store nothing.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymart.functions import measures, parsing, ratios
-from staymart.functions.measures import booked_nights, if_active, is_active, is_inactive
-from staymart.operators.joins import attach
+from staymart.functions.measures import booked_nights, if_active
+from staymart.operators.joins import attach, stack
 from staymart.operators.quantiles import MEDIAN, cumulate, quantile
-from staymart.sources.landing import LISTINGS, SOURCES, Landing
+from staymart.sources.landing import LISTINGS, SOURCES
 from staymart.sources.market import Market
-from staymart.sources.records import write_files
 from staymart.sources.store import DATAMART, DATAWAREHOUSE, publish
 from staymart.warehouse import marts, star
-from staymart.warehouse.current import REVENUE_INPUTS, current_rows
+from staymart.warehouse.current import REVENUE_INPUTS, current_of
 
 ROOM = marts.Grain(("room_type",), month_first=False)
 
 
-def _landing(spark: SparkSession, data_dir: str) -> Landing:
-    return Landing(spark, write_files(Market(spark, data_dir).delivery))
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Market(spark, data_dir).landing(LISTINGS).read(LISTINGS)
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,38 +48,41 @@ def _room_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing records split into fields, before any value is interpreted."""
-    return _landing(spark, data_dir).read_verbatim(LISTINGS)
+    return Market(spark, data_dir).landing(LISTINGS).read_verbatim(LISTINGS)
 
 
 def null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same fields once every spelling of "no value" has become null."""
-    return _landing(spark, data_dir).read(LISTINGS)
+    return _records(spark, data_dir)
 
 
 def pattern_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each source's path pattern takes from each file."""
-    landing = _landing(spark, data_dir)
-    scans = (landing.read(s).select(F.lit(s.name).alias("source_name"), "file_path") for s in SOURCES)
-    return reduce(lambda a, b: a.union(b), scans).groupBy("source_name", "file_path").count()
+    landing = Market(spark, data_dir).landing()
+    scans = (
+        landing.read_verbatim(source).select(F.lit(source.name).alias("source_name"), "file_path")
+        for source in SOURCES
+    )
+    return stack(scans).groupBy("source_name", "file_path").count()
 
 
 def file_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month that each listing record takes from its file's name."""
-    records = _landing(spark, data_dir).read(LISTINGS)
+    records = _records(spark, data_dir)
     return records.select("file_path", "listing_id", parsing.file_month().alias("month_year"))
 
 
 def positional_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields 1, 4, 9 and 13 under their agreed names, whatever a file's header calls them."""
     names = (LISTINGS.layout.names[position - 1] for position in (1, 4, 9, 13))
-    return _landing(spark, data_dir).read(LISTINGS).select(*names)
+    return _records(spark, data_dir).select(*names)
 
 
 def typed_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered price beside the whole number it becomes; null if it is malformed."""
     text = F.col("price")
     price = F.when(~parsing.is_malformed_number(text), parsing.whole_number(text))
-    records = _landing(spark, data_dir).read(LISTINGS)
+    records = _records(spark, data_dir)
     return records.select("listing_id", text.alias("price_text"), price.alias("price"))
 
 
@@ -153,7 +153,7 @@ def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_composite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stays beside revenue per kind of property, which shows the groups that a null key cuts off."""
+    """Stays beside revenue per kind of property; a group with a null key finds no revenue."""
     grain = marts.PROPERTY
     monthly = marts.activity(_listings(spark, data_dir), grain)
     revenue = marts.estimated_revenue(monthly, grain).select(*grain.keys, "rev")
@@ -268,7 +268,7 @@ def order_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current price and availability of every listing and month, and read them back."""
-    rows = current_rows(Market(spark, data_dir).snapshots, *REVENUE_INPUTS).drop("month")
+    rows = current_of(spark, data_dir).select(*REVENUE_INPUTS).drop("month")
     return publish(rows, DATAWAREHOUSE, "current_offers")
 
 

@@ -32,7 +32,10 @@ PATTERN_SCAN = " UNION ALL ".join(
     for name, files in sql.SOURCE_FILES.items()
 )
 FILE_PERIOD = f"SELECT file_path, f[1] AS listing_id, file_path[6:12] AS month_year FROM {_RECORDS}"
-POSITIONAL_PROJECT = f"SELECT listing_id, host_id, listing_neighbourhood, price FROM ({NULL_TOKENS})"
+POSITIONAL_PROJECT = f"""
+SELECT f[1] AS listing_id, f[4] AS host_id, f[9] AS listing_neighbourhood, f[13] AS price
+FROM {_RECORDS}
+"""
 TYPED_CAST = f"""
 SELECT f[1] AS listing_id, f[13] AS price_text,
        round(try_cast(regexp_extract(f[13], '^{sql.NUMBER}$') AS DECIMAL(38, 19)))::BIGINT AS price

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.history import merges, versions
-from staymart.sources.landing import Landing
+from staymart.sources.landing import LISTINGS
 from staymart.sources.market import Market
-from staymart.sources.records import write_files
 from staymart.sources.store import DATAWAREHOUSE, Warehouse, publish
-from staymart.warehouse.current import KEY, REVENUE_INPUTS
+from staymart.warehouse.current import KEY, REVENUE_INPUTS, current_of
 
 
 def host_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,13 +17,13 @@ def host_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each listing's months as spells of unchanged host, place, type and availability."""
-    rows = versions.listing_spells(Market(spark, data_dir).snapshots)
+    rows = versions.listing_spells(current_of(spark, data_dir))
     return publish(rows, DATAWAREHOUSE, "listing_history")
 
 
 def listing_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the month-to-month changes, for consumers that do not want full snapshots."""
-    rows = versions.change_feed(Market(spark, data_dir).snapshots)
+    rows = versions.change_feed(current_of(spark, data_dir))
     return publish(rows, DATAWAREHOUSE, "listing_change_feed")
 
 
@@ -33,7 +32,7 @@ def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     market, warehouse = Market(spark, data_dir), Warehouse.of(spark)
     states = merges.latest_states(warehouse)
     states.load(market.snapshots)
-    merges.merge_delivery(Landing(spark, write_files(market.listing_records)), warehouse)
+    merges.merge_delivery(market.landing(LISTINGS), warehouse)
     return states.table.read().select(*KEY, *merges.LATEST_STATE, "outcome")
 
 

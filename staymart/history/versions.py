@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.months import is_valid_month, month_index, month_label, month_start
 from staymart.operators.ranking import greatest_row
-from staymart.warehouse.current import (
-    current_rows,
-    latest_month,
-    month_before,
-    months_present,
-    timeline,
-)
+from staymart.warehouse.current import CurrentRows, month_before, timeline
 
 HOST_STATE = ("host_name", "host_superhost", "host_neighbourhood")
 LISTING_STATE = (
@@ -46,11 +40,11 @@ def host_versions(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def listing_spells(snapshots: DataFrame) -> DataFrame:
+def listing_spells(current: CurrentRows) -> DataFrame:
     """Runs of consecutive months in which a listing stayed the same. Open runs have no end."""
     months, state = timeline("listing_id"), F.struct(*LISTING_STATE)
     all_months = months.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = current_rows(snapshots, *LISTING_STATE).withColumns(
+    rows = current.select(*LISTING_STATE).withColumns(
         {
             "starts": ~state.eqNullSafe(month_before(state, months)),
             "position": F.row_number().over(months),
@@ -65,20 +59,20 @@ def listing_spells(snapshots: DataFrame) -> DataFrame:
         .select(
             "listing_id",
             month_start(F.col("month")).alias("valid_from"),
-            F.when(end <= latest_month(snapshots), month_start(end)).alias("valid_to"),
+            F.when(end <= current.latest_month(), month_start(end)).alias("valid_to"),
             "month_count",
             *LISTING_STATE,
         )
     )
 
 
-def change_feed(snapshots: DataFrame) -> DataFrame:
+def change_feed(current: CurrentRows) -> DataFrame:
     """Inserts, updates and deletes between each delivered month and the one delivered before it."""
     months, values = timeline("listing_id"), F.struct(*FEED_COLUMNS)
-    delivered = months_present(snapshots)
+    delivered = current.months_present()
     step = F.col("step")
     rows = (
-        current_rows(snapshots, *FEED_COLUMNS)
+        current.select(*FEED_COLUMNS)
         .withColumn("step", F.array_position(delivered, F.col("month")).cast("int"))
         .withColumns(
             {

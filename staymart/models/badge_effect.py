@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import has_badge, plausible_nights
-from staymart.warehouse.current import REVENUE_INPUTS, current_rows, month_before, timeline
+from staymart.warehouse.current import REVENUE_INPUTS, CurrentRows, month_before, timeline
 
 OUTCOMES = ("booked_nights", "revenue")
 
@@ -20,10 +20,10 @@ EVENT_MONTHS = (-2, 0, 1, 2)
 NORMAL_95 = 1.96
 
 
-def _host_months(snapshots: DataFrame) -> DataFrame:
+def _host_months(current: CurrentRows) -> DataFrame:
     """Per host and month: the badge on most rows, and outcomes per active listing."""
     needed = "host_id", "host_superhost", *REVENUE_INPUTS, "review_scores_rating"
-    rows = current_rows(snapshots, *needed).where(F.col("host_id").isNotNull())
+    rows = current.select(*needed).where(F.col("host_id").isNotNull())
     price, rating = F.when(F.col("price") > 0, F.col("price")), F.col("review_scores_rating")
     votes = F.when(F.col("host_superhost").isin("t", "f"), has_badge().cast("int"))
     return rows.groupBy("host_id", "month").agg(
@@ -74,7 +74,7 @@ def _changes(hosts: DataFrame) -> DataFrame:
     )
 
 
-def badge_effect(snapshots: DataFrame) -> DataFrame:
+def badge_effect(current: CurrentRows) -> DataFrame:
     """The mean effect on nights and revenue per active listing, by month since the badge.
 
     Hosts are compared within strata of baseline month, portfolio, rating, price and bookings.
@@ -84,7 +84,7 @@ def badge_effect(snapshots: DataFrame) -> DataFrame:
     gains, change = F.col("gains"), F.col("change")
     event = "outcome", "months_since_badge"
     strata = (
-        _changes(_host_months(snapshots))
+        _changes(_host_months(current))
         .groupBy(*event, "month", "likeness")
         .agg(
             F.count_if(gains).alias("gainers"),

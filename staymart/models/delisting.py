@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import has_badge, is_inactive, plausible_nights
 from staymart.sources.scratch import materialise
-from staymart.warehouse.current import current_rows, month_before, timeline
+from staymart.warehouse.current import CurrentRows, month_before, present_next_month, timeline
 
 INPUTS = (
     "host_superhost",
@@ -34,11 +34,11 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def listing_months(snapshots: DataFrame) -> DataFrame:
+def listing_months(current: CurrentRows) -> DataFrame:
     """Every current row with its `signals` and whether the listing was `delisted` a month later."""
     signals = (F.coalesce(value.cast("double"), F.lit(0.0)) for value in _signals().values())
-    stays = F.lead("month").over(timeline("listing_id")).eqNullSafe(F.col("month") + 1)
-    return current_rows(snapshots, *INPUTS).select(
+    stays = present_next_month(timeline("listing_id"))
+    return current.select(*INPUTS).select(
         "listing_id", "month", F.array(*signals).alias("signals"), (~stays).alias("delisted")
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staymart.functions.measures import HORIZON_NIGHTS, plausible_nights
 from staymart.functions.months import month_label
 from staymart.sources.scratch import materialise
-from staymart.warehouse.current import REVENUE_INPUTS, current_rows, timeline
+from staymart.warehouse.current import REVENUE_INPUTS, CurrentRows, timeline
 
 # The weight of a month in a neighbourhood's market share, relative to the month after it.
 SHARE_DECAY = 0.7
@@ -61,13 +61,13 @@ def _by_month(values: dict[int, float]) -> Column:
     return F.try_element_at(F.create_map(*entries).cast("map<int, double>"), F.col("month"))
 
 
-def booked_nights(snapshots: DataFrame) -> DataFrame:
+def booked_nights(current: CurrentRows) -> DataFrame:
     """Forecast the latest month's nights from earlier months, beside what actually happened.
 
     A listing's lead over the market next month is regressed on its lead now and on its usual lead,
     so a lucky month fades while lasting popularity carries over.
     """
-    rows = current_rows(snapshots, "has_availability", "availability_30")
+    rows = current.select("has_availability", "availability_30")
     rows = materialise(rows.select("listing_id", "month", plausible_nights().alias("nights")))
     means = dict(rows.groupBy("month").agg(F.avg("nights")).collect())
     target = max(means, default=0)
@@ -110,7 +110,7 @@ def _least_squares(rows: DataFrame, predictors: list[str], outcome: str) -> list
 
 
 def neighbourhood_revenue(
-    snapshots: DataFrame, horizon: int = 6, levels: tuple[int, ...] = (80, 95)
+    current: CurrentRows, horizon: int = 6, levels: tuple[int, ...] = (80, 95)
 ) -> DataFrame:
     """Each neighbourhood's revenue in the `horizon` months after the latest, with bands.
 
@@ -121,7 +121,7 @@ def neighbourhood_revenue(
     place, month = "listing_neighbourhood", F.col("month")
     earned = F.when(F.col("price") > 0, F.col("price") * plausible_nights())
     monthly = materialise(
-        current_rows(snapshots, place, *REVENUE_INPUTS)
+        current.select(place, *REVENUE_INPUTS)
         .groupBy(place, "month")
         .agg(F.coalesce(F.sum(earned), F.lit(0)).alias("revenue"))
     )

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.models import badge_effect, delisting, forecasts, price_index, pricing, segments
-from staymart.sources.market import Market
 from staymart.sources.scratch import materialise
 from staymart.sources.store import Warehouse
-from staymart.warehouse.current import current_rows, latest_month
+from staymart.warehouse.current import current_of
 
 
 def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn prices from earlier months, store the model, and price the latest month's listings."""
-    snapshots = Market(spark, data_dir).snapshots
-    rows, latest = current_rows(snapshots, "price", *pricing.PREDICTORS), latest_month(snapshots)
+    current = current_of(spark, data_dir)
+    rows, latest = current.select("price", *pricing.PREDICTORS), current.latest_month()
     model = pricing.fit_prices(rows.where(F.col("month") < latest))
     model.write().overwrite().save(Warehouse.of(spark).model_path("price_model"))
     return pricing.suggest_prices(rows.where(F.col("month") == latest), model)
@@ -21,8 +20,7 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delisting_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn who leaves, store the model, and test it on the last month with a known outcome."""
-    snapshots = Market(spark, data_dir).snapshots
-    months = materialise(delisting.listing_months(snapshots))
+    months = materialise(delisting.listing_months(current_of(spark, data_dir)))
     test_month = months.agg(F.max("month") - 1).scalar()
     model = delisting.fit_risk(months.where(F.col("month") < test_month))
     model.write().overwrite().save(Warehouse.of(spark).model_path("delisting_risk"))
@@ -32,29 +30,29 @@ def delisting_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booked_nights_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each active listing's nights a month ahead, tested on the latest month."""
-    return forecasts.booked_nights(Market(spark, data_dir).snapshots)
+    return forecasts.booked_nights(current_of(spark, data_dir))
 
 
 def neighbourhood_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each neighbourhood's next six months of revenue with 80% and 95% bands."""
-    return forecasts.neighbourhood_revenue(Market(spark, data_dir).snapshots)
+    return forecasts.neighbourhood_revenue(current_of(spark, data_dir))
 
 
 def listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort listings into eight segments that compete for similar guests."""
-    return segments.segment_listings(Market(spark, data_dir).snapshots)
+    return segments.segment_listings(current_of(spark, data_dir))
 
 
 def capacity_price_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what room for one more guest is worth in each neighbourhood and room type."""
-    return pricing.capacity_slopes(Market(spark, data_dir).snapshots)
+    return pricing.capacity_slopes(current_of(spark, data_dir))
 
 
 def repeat_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each neighbourhood's price level, undisturbed by listings that come and go."""
-    return price_index.price_index(Market(spark, data_dir).snapshots)
+    return price_index.price_index(current_of(spark, data_dir))
 
 
 def superhost_badge_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what the badge itself adds to a host's nights and revenue."""
-    return badge_effect.badge_effect(Market(spark, data_dir).snapshots)
+    return badge_effect.badge_effect(current_of(spark, data_dir))

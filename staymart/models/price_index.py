@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import is_on_offer
 from staymart.functions.months import month_label
-from staymart.warehouse.current import current_rows
+from staymart.warehouse.current import CurrentRows
 
 PLACE = "listing_neighbourhood"
 
 
-def _normal_equations(snapshots: DataFrame) -> DataFrame:
+def _normal_equations(current: CurrentRows) -> DataFrame:
     """One row per neighbourhood and matrix cell (`month`, `other`) that listings share.
 
     Listings seen in exactly the same months are pooled before the cells are formed.
     """
-    offers = current_rows(snapshots, PLACE, "price", "has_availability")
+    offers = current.select(PLACE, "price", "has_availability")
     listing = Window.partitionBy("listing_id", PLACE)
     centred = offers.where(is_on_offer() & F.col(PLACE).isNotNull()).select(
         PLACE,
@@ -43,7 +43,7 @@ def _normal_equations(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def price_index(snapshots: DataFrame) -> DataFrame:
+def price_index(current: CurrentRows) -> DataFrame:
     """The index by month: 100 in the first, and null where no chain of listings leads to it."""
 
     # Nested so that it travels to the executors by value and they need not import this package.
@@ -64,6 +64,6 @@ def price_index(snapshots: DataFrame) -> DataFrame:
         return months[[PLACE, "month", "listings"]].assign(price_index=100 * np.exp(effect))
 
     layout = f"{PLACE} string, month int, listings bigint, price_index double"
-    solved = _normal_equations(snapshots).groupBy(PLACE).applyInPandas(solve, layout)
+    solved = _normal_equations(current).groupBy(PLACE).applyInPandas(solve, layout)
     label = month_label(F.col("month")).alias("month_year")
     return solved.select(PLACE, label, "listings", "price_index")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import is_on_offer
 from staymart.sources.scratch import materialise
-from staymart.warehouse.current import current_rows
+from staymart.warehouse.current import CurrentRows
 from staymart.warehouse.marts import PROPERTY
 
 PREDICTORS = (
@@ -78,13 +78,13 @@ def suggest_prices(rows: DataFrame, model: PipelineModel) -> DataFrame:
     return scored.select("listing_id", "price", F.exp("prediction").alias("predicted_price"))
 
 
-def capacity_slopes(snapshots: DataFrame) -> DataFrame:
+def capacity_slopes(current: CurrentRows) -> DataFrame:
     """The line ln(price) = intercept + slope * guests per neighbourhood and room type.
 
     The fits come from mergeable moments, so thousands of models cost one aggregation.
     """
     group = "listing_neighbourhood", "room_type"
-    rows = current_rows(snapshots, *group, "accommodates", "price", "has_availability")
+    rows = current.select(*group, "accommodates", "price", "has_availability")
     line = F.ln("price"), F.col("accommodates")
     fit = {
         "intercept": F.regr_intercept(*line),

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import is_on_offer, plausible_nights
 from staymart.sources.scratch import materialise
-from staymart.warehouse.current import REVENUE_INPUTS, current_rows
+from staymart.warehouse.current import REVENUE_INPUTS, CurrentRows
 
 # A smaller spread is rounding noise around a constant.
 NO_SPREAD = 1e-12
 
 
-def _profiles(snapshots: DataFrame) -> DataFrame:
+def _profiles(current: CurrentRows) -> DataFrame:
     """Each listing's mean features over the months in which all four are usable."""
     reviews = F.col("number_of_reviews")
     features = {
@@ -22,14 +22,14 @@ def _profiles(snapshots: DataFrame) -> DataFrame:
         "z_nights": plausible_nights(),
         "z_reviews": F.when(reviews >= 0, F.log1p(reviews)),
     }
-    rows = current_rows(snapshots, "accommodates", *REVENUE_INPUTS, "number_of_reviews")
+    rows = current.select("accommodates", *REVENUE_INPUTS, "number_of_reviews")
     usable = rows.where(is_on_offer()).withColumns(features).dropna(subset=list(features))
     return usable.groupBy("listing_id").agg(*(F.avg(name).alias(name) for name in features))
 
 
-def segment_listings(snapshots: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
+def segment_listings(current: CurrentRows, segments: int = 8, seed: int = 1) -> DataFrame:
     """Each listing's standardised features and its `segment`, numbered from 0."""
-    profiles = materialise(_profiles(snapshots))
+    profiles = materialise(_profiles(current))
     names = profiles.columns[1:]
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in names)).first()
     if moments[0][0] is None:

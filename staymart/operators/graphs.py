@@ -14,7 +14,8 @@ from staymart.sources.scratch import materialise
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders; a node without one stands for itself."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))
-    return attach(rows, lookup, [column]).withColumn(column, F.coalesce("_new", column)).drop("_new")
+    joined = attach(rows, lookup, [column])
+    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Putting tables together. The joins stay balanced when one key holds many of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ HOT_ROWS = 50_000
 MAX_HOT_KEYS = 100_000
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join the columns of `per_key` to the rows with the same key. Null keys match too.
 

@@ -1,15 +1,19 @@
-"""The job that builds a whole warehouse from a market's newest delivery."""
+"""Jobs that build a whole warehouse from a market's newest delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.plans.reconcile import reconcile
 from staymart.plans.refresh import refresh, row_counts
-from staymart.sources.landing import Landing
 from staymart.sources.market import Market
-from staymart.sources.records import write_files
 from staymart.sources.store import Warehouse
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all 22 tables from the delivered CSV files and count the rows of each."""
-    landing = Landing(spark, write_files(Market(spark, data_dir).delivery))
-    return row_counts(refresh(landing, Warehouse.of(spark)))
+    return row_counts(refresh(Market(spark, data_dir).landing(), Warehouse.of(spark)))
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the warehouse up to date and check its totals from the files through to the marts."""
+    landing, warehouse = Market(spark, data_dir).landing(), Warehouse.of(spark)
+    return reconcile(landing, warehouse, refresh(landing, warehouse))

@@ -12,13 +12,14 @@ import time
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from threading import Semaphore
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymart.operators.joins import stack
 from staymart.plans.tables import DERIVATIONS, LAYER_OF, PUBLISHED, Derivation
 from staymart.sources.landing import Landing
 from staymart.sources.store import Warehouse
@@ -79,8 +80,11 @@ def refresh(
 ) -> dict[str, DataFrame]:
     """Bring the warehouse in line with the files now present; return its 22 tables from storage.
 
-    `rebuild` ignores the stamps, as is needed after a table's definition has changed.
+    `rebuild` clears all stamps first and so replaces every table, stale or not.
     """
+    if rebuild:
+        for name, layer in LAYER_OF.items():
+            warehouse.table(layer, name).note = ""
     stamps = table_stamps(landing)
     writers = Semaphore(policy.concurrent_tables)
 
@@ -90,7 +94,7 @@ def refresh(
     def up_to_date(name: str, write: Callable[..., DataFrame], inputs: list[Future]) -> DataFrame:
         stored_inputs = [table.result() for table in inputs]
         table = warehouse.table(LAYER_OF[name], name)
-        if not rebuild and table.note == stamps[name] and table.is_complete():
+        if table.note == stamps[name] and table.is_complete():
             return table.read()
         with writers:
             table.note = ""
@@ -124,4 +128,4 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         )
         for name, rows in tables.items()
     )
-    return reduce(lambda upper, lower: upper.union(lower), counts)
+    return stack(counts)

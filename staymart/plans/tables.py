@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from staymart.sources.store import DATAMART, DATAWAREHOUSE, QUARANTINE, STAGING, WORK
 from staymart.warehouse import marts, star
+from staymart.warehouse.marts import NEIGHBOURHOOD, PROPERTY, Grain
 from staymart.warehouse.staging import STAGING_TABLES
 
 
@@ -25,7 +26,7 @@ class Derivation(NamedTuple):
 
 
 def _marts_by(
-    grain: marts.Grain, activity: str, prices: str, stays: str, change: str, revenue: str, final: str
+    grain: Grain, activity: str, prices: str, stays: str, change: str, revenue: str, final: str
 ) -> list[Derivation]:
     def table(layer: str, name: str, build: Callable, inputs: list[str]) -> Derivation:
         return Derivation(layer, name, partial(build, grain=grain), inputs)
@@ -56,7 +57,7 @@ DERIVATIONS = [
         ["dim_listing", "dim_hosting", "listing_links"],
     ),
     *_marts_by(
-        marts.NEIGHBOURHOOD,
+        NEIGHBOURHOOD,
         activity="neighbourhood_activity",
         prices="dm_superhost_price",
         stays="total_stays",
@@ -65,7 +66,7 @@ DERIVATIONS = [
         final="dm_listing_neighbourhood",
     ),
     *_marts_by(
-        marts.PROPERTY,
+        PROPERTY,
         activity="property_activity",
         prices="dm_superhost_score",
         stays="property_total_stays",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.quality import deliveries, readings, schema_audit
+from staymart.sources.landing import LISTINGS
 from staymart.sources.market import Market
 from staymart.sources.store import QUARANTINE, STAGING, Warehouse, publish
 from staymart.warehouse import star
@@ -10,13 +11,13 @@ from staymart.warehouse import star
 
 def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine faulty listing records whole and list each bad field for the sender."""
-    faulty = deliveries.faulty_records(Market(spark, data_dir).listing_records)
+    faulty = deliveries.faulty_records(Market(spark, data_dir).records(LISTINGS))
     return deliveries.faulty_fields(publish(faulty, QUARANTINE, "faulty_listing_records"))
 
 
 def landing_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the records of every listing file, so that a load can be reconciled."""
-    return deliveries.load_audit(Market(spark, data_dir).listing_records)
+    return deliveries.load_audit(Market(spark, data_dir).records(LISTINGS))
 
 
 def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,10 @@
 """Audits of the star schema: whether its keys are keys, and what its repeated rows distort."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.months import is_valid_month, month_index, month_label
-from staymart.operators.joins import attach
+from staymart.operators.joins import attach, stack
 from staymart.warehouse import marts
 from staymart.warehouse.marts import NEIGHBOURHOOD
 from staymart.warehouse.summary import weighted_mean
@@ -22,9 +20,9 @@ def key_audit(
         "g01_rows": population.select("clean_lga_code"),
         "g02_rows": medians.select("clean_lga_code"),
     }
-    labelled = (rows.withColumn("origin", F.lit(name)) for name, rows in keys.items())
+    labelled = (rows.toDF("lga_code").withColumn("origin", F.lit(n)) for n, rows in keys.items())
     counts = (
-        reduce(lambda upper, lower: upper.union(lower), labelled)
+        stack(labelled)
         .groupBy("lga_code")
         .agg(*(F.count_if(F.col("origin") == name).alias(name) for name in keys))
     )

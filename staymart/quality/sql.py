@@ -20,7 +20,7 @@ SELECT file_path, count(*) FILTER (record_no > 1) AS record_count,
        count(*) FILTER (record_no > 1 AND len(f) > 22) AS long_records,
        count(*) FILTER (record_no > 1 AND NOT sound) AS rejected_records,
        count(*) FILTER (record_no > 1 AND sound) AS loaded_records,
-       count(*) FILTER (record_no = 1 AND [lower(x) FOR x IN f] = {schemas.LISTING_RECORD.names}) = 1
+       bool_or(record_no = 1 AND [lower(x) FOR x IN f] = {schemas.LISTING_RECORD.names})
            AS header_matches
 FROM (SELECT *, {sql.all_numbers_sound(schemas.LISTING_RECORD)} AS sound FROM ({_RECORDS}))
 GROUP BY file_path
@@ -58,7 +58,9 @@ FROM (SELECT month_year, unnest(list_append(results, list_bool_and(results))) AS
 GROUP BY ALL
 """
 
-_DIFFERING = ", ".join(f"if(count(DISTINCT [{n}]) > 1, '{n}', NULL)" for n in schemas.SNAPSHOTS.names)
+_DIFFERING = ", ".join(
+    f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in schemas.SNAPSHOTS.names
+)
 
 DUPLICATE_SNAPSHOT_AUDIT = f"""
 SELECT listing_id, month_year, count(*) AS row_count, count(DISTINCT s) AS distinct_rows,

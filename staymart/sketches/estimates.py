@@ -18,6 +18,8 @@ QUANTILE_ACCURACY = 2_000
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 # With this many counters a host's row count is off by at most 0.022% of the month's rows.
 HOSTS_TRACKED = 10_000
+# A month has one sketch per input partition. This many tasks share the merging of them.
+MERGE_TASKS = 256
 
 
 def id_summaries(snapshots: DataFrame) -> DataFrame:
@@ -36,7 +38,8 @@ def id_summaries(snapshots: DataFrame) -> DataFrame:
 def distinct_rollup(summaries: DataFrame) -> DataFrame:
     """Estimated listings and hosts for every subtotal, from `id_summaries` alone."""
     estimates = {
-        f"approx_{ids}": F.hll_sketch_estimate(F.hll_union_agg(ids)) for ids in ("listings", "hosts")
+        f"approx_{ids}": F.hll_sketch_estimate(F.hll_union_agg(ids))
+        for ids in ("listings", "hosts")
     }
     totals = summaries.cube(*MARKET).agg(
         F.grouping_id().alias("grouping_level"),
@@ -68,10 +71,18 @@ def heavy_hosts(snapshots: DataFrame, limit: int = 20, tracked: int = HOSTS_TRAC
     `limit` of them. Such months are counted exactly instead.
     """
     readings = snapshots.where(F.col("host_id").isNotNull())
+    merged = f"approx_top_k_combine(sketch, {tracked:d})"
     months = materialise(
-        readings.groupBy("month_year").agg(
-            F.count("*").alias("month_rows"),
-            F.expr(f"approx_top_k(host_id, {limit:d}, {tracked:d})").alias("top"),
+        readings.withColumn("share", F.spark_partition_id() % MERGE_TASKS)
+        .groupBy("month_year", "share")
+        .agg(
+            F.count("*").alias("count"),
+            F.expr(f"approx_top_k_accumulate(host_id, {tracked:d})").alias("sketch"),
+        )
+        .groupBy("month_year")
+        .agg(
+            F.sum("count").alias("month_rows"),
+            F.expr(f"approx_top_k_estimate({merged}, {limit:d})").alias("top"),
         )
     )
     is_full = F.size("top") == limit

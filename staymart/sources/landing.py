@@ -86,6 +86,10 @@ class Landing:
         month = F.when(F.col("source_name") == LISTINGS.name, file_month())
         return self.files().drop("modified_at").withColumn("month_year", month)
 
+    def records(self, source: Source | None = None) -> DataFrame:
+        """The numbered, unparsed records of all files, or of one source's, for audit or archive."""
+        return read_records(self.spark, self.folder, source and source.matches(self._path()))
+
     def read(self, source: Source) -> DataFrame:
         """The source's records as `file_path` and text fields, without each file's header."""
         return source.nulls_applied(self.read_verbatim(source))

@@ -1,13 +1,20 @@
-"""The input tables of one market, kept as Parquet files or folders side by side."""
+"""The data folder of one market.
+
+Earlier deliveries lie there as Parquet tables. The newest is either a folder `landing/` of CSV
+files or, once archived, the record tables `landing_listings` and `landing_lookups`.
+"""
 
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staymart import schemas
-from staymart.sources.files import FILE_STREAM_OPTIONS
+from staymart.sources.files import FILE_STREAM_OPTIONS, Location
+from staymart.sources.landing import LISTINGS, Landing, Source
+from staymart.sources.records import write_files
 
 
 @dataclass
@@ -45,20 +52,24 @@ class Market:
         """Census medians and averages."""
         return self._read("census_g02", schemas.CENSUS_MEDIANS)
 
-    @cached_property
-    def listing_records(self) -> DataFrame:
-        """The listing files of the newest delivery, one row per CSV record."""
-        return self._read("landing_listings", schemas.FILE_RECORDS)
-
-    @cached_property
-    def lookup_records(self) -> DataFrame:
-        """The census and LGA files of the newest delivery, one row per CSV record."""
-        return self._read("landing_lookups", schemas.FILE_RECORDS)
-
-    @cached_property
-    def delivery(self) -> DataFrame:
-        """All files of the newest delivery."""
-        return self.listing_records.unionByName(self.lookup_records)
+    def landing(self, source: Source | None = None) -> Landing:
+        """The newest delivery as a folder. An archived one is restored, for `source` if given."""
+        if self._is_archived():
+            return Landing(self.spark, write_files(self.records(source)))
+        return Landing(self.spark, f"{self.data_dir}/landing")
+
+    def records(self, source: Source | None = None) -> DataFrame:
+        """The newest delivery, or its files for `source`, as one row per CSV record."""
+        if not self._is_archived():
+            return self.landing().records(source)
+        if source is None:
+            listings = self._read("landing_listings", schemas.FILE_RECORDS)
+            return listings.union(self._read("landing_lookups", schemas.FILE_RECORDS))
+        archive = "landing_listings" if source is LISTINGS else "landing_lookups"
+        return self._read(archive, schemas.FILE_RECORDS).where(source.matches(F.col("file_path")))
+
+    def _is_archived(self) -> bool:
+        return not Location(self.spark, f"{self.data_dir}/landing").exists()
 
     def snapshot_stream(self, **options) -> DataFrame:
         """The snapshots as a stream that picks up files added to the table."""

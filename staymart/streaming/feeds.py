@@ -7,6 +7,7 @@ from staymart.functions.measures import booked_nights, if_active, is_active, is_
 from staymart.functions.months import month_index, month_label, month_partition, week_start
 from staymart.functions.ratios import percent_change
 from staymart.history.merges import listing_bucket, monthly_readings
+from staymart.operators.joins import stack
 from staymart.sources.landing import LISTINGS
 from staymart.sources.scratch import held
 from staymart.sources.store import DATAMART, DATAWAREHOUSE, QUARANTINE, STAGING, WORK, Warehouse
@@ -168,9 +169,7 @@ class WeeklyCoverage(Stream):
         self.sightings.append_unseen(batch.where(F.col("listing_id").isNotNull()), batch_id)
         first_seen = self.sightings.read(batch_id, batch_id).withColumn("listings", F.lit(1))
         totals = (
-            self.totals.read(batch_id - 1, batch_id - 1)
-            .unionByName(batch, allowMissingColumns=True)
-            .unionByName(first_seen, allowMissingColumns=True)
+            stack([self.totals.read(batch_id - 1, batch_id - 1), batch, first_seen])
             .groupBy(*self.keys)
             .agg(*(F.sum(name).alias(name) for name in self.sums))
         )

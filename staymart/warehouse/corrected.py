@@ -17,16 +17,16 @@ from staymart.functions.measures import (
 )
 from staymart.functions.months import month_index, month_start
 from staymart.functions.ratios import percent_change, percentage
-from staymart.warehouse.current import REVENUE_INPUTS, current_rows, month_before, timeline
+from staymart.warehouse.current import REVENUE_INPUTS, CurrentRows, month_before, timeline
 from staymart.warehouse.marts import CHANGES, PRICE_KINDS, STATES, Grain, with_revenue_per_host
 from staymart.warehouse.places import with_host_lga, with_listing_lga
 from staymart.warehouse.summary import summarise
 
 
-def monthly_report(snapshots: DataFrame, grain: Grain) -> DataFrame:
+def monthly_report(current: CurrentRows, grain: Grain) -> DataFrame:
     """Supply, prices, hosts, ratings, change, stays and revenue; nothing weighted or rounded."""
     needed = "host_id", "host_superhost", *grain.entity, *REVENUE_INPUTS, "review_scores_rating"
-    rows = current_rows(snapshots, *needed).withColumns(
+    rows = current.select(*needed).withColumns(
         {
             "superhost": has_badge(),
             "price": if_active(F.col("price")),
@@ -59,9 +59,9 @@ def monthly_report(snapshots: DataFrame, grain: Grain) -> DataFrame:
     )
 
 
-def host_report(snapshots: DataFrame, codes: DataFrame, suburbs: DataFrame) -> DataFrame:
+def host_report(current: CurrentRows, codes: DataFrame, suburbs: DataFrame) -> DataFrame:
     """Hosts and revenue per month and home LGA, with suburbs resolved and nothing counted twice."""
-    rows = current_rows(snapshots, "host_id", "host_neighbourhood", *REVENUE_INPUTS)
+    rows = current.select("host_id", "host_neighbourhood", *REVENUE_INPUTS)
     totals = (
         with_host_lga(rows, codes, suburbs)
         .groupBy("month_year", "lga_code")
@@ -73,9 +73,9 @@ def host_report(snapshots: DataFrame, codes: DataFrame, suburbs: DataFrame) -> D
     return with_revenue_per_host(totals)
 
 
-def monthly_listing_fact(snapshots: DataFrame, codes: DataFrame) -> DataFrame:
+def monthly_listing_fact(current: CurrentRows, codes: DataFrame) -> DataFrame:
     """One row per listing and month with additive measures, keyed to host and LGA."""
-    rows = current_rows(snapshots, "host_id", "listing_neighbourhood", *REVENUE_INPUTS)
+    rows = current.select("host_id", "listing_neighbourhood", *REVENUE_INPUTS)
     return with_listing_lga(rows, codes).select(
         "listing_id",
         month_start(F.col("month")).alias("month_start"),

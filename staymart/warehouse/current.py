@@ -6,13 +6,17 @@ row order. Readings without a listing id or with an invalid month have no curren
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staymart import schemas
 from staymart.functions.months import is_valid_month, month_index
 from staymart.operators.ranking import greatest_row
+from staymart.sources.market import Market
+
+CURRENT_ROWS_SETTING = "spark.staymart.currentRows"
 
 KEY = ("listing_id", "month_year")
 PRECEDENCE = tuple(name for name in schemas.SNAPSHOTS.names if name not in KEY)
@@ -30,22 +34,40 @@ def deciding_columns(wanted: Iterable[str]) -> tuple[str, ...]:
     return PRECEDENCE[: max(PRECEDENCE.index(name) for name in wanted) + 1]
 
 
-def current_rows(snapshots: DataFrame, *columns: str) -> DataFrame:
-    """`listing_id`, `month_year`, its index `month`, and `columns` with places in lower case."""
-    winners = greatest_row(keyed_readings(snapshots), KEY, deciding_columns(columns))
-    values = (F.lower(name).alias(name) if name in PLACE_COLUMNS else name for name in columns)
-    return winners.select(*KEY, month_index().alias("month"), *values)
+@dataclass(frozen=True)
+class CurrentRows:
+    """The current rows among some readings.
+
+    Picking them is the one wide shuffle of most analyses. A team that keeps them in a table (see
+    `staymart.history.merges.monthly_readings`) passes that table as `settled` and skips it.
+    """
+
+    readings: DataFrame
+    settled: bool = False
 
+    def select(self, *columns: str) -> DataFrame:
+        """`listing_id`, `month_year`, its index `month`, and `columns`, places in lower case."""
+        rows = keyed_readings(self.readings)
+        winners = rows if self.settled else greatest_row(rows, KEY, deciding_columns(columns))
+        values = (F.lower(name).alias(name) if name in PLACE_COLUMNS else name for name in columns)
+        return winners.select(*KEY, month_index().alias("month"), *values)
 
-def latest_month(snapshots: DataFrame) -> Column:
-    """The index of the last month with current rows, as a subquery that reads two columns."""
-    return keyed_readings(snapshots).agg(F.max(month_index())).scalar()
+    def latest_month(self) -> Column:
+        """The index of the last month, as a subquery that reads two columns."""
+        return keyed_readings(self.readings).agg(F.max(month_index())).scalar()
 
+    def months_present(self) -> Column:
+        """The sorted indexes of all months, as a subquery."""
+        months = keyed_readings(self.readings).select("month_year").distinct()
+        return months.agg(F.sort_array(F.collect_list(month_index()))).scalar()
 
-def months_present(snapshots: DataFrame) -> Column:
-    """The sorted indexes of the months with current rows, as a subquery."""
-    months = keyed_readings(snapshots).select("month_year").distinct()
-    return months.agg(F.sort_array(F.collect_list(month_index()))).scalar()
+
+def current_of(spark: SparkSession, data_dir: str) -> CurrentRows:
+    """A market's current rows: from the table that the session names, or else its snapshots."""
+    stored = spark.conf.get(CURRENT_ROWS_SETTING, None)
+    if stored:
+        return CurrentRows(spark.read.parquet(stored), settled=True)
+    return CurrentRows(Market(spark, data_dir).snapshots)
 
 
 def timeline(*owner: str) -> WindowSpec:
@@ -57,3 +79,8 @@ def month_before(value: Column | str, months: WindowSpec) -> Column:
     """The value in the previous calendar month; null if that month is absent."""
     adjacent = F.lag("month").over(months) == F.col("month") - 1
     return F.when(adjacent, F.lag(value).over(months))
+
+
+def present_next_month(months: WindowSpec) -> Column:
+    """Whether there is a row for the next calendar month; never null."""
+    return F.lead("month").over(months).eqNullSafe(F.col("month") + 1)

@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.operators.ranking import number_rows
-from staymart.sources.landing import Landing
 from staymart.sources.market import Market
-from staymart.sources.records import write_files
 from staymart.sources.store import DATAMART, DATAWAREHOUSE, QUARANTINE, Warehouse, publish
 from staymart.warehouse import corrected, marts, staging, star
+from staymart.warehouse.current import current_of
 from staymart.warehouse.marts import NEIGHBOURHOOD, PROPERTY, Grain
 
 
-def _stage(name: str, records: DataFrame) -> DataFrame:
-    spark = records.sparkSession
-    return staging.load(name, Landing(spark, write_files(records)), Warehouse.of(spark))
+def _stage(name: str, market: Market) -> DataFrame:
+    landing = market.landing(staging.STAGING_TABLES[name])
+    return staging.load(name, landing, Warehouse.of(market.spark))
 
 
 def _activity(market: Market, grain: Grain) -> DataFrame:
@@ -30,38 +29,39 @@ def _hosts_and_prices(market: Market, grain: Grain) -> DataFrame:
 
 
 def _monthly_report(market: Market, grain: Grain) -> DataFrame:
-    weighted, monthly = marts.weigh_readings(market.snapshots, market.codes), _activity(market, grain)
+    weighted = marts.weigh_readings(market.snapshots, market.codes)
+    monthly = _activity(market, grain)
     return marts.monthly_report(marts.hosts_and_prices(weighted, monthly, grain), monthly, grain)
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered files with their sizes and the source that would read each."""
-    return Landing(spark, write_files(Market(spark, data_dir).delivery)).manifest()
+    return Market(spark, data_dir).landing().manifest()
 
 
 def staging_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the monthly listing files as typed rows, each tagged with its file's month."""
-    return _stage("staging_listing", Market(spark, data_dir).listing_records)
+    return _stage("staging_listing", Market(spark, data_dir))
 
 
 def staging_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the list of LGA codes and names as delivered."""
-    return _stage("staging_code", Market(spark, data_dir).lookup_records)
+    return _stage("staging_code", Market(spark, data_dir))
 
 
 def staging_suburb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the suburbs of each LGA as delivered."""
-    return _stage("staging_suburb", Market(spark, data_dir).lookup_records)
+    return _stage("staging_suburb", Market(spark, data_dir))
 
 
 def staging_g01(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the census counts by sex and age band."""
-    return _stage("staging_g01", Market(spark, data_dir).lookup_records)
+    return _stage("staging_g01", Market(spark, data_dir))
 
 
 def staging_g02(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the census medians and averages, rounded to whole numbers."""
-    return _stage("staging_g02", Market(spark, data_dir).lookup_records)
+    return _stage("staging_g02", Market(spark, data_dir))
 
 
 def dim_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,25 +185,25 @@ def dm_host_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrected_neighbourhood_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the neighbourhood mart with each listing counted once and calendar months."""
-    rows = corrected.monthly_report(Market(spark, data_dir).snapshots, NEIGHBOURHOOD)
+    rows = corrected.monthly_report(current_of(spark, data_dir), NEIGHBOURHOOD)
     return publish(rows, DATAMART, "corrected_neighbourhood_mart")
 
 
 def corrected_property_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the property mart with each listing counted once and calendar months."""
-    rows = corrected.monthly_report(Market(spark, data_dir).snapshots, PROPERTY)
+    rows = corrected.monthly_report(current_of(spark, data_dir), PROPERTY)
     return publish(rows, DATAMART, "corrected_property_mart")
 
 
 def corrected_host_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the host mart with suburbs resolved to LGAs and revenue counted once."""
-    market = Market(spark, data_dir)
-    rows = corrected.host_report(market.snapshots, market.codes, market.suburbs)
+    current, market = current_of(spark, data_dir), Market(spark, data_dir)
+    rows = corrected.host_report(current, market.codes, market.suburbs)
     return publish(rows, DATAMART, "corrected_host_mart")
 
 
 def monthly_listing_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a fact table of nights and revenue per listing and month."""
-    market = Market(spark, data_dir)
-    rows = corrected.monthly_listing_fact(market.snapshots, market.codes)
+    current, market = current_of(spark, data_dir), Market(spark, data_dir)
+    rows = corrected.monthly_listing_fact(current, market.codes)
     return publish(rows, DATAWAREHOUSE, "monthly_listing_fact")

@@ -81,7 +81,8 @@ def _typed(table: str, pattern: str, layout) -> str:
 
     return f"""
     SELECT file_path, {", ".join(value(n, field) for n, field in enumerate(layout, 1))}
-    FROM ({csv_records(table, pattern)}) WHERE record_no > 1 AND {all_numbers_sound(layout) or "true"}
+    FROM ({csv_records(table, pattern)})
+    WHERE record_no > 1 AND {all_numbers_sound(layout) or "true"}
     """
 
 

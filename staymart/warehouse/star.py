@@ -65,8 +65,9 @@ def listing_links(readings: DataFrame, codes: DataFrame) -> DataFrame:
     combinations occur, so only the code list is joined.
     """
     areas = codes.select(F.lower("lga_name").alias("place"), "lga_code").dropna(subset="place")
-    placed = attach(readings.withColumn("place", F.lower("listing_neighbourhood")), areas, ["place"])
-    return placed.groupBy("listing_id", "host_id", "lga_code").agg(F.count("*").alias("readings"))
+    placed = readings.withColumn("place", F.lower("listing_neighbourhood"))
+    coded = attach(placed, areas, ["place"])
+    return coded.groupBy("listing_id", "host_id", "lga_code").agg(F.count("*").alias("readings"))
 
 
 def fact_table(links: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """Comparing results as bags of rows, and running the DuckDB statements."""
 
-import io
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from math import isclose
 from pathlib import Path
 
@@ -61,9 +59,7 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 
 def physical_plan(rows: DataFrame) -> str:
     """What `explain` prints; after an action on `rows`, the plan that really ran."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def data_files(folder: str) -> set[Path]:

@@ -1,14 +1,22 @@
 """Fixtures shared by all tests. `TEST_DATA_DIR` names the folder with the sample markets."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from staymart.session import build_session
 from staymart.sources.store import Warehouse
+from tests.compare import physical_plan
 from tests.markets import write_awkward_market
 
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Coalesce 1\b"
+    r"|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,3 +55,17 @@ def awkward_market(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def checked_plans(monkeypatch):
+    """Gathers the plan of every table written, and fails on a step that would not scale."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    yield plans
+    assert not [plan for plan in plans if UNSCALABLE.search(plan)]

@@ -151,7 +151,8 @@ def awkward_readings(seed: int, listings: int = 260) -> list[tuple]:
             usual["host_id"] = str(100 + chance.randrange(listings // 3 + 1))
         start = chance.randrange(len(_MONTHS))
         months = _MONTHS[start : start + chance.choice([1, 1, 1, 2, 4, 8])]
-        for month in months + chance.sample([*_MONTHS, "5_2020_", "13_2020", "01_2020\n"], number % 2):
+        months += chance.sample([*_MONTHS, "5_2020_", "13_2020", "01_2020\n"], number % 2)
+        for month in months:
             for _ in range(chance.choice([1, 1, 1, 2, 3])):
                 values = usual | {name: pick(name) for name in chance.sample(list(_CHOICES), 3)}
                 day = date(2019, 10, 1) + timedelta(chance.randrange(0, 450, 15))
@@ -169,7 +170,8 @@ def _census(chance: random.Random, layout) -> list[tuple]:
 
 
 def _spoilt_records(chance: random.Random, rows) -> list[str]:
-    spoilt = ["\\N", "NULL", "NUL", "2.5", "-2.5", "0.49", "$120", "1,200", " 5", "5\n", "1e3", "5."]
+    spoilt = ["\\N", "NULL", "NUL", "2.5", "-2.5", "0.49"]
+    spoilt += ["$120", "1,200", " 5", "5\n", "1e3", "5."]
     records = []
     for row in rows:
         fields = [chance.choice(spoilt) if chance.random() < 0.02 else value for value in row]

@@ -71,7 +71,8 @@ def test_heavy_hosts(spark, market):
 def test_heavy_hosts_when_the_sketch_overflows(spark):
     # The first month has thirty large hosts among many small ones. The second has only equally
     # small ones, just enough of them to make the sketch forget every host.
-    varied = spark.range(90_000).selectExpr("'01_2020'", "if(id % 3 = 0, floor(sqrt(id % 900)), id)")
+    host = "if(id % 3 = 0, floor(sqrt(id % 900)), id)"
+    varied = spark.range(90_000, numPartitions=3).selectExpr("'01_2020'", host)
     level = spark.range(12_289, numPartitions=1).selectExpr("'02_2020'", "id")
     readings = varied.union(level).toDF("month_year", "host_id")
     readings = readings.withColumn("host_id", readings.host_id.cast("string"))

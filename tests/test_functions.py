@@ -19,7 +19,8 @@ def evaluate(spark, request):
     session.conf.set("spark.sql.ansi.enabled", request.param)
 
     def apply(expression, inputs, layout="text string") -> dict:
-        rows = session.createDataFrame([v if isinstance(v, tuple) else (v,) for v in inputs], layout)
+        tuples = [value if isinstance(value, tuple) else (value,) for value in inputs]
+        rows = session.createDataFrame(tuples, layout)
         results = rows.select(expression(*map(F.col, rows.columns))).collect()
         return {value: result for value, (result,) in zip(inputs, results)}
 

@@ -5,8 +5,12 @@ from importlib.util import find_spec
 
 import pytest
 
-from staymart.catalogue import PACKAGES, jobs_of
-from tests.compare import assert_matches_sql
+from staymart.analytics import jobs, sql
+from staymart.history.merges import monthly_readings
+from staymart.registry import PACKAGES, jobs_of
+from staymart.sources.market import Market
+from staymart.warehouse.current import CURRENT_ROWS_SETTING
+from tests.compare import assert_matches_sql, physical_plan
 
 
 def _stated_jobs():
@@ -18,8 +22,25 @@ def _stated_jobs():
                     yield pytest.param(job, statements[name.upper()], id=name)
 
 
-@pytest.mark.parametrize(("job", "statement"), list(_stated_jobs()))
-@pytest.mark.parametrize("market", ["tiny_market", "awkward_market"])
-def test_job_matches_its_statement(spark, request, market, job, statement):
-    data_dir = request.getfixturevalue(market)
-    assert_matches_sql(job(spark, data_dir), statement, data_dir)
+every_stated_job = pytest.mark.parametrize(("job", "statement"), list(_stated_jobs()))
+
+
+@every_stated_job
+def test_on_an_awkward_market(spark, awkward_market, job, statement):
+    assert_matches_sql(job(spark, awkward_market), statement, awkward_market)
+
+
+@every_stated_job
+def test_on_the_sample_with_plans_that_scale(spark, tiny_market, checked_plans, job, statement):
+    result = job(spark, tiny_market)
+    checked_plans.append(physical_plan(result))
+    assert_matches_sql(result, statement, tiny_market)
+
+
+def test_stored_current_rows_spare_the_analyses_a_shuffle(spark, warehouse, awkward_market):
+    monthly, session = monthly_readings(warehouse), spark.newSession()
+    monthly.load(Market(spark, awkward_market).snapshots)
+    session.conf.set(CURRENT_ROWS_SETTING, monthly.table.path)
+    result = jobs.mortgage_coverage(session, awkward_market)
+    assert "Window" not in physical_plan(result)
+    assert_matches_sql(result, sql.MORTGAGE_COVERAGE, awkward_market)

@@ -48,8 +48,8 @@ def test_patterns_match_the_whole_path_below_the_folder(spark, tmp_path):
 
 def test_records_with_malformed_numbers_are_quarantined_as_delivered(spark, tmp_path, warehouse):
     rows = [reading("1", None, price="99.5"), reading("2", None, price="$12", accommodates="two")]
-    landing = Landing(spark, write_folder(tmp_path / "in", {"data/05_2020.csv": listing_file(rows)}))
-    staged = staging.load("staging_listing", landing, warehouse)
+    folder = write_folder(tmp_path / "in", {"data/05_2020.csv": listing_file(rows)})
+    staged = staging.load("staging_listing", Landing(spark, folder), warehouse)
     assert_same_rows(staged.select("listing_id", "price", "month_year"), [("1", 100, "05_2020")])
     rejects = warehouse.table(QUARANTINE, "staging_listing").read()
     assert_same_rows(

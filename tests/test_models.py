@@ -15,7 +15,7 @@ from staymart.models import delisting, forecasts, jobs, pricing
 from staymart.models.badge_effect import badge_effect
 from staymart.sources.market import Market
 from staymart.sources.store import WAREHOUSE_SETTING
-from staymart.warehouse.current import current_rows
+from staymart.warehouse.current import CurrentRows, current_of
 from staymart.warehouse.sql import CURRENT_ROWS
 from tests.compare import assert_same_rows, fetch
 from tests.markets import frame, label, reading, write_market
@@ -59,7 +59,7 @@ def test_prices_beat_the_median_and_do_not_peek(storing, warehouse, sample_marke
     assert len(suggested) == latest_rows
 
     stored = PipelineModel.load(warehouse.model_path("price_model"))
-    rows = current_rows(Market(storing, sample_market).snapshots, "price", *pricing.PREDICTORS)
+    rows = current_of(storing, sample_market).select("price", *pricing.PREDICTORS)
     rescored = pricing.suggest_prices(rows.where(F.col("month_year") == LATEST), stored)
     assert predictions(rescored) == suggested
     changed = predictions(jobs.price_model(storing, other_ending))
@@ -77,8 +77,9 @@ def test_risk_ranks_leavers_and_does_not_peek(storing, warehouse, sample_market,
 
     expected = pytest.approx(predictions(result), abs=1e-9)
     stored = GeneralizedLinearRegressionModel.load(warehouse.model_path("delisting_risk"))
-    months = delisting.listing_months(Market(storing, sample_market).snapshots)
-    assert predictions(delisting.score_risk(months.where("month = 2020 * 12 + 8"), stored)) == expected
+    months = delisting.listing_months(current_of(storing, sample_market))
+    september = months.where("month = 2020 * 12 + 8")
+    assert predictions(delisting.score_risk(september, stored)) == expected
     assert predictions(jobs.delisting_risk(storing, other_ending)) == expected
 
 
@@ -167,7 +168,7 @@ HALF_A_SEASON = pytest.mark.xfail(
 @pytest.mark.parametrize("held_out", [2, 4, pytest.param(6, marks=HALF_A_SEASON)])
 def test_revenue_forecast_on_held_out_months(spark, sample_market, held_out):
     known = Market(spark, sample_market).snapshots.where(month_index() <= 2020 * 12 + 9 - held_out)
-    forecast = forecasts.neighbourhood_revenue(known).collect()
+    forecast = forecasts.neighbourhood_revenue(CurrentRows(known)).collect()
     earned = dict(
         fetch(
             sample_market,
@@ -201,7 +202,7 @@ def _hosts_with_badge_effect(effect: int) -> list[tuple]:
 
 @pytest.mark.parametrize("effect", [0, 3])
 def test_a_planted_badge_effect_is_recovered_despite_selection_and_trend(spark, effect):
-    estimates = badge_effect(frame(spark, _hosts_with_badge_effect(effect))).collect()
+    estimates = badge_effect(CurrentRows(frame(spark, _hosts_with_badge_effect(effect)))).collect()
     assert len(estimates) == 8
     for row in estimates:
         unit = 100 if row.outcome == "revenue" else 1

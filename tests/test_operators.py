@@ -85,18 +85,20 @@ def test_number_rows_continues_across_partitions(shuffling, count):
 def test_weighted_quantiles_equal_those_of_repeated_values(spark):
     chance = random.Random(1)
     groups = {
-        group: {value: chance.randint(1, 4) for value in chance.sample(range(-9, 99), group % 6 + 1)}
-        for group in range(60)
+        group: {value: chance.randint(1, 4) for value in chance.sample(range(-9, 99), size)}
+        for group, size in enumerate([*range(1, 7)] * 10)
     }
-    rows = [(group, *cell) for group, cells in groups.items() for cell in [*cells.items(), (None, 3)]]
-    histogram = spark.createDataFrame([*rows, (None, None, 1)], "key long, value long, weight long")
+    rows = [(group, *cell) for group, cells in groups.items() for cell in cells.items()]
+    rows += [(group, None, 3) for group in [*groups, None]]
+    histogram = spark.createDataFrame(rows, "key long, value long, weight long")
     shares = [Fraction(0), Fraction(1, 4), MEDIAN, Fraction(9, 10), Fraction(1)]
     grouped = cumulate(histogram, ["key"], "value", "weight").groupBy("key")
     expected = [
         (group, *np.quantile(np.repeat([*cells], [*cells.values()]), [*map(float, shares)]))
         for group, cells in groups.items()
     ]
-    assert_same_rows(grouped.agg(*(quantile("value", at) for at in shares)), [*expected, (None,) * 6])
+    expected.append((None,) * 6)
+    assert_same_rows(grouped.agg(*(quantile("value", at) for at in shares)), expected)
 
 
 @pytest.mark.parametrize(("extra", "median"), [(0, 15.0), (1, 20.0), (-1, 10.0)])
@@ -114,7 +116,8 @@ def test_nearest_match_equals_trying_every_pair(spark):
         [(str(n), chance.randrange(blocks), chance.randrange(0, 60, 2)) for n in range(150)]
         for blocks in (20, 17)
     )
-    frames = (spark.createDataFrame(r, "id string, block long, v long") for r in (seekers, candidates))
+    layout = "id string, block long, v long"
+    frames = (spark.createDataFrame(rows, layout) for rows in (seekers, candidates))
     expected = []
     for name, block, value in seekers:
         if options := [(abs(value - v), other, v) for other, b, v in candidates if b == block]:

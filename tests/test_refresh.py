@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from staymart.cli import main
+from staymart.plans.reconcile import reconcile
 from staymart.plans.refresh import RefreshFailed, RunPolicy, refresh
 from staymart.plans.sql import over_staging
+from staymart.quality.sql import LISTING_REJECTS
 from staymart.sources.landing import Landing
 from staymart.sources.store import DATAMART, QUARANTINE, STAGING, Table
 from staymart.warehouse import sql
-from tests.compare import assert_matches_sql, data_files, fetch
+from tests.compare import assert_matches_sql, assert_same_rows, data_files, fetch
 from tests.markets import listing_file, reading, write_folder
 
 AT_ONCE = RunPolicy(retry_delay_seconds=0)
@@ -82,3 +85,29 @@ def test_a_failed_run_names_its_table_and_resumes(landing, warehouse, awkward_ma
     before = attempts.copy()
     assert_equals_first_build(refresh(landing, warehouse, AT_ONCE), awkward_market)
     assert attempts - before == {"dm_superhost_score": 1, "dm_property_type": 1}
+
+
+def test_reconciliation_finds_unloaded_files_and_doubled_rows(landing, warehouse):
+    tables = refresh(landing, warehouse)
+    checks = reconcile(landing, warehouse, tables).collect()
+    assert len(checks) == 13 and all(check.agrees and check.stored for check in checks)
+
+    write_folder(Path(landing.folder), {"data/03_2021.csv": listing_file([reading("1", None)])})
+    tables["est_rev"] = tables["est_rev"].union(tables["est_rev"])
+    failed = reconcile(landing, warehouse, tables).where("NOT agrees")
+    assert_same_rows(failed.select("table_name"), [("staging_listing",), ("est_rev",)])
+
+
+def test_the_command_line_builds_and_then_answers_sql(spark, landing, warehouse, awkward_market):
+    answer = f"{warehouse.root}-answer"
+    main(["refresh", landing.folder, warehouse.root])
+    main(["sql", warehouse.root, "SELECT * FROM datamart.dm_property_type", "--output", answer])
+    expected = over_staging(sql.DM_PROPERTY_TYPE)
+    assert_matches_sql(spark.read.parquet(answer), expected, awkward_market)
+
+
+def test_jobs_read_a_landing_folder_as_they_read_its_archive(spark, landing, awkward_market):
+    data_dir = Path(landing.folder).parent
+    answer = str(data_dir / "answer")
+    main(["run", "listing_rejects", str(data_dir), "--output", answer])
+    assert_matches_sql(spark.read.parquet(answer), LISTING_REJECTS, awkward_market)
