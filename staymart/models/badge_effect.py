@@ -8,8 +8,9 @@ the badge, less the change over the same months of like hosts who stay without i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.functions.measures import has_badge, plausible_nights
-from staymart.warehouse.current import REVENUE_INPUTS, CurrentRows, month_before, timeline
+from staymart.functions.measures import has_badge
+from staymart.models.earnings import plausible_earnings
+from staymart.warehouse.current import CurrentRows, month_before, timeline
 
 OUTCOMES = ("booked_nights", "revenue")
 
@@ -22,19 +23,18 @@ NORMAL_95 = 1.96
 
 def _host_months(current: CurrentRows) -> DataFrame:
     """Per host and month: the badge on most rows, and outcomes per active listing."""
-    needed = "host_id", "host_superhost", *REVENUE_INPUTS, "review_scores_rating"
-    rows = current.select(*needed).where(F.col("host_id").isNotNull())
-    price, rating = F.when(F.col("price") > 0, F.col("price")), F.col("review_scores_rating")
+    rows = plausible_earnings(current, "host_id", "host_superhost", "review_scores_rating")
+    rows, rating = rows.where(F.col("host_id").isNotNull()), F.col("review_scores_rating")
     votes = F.when(F.col("host_superhost").isin("t", "f"), has_badge().cast("int"))
     return rows.groupBy("host_id", "month").agg(
         (F.avg(votes) > 0.5).alias("badge"),
-        F.avg(plausible_nights()).alias("booked_nights"),
-        F.avg(price * plausible_nights()).alias("revenue"),
+        F.avg("nights").alias("booked_nights"),
+        F.avg("revenue").alias("revenue"),
         F.struct(
             (F.count("*") > 1).alias("several_listings"),
             F.floor(F.avg(F.when(rating.between(0, 100), rating)) / 5).alias("rating"),
-            F.floor(F.avg(F.log2(price))).alias("price"),
-            F.floor(F.avg(plausible_nights()) / 8).alias("nights"),
+            F.floor(F.avg(F.log2("price"))).alias("price"),
+            F.floor(F.avg("nights") / 8).alias("nights"),
         ).alias("likeness"),
     )
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import HORIZON_NIGHTS, plausible_nights
 from staymart.functions.months import month_label
+from staymart.models.earnings import plausible_earnings
 from staymart.sources.scratch import materialise
-from staymart.warehouse.current import REVENUE_INPUTS, CurrentRows, timeline
+from staymart.warehouse.current import CurrentRows, timeline
 
 # The weight of a month in a neighbourhood's market share, relative to the month after it.
 SHARE_DECAY = 0.7
@@ -114,16 +115,15 @@ def neighbourhood_revenue(
 ) -> DataFrame:
     """Each neighbourhood's revenue in the `horizon` months after the latest, with bands.
 
-    Revenue is that of active listings with a price and plausible availability. The forecast is the
-    market's times the neighbourhood's recent share of it. The bands are log-normal and combine the
-    market's forecast variance with how much that share has varied, so small places get wide ones.
+    Revenue is that of `plausible_earnings`. The forecast is the market's times the neighbourhood's
+    recent share of it. The bands are log-normal and combine the market's forecast variance with how
+    much that share has varied, so small places get wide ones.
     """
     place, month = "listing_neighbourhood", F.col("month")
-    earned = F.when(F.col("price") > 0, F.col("price") * plausible_nights())
     monthly = materialise(
-        current.select(place, *REVENUE_INPUTS)
+        plausible_earnings(current, place)
         .groupBy(place, "month")
-        .agg(F.coalesce(F.sum(earned), F.lit(0)).alias("revenue"))
+        .agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"))
     )
     totals = dict(monthly.groupBy("month").agg(F.sum("revenue")).collect()) or {0: 0}
     latest = max(totals)

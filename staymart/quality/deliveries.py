@@ -14,21 +14,24 @@ def _with_fields(records: DataFrame) -> DataFrame:
     return LISTINGS.nulls_applied(split_fields(records, LISTINGS))
 
 
-def _fault(name: str, failed: Column, reason: str) -> Column:
-    field_no = F.lit(FIELDS.index(name) + 1).cast("bigint").alias("field_no")
-    details = F.struct(field_no, F.col(name).alias("field_text"), F.lit(reason).alias("reason"))
-    return F.when(failed, details)
+def _fault(text: Column, index: Column) -> Column:
+    """What is wrong with the field at `index`; null if nothing is."""
+    is_number = index.isin([FIELDS.index(name) for name in LISTINGS.numbers])
+    is_date = index == FIELDS.index("host_since")
+    details = F.struct(
+        (index + 1).cast("bigint").alias("field_no"),
+        text.alias("field_text"),
+        F.when(is_date, "date").otherwise("number").alias("reason"),
+    )
+    is_faulty = (is_number & is_malformed_number(text)) | (is_date & is_malformed_date(text))
+    return F.when(is_faulty, details)
 
 
 def faulty_records(records: DataFrame) -> DataFrame:
     """The records with a malformed number or join date, whole, with an array of their `faults`."""
-    faults = [
-        _fault("host_since", is_malformed_date(F.col("host_since")), "date"),
-        *(_fault(name, is_malformed_number(F.col(name)), "number") for name in LISTINGS.numbers),
-    ]
+    faults = F.array_compact(F.transform(F.array(*FIELDS), _fault)).alias("faults")
     rows = _with_fields(records.where(F.col("record_no") > 1))
-    faulty = rows.where(F.coalesce(*faults).isNotNull())
-    return faulty.select(*records.columns, F.array_compact(F.array(*faults)).alias("faults"))
+    return rows.select(*records.columns, faults).where(F.size("faults") > 0)
 
 
 def faulty_fields(faulty: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ class Location:
     def __truediv__(self, child: str) -> "Location":
         return Location(self.spark, f"{self}/{child}")
 
-    def encoded_path(self) -> str:
-        """The path without scheme and authority, percent-encoded as in `_metadata.file_path`."""
-        return self._path.toUri().getRawPath()
+    def uri(self) -> str:
+        """The percent-encoded form in which Spark reports `_metadata.file_path`."""
+        return self._hadoop_path(self._text).toUri().toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

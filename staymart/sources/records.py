@@ -20,11 +20,10 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
 
     It reads file metadata only, so a filter on it skips whole files without opening them.
     """
-    root = Location(spark, folder).encoded_path().rstrip("/") + "/"
-    uri = F.col("_metadata.file_path")
-    path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    encoded = F.substr(path, F.lit(len(root) + 1))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    root = Location(spark, folder).uri().rstrip("/") + "/"
+    encoded = F.substr("_metadata.file_path", F.lit(len(root) + 1))
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
 def _carried_over(lines: DataFrame) -> DataFrame:

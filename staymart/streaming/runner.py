@@ -18,6 +18,13 @@ STATE_STORE = {
 }
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """One per core. The number is fixed for good, so a cluster that may still grow gets 200."""
+    context = spark.sparkContext
+    fewest = 1 if context.master.startswith("local") else 200
+    return {"spark.sql.shuffle.partitions": str(max(context.defaultParallelism, fewest))}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them as it starts."""
@@ -52,7 +59,8 @@ class Stream(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume with any Spark trigger, such as `processingTime="10 minutes"`."""
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _defaults(self.rows.sparkSession, STATE_STORE):
+        spark = self.rows.sparkSession
+        with _defaults(spark, STATE_STORE | _state_partitions(spark)):
             return writer.foreachBatch(self.store).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> DataFrame:

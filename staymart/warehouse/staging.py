@@ -24,8 +24,9 @@ STAGING_TABLES = {
 
 def malformed_fields(source: Source) -> Column:
     """The names of a record's malformed number fields, comma-separated; empty if it is sound."""
-    names = (F.when(is_malformed_number(F.col(name)), name) for name in source.numbers)
-    return F.concat_ws(",", *names)
+    values, names = F.array(*source.numbers), F.split(F.lit(",".join(source.numbers)), ",")
+    flagged = F.zip_with(values, names, lambda text, name: F.when(is_malformed_number(text), name))
+    return F.array_join(flagged, ",")
 
 
 def check(raw: DataFrame, source: Source) -> DataFrame:

@@ -172,8 +172,11 @@ def test_revenue_forecast_on_held_out_months(spark, sample_market, held_out):
     earned = dict(
         fetch(
             sample_market,
-            f"""SELECT (listing_neighbourhood, month_year), sum(earned) FROM ({CURRENT_ROWS})
-                WHERE price > 0 AND nights BETWEEN 0 AND 30 GROUP BY 1""",
+            f"""SELECT (listing_neighbourhood, month_year),
+                       sum(if(price > 5 * usual, usual, price) * nights * active::INT)
+                FROM (SELECT *, quantile_disc(price, 0.5) OVER (PARTITION BY listing_id) AS usual
+                      FROM ({CURRENT_ROWS}) WHERE price > 0)
+                WHERE nights BETWEEN 0 AND 30 GROUP BY 1""",
         )
     )
     tested = [(row, earned[row[:2]]) for row in forecast if row[:2] in earned]

@@ -54,6 +54,15 @@ def test_a_failed_write_is_never_taken_for_a_table(spark, warehouse):
         table.read()
 
 
+def test_a_mart_stays_readable_if_computing_its_successor_fails(spark, warehouse):
+    table = warehouse.table(DATAMART, "numbers")
+    table.replace(spark.range(2))
+    failing = spark.range(5).selectExpr("if(id < 4, id, raise_error('bad row')) AS id")
+    with pytest.raises(Exception, match="bad row"):
+        table.replace(failing.distinct())
+    assert_same_rows(table.read(), [(0,), (1,)])
+
+
 def test_a_merge_is_repeatable_and_leaves_other_months_untouched(spark, warehouse):
     monthly = monthly_readings(warehouse)
     monthly.load(frame(spark, FIRST_LOAD))
