@@ -54,7 +54,8 @@ def price_positions(current: CurrentRows) -> DataFrame:
     The statistics are worked out once per distinct price and joined back, so the listings of a
     large peer group are never sorted together.
     """
-    offers = current.select(*PEERS[1:], "price", "has_availability").where(is_on_offer())
+    rows = current.select(*PEERS[1:], "price", "has_availability")
+    offers = materialise(rows.where(is_on_offer()).select("listing_id", *PEERS, "price"))
     histogram = cumulate(offers.groupBy(*PEERS, "price").count(), PEERS, "price", "count")
     peers = Window.partitionBy(*PEERS)
     low, high = (quantile("price", Fraction(quarter, 4), peers) for quarter in (1, 3))

@@ -12,6 +12,7 @@ from staymart.plans.refresh import RunPolicy, refresh, row_counts
 from staymart.registry import PACKAGES, all_jobs, jobs_of
 from staymart.session import build_session
 from staymart.sources.landing import Landing
+from staymart.sources.scratch import materialise
 from staymart.sources.store import WAREHOUSE_SETTING, Warehouse
 from staymart.warehouse.current import CURRENT_ROWS_SETTING
 
@@ -20,7 +21,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.warehouse)
     policy = RunPolicy(retries=args.retries, retry_delay_seconds=args.retry_delay)
     tables = refresh(landing, warehouse, policy, args.rebuild)
-    return reconcile(landing, warehouse, tables) if args.reconcile else row_counts(tables)
+    if not args.reconcile:
+        return row_counts(tables)
+    checks = materialise(reconcile(landing, warehouse, tables))
+    if failed := checks.where("NOT agrees").collect():
+        raise SystemExit(f"control totals disagree: {failed}")
+    return checks
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -53,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("landing", help="folder with the delivered files")
     options.add_argument("warehouse", help="folder for the stored layers")
     options.add_argument("--rebuild", action="store_true", help="replace up-to-date tables too")
-    options.add_argument("--reconcile", action="store_true", help="report control totals")
+    options.add_argument("--reconcile", action="store_true", help="fail unless totals agree")
     options.add_argument("--retries", type=int, default=RunPolicy.retries)
     options.add_argument("--retry-delay", type=float, default=RunPolicy.retry_delay_seconds)
 

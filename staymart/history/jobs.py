@@ -24,7 +24,7 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the month-to-month changes, for consumers that do not want full snapshots."""
     rows = versions.change_feed(current_of(spark, data_dir))
-    return publish(rows, DATAWAREHOUSE, "listing_change_feed")
+    return publish(rows, DATAWAREHOUSE, "listing_change_feed", partition_by="month_year")
 
 
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:

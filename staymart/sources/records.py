@@ -14,6 +14,8 @@ from staymart.operators.ranking import number_within
 from staymart.sources.files import Location
 from staymart.sources.scratch import materialise, temporary_folder
 
+QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++(?![^,])'
+
 
 def relative_path(spark: SparkSession, folder: str) -> Column:
     """The path below `folder` of the file that a scanned row came from.
@@ -26,6 +28,18 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
+def _stray_quote() -> Column:
+    return F.raise_error(F.concat(F.lit("a stray quote hides the record ends in "), "file_path"))
+
+
+def _record_text() -> Column:
+    """A record's lines in order. A line break outside quotes means that records were glued."""
+    lines = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
+    text = F.rtrim(F.array_join(lines, "\n"), F.lit("\r"))
+    is_glued = (F.count("*") > 1) & F.regexp_replace(text, QUOTED_FIELD, "").contains("\n")
+    return F.when(is_glued, _stray_quote()).otherwise(text)
+
+
 def _carried_over(lines: DataFrame) -> DataFrame:
     """The blocks that begin inside a quoted field: where that record began and where it ends.
 
@@ -36,11 +50,12 @@ def _carried_over(lines: DataFrame) -> DataFrame:
         F.count_if("toggles").alias("toggle_count"),
         F.min(F.when(F.col("toggles"), F.col("position"))).alias("closing_position"),
     )
-    earlier = Window.partitionBy("file_path").orderBy("block")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    file = Window.partitionBy("file_path")
+    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    never_closes, inside = (F.sum("toggle_count").over(span) % 2 == 1 for span in (file, earlier))
     blocks = blocks.withColumns(
         {
-            "inside": F.sum("toggle_count").over(earlier) % 2 == 1,
+            "inside": F.when(never_closes, _stray_quote()).otherwise(inside),
             "opening_block": F.max(F.when(F.col("toggle_count") > 0, F.col("block"))).over(earlier),
         }
     )
@@ -53,6 +68,7 @@ def read_records(spark: SparkSession, folder: str, files: Column | None = None)
     Files are read in blocks, so a huge file is shared among many tasks although its quoted fields
     may hold line breaks. Lines that continue a record of an earlier block are sent to that block,
     after which every block holds whole records (Ge et al., SIGMOD 2019, the two-pass approach).
+    That relies on quotes only enclosing whole fields; a file that breaks the rule is an error.
     """
     scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
@@ -76,10 +92,9 @@ def read_records(spark: SparkSession, folder: str, files: Column | None = None)
     toggle = F.col("toggles").cast("int")
     lines = lines.withColumn("starts", (F.sum(toggle).over(so_far) - toggle) % 2 == 0)
     lines = lines.withColumn("record", F.count_if("starts").over(so_far))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n")
     records = (
         lines.groupBy("file_path", "block", "record")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record_text"))
+        .agg(_record_text().alias("record_text"))
         .where(F.col("record_text") != "")
     )
     numbered = number_within(records, ["file_path"], "block", ["record"], "record_no")

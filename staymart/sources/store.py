@@ -35,6 +35,16 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.range(1).select(*nulls).limit(0)
 
 
+def overwrite(rows: DataFrame, path: str, partition_by: str = "", whole: bool = True) -> None:
+    """Write over a Parquet folder: all of it, or only the partitions that `rows` fall into."""
+    writer = rows.write
+    if partition_by:
+        # Rebalancing gathers a small partition into one file and splits a large one among tasks.
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    scope = "static" if whole else "dynamic"
+    writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)
+
+
 class Table:
     """A table that is replaced as a whole."""
 
@@ -60,22 +70,22 @@ class Table:
             raise IncompleteTable(self.path)
         return self.spark.read.parquet(self.path)
 
-    def replace(self, rows: DataFrame, note: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame, note: str = "", partition_by: str = "") -> DataFrame:
         """Store `rows` in place of the old table and return them from storage.
 
         The note is blank while the write is under way, so it never describes half a table.
         """
         self.note = ""
-        rows.write.mode("overwrite").parquet(self.path)
+        overwrite(rows, self.path, partition_by)
         self.note = note
-        return self.spark.read.schema(rows.schema).parquet(self.path)
+        return self.spark.read.schema(rows.schema).parquet(self.path).selectExpr(*rows.columns)
 
 
 class PartitionedTable:
     """A table that changes a few partitions at a time and leaves the files of the others alone.
 
-    The last column of the schema names the partition. It holds a month, week or bucket, so its
-    values are few enough to collect.
+    The last column of the schema names the partition. It holds a month or a bucket, so its values
+    are few enough to collect.
     """
 
     _UNPUBLISHED = "unpublished"
@@ -100,19 +110,19 @@ class PartitionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Store `rows` in place of the whole table."""
         self._journal.note = ""
-        self._write(rows, "static")
+        overwrite(rows, self.path, self.column)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
         """Make `rows` the content of `partitions`, emptying those for which there is no row."""
         stored = self._stored(partitions)
         if not stored:
-            self._write(rows, "dynamic")
+            self._swap_in(rows)
             return
         with held(rows):
-            self._write(rows, "dynamic")
+            self._swap_in(rows)
             nothing = rows.drop(self.column).limit(0)
             for value in stored - self.partitions_of(rows):
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{self.column}={value}")
+                overwrite(nothing, f"{self.path}/{self.column}={value}")
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -130,7 +140,7 @@ class PartitionedTable:
                 self._journal.replace(combine(self.read(touched), changes), self._UNPUBLISHED)
                 self._publish_journal()
             else:
-                self._write(changes, "dynamic")
+                self._swap_in(changes)
         return touched
 
     def _stored(self, partitions: Collection) -> set:
@@ -139,13 +149,11 @@ class PartitionedTable:
 
     def _publish_journal(self) -> None:
         if self._journal.note == self._UNPUBLISHED:
-            self._write(self._journal.read(), "dynamic")
+            self._swap_in(self._journal.read())
             self._journal.note = ""
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gathers a small partition into one file and splits a large one among tasks.
-        writer = rows.hint("rebalance", self.column).write.partitionBy(self.column)
-        writer.option("partitionOverwriteMode", overwrite_mode).mode("overwrite").parquet(self.path)
+    def _swap_in(self, rows: DataFrame) -> None:
+        overwrite(rows, self.path, self.column, whole=False)
 
 
 class Warehouse:
@@ -171,6 +179,7 @@ class Warehouse:
         return f"{self.root}/models/{name}"
 
 
-def publish(rows: DataFrame, layer: str, name: str) -> DataFrame:
+def publish(rows: DataFrame, layer: str, name: str, partition_by: str = "") -> DataFrame:
     """Replace one table of the session's warehouse and return it from storage."""
-    return Warehouse.of(rows.sparkSession).table(layer, name).replace(rows)
+    table = Warehouse.of(rows.sparkSession).table(layer, name)
+    return table.replace(rows, partition_by=partition_by)

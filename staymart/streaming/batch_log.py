@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staymart.sources.scratch import held
-from staymart.sources.store import Warehouse, read_if_present
+from staymart.sources.store import Warehouse, overwrite, read_if_present
 
 
 class BatchLog:
@@ -31,12 +31,7 @@ class BatchLog:
         return rows.select(*self.columns)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.select(*self.columns)
-        if self.period:
-            writer = rows.hint("rebalance", self.period).write.partitionBy(self.period)
-        else:
-            writer = rows.write
-        writer.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        overwrite(rows.select(*self.columns), f"{self.path}/batch_id={batch_id}", self.period)
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
         """Append each row that no earlier batch has stored, once.

@@ -206,4 +206,4 @@ def monthly_listing_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a fact table of nights and revenue per listing and month."""
     current, market = current_of(spark, data_dir), Market(spark, data_dir)
     rows = corrected.monthly_listing_fact(current, market.codes)
-    return publish(rows, DATAWAREHOUSE, "monthly_listing_fact")
+    return publish(rows, DATAWAREHOUSE, "monthly_listing_fact", partition_by="month_start")

@@ -87,3 +87,10 @@ def test_oversized_files_are_read_in_blocks_with_the_same_result(small_blocks, t
     folder = write_folder(tmp_path, files | {"data/03_2020.csv": ["h", "1,2"]}, line_end)
     whole = Landing(small_blocks, folder).read(LISTINGS)
     assert_same_rows(Landing(small_blocks, folder, single_task_bytes=1000).read(LISTINGS), whole)
+
+
+@pytest.mark.parametrize("last", ["3,sound", '3,a 9" shelf'])
+def test_stray_quotes_are_reported_instead_of_gluing_records(spark, tmp_path, last):
+    folder = write_folder(tmp_path, {"data/a.csv": ["h", '1,a 40" screen', "2,sound", last]})
+    with pytest.raises(Exception, match="stray quote .* data/a.csv"):
+        read_records(spark, folder).collect()

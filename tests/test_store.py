@@ -77,7 +77,7 @@ def test_a_merge_is_repeatable_and_leaves_other_months_untouched(spark, warehous
 def test_a_merge_that_stopped_between_dropping_and_renaming_loses_nothing(
     spark, warehouse, monkeypatch
 ):
-    def drop_and_stop(table, rows, overwrite_mode):
+    def drop_and_stop(table, rows):
         for file in data_files(f"{table.path}/month={2020 * 12}"):
             file.unlink()
         raise OSError("connection lost")
@@ -85,7 +85,7 @@ def test_a_merge_that_stopped_between_dropping_and_renaming_loses_nothing(
     monthly = monthly_readings(warehouse)
     monthly.load(frame(spark, FIRST_LOAD))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "_write", drop_and_stop)
+        patch.setattr(PartitionedTable, "_swap_in", drop_and_stop)
         monthly.merge(frame(spark, LATE_ROWS))
     with pytest.raises(IncompleteTable):
         monthly.table.read()
