@@ -1,4 +1,4 @@
-"""Audits of listing files. They work on a record table, see `staymart.sources.records`."""
+"""Audits of listing files. They work on a record table, see `staymart.sources.archive`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

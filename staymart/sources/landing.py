@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from staymart import schemas
 from staymart.functions.parsing import file_month, without_null_tokens
 from staymart.sources.files import FILE_STREAM_OPTIONS
-from staymart.sources.records import read_records, relative_path
+from staymart.sources.records import number_records, read_records, relative_path
 
 # Comma-separated, optionally in double quotes, with a quote doubled inside a quoted field.
 DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
@@ -62,6 +62,12 @@ def split_fields(records: DataFrame, source: Source) -> DataFrame:
     return records.where(source.matches(F.col("file_path"))).select("*", parsed)
 
 
+def with_source_name(files: DataFrame) -> DataFrame:
+    """Add the name of the first source whose pattern matches `file_path`, or null."""
+    readers = (F.when(source.matches(F.col("file_path")), source.name) for source in SOURCES)
+    return files.withColumn("source_name", F.coalesce(*readers))
+
+
 @dataclass(frozen=True)
 class Landing:
     """A folder into which senders drop files, in any subfolders."""
@@ -72,14 +78,12 @@ class Landing:
 
     def files(self) -> DataFrame:
         """Path, size and change time of every file, and the source that reads it, if any."""
-        listing = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
-        files = listing.select(
+        files = self._listing().select(
             self._path().alias("file_path"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
         )
-        readers = (F.when(source.matches(F.col("file_path")), source.name) for source in SOURCES)
-        return files.withColumn("source_name", F.coalesce(*readers))
+        return with_source_name(files)
 
     def manifest(self) -> DataFrame:
         """What has been delivered: every file with its size, source and, for listings, month."""
@@ -88,7 +92,8 @@ class Landing:
 
     def records(self, source: Source | None = None) -> DataFrame:
         """The numbered, unparsed records of all files, or of one source's, for audit or archive."""
-        return read_records(self.spark, self.folder, source and source.matches(self._path()))
+        wanted = source.matches(self._path()) if source else F.lit(True)
+        return number_records(read_records(self.spark, self.folder, wanted))
 
     def read(self, source: Source) -> DataFrame:
         """The source's records as `file_path` and text fields, without each file's header."""
@@ -96,14 +101,12 @@ class Landing:
 
     def read_verbatim(self, source: Source) -> DataFrame:
         """As `read`, but only an empty field is null."""
-        oversized = source.matches(F.col("file_path")) & (
-            F.col("size_bytes") > self.single_task_bytes
-        )
         is_small = F.col("_metadata.file_size") <= self.single_task_bytes
-        if self.files().where(oversized).isEmpty():
+        oversized = source.matches(self._path()) & ~is_small
+        if self._listing().where(oversized).isEmpty():
             return self._scan(self.spark.read, source, F.lit(True))
-        records = read_records(self.spark, self.folder, source.matches(self._path()) & ~is_small)
-        large = split_fields(records.where(F.col("record_no") > 1), source)
+        records = read_records(self.spark, self.folder, oversized)
+        large = split_fields(records.where(~F.col("is_header")), source)
         small = self._scan(self.spark.read, source, is_small)
         return small.unionByName(large.select(*small.columns))
 
@@ -112,6 +115,9 @@ class Landing:
         reader = self.spark.readStream.options(**(FILE_STREAM_OPTIONS | options))
         return source.nulls_applied(self._scan(reader, source, F.lit(True)))
 
+    def _listing(self) -> DataFrame:
+        return self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
+
     def _path(self) -> Column:
         return relative_path(self.spark, self.folder)
 

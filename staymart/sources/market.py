@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staymart import schemas
+from staymart.sources.archive import restore
 from staymart.sources.files import FILE_STREAM_OPTIONS, Location
 from staymart.sources.landing import LISTINGS, Landing, Source
-from staymart.sources.records import write_files
 
 
 @dataclass
@@ -55,7 +55,7 @@ class Market:
     def landing(self, source: Source | None = None) -> Landing:
         """The newest delivery as a folder. An archived one is restored, for `source` if given."""
         if self._is_archived():
-            return Landing(self.spark, write_files(self.records(source)))
+            return restore(self.records(source))
         return Landing(self.spark, f"{self.data_dir}/landing")
 
     def records(self, source: Source | None = None) -> DataFrame:

@@ -1,20 +1,23 @@
-"""A folder of CSV files as a table of (`file_path`, `record_no`, `record_text`), and back.
+"""Whole CSV records from files of any size, read block by block in many tasks.
 
-The record table is how deliveries are archived and audited: it keeps every record's place and its
-exact text, which a CSV reader discards.
-"""
+Spark cannot split a CSV file whose quoted fields may hold line breaks, because a task does not know
+whether its block begins inside quotes. A line with an odd number of quotes opens or closes such a
+field, so counting these few lines per block settles the question (Ge et al., SIGMOD 2019, the
+two-pass approach). Only the lines of multi-line records are then shuffled.
 
-from urllib.parse import unquote
+This relies on quotes only enclosing whole fields. A file that breaks the rule is an error.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymart.operators.joins import attach
+from staymart.operators.joins import stack
 from staymart.operators.ranking import number_within
 from staymart.sources.files import Location
-from staymart.sources.scratch import materialise, temporary_folder
+from staymart.sources.scratch import materialise
 
-QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++(?![^,])'
+QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++(?![^,\r])'
+BLOCK = ["file_path", "block"]
 
 
 def relative_path(spark: SparkSession, folder: str) -> Column:
@@ -28,102 +31,94 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
-def _stray_quote() -> Column:
-    return F.raise_error(F.concat(F.lit("a stray quote hides the record ends in "), "file_path"))
-
-
-def _record_text() -> Column:
-    """A record's lines in order. A line break outside quotes means that records were glued."""
-    lines = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
-    text = F.rtrim(F.array_join(lines, "\n"), F.lit("\r"))
-    is_glued = (F.count("*") > 1) & F.regexp_replace(text, QUOTED_FIELD, "").contains("\n")
-    return F.when(is_glued, _stray_quote()).otherwise(text)
-
-
-def _carried_over(lines: DataFrame) -> DataFrame:
-    """The blocks that begin inside a quoted field: where that record began and where it ends.
-
-    A line with an odd number of quotes opens or closes such a field, so the count of those lines
-    in all earlier blocks says on which side of a quote a block begins.
-    """
-    blocks = lines.groupBy("file_path", "block").agg(
-        F.count_if("toggles").alias("toggle_count"),
-        F.min(F.when(F.col("toggles"), F.col("position"))).alias("closing_position"),
-    )
-    file = Window.partitionBy("file_path")
-    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    never_closes, inside = (F.sum("toggle_count").over(span) % 2 == 1 for span in (file, earlier))
-    blocks = blocks.withColumns(
-        {
-            "inside": F.when(never_closes, _stray_quote()).otherwise(inside),
-            "opening_block": F.max(F.when(F.col("toggle_count") > 0, F.col("block"))).over(earlier),
-        }
-    )
-    return blocks.where("inside").select("file_path", "block", "opening_block", "closing_position")
+def _unless_stray_quote(is_broken: Column, value: Column) -> Column:
+    complaint = F.concat(F.lit("a stray quote hides the record ends in "), "file_path")
+    return F.when(is_broken, F.raise_error(complaint)).otherwise(value)
 
 
-def read_records(spark: SparkSession, folder: str, files: Column | None = None) -> DataFrame:
-    """The records of the files under `folder`, or of those whose metadata satisfies `files`.
+def _lines(spark: SparkSession, folder: str, files: Column) -> DataFrame:
+    """Every line with a `position` that is unique, and consecutive within its block.
 
-    Files are read in blocks, so a huge file is shared among many tasks although its quoted fields
-    may hold line breaks. Lines that continue a record of an earlier block are sent to that block,
-    after which every block holds whole records (Ge et al., SIGMOD 2019, the two-pass approach).
-    That relies on quotes only enclosing whole fields; a file that breaks the rule is an error.
+    Stored, because block bounds and positions must be the same in both passes.
     """
-    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    # Stored, because block bounds and line positions must be the same in both passes.
-    lines = materialise(
-        scan.where(F.lit(True) if files is None else files).select(
+    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(files)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return materialise(
+        scan.select(
             relative_path(spark, folder).alias("file_path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
-            (quotes % 2 == 1).alias("toggles"),
+            (quotes % 2).alias("toggle"),
             "value",
         )
     )
-    own_block = F.col("opening_block").isNull() | (F.col("position") > F.col("closing_position"))
-    lines = attach(lines, materialise(_carried_over(lines)), ["file_path", "block"]).withColumn(
-        "block", F.when(own_block, F.col("block")).otherwise(F.col("opening_block"))
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block's `first` and `last` position, and the toggling lines `before` it in its file."""
+    blocks = lines.groupBy(*BLOCK).agg(
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+        F.sum("toggle").alias("toggles"),
     )
+    file, toggles = Window.partitionBy("file_path"), F.sum("toggles")
+    before = toggles.over(file.orderBy("block")) - F.col("toggles")
+    never_closes = toggles.over(file) % 2 == 1
+    return materialise(blocks.withColumn("before", _unless_stray_quote(never_closes, before)))
+
 
-    so_far = Window.partitionBy("file_path", "block").orderBy("position")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    toggle = F.col("toggles").cast("int")
-    lines = lines.withColumn("starts", (F.sum(toggle).over(so_far) - toggle) % 2 == 0)
-    lines = lines.withColumn("record", F.count_if("starts").over(so_far))
-    records = (
-        lines.groupBy("file_path", "block", "record")
-        .agg(_record_text().alias("record_text"))
-        .where(F.col("record_text") != "")
+def _marks(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The toggling lines and the block starts, each with what follows it.
+
+    `span` numbers a file's multi-line records. `enclosed` lists the positions from this mark to the
+    next if they lie inside quotes.
+    """
+    starts = blocks.select(*BLOCK, (F.col("first") - 1).alias("position"), F.lit(0).alias("toggle"))
+    in_order = Window.partitionBy(*BLOCK).orderBy("position")
+    toggles = F.col("before") + F.sum("toggle").over(in_order)
+    end = F.coalesce(F.lead("position").over(in_order) - 1, "last")
+    encloses = (toggles % 2 == 1) & (end > F.col("position"))
+    marks = stack([lines.where(F.col("toggle") == 1), starts]).join(blocks, BLOCK)
+    return marks.withColumns(
+        {
+            "span": F.ceil(toggles / 2),
+            "enclosed": F.when(encloses, F.sequence(F.col("position") + 1, end)),
+        }
     )
-    numbered = number_within(records, ["file_path"], "block", ["record"], "record_no")
-    return numbered.select("file_path", "record_no", "record_text")
 
 
-def write_files(records: DataFrame, folder: str | None = None) -> str:
-    """Restore the files of a record table under `folder`, by default a temporary one.
+def read_records(spark: SparkSession, folder: str, files: Column) -> DataFrame:
+    """`file_path`, `record_text` and `is_header` of the files whose metadata satisfies `files`.
 
-    Executors stream the sorted records of each file to storage, and each part is then given its
-    delivered name. A file that already exists is an error. Returns the folder.
+    `block` and `position` give the order of the records within a file.
     """
-    spark = records.sparkSession
-    target = Location(spark, folder or temporary_folder(spark, "landing"))
-    parts = target.temporary_child("_parts")
-    (
-        records.repartition("file_path")
-        .sortWithinPartitions("file_path", "record_no")
-        .select("file_path", "record_text")
-        .write.partitionBy("file_path")
-        .options(maxRecordsPerFile=0, compression="none")
-        .mode("append")
-        .text(str(parts), lineSep="\n")
+    lines = _lines(spark, folder, files)
+    blocks = _blocks(lines)
+    marks = materialise(_marks(lines, blocks))
+    enclosed = materialise(marks.select("span", F.explode("enclosed").alias("position")))
+    others = lines.where(F.col("toggle") == 0)
+
+    line = F.struct("block", "position", "value")
+    text = F.array_join(F.sort_array(F.collect_list(line))["value"], "\n")
+    is_glued = F.regexp_replace(text, QUOTED_FIELD, "").contains("\n")
+    joined = (
+        stack([marks.where(F.col("toggle") == 1), others.join(enclosed, "position")])
+        .groupBy("file_path", "span")
+        .agg(F.min(line).withField("value", _unless_stray_quote(is_glued, text)).alias("record"))
+        .select("file_path", "record.*")
+    )
+    headers = blocks.where(F.col("block") == 0).selectExpr("first AS position", "true AS is_header")
+    records = stack([others.join(enclosed, "position", "anti"), joined])
+    records = records.join(headers, "position", "left").select(
+        *BLOCK,
+        "position",
+        F.col("is_header").isNotNull().alias("is_header"),
+        F.rtrim("value", F.lit("\r")).alias("record_text"),
     )
-    for name in parts.children():
-        file_path = unquote(name.removeprefix("file_path="))
-        if {"", ".."} & set(file_path.split("/")):
-            raise ValueError(f"file path leaves the landing folder: {file_path}")
-        written = parts / name
-        (part,) = written.children()
-        (written / part).move_to(target / file_path)
-    return str(target)
+    return records.where(F.col("record_text") != "")
+
+
+def number_records(records: DataFrame) -> DataFrame:
+    """`read_records` as a record table: `file_path`, `record_no` from 1, and `record_text`."""
+    numbered = number_within(records, ["file_path"], "block", ["position"], "record_no")
+    return numbered.select("file_path", "record_no", "record_text")

@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from staymart import schemas
+from staymart.sources.archive import restore, write_files
+from staymart.sources.files import Location
 from staymart.sources.landing import CODES, LISTINGS, Landing
-from staymart.sources.records import read_records, write_files
 from staymart.sources.store import QUARANTINE
 from staymart.warehouse import staging
 from tests import markets
@@ -77,7 +78,8 @@ def test_restoring_neither_escapes_the_folder_nor_replaces_a_file(spark, tmp_pat
 def test_records_survive_block_boundaries_inside_quotes(small_blocks, tmp_path):
     files = markets.awkward_listing_files(seed=4)
     files["data/long.csv"] = ["h", '1,"' + 'a ""line""\n\n' * 400 + '","next\nfield"', "2,end"]
-    assert_same_rows(read_records(small_blocks, write_folder(tmp_path, files)), record_rows(files))
+    landing = Landing(small_blocks, write_folder(tmp_path, files))
+    assert_same_rows(landing.records(), record_rows(files))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -93,4 +95,16 @@ def test_oversized_files_are_read_in_blocks_with_the_same_result(small_blocks, t
 def test_stray_quotes_are_reported_instead_of_gluing_records(spark, tmp_path, last):
     folder = write_folder(tmp_path, {"data/a.csv": ["h", '1,a 40" screen', "2,sound", last]})
     with pytest.raises(Exception, match="stray quote .* data/a.csv"):
-        read_records(spark, folder).collect()
+        Landing(spark, folder).records().collect()
+
+
+def test_files_left_in_the_archive_are_read_like_restored_ones(spark):
+    files = markets.awkward_listing_files(seed=6)
+    files |= dict.fromkeys(["data/_1_2020.csv", "data/.note", "data/12:00_1.csv"], ["h", "1,2"])
+    records = frame(spark, record_rows(files), schemas.FILE_RECORDS)
+    mostly_restored, mostly_archived = restore(records), restore(records, largest_file=1000)
+    assert Location(spark, f"{mostly_archived.folder}/data").children() == ["02_2020.csv"]
+    assert mostly_restored.manifest().count() == len(files)
+    assert_same_rows(mostly_archived.manifest(), mostly_restored.manifest())
+    assert_same_rows(mostly_archived.read(LISTINGS), mostly_restored.read(LISTINGS))
+    assert_same_rows(mostly_archived.records(), records)
