@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.joins import HOT_ROWS, attach_salted
+from staymart.operators.joins import attach_salted, is_hot
 from staymart.operators.ranking import number_within
 from staymart.sources.scratch import materialise
 
@@ -36,7 +36,7 @@ def draw_panel(
         number_within(listings, [STRATUM], "band", ["ticket", "listing_id"], "draw_no")
         .withColumnRenamed("group_size", "stratum_listings")
         .withColumn("sample_weight", F.col("stratum_listings") / quota)
-        .where(is_drawn | (F.col("row_count") >= HOT_ROWS))
+        .where(is_drawn | is_hot("row_count"))
         .select(STRATUM, "draw_no", "listing_id", "stratum_listings", "sample_weight", "row_count")
     )
     panel = attach_salted(readings, queue.drop(STRATUM), ["listing_id"], "row_count")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.sources.scratch import materialise
@@ -31,12 +31,17 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFram
     return joined.selectExpr("many.*", *added)
 
 
+def is_hot(size: str) -> Column:
+    """Whether a key with `size` rows is worth spreading over many tasks."""
+    return F.col(size) >= HOT_ROWS
+
+
 def attach_salted(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size: str, hot_rows: int = HOT_ROWS
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size: str
 ) -> DataFrame:
     """`attach` for when column `size` of `per_key` says how many rows each key has.
 
-    The largest keys, at most `MAX_HOT_KEYS` of those with `hot_rows` or more, are broadcast. Their
+    The largest keys, at most `MAX_HOT_KEYS` of those with `HOT_ROWS` or more, are broadcast. Their
     rows then need no partner and are salted by input partition, so they pass evenly spread through
     the shuffle join that serves all other keys. This also splits a flood of identical rows, which
     compress too well for adaptive execution to notice them.
@@ -44,7 +49,7 @@ def attach_salted(
     `per_key` is stored first. If it turns out small, `rows` are not shuffled at all.
     """
     per_key = materialise(per_key)
-    hot = per_key.where(F.col(size) >= hot_rows)
+    hot = per_key.where(is_hot(size))
     if hot.first() is None:
         return attach(rows, per_key, keys)
     values = F.struct(*(name for name in per_key.columns if name not in keys))

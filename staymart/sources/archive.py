@@ -55,8 +55,29 @@ def write_files(records: DataFrame, folder: str) -> None:
         list(pool.map(rename, parts.children()))
 
 
+def _restore_ordinary_files(records: DataFrame, folder: str) -> DataFrame | None:
+    """Write most files to `folder`; return the paths and sizes of the others, if there are any.
+
+    Files too large for one task stay in the archive, where their records are already split, as do
+    files whose names Spark would hide or Hadoop would refuse.
+    """
+    has_odd_name = F.col("file_path").rlike(r"(\A|/)[._/]|:")
+    kept = _file_sizes(records).where((F.col("size_bytes") > RESTORED_FILE_BYTES) | has_odd_name)
+    if kept.isEmpty():
+        write_files(records, folder)
+        return None
+    kept = materialise(kept)
+    write_files(records.join(kept, "file_path", "anti"), folder)
+    return kept
+
+
+def _data_fields(records: DataFrame, source: Source) -> DataFrame:
+    fields = split_fields(records.where(F.col("record_no") > 1), source)
+    return fields.select("file_path", *source.layout.names)
+
+
 @dataclass(frozen=True, kw_only=True)
-class PartlyArchivedLanding(Landing):
+class _PartlyArchivedLanding(Landing):
     """A landing folder together with further files that are read straight from their `archive`."""
 
     archive: DataFrame
@@ -70,25 +91,36 @@ class PartlyArchivedLanding(Landing):
         return stack([super().records(source), self.archive.where(wanted)])
 
     def read_verbatim(self, source: Source) -> DataFrame:
-        from_files = super().read_verbatim(source)
-        archived = split_fields(self.archive.where(F.col("record_no") > 1), source)
-        return from_files.union(archived.select(*from_files.columns))
+        return stack([super().read_verbatim(source), _data_fields(self.archive, source)])
 
+    def stream(self, source: Source, **options) -> DataFrame:
+        raise TypeError("a stream of this folder would miss archived files; use restore_stream")
 
-def restore(records: DataFrame, largest_file: int = RESTORED_FILE_BYTES) -> Landing:
-    """An archived delivery as a temporary landing folder.
 
-    Files too large for one task stay in the archive, where their records are already split, as do
-    files whose names Spark would hide or Hadoop would refuse.
-    """
+def restore(records: DataFrame) -> Landing:
+    """An archived delivery as a temporary landing folder."""
     spark = records.sparkSession
     folder = temporary_folder(spark, "landing")
-    has_odd_name = F.col("file_path").rlike(r"(\A|/)[._/]|:")
-    kept = _file_sizes(records).where((F.col("size_bytes") > largest_file) | has_odd_name)
-    if kept.isEmpty():
-        write_files(records, folder)
+    kept = _restore_ordinary_files(records, folder)
+    if kept is None:
         return Landing(spark, folder)
-    kept = materialise(kept)
-    write_files(records.join(kept, "file_path", "anti"), folder)
     archive = records.join(kept, "file_path", "semi")
-    return PartlyArchivedLanding(spark, folder, archive=archive, archived_sizes=kept)
+    return _PartlyArchivedLanding(spark, folder, archive=archive, archived_sizes=kept)
+
+
+def restore_stream(
+    records: DataFrame, record_stream: DataFrame, source: Source, folder: str
+) -> DataFrame:
+    """An archive, given both as a table and as a stream, in the form of `Landing.stream`.
+
+    A checkpoint remembers files by path, so `folder` must be the same on every restart. Files that
+    are already there are not written again.
+    """
+    landing = Landing(records.sparkSession, folder)
+    if Location(landing.spark, folder).exists():
+        records = records.join(landing.files(), "file_path", "anti")
+    kept = _restore_ordinary_files(records, folder)
+    if kept is None:
+        return landing.stream(source)
+    archived = _data_fields(record_stream.join(kept, "file_path", "semi"), source)
+    return stack([landing.stream(source), source.nulls_applied(archived)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staymart import schemas
-from staymart.sources.archive import restore
+from staymart.sources.archive import restore, restore_stream
 from staymart.sources.files import FILE_STREAM_OPTIONS, Location
 from staymart.sources.landing import LISTINGS, Landing, Source
 
@@ -24,9 +24,6 @@ class Market:
     spark: SparkSession
     data_dir: str
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
-
     @cached_property
     def snapshots(self) -> DataFrame:
         """Every reading of a listing delivered so far, uncleaned."""
@@ -68,12 +65,24 @@ class Market:
         archive = "landing_listings" if source is LISTINGS else "landing_lookups"
         return self._read(archive, schemas.FILE_RECORDS).where(source.matches(F.col("file_path")))
 
+    def snapshot_stream(self, **options) -> DataFrame:
+        """The snapshots as a stream that picks up files added to the table."""
+        return self._stream("listing_snapshots", schemas.SNAPSHOTS, **options)
+
+    def listing_file_stream(self, restore_to: str) -> DataFrame:
+        """The newest delivery's listing files as a stream. An archive needs a lasting folder."""
+        if not self._is_archived():
+            return self.landing().stream(LISTINGS)
+        arriving = self._stream("landing_listings", schemas.FILE_RECORDS)
+        return restore_stream(self.records(LISTINGS), arriving, LISTINGS, restore_to)
+
     def _is_archived(self) -> bool:
         return not Location(self.spark, f"{self.data_dir}/landing").exists()
 
-    def snapshot_stream(self, **options) -> DataFrame:
-        """The snapshots as a stream that picks up files added to the table."""
-        # Written as a glob because a file stream takes any plain path for a folder.
-        table = f"{self.data_dir}/{{listing_snapshots.parquet}}"
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+
+    def _stream(self, name: str, schema: StructType, **options) -> DataFrame:
         reader = self.spark.readStream.options(**(FILE_STREAM_OPTIONS | options))
-        return reader.schema(schemas.SNAPSHOTS).parquet(table)
+        # Written as a glob because a file stream takes any plain path for a folder.
+        return reader.schema(schema).parquet(f"{self.data_dir}/{{{name}.parquet}}")

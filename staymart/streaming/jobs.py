@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import is_active
-from staymart.sources.landing import LISTINGS
 from staymart.sources.market import Market
 from staymart.sources.store import Warehouse
 from staymart.streaming import feeds
@@ -12,8 +11,9 @@ from staymart.streaming import feeds
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each listing file once as it lands, and give control totals per file."""
-    landing = Market(spark, data_dir).landing(LISTINGS)
-    loaded = feeds.LandingIngest(landing.stream(LISTINGS), Warehouse.of(spark)).catch_up()
+    warehouse = Warehouse.of(spark)
+    records = Market(spark, data_dir).listing_file_stream(restore_to=f"{warehouse.root}/landing")
+    loaded = feeds.LandingIngest(records, warehouse).catch_up()
     return loaded.groupBy("file_path", "month_year").agg(
         F.count("*").alias("loaded_rows"),
         F.count_if(is_active()).alias("active_rows"),

@@ -24,7 +24,7 @@ from staymart.functions.measures import (
     revenue,
 )
 from staymart.functions.ratios import WIDE_INTEGER, percent_text, percentage, rounded_ratio
-from staymart.operators.joins import HOT_ROWS, attach, attach_salted
+from staymart.operators.joins import attach, attach_salted, is_hot
 from staymart.warehouse import star
 from staymart.warehouse.summary import summarise
 
@@ -79,7 +79,7 @@ def weighted_listings(listings: DataFrame, hosting: DataFrame, links: DataFrame)
     unusual = (
         links.groupBy("listing_id")
         .agg(F.count("*").alias("fact_rows"), F.sum("readings").alias("readings"))
-        .where((F.col("fact_rows") > 1) | (F.col("readings") >= HOT_ROWS))
+        .where((F.col("fact_rows") > 1) | is_hot("readings"))
     )
     rows = attach_salted(listings, unusual, ["listing_id"], "readings")
     rows = attach_salted(rows, hosts, ["host_id"], "host_rows")

@@ -7,6 +7,7 @@ import pytest
 
 from staymart.analytics import jobs, sql
 from staymart.history.merges import monthly_readings
+from staymart.operators import joins
 from staymart.registry import PACKAGES, jobs_of
 from staymart.sources.market import Market
 from staymart.warehouse.current import CURRENT_ROWS_SETTING
@@ -26,7 +27,9 @@ every_stated_job = pytest.mark.parametrize(("job", "statement"), list(_stated_jo
 
 
 @every_stated_job
-def test_on_an_awkward_market(spark, awkward_market, job, statement):
+def test_on_an_awkward_market_with_hot_keys(spark, awkward_market, monkeypatch, job, statement):
+    monkeypatch.setattr(joins, "HOT_ROWS", 3)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
     assert_matches_sql(job(spark, awkward_market), statement, awkward_market)
 
 

@@ -98,11 +98,13 @@ def test_stray_quotes_are_reported_instead_of_gluing_records(spark, tmp_path, la
         Landing(spark, folder).records().collect()
 
 
-def test_files_left_in_the_archive_are_read_like_restored_ones(spark):
+def test_files_left_in_the_archive_are_read_like_restored_ones(spark, monkeypatch):
     files = markets.awkward_listing_files(seed=6)
     files |= dict.fromkeys(["data/_1_2020.csv", "data/.note", "data/12:00_1.csv"], ["h", "1,2"])
     records = frame(spark, record_rows(files), schemas.FILE_RECORDS)
-    mostly_restored, mostly_archived = restore(records), restore(records, largest_file=1000)
+    mostly_restored = restore(records)
+    monkeypatch.setattr("staymart.sources.archive.RESTORED_FILE_BYTES", 1000)
+    mostly_archived = restore(records)
     assert Location(spark, f"{mostly_archived.folder}/data").children() == ["02_2020.csv"]
     assert mostly_restored.manifest().count() == len(files)
     assert_same_rows(mostly_archived.manifest(), mostly_restored.manifest())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymart.operators.graphs import connected_components, trace_roots
-from staymart.operators.joins import attach, attach_salted
+from staymart.operators.joins import HOT_ROWS, attach, attach_salted
 from staymart.operators.nearest import nearest_match
 from staymart.operators.quantiles import MEDIAN, cumulate, quantile
 from staymart.operators.ranking import greatest_row, number_rows, number_within
@@ -37,9 +37,9 @@ def largest_share(rows) -> float:
 
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_salted_join_spreads_a_key_with_a_third_of_the_rows(shuffling, hot_key):
-    rows = skewed_rows(shuffling, hot_key)
+    rows = skewed_rows(shuffling, hot_key, count=3 * HOT_ROWS)
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
-    salted = attach_salted(rows, sizes, ["key"], "size", hot_rows=1000)
+    salted = attach_salted(rows, sizes, ["key"], "size")
     plain = attach(rows, sizes, ["key"])
     assert largest_share(plain) > 1 / 3
     assert largest_share(salted) < 1 / 8

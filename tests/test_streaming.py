@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from staymart import schemas
 from staymart.sources.landing import LISTINGS, Landing
 from staymart.sources.market import Market
-from staymart.streaming import feeds, sql
+from staymart.sources.store import WAREHOUSE_SETTING
+from staymart.streaming import feeds, jobs, sql
 from staymart.warehouse import staging
 from tests.compare import assert_matches_sql, assert_same_rows, data_files, fetch
 from tests.markets import arrow_table, awkward_listing_files, reading, write_folder
@@ -74,6 +75,18 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, warehouse):
     assert_same_rows(ingest.quarantine.read(), staging.rejected(checked))
 
 
+@pytest.mark.parametrize("largest_file", [1000, 10**9])
+def test_an_archive_is_ingested_whole_and_only_once(
+    spark, warehouse, awkward_market, monkeypatch, largest_file
+):
+    monkeypatch.setattr("staymart.sources.archive.RESTORED_FILE_BYTES", largest_file)
+    session = spark.newSession()
+    session.conf.set(WAREHOUSE_SETTING, warehouse.root)
+    for _ in range(2):
+        loaded = jobs.stream_landing_ingest(session, awkward_market)
+        assert_matches_sql(loaded, sql.STREAM_LANDING_INGEST, awkward_market)
+
+
 def test_a_late_reading_withdraws_the_alerts_of_its_month_and_the_next(spark, tmp_path, warehouse):
     def alerts_after(*rows):
         deliver(tmp_path, rows)
