@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymart.analytics import census, hosts, lifecycle, sampling, supply
+from staymart.analytics import census, hosts, identity, lifecycle, sampling, supply
 from staymart.sources.market import Market
 from staymart.sources.store import DATAMART, publish
 from staymart.warehouse.current import current_of
@@ -106,17 +106,17 @@ def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relisted_listing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which new listings are really old ones under a new id?"""
-    return lifecycle.relisting_matches(current_of(spark, data_dir))
+    return identity.relisting_matches(current_of(spark, data_dir))
 
 
 def listing_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Since when has each home been on the market, under any of its ids?"""
-    return lifecycle.lineage(current_of(spark, data_dir))
+    return identity.lineage(current_of(spark, data_dir))
 
 
 def host_transfer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which host accounts are probably one operator?"""
-    return lifecycle.transfer_networks(Market(spark, data_dir).snapshots)
+    return identity.transfer_networks(Market(spark, data_dir).snapshots)
 
 
 def stratified_listing_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ NULL_TOKENS = ("\\N", "NULL", "NUL", "")
 
 NUMBER = r"\A-?[0-9]{1,18}(\.[0-9]+)?\z"
 SERIAL_NUMBER = r"\A[0-9]{1,18}\z"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DAY_FIRST_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 
 
@@ -34,6 +35,11 @@ def serial_number(text: Column) -> Column:
     return F.when(text.rlike(SERIAL_NUMBER), text.try_cast("bigint"))
 
 
+def iso_date(text: Column) -> Column:
+    """`2020-11-06` as a date, anything else as null."""
+    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+
+
 def day_first_date(text: Column) -> Column:
     """`3/9/2009` or `03/09/2009` as a date; null for other forms and for impossible days.
 

@@ -1,12 +1,16 @@
 """Jobs that store how a market's hosts and listings have changed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.history import merges, versions
 from staymart.sources.landing import LISTINGS
 from staymart.sources.market import Market
-from staymart.sources.store import DATAWAREHOUSE, Warehouse, publish
+from staymart.sources.store import DATAWAREHOUSE, QUARANTINE, Warehouse, publish
+from staymart.warehouse import corrected
 from staymart.warehouse.current import KEY, REVENUE_INPUTS, current_of
+from staymart.warehouse.marts import NEIGHBOURHOOD
 
 
 def host_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +36,8 @@ def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     market, warehouse = Market(spark, data_dir), Warehouse.of(spark)
     states = merges.latest_states(warehouse)
     states.load(market.snapshots)
-    merges.merge_delivery(market.landing(LISTINGS), warehouse)
+    quarantine = warehouse.table(QUARANTINE, "latest_listing_state")
+    merges.merge_delivery(market.landing(LISTINGS), states, quarantine)
     return states.table.read().select(*KEY, *merges.LATEST_STATE, "outcome")
 
 
@@ -44,3 +49,20 @@ def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly.merge(snapshots.where(merges.is_late()))
     shown = *KEY, "scrape_id", "scraped_date", *REVENUE_INPUTS, "outcome"
     return monthly.table.read().select(*shown)
+
+
+def incremental_neighbourhood_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the newest delivery to the corrected neighbourhood mart, recomputing only its months.
+
+    The snapshots are read on the first run alone, to start the stored readings and the mart.
+    """
+    market, warehouse = Market(spark, data_dir), Warehouse.of(spark)
+    monthly = merges.monthly_readings(warehouse, "mart_readings")
+    report = partial(corrected.monthly_report, grain=NEIGHBOURHOOD)
+    mart = merges.MonthlyView(warehouse, "incremental_neighbourhood_mart", monthly, report)
+    if not mart.table.is_started():
+        monthly.load(market.snapshots)
+        mart.rebuild()
+    quarantine = warehouse.table(QUARANTINE, "mart_readings")
+    mart.update(merges.merge_delivery(market.landing(LISTINGS), monthly, quarantine))
+    return mart.read()

@@ -1,6 +1,6 @@
 """Stored tables of winning readings, kept up to date by merging instead of reloading."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +9,20 @@ from pyspark.sql.types import StructType
 
 from staymart import schemas
 from staymart.functions.months import is_valid_month, month_index, month_start
-from staymart.functions.parsing import file_month, serial_number
+from staymart.functions.parsing import file_month, iso_date, serial_number
 from staymart.operators.ranking import greatest_row
 from staymart.sources.landing import LISTINGS, Landing
 from staymart.sources.scratch import held
-from staymart.sources.store import DATAWAREHOUSE, QUARANTINE, PartitionedTable, Warehouse
+from staymart.sources.store import (
+    DATAMART,
+    DATAWAREHOUSE,
+    PartitionedTable,
+    Table,
+    Warehouse,
+    no_rows,
+)
 from staymart.warehouse import staging
-from staymart.warehouse.current import KEY, PRECEDENCE, keyed_readings
+from staymart.warehouse.current import KEY, PRECEDENCE, CurrentRows, keyed_readings
 
 # Folders of a table with one row per listing. A large bucket is split into many files and tasks.
 LISTING_BUCKETS = 16
@@ -101,14 +108,50 @@ def latest_states(warehouse: Warehouse) -> WinnerTable:
     return WinnerTable(table, ["listing_id"], ["month", *LATEST_STATE])
 
 
-def merge_delivery(landing: Landing, warehouse: Warehouse) -> None:
-    """Merge a landing folder's listing files into the latest states, quarantining bad records."""
+def merge_delivery(landing: Landing, winners: WinnerTable, quarantine: Table) -> set:
+    """Merge a landing folder's sound listing records; returns the partitions that they touched."""
     with held(staging.check(landing.read(LISTINGS), LISTINGS)) as checked:
-        warehouse.table(QUARANTINE, "latest_listing_state").replace(staging.rejected(checked))
-        readings = staging.accepted(checked, LISTINGS).withColumns(
-            {"scrape_id": serial_number(F.col("scrape_id")), "month_year": file_month()}
-        )
-        latest_states(warehouse).merge(readings)
+        quarantine.replace(staging.rejected(checked))
+        collection = {
+            "scrape_id": serial_number(F.col("scrape_id")),
+            "scraped_date": iso_date(F.col("scraped_date")),
+            "month_year": file_month(),
+        }
+        return winners.merge(staging.accepted(checked, LISTINGS).withColumns(collection))
+
+
+class MonthlyView:
+    """A stored report on `monthly_readings` in which a month depends on itself and the one before.
+
+    After a merge, only the touched months and those following them are derived again, so the cost
+    of an update does not grow with the length of the history.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        monthly: WinnerTable,
+        report: Callable[[CurrentRows], DataFrame],
+    ):
+        self._monthly, self._report = monthly, report
+        nothing = no_rows(warehouse.spark, monthly.table.schema)
+        self.table = warehouse.partitioned(DATAMART, name, self._derive(nothing).schema)
+
+    def rebuild(self) -> None:
+        self.table.replace(self._derive(self._monthly.table.read()))
+
+    def update(self, touched: set) -> None:
+        affected = touched | {month + 1 for month in touched}
+        needed = self._monthly.table.read(affected | {month - 1 for month in touched})
+        rows = self._derive(needed).where(F.col("month").isin(*affected))
+        self.table.replace_partitions(rows, affected)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("month")
+
+    def _derive(self, stored: DataFrame) -> DataFrame:
+        return self._report(CurrentRows(stored, settled=True)).withColumn("month", month_index())
 
 
 def is_late() -> Column:

@@ -47,15 +47,18 @@ WHERE change_type <> 'update' OR o.host_id IS DISTINCT FROM n.host_id
    OR o.price IS DISTINCT FROM n.price OR o.has_availability IS DISTINCT FROM n.has_availability
 """
 
+_STORED_AND_LANDED = f"""
+SELECT *, true AS was_stored FROM listing_snapshots
+UNION ALL BY NAME
+SELECT * REPLACE (
+           try_cast(regexp_extract(scrape_id, '^[0-9]{{1,18}}$') AS BIGINT) AS scrape_id,
+           try_cast(regexp_extract(scraped_date, '^[0-9]{{4}}-..-..$') AS DATE) AS scraped_date),
+       false AS was_stored
+FROM ({sql.LANDED_LISTINGS})
+"""
+
 UPSERT_CURRENT_LISTINGS = f"""
-WITH offered AS (
-    SELECT * EXCLUDE (scraped_date), true AS was_stored FROM listing_snapshots
-    UNION ALL BY NAME
-    SELECT * EXCLUDE (scraped_date) REPLACE (
-               try_cast(regexp_extract(scrape_id, '^[0-9]{{1,18}}$') AS BIGINT) AS scrape_id),
-           false AS was_stored
-    FROM ({sql.LANDED_LISTINGS})
-)
+WITH offered AS ({_STORED_AND_LANDED})
 SELECT listing_id, month_year, scrape_id, host_id, listing_neighbourhood, price, has_availability,
        availability_30,
        CASE WHEN was_stored THEN 'kept' WHEN bool_or(was_stored) OVER listing THEN 'updated'
@@ -76,3 +79,8 @@ FROM (SELECT *, coalesce(scraped_date > last_day({sql.FIRST_DAY}), false) AS lat
 WINDOW reading AS (PARTITION BY listing_id, month_year)
 QUALIFY row_number() OVER (reading ORDER BY {sql.GREATEST_FIRST}) = 1
 """
+
+INCREMENTAL_NEIGHBOURHOOD_MART = f"""
+WITH offered AS ({_STORED_AND_LANDED})
+FROM (WITH listing_snapshots AS (FROM offered) FROM ({sql.CORRECTED_NEIGHBOURHOOD_MART}))
+"""

@@ -14,59 +14,62 @@ from pyspark.sql import functions as F
 from staymart.functions.measures import HORIZON_NIGHTS, plausible_nights
 from staymart.functions.months import month_label
 from staymart.models.earnings import plausible_earnings
+from staymart.models.series import extend_series
 from staymart.sources.scratch import materialise
-from staymart.warehouse.current import CurrentRows, timeline
+from staymart.warehouse.current import CurrentRows, present_next_month, timeline
 
+PLACE = "listing_neighbourhood"
+
+# The share of a listing's present and of its usual lead that carries over, unless the data differ.
+PRIOR_CARRY_OVER = 0.5
 # The weight of a month in a neighbourhood's market share, relative to the month after it.
 SHARE_DECAY = 0.7
+# The variance assumed for the logarithm of a share that was seen in a single month.
+UNKNOWN_SHARE_VARIANCE = 1.0
 
 
-def _autoregression(values: np.ndarray, order: int) -> tuple[np.ndarray, float]:
-    """Yule-Walker slopes, oldest lag first, and the noise variance. The fit is always stable."""
-    padded = np.concatenate([values, np.zeros(order)])
-    products = np.array([padded @ np.roll(padded, lag) for lag in range(order + 1)])
-    lags = np.arange(order)
-    slopes = np.linalg.lstsq(products[abs(lags - lags[:, None])], products[1:], rcond=None)[0]
-    noise = max(products[0] - slopes @ products[1:], 0.0) / max(len(values) - order - 1, 1)
-    return slopes[::-1], noise
-
-
-def _project(last_two: np.ndarray, slopes: np.ndarray, noise: float, steps: int) -> np.ndarray:
-    """Means and variances of the next `steps` values of a second-order recurrence."""
-    path, response = list(last_two), [0.0, 1.0]
-    for _ in range(steps):
-        path.append(slopes @ path[-2:])
-        response.append(slopes @ response[-2:])
-    return np.array([path[2:], noise * np.cumsum(np.square(response[1:-1]))])
+def _by_month(values: dict[int, float]) -> Column:
+    """The entry for the row's `month`, or null."""
+    entries = (F.lit(part) for month, value in values.items() for part in (month, float(value)))
+    return F.try_element_at(F.create_map(*entries).cast("map<int, double>"), F.col("month"))
 
 
-def extend_series(series: dict[int, float], months: range) -> tuple[np.ndarray, np.ndarray]:
-    """Means and variances of a monthly series in the later `months`.
+def _leads(rows: DataFrame, market: dict[int, float]) -> DataFrame:
+    """Each listing's `lead` in nights over the market, its `usual` lead so far, and next month's.
 
-    A year or less of history cannot tell a seasonal swing from a lasting shift. The forecast is the
-    average of a model for each: an autoregression that returns to the mean, and a damped trend.
+    The usual lead counts one extra month of 0, which shrinks it for listings with a short history.
     """
-    known = sorted(series)
-    values = np.interp(range(known[0], known[-1] + 1), known, [series[month] for month in known])
-    centred = values - values.mean()
-    last_two, steps = np.append(0.0, centred)[-2:], months[-1] - known[-1]
-    (damping,), trend_noise = _autoregression(np.diff(values), order=1)
-    swing = _project(last_two, *_autoregression(centred, order=2), steps)
-    shift = _project(last_two, np.array([-damping, 1 + damping]), trend_noise, steps)
-    means, variances = ((swing + shift) / 2)[:, -len(months) :]
-    return values.mean() + means, variances
+    months = timeline("listing_id")
+    so_far = months.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    leads = rows.dropna().withColumn("lead", F.col("nights") - _by_month(market))
+    return leads.withColumns(
+        {
+            "usual": F.sum("lead").over(so_far) / (F.count("*").over(so_far) + 1),
+            "next_lead": F.when(present_next_month(months), F.lead("lead").over(months)),
+            "next_nights": F.when(present_next_month(months), F.lead("nights").over(months)),
+        }
+    )
 
 
-def _by_month(values: dict[int, float]) -> Column:
-    entries = (F.lit(part) for month, value in values.items() for part in (month, float(value)))
-    return F.try_element_at(F.create_map(*entries).cast("map<int, double>"), F.col("month"))
+def _expected_lead(leads: DataFrame) -> Column:
+    """Regress next month's lead on the present and the usual one, in one pass of cross products.
+
+    The slopes are rounded so that the order in which partitions are summed cannot show.
+    """
+    terms = ["lead", "usual", "next_lead"]
+    products = (F.sum(F.col(left) * F.col(right)) for left in terms[:2] for right in terms)
+    sums = np.array(leads.dropna(subset=terms).agg(*products).first(), dtype=float)
+    sums = np.nan_to_num(sums).reshape(2, 3)
+    slopes = np.linalg.solve(sums[:, :2] + np.eye(2), sums[:, 2] + PRIOR_CARRY_OVER)
+    present, usual = np.around(slopes, 6).tolist()
+    return present * F.col("lead") + usual * F.col("usual")
 
 
 def booked_nights(current: CurrentRows) -> DataFrame:
     """Forecast the latest month's nights from earlier months, beside what actually happened.
 
-    A listing's lead over the market next month is regressed on its lead now and on its usual lead,
-    so a lucky month fades while lasting popularity carries over.
+    The forecast is the market's plus the listing's expected lead, in which a lucky month fades and
+    lasting popularity carries over. The latest month has no lead, so nothing is learnt from it.
     """
     rows = current.select("has_availability", "availability_30")
     rows = materialise(rows.select("listing_id", "month", plausible_nights().alias("nights")))
@@ -74,23 +77,9 @@ def booked_nights(current: CurrentRows) -> DataFrame:
     target = max(means, default=0)
     market = {month: mean for month, mean in means.items() if month < target and mean is not None}
     (expected,), _ = extend_series(market or {target - 1: 0.0}, range(target, target + 1))
-
-    months, month = timeline("listing_id"), F.col("month")
-    so_far = months.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    continues = F.lead(month).over(months) == month + 1
-    leads = rows.dropna().withColumn("lead", F.col("nights") - _by_month(market))
-    leads = materialise(
-        leads.withColumns(
-            {
-                "usual": F.sum("lead").over(so_far) / (F.count("*").over(so_far) + 1),
-                "next_lead": F.when(continues, F.lead("lead").over(months)),
-                "next_nights": F.when(continues, F.lead("nights").over(months)),
-            }
-        )
-    )
-    now, usual = _least_squares(leads, ["lead", "usual"], "next_lead")
-    forecast = float(expected) + now * F.col("lead") + usual * F.col("usual")
-    return leads.where(month == target - 1).select(
+    leads = materialise(_leads(rows, market))
+    forecast = float(expected) + _expected_lead(leads)
+    return leads.where(F.col("month") == target - 1).select(
         "listing_id",
         F.col("nights").alias("previous_nights"),
         F.col("next_nights").alias("actual_nights"),
@@ -98,66 +87,59 @@ def booked_nights(current: CurrentRows) -> DataFrame:
     )
 
 
-def _least_squares(rows: DataFrame, predictors: list[str], outcome: str) -> list[float]:
-    """Coefficients without intercept from one pass of cross products; zeros without data.
+def _market_shares(monthly: DataFrame, totals: dict[int, int]) -> DataFrame:
+    """Each place's recency-weighted `share` of the market, and the `log_variance` of that share.
 
-    They are rounded so that the order in which partitions are summed cannot show in a forecast.
+    A month without rows is a share of 0, so the weights run from the place's first month on.
     """
-    terms = [*predictors, outcome]
-    products = (F.sum(F.col(left) * F.col(right)) for left in predictors for right in terms)
-    sums = np.array(rows.dropna(subset=terms).agg(*products).first(), dtype=float)
-    sums = np.nan_to_num(sums).reshape(len(predictors), len(terms))
-    return np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-9)[0].round(6).tolist()
+    weights = {month: SHARE_DECAY ** (max(totals) - month) for month in totals}
+    weight_since = {first: sum(w for m, w in weights.items() if m >= first) for first in totals}
 
+    def recent_mean(value: Column) -> Column:
+        return F.sum(_by_month(weights) * value) / F.max(_by_month(weight_since))
+
+    share, months = F.coalesce(F.try_divide("revenue", _by_month(totals)), F.lit(0.0)), F.count("*")
+    spread = F.greatest(F.try_divide(recent_mean(share**2), recent_mean(share) ** 2), F.lit(1.0))
+    # Widened, because the share and its spread are themselves estimated from few months.
+    variance = F.when(months > 1, F.ln(spread) * (months + 1) / (months - 1))
+    return monthly.groupBy(PLACE).agg(
+        recent_mean(share).alias("share"),
+        variance.otherwise(UNKNOWN_SHARE_VARIANCE).alias("log_variance"),
+        months.alias("history_months"),
+    )
 
-def neighbourhood_revenue(
-    current: CurrentRows, horizon: int = 6, levels: tuple[int, ...] = (80, 95)
-) -> DataFrame:
+
+def _band(forecast: Column, log_variance: Column, level: int) -> tuple[Column, Column]:
+    factor = F.exp(NormalDist().inv_cdf(0.5 + level / 200) * F.sqrt(log_variance))
+    return (forecast / factor).alias(f"lower_{level}"), (forecast * factor).alias(f"upper_{level}")
+
+
+def neighbourhood_revenue(current: CurrentRows, horizon: int = 6) -> DataFrame:
     """Each neighbourhood's revenue in the `horizon` months after the latest, with bands.
 
     Revenue is that of `plausible_earnings`. The forecast is the market's times the neighbourhood's
-    recent share of it. The bands are log-normal and combine the market's forecast variance with how
-    much that share has varied, so small places get wide ones.
+    recent share of it. The 80% and 95% bands are log-normal and combine the market's forecast
+    variance with how much that share has varied, so small places get wide ones.
     """
-    place, month = "listing_neighbourhood", F.col("month")
     monthly = materialise(
-        plausible_earnings(current, place)
-        .groupBy(place, "month")
+        plausible_earnings(current, PLACE)
+        .groupBy(PLACE, "month")
         .agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"))
     )
     totals = dict(monthly.groupBy("month").agg(F.sum("revenue")).collect()) or {0: 0}
     latest = max(totals)
     future = range(latest + 1, latest + horizon + 1)
-    logs = {index: np.log1p(float(total)) for index, total in totals.items()}
-    means, variances = extend_series(logs, future)
+    means, variances = extend_series({m: np.log1p(float(v)) for m, v in totals.items()}, future)
 
-    # A month without rows is a share of 0, so the weights run from the place's first month on.
-    weights = {index: SHARE_DECAY ** (latest - index) for index in totals}
-    weight_since = {first: sum(w for m, w in weights.items() if m >= first) for first in totals}
-    share = F.coalesce(F.try_divide("revenue", _by_month(totals)), F.lit(0.0))
-    places = monthly.groupBy(place).agg(
-        (F.sum(_by_month(weights) * share) / F.max(_by_month(weight_since))).alias("share"),
-        (F.sum(_by_month(weights) * share**2) / F.max(_by_month(weight_since))).alias("square"),
-        F.count("*").alias("history_months"),
-    )
-    history = F.col("history_months")
-    spread = F.ln(F.greatest(F.try_divide("square", F.pow("share", 2)), F.lit(1.0)))
-    # Widened for the error in the share itself. A single month says nothing about its variation.
-    share_variance = F.when(history > 1, spread * (history + 1) / (history - 1)).otherwise(1.0)
-    deviation = F.sqrt(_by_month(dict(zip(future, variances))) + share_variance)
     forecast = F.col("share") * _by_month(dict(zip(future, np.expm1(means).clip(0))))
-    bands = (
-        (forecast * F.exp(sign * NormalDist().inv_cdf(0.5 + level / 200) * deviation)).alias(
-            f"{side}_{level}"
-        )
-        for level in levels
-        for side, sign in (("lower", -1), ("upper", 1))
-    )
-    return places.withColumn("month", F.explode(F.lit(list(future)))).select(
-        place,
-        month_label(month).alias("month_year"),
-        (month - latest).cast("bigint").alias("months_ahead"),
+    log_variance = F.col("log_variance") + _by_month(dict(zip(future, variances)))
+    ahead = _market_shares(monthly, totals).withColumn("month", F.explode(F.lit(list(future))))
+    return ahead.select(
+        PLACE,
+        month_label(F.col("month")).alias("month_year"),
+        (F.col("month") - latest).cast("bigint").alias("months_ahead"),
         forecast.alias("forecast_revenue"),
-        *bands,
+        *_band(forecast, log_variance, 80),
+        *_band(forecast, log_variance, 95),
         "history_months",
     )

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than the default cache of 100 holds, and reuses many.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

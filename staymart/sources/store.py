@@ -27,12 +27,17 @@ class IncompleteTable(RuntimeError):
     """The table was never written, or its last write did not finish."""
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a Parquet folder; none if nothing has been written there yet."""
     if Location(spark, path).exists():
         return spark.read.schema(schema).parquet(path)
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).limit(0)
+    return no_rows(spark, schema)
 
 
 def overwrite(rows: DataFrame, path: str, partition_by: str = "", whole: bool = True) -> None:
@@ -97,6 +102,10 @@ class PartitionedTable:
         self.column = schema.names[-1]
         self._journal = Table(spark, f"{layer_path}/_journal", name)
 
+    def is_started(self) -> bool:
+        """Whether a `replace` of the whole table has ever finished."""
+        return Location(self.spark, f"{self.path}/_SUCCESS").exists()
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, or those of some partitions; no rows before the first write."""
         if self._journal.note == self._UNPUBLISHED:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from staymart.functions.measures import booked_nights, if_active, is_active, is_inactive, revenue
 from staymart.functions.months import month_index, month_label, month_partition, week_start
 from staymart.functions.ratios import percent_change
-from staymart.history.merges import listing_bucket, monthly_readings
+from staymart.history.merges import MonthlyView, listing_bucket, monthly_readings
 from staymart.operators.joins import stack
 from staymart.sources.landing import LISTINGS
 from staymart.sources.scratch import held
@@ -17,6 +17,7 @@ from staymart.warehouse import staging
 from staymart.warehouse.current import (
     KEY,
     REVENUE_INPUTS,
+    CurrentRows,
     deciding_columns,
     keyed_readings,
     month_before,
@@ -182,23 +183,23 @@ class WeeklyCoverage(Stream):
         return self.table.read()
 
 
-def price_jumps(monthly: DataFrame) -> DataFrame:
+def price_jumps(current: CurrentRows) -> DataFrame:
     """The listing months whose price is at least half above or below that of the month before."""
     price, previous = F.col("price"), F.col("previous_price")
     change = percent_change(price, previous).alias("percent_change")
     return (
-        monthly.where(price > 0)
+        current.select("price")
+        .where(price > 0)
         .withColumn("previous_price", month_before(price, timeline("listing_id")))
         .where(2 * F.abs(price - previous) >= previous)
-        .select(*KEY, "previous_price", "price", change, "month")
+        .select(*KEY, "previous_price", "price", change)
     )
 
 
 class PriceAlerts(Stream):
     """The standing price alerts. A late reading can raise, change or withdraw one.
 
-    Each batch is merged into a table of current monthly prices. Alerts are then derived again for
-    the months that it touched and the months after them, and for no others.
+    Each batch is merged into a table of current monthly prices, of which the alerts are a view.
     """
 
     name = "price_alerts"
@@ -207,15 +208,10 @@ class PriceAlerts(Stream):
         columns = deciding_columns(["price"])
         super().__init__(readings.select(*KEY, *columns), warehouse)
         self.prices = monthly_readings(warehouse, "monthly_prices", columns)
-        layout = price_jumps(readings.withColumn("month", month_index())).schema
-        self.alerts = warehouse.partitioned(DATAMART, self.name, layout)
+        self.alerts = MonthlyView(warehouse, self.name, self.prices, price_jumps)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.prices.merge(batch)
-        affected = touched | {month + 1 for month in touched}
-        compared = self.prices.table.read(affected | {month - 1 for month in touched})
-        alerts = price_jumps(compared).where(F.col("month").isin(*affected))
-        self.alerts.replace_partitions(alerts, affected)
+        self.alerts.update(self.prices.merge(batch))
 
     def read(self) -> DataFrame:
-        return self.alerts.read().drop("month")
+        return self.alerts.read()

@@ -30,8 +30,8 @@ def _hosts_and_prices(market: Market, grain: Grain) -> DataFrame:
 
 def _monthly_report(market: Market, grain: Grain) -> DataFrame:
     weighted = marts.weigh_readings(market.snapshots, market.codes)
-    monthly = _activity(market, grain)
-    return marts.monthly_report(marts.hosts_and_prices(weighted, monthly, grain), monthly, grain)
+    statistics = marts.star_statistics(weighted, grain)
+    return marts.monthly_report(statistics, _activity(market, grain), grain)
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ marts without them.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import (
@@ -116,7 +116,7 @@ def star_statistics(weighted: DataFrame, grain: Grain) -> DataFrame:
 
 def activity(listings: DataFrame, grain: Grain) -> DataFrame:
     """Every unweighted measure in one aggregation. Spark prunes those that a caller leaves out."""
-    return listings.groupBy(*grain.keys).agg(
+    totals = listings.groupBy(*grain.keys).agg(
         F.count("*").alias("readings"),
         F.count_distinct("listing_id").alias("total_listings"),
         F.count_if(is_active()).alias("total_active_listings"),
@@ -124,6 +124,12 @@ def activity(listings: DataFrame, grain: Grain) -> DataFrame:
         F.sum(if_active(booked_nights())).alias("total_number_of_stays"),
         F.sum(revenue()).alias("rev"),
     )
+    return totals.withColumn("avg_rev", F.try_divide("rev", "total_listings"))
+
+
+def _with_activity(statistics: DataFrame, monthly: DataFrame, grain: Grain) -> DataFrame:
+    """The blank row of readings without a listing id has no activity, and so no listings."""
+    return attach(statistics, monthly, grain.keys).fillna({"total_listings": 0})
 
 
 def hosts_and_prices(weighted: DataFrame, monthly: DataFrame, grain: Grain) -> DataFrame:
@@ -131,10 +137,8 @@ def hosts_and_prices(weighted: DataFrame, monthly: DataFrame, grain: Grain) -> D
 
     `monthly` is the grain's `activity`, here and in the functions below.
     """
-    listings = monthly.select(*grain.keys, "total_listings")
-    rows = attach(star_statistics(weighted, grain), listings, grain.keys)
     rate = rounded_ratio(F.col("total_superhost_count") * 100, F.col("total_distinct_hosts"))
-    return rows.fillna({"total_listings": 0}).select(
+    return _with_activity(star_statistics(weighted, grain), monthly, grain).select(
         rate.alias("superhost_rate"), *grain.heading, "total_listings", *HOSTS, *PRICES, RATING
     )
 
@@ -162,31 +166,27 @@ def supply_changes(monthly: DataFrame, grain: Grain) -> DataFrame:
     return _with_changes(counts, grain)
 
 
-def _revenue_per_listing() -> Column:
-    return F.try_divide("rev", "total_listings").alias("avg_rev")
-
-
 def estimated_revenue(monthly: DataFrame, grain: Grain) -> DataFrame:
     """Revenue of all readings, inactive ones too, in total and per distinct listing."""
-    return monthly.select(*grain.heading, "total_listings", "rev", _revenue_per_listing())
+    return monthly.select(*grain.heading, "total_listings", "rev", "avg_rev")
 
 
-def monthly_report(priced: DataFrame, monthly: DataFrame, grain: Grain) -> DataFrame:
-    """A final mart: `hosts_and_prices` with the active rate, changes, stays and revenue.
+def monthly_report(statistics: DataFrame, monthly: DataFrame, grain: Grain) -> DataFrame:
+    """A final mart: the columns of `star_statistics` with active rate, changes, stays and revenue.
 
-    The join is a plain equality, so a group with a null key keeps only its first set of figures.
+    A group with a null key has only the former.
     """
-    unweighted = _with_changes(monthly.drop("total_listings"), grain)
+    is_keyed = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in grain.keys))
     active_rate = percentage(F.col("total_active_listings"), F.col("total_listings"))
-    return priced.join(unweighted, grain.keys, "left").select(
+    unweighted = *CHANGES, "total_number_of_stays", "avg_rev"
+    statistics = statistics.select(*grain.keys, *PRICES, *HOSTS, RATING)
+    return _with_activity(statistics, _with_changes(monthly, grain), grain).select(
         *grain.report_heading,
-        active_rate.alias("active_listings_rate"),
+        F.when(is_keyed, active_rate).alias("active_listings_rate"),
         *PRICES,
         *HOSTS,
         RATING,
-        *CHANGES,
-        "total_number_of_stays",
-        _revenue_per_listing(),
+        *(F.when(is_keyed, F.col(name)).alias(name) for name in unweighted),
     )
 
 

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from staymart.history.jobs import incremental_neighbourhood_mart
 from staymart.history.merges import latest_states, monthly_readings
 from staymart.sources.scratch import SHARED_FOLDER_SETTING, materialise, shared_folder
 from staymart.sources.store import (
@@ -14,8 +15,9 @@ from staymart.sources.store import (
     PartitionedTable,
     publish,
 )
+from tests import markets
 from tests.compare import assert_same_rows, data_files
-from tests.markets import awkward_readings, frame, reading
+from tests.markets import awkward_readings, frame, label, listing_file, reading, write_folder
 
 FIRST_LOAD = [reading("1", "01_2020"), reading("2", "01_2020"), reading("1", "02_2020")]
 LATE_ROWS = [
@@ -103,6 +105,24 @@ def test_merging_in_pieces_equals_one_load(spark, warehouse, table):
     assert_same_rows(merged, winners.table.read().drop("outcome"))
 
 
+def test_a_delivery_recomputes_only_its_own_month_and_the_next(spark, warehouse, tmp_path):
+    def mart_after(files):
+        write_folder(tmp_path / "landing", files)
+        mart = incremental_neighbourhood_mart(session, str(tmp_path))
+        return mart.select("month_year", "total_listings", "percentage_change_active").collect()
+
+    session = spark.newSession()
+    session.conf.set(WAREHOUSE_SETTING, warehouse.root)
+    markets.write_market(tmp_path, listing_snapshots=[reading("1", label(n)) for n in range(4)])
+    mart_after({"data/01_2020.csv": listing_file([])})
+    before = data_files(f"{warehouse.root}/datamart")
+
+    mart = mart_after({"data/02_2020.csv": listing_file([reading("2", None)])})
+    assert_same_rows(mart, zip(map(label, range(4)), [1, 2, 1, 1], [None, 100.0, -50.0, 0.0]))
+    rewritten = {file.parent.name for file in data_files(f"{warehouse.root}/datamart") - before}
+    assert rewritten == {f"month={2020 * 12 + 1}", f"month={2020 * 12 + 2}"}
+
+
 def test_lineage_is_cut_in_the_sessions_shared_folder(spark):
     shared = Path(shared_folder(spark).removeprefix("file:")).as_uri()
     assert all(file.startswith(shared) for file in materialise(spark.range(3)).inputFiles())
