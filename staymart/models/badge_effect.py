@@ -40,7 +40,11 @@ def _host_months(current: CurrentRows) -> DataFrame:
 
 
 def _changes(hosts: DataFrame) -> DataFrame:
-    """Each outcome's change per event month, from every second month in a row without the badge."""
+    """Each outcome's change from a baseline month to each event month.
+
+    Any month is a baseline in which, as in the month before, the host had no badge. The host either
+    `gains` it next month, or serves for comparison for as long as they stay without it.
+    """
     months, state = timeline("host_id"), F.struct("month", "badge", *OUTCOMES)
 
     def at(event_month: int) -> Column:

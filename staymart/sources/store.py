@@ -4,6 +4,7 @@ Each table has one writer at a time. Beside its folder lies a small note, `_<nam
 which a later run learns what an interrupted one had finished.
 """
 
+import logging
 from collections.abc import Callable, Collection
 from uuid import uuid4
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from staymart.sources.files import Location
 from staymart.sources.scratch import held, shared_folder
 
+log = logging.getLogger(__name__)
+
 WAREHOUSE_SETTING = "spark.staymart.warehouse"
 
 STAGING = "staging"
@@ -159,7 +162,7 @@ class PartitionedTable:
     def _publish_journal(self) -> None:
         if self._journal.note == self._UNPUBLISHED:
             self._swap_in(self._journal.read())
-            self._journal.note = ""
+            self._journal.replace(no_rows(self.spark, self.schema))
 
     def _swap_in(self, rows: DataFrame) -> None:
         overwrite(rows, self.path, self.column, whole=False)
@@ -176,7 +179,10 @@ class Warehouse:
     def of(cls, spark: SparkSession) -> "Warehouse":
         """The warehouse that the session names, or else a new one in the shared folder."""
         root = spark.conf.get(WAREHOUSE_SETTING, None)
-        return cls(spark, root or f"{shared_folder(spark)}/staymart-warehouse-{uuid4().hex}")
+        if not root:
+            root = f"{shared_folder(spark)}/staymart-warehouse-{uuid4().hex}"
+            log.info("%s is not set; storing tables in %s", WAREHOUSE_SETTING, root)
+        return cls(spark, root)
 
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{layer}", name)

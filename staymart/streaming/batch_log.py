@@ -19,19 +19,21 @@ class BatchLog:
     ):
         self.spark = warehouse.spark
         self.path = warehouse.table(layer, name).path
-        self.columns = schema.names
+        self.schema = schema
         self.period = period
-        self._stored_schema = StructType(list(schema)).add("batch_id", "long")
 
-    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The rows of batches `first` to `last`, by default of all."""
-        rows = read_if_present(self.spark, self.path, self._stored_schema)
-        rows = rows.where(F.col("batch_id") >= first)
-        rows = rows if last is None else rows.where(F.col("batch_id") <= last)
-        return rows.select(*self.columns)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before a given one."""
+        stored = StructType(list(self.schema)).add("batch_id", "long")
+        rows = read_if_present(self.spark, self.path, stored)
+        rows = rows if before is None else rows.where(F.col("batch_id") < before)
+        return rows.select(*self.schema.names)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return read_if_present(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        overwrite(rows.select(*self.columns), f"{self.path}/batch_id={batch_id}", self.period)
+        overwrite(rows.select(*self.schema.names), f"{self.path}/batch_id={batch_id}", self.period)
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
         """Append each row that no earlier batch has stored, once.
@@ -41,15 +43,15 @@ class BatchLog:
         on the map side. Only the batch's periods are read, and of those only rows with a hash from
         the batch go on to be compared in full.
         """
-        rows = rows.select(*self.columns).distinct()
+        rows = rows.select(*self.schema.names).distinct()
         if batch_id == 0:
             self.append(rows, batch_id)
             return
         with held(rows):
             periods = [period for (period,) in rows.select(self.period).distinct().collect()]
-            row_hash = F.xxhash64(*self.columns).alias("row_hash")
-            earlier = self.read(last=batch_id - 1).where(F.col(self.period).isin(periods))
+            row_hash = F.xxhash64(*self.schema.names).alias("row_hash")
+            earlier = self.read(before=batch_id).where(F.col(self.period).isin(periods))
             alike = earlier.select("*", row_hash).join(rows.select(row_hash), "row_hash", "semi")
-            whole_row = F.struct(*self.columns).alias("whole_row")
+            whole_row = F.struct(*self.schema.names).alias("whole_row")
             unseen = rows.select("*", whole_row).join(alike.select(whole_row), "whole_row", "anti")
             self.append(unseen, batch_id)

@@ -27,6 +27,8 @@ from staymart.warehouse.marts import NEIGHBOURHOOD
 from staymart.warehouse.places import with_listing_lga
 from staymart.warehouse.star import dim_listing
 
+WEEKLY_SUMS = ("readings", "listings", "active_readings", "price_sum", "price_count")
+
 
 class LandingIngest(Stream):
     """Appends listing files, from `Landing.stream`, to a staging table and its quarantine."""
@@ -97,7 +99,11 @@ class DistinctReadings(Stream):
 
 
 class CurrentListings(Stream):
-    """Every listing's winning reading and the months it was seen, as one state row per listing."""
+    """Every listing's winning reading and the months it was seen, as one state row per listing.
+
+    A batch rewrites the buckets that hold its listings. That suits deliveries which cover much of
+    the market at once; for a trickle of small files, choose a long trigger interval.
+    """
 
     name = "live_listing_state"
     output_mode = "update"
@@ -131,6 +137,21 @@ class CurrentListings(Stream):
         return self.table.read().drop("bucket")
 
 
+def _weekly_contributions(readings: DataFrame, codes: DataFrame) -> DataFrame:
+    """What each dated reading adds to its week and LGA. Whether it adds a listing is still open."""
+    dated = readings.where(F.col("scraped_date").isNotNull())
+    dated = dated.withColumn("listing_neighbourhood", F.lower("listing_neighbourhood"))
+    week, price = week_start("scraped_date"), if_active(F.col("price"))
+    amounts = F.lit(1), F.lit(0), is_active(), price, price.isNotNull()
+    return with_listing_lga(dated, codes).select(
+        week.alias("week_start"),
+        "lga_code",
+        "listing_id",
+        (F.year(week) * 12 + F.month(week) - 1).alias("month"),
+        *(amount.cast("bigint").alias(name) for name, amount in zip(WEEKLY_SUMS, amounts)),
+    )
+
+
 class WeeklyCoverage(Stream):
     """Readings and distinct listings per LGA and week of collection.
 
@@ -139,44 +160,26 @@ class WeeklyCoverage(Stream):
     """
 
     name = "weekly_lga_readings"
-    keys = ["week_start", "lga_code"]
 
     def __init__(self, readings: DataFrame, codes: DataFrame, warehouse: Warehouse):
-        dated = readings.where(F.col("scraped_date").isNotNull())
-        dated = dated.withColumn("listing_neighbourhood", F.lower("listing_neighbourhood"))
-        price = if_active(F.col("price"))
-        self.sums = {
-            "readings": F.lit(1),
-            "listings": F.lit(0),
-            "active_readings": is_active(),
-            "price_sum": price,
-            "price_count": price.isNotNull(),
-        }
-        week = week_start("scraped_date")
-        rows = with_listing_lga(dated, codes).select(
-            week.alias("week_start"),
-            "lga_code",
-            "listing_id",
-            (F.year(week) * 100 + F.month(week)).alias("month"),
-            *(value.cast("bigint").alias(name) for name, value in self.sums.items()),
-        )
+        rows = _weekly_contributions(readings, codes)
         super().__init__(rows, warehouse)
-        sighting, total = rows.drop(*self.sums).schema, rows.drop("listing_id", "month").schema
+        sighting, total = rows.drop(*WEEKLY_SUMS).schema, rows.drop("listing_id", "month").schema
         self.sightings = BatchLog(warehouse, WORK, "weekly_sightings", sighting, period="month")
         self.totals = BatchLog(warehouse, WORK, "weekly_totals", total)
         self.table = warehouse.table(DATAMART, self.name)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.sightings.append_unseen(batch.where(F.col("listing_id").isNotNull()), batch_id)
-        first_seen = self.sightings.read(batch_id, batch_id).withColumn("listings", F.lit(1))
+        first_seen = self.sightings.read_batch(batch_id).withColumn("listings", F.lit(1))
         totals = (
-            stack([self.totals.read(batch_id - 1, batch_id - 1), batch, first_seen])
-            .groupBy(*self.keys)
-            .agg(*(F.sum(name).alias(name) for name in self.sums))
+            stack([self.totals.read_batch(batch_id - 1), batch, first_seen])
+            .groupBy("week_start", "lga_code")
+            .agg(*(F.sum(name).alias(name) for name in WEEKLY_SUMS))
         )
         self.totals.append(totals, batch_id)
         mean_price = F.try_divide("price_sum", "price_count")
-        result = self.totals.read(batch_id, batch_id).withColumn("avg_active_price", mean_price)
+        result = self.totals.read_batch(batch_id).withColumn("avg_active_price", mean_price)
         self.table.replace(result.drop("price_sum", "price_count"))
 
     def read(self) -> DataFrame:

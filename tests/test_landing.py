@@ -1,5 +1,7 @@
 """Reading CSV deliveries. All records here, the corrupt ones too, are made up for the tests."""
 
+import csv
+import random
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,7 @@ from staymart.sources.store import QUARANTINE
 from staymart.warehouse import staging
 from tests import markets
 from tests.compare import assert_same_rows
-from tests.markets import frame, listing_file, reading, record_rows, write_folder
+from tests.markets import csv_record, frame, listing_file, reading, record_rows, write_folder
 
 
 @pytest.fixture
@@ -110,3 +112,17 @@ def test_files_left_in_the_archive_are_read_like_restored_ones(spark, monkeypatc
     assert_same_rows(mostly_archived.manifest(), mostly_restored.manifest())
     assert_same_rows(mostly_archived.read(LISTINGS), mostly_restored.read(LISTINGS))
     assert_same_rows(mostly_archived.records(), records)
+
+
+@pytest.mark.parametrize("single_task_bytes", [1, 10**9], ids=["blocks", "whole"])
+def test_random_fields_survive_a_trip_through_csv(small_blocks, tmp_path, single_task_bytes):
+    chance = random.Random(8)
+
+    def field() -> str:
+        return "".join(chance.choices('"",,\n\n\r\\ \t#aé🏡', k=chance.choice([1, 2, 3, 9, 200])))
+
+    rows = [(field(), field()) for _ in range(1500)]
+    records = [csv_record(row, chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])) for row in rows]
+    folder = write_folder(tmp_path, {"data/NSW_LGA_CODE.csv": ["header", *records]})
+    landing = Landing(small_blocks, folder, single_task_bytes)
+    assert_same_rows(landing.read(CODES).drop("file_path"), rows)
