@@ -75,7 +75,7 @@ def concentration(current: CurrentRows) -> DataFrame:
 
 def superhost_comparison(current: CurrentRows) -> DataFrame:
     """Price, nights and review scores of active listings by month, room type and badge."""
-    scores = {f"review_scores_{aspect}": f"avg_{aspect}" for aspect in schemas.REVIEW_ASPECTS}
+    scores = {name: name.replace("review_scores", "avg") for name in schemas.REVIEW_SCORES}
     needed = "host_id", "host_superhost", "room_type", *REVENUE_INPUTS, *scores
     host_class = F.when(has_badge(), "superhost").when(F.col("host_superhost") == "f", "regular")
     return (

@@ -106,7 +106,7 @@ SELECT month_year, room_type,
            AS host_class,
        count(*) AS listings, count(DISTINCT host_id) AS hosts, avg(price) AS avg_price,
        avg(nights) AS avg_nights,
-       {", ".join(f"avg(review_scores_{name}) AS avg_{name}" for name in schemas.REVIEW_ASPECTS)}
+       avg(COLUMNS('review_scores_(.*)')) AS "avg_\\1"
 FROM ({CURRENT_ROWS}) WHERE active GROUP BY ALL
 """
 

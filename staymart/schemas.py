@@ -1,4 +1,4 @@
-"""Declared layouts of every input. Nothing in the library infers a schema from data."""
+"""Declared layouts of every input: its columns in delivery order, and their types."""
 
 from pyspark.sql.types import DataType, DateType, LongType, StringType, StructField, StructType
 
@@ -16,7 +16,14 @@ def _numbers(*names: str) -> list[StructField]:
 
 
 # What guests score a stay on: the rating is out of 100, the others out of 10.
-REVIEW_ASPECTS = ("rating", "accuracy", "cleanliness", "checkin", "communication", "value")
+REVIEW_SCORES = (
+    "review_scores_rating",
+    "review_scores_accuracy",
+    "review_scores_cleanliness",
+    "review_scores_checkin",
+    "review_scores_communication",
+    "review_scores_value",
+)
 
 # Census age bands. Each is counted for males (_m), females (_f) and persons (_p).
 AGE_BANDS = (
@@ -40,7 +47,7 @@ _LISTING_DETAILS = [
     *_numbers("accommodates", "price"),
     *_text("has_availability"),
     *_numbers("availability_30", "number_of_reviews"),
-    *_numbers(*(f"review_scores_{aspect}" for aspect in REVIEW_ASPECTS)),
+    *_numbers(*REVIEW_SCORES),
 ]
 
 # In a CSV file the two collection fields stay text: they never cause a record to be rejected.

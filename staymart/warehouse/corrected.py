@@ -18,7 +18,7 @@ from staymart.functions.measures import (
 from staymart.functions.months import month_index, month_start
 from staymart.functions.ratios import percent_change, percentage
 from staymart.warehouse.current import REVENUE_INPUTS, CurrentRows, month_before, timeline
-from staymart.warehouse.marts import CHANGES, PRICE_KINDS, STATES, Grain, with_revenue_per_host
+from staymart.warehouse.marts import CHANGES, PRICES, STATES, Grain, with_revenue_per_host
 from staymart.warehouse.places import with_host_lga, with_listing_lga
 from staymart.warehouse.summary import summarise
 
@@ -48,7 +48,7 @@ def monthly_report(current: CurrentRows, grain: Grain) -> DataFrame:
         *grain.keys,
         F.col("weight").alias("total_listings"),
         percentage(F.col("active"), F.col("weight")).alias("active_listings_rate"),
-        *(f"{kind}_price" for kind in PRICE_KINDS),
+        *PRICES.values(),
         F.col("hosts").alias("total_distinct_hosts"),
         F.col("superhosts").alias("total_superhost_count"),
         percentage(F.col("superhosts"), F.col("hosts")).alias("superhost_rate"),

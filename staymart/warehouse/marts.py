@@ -55,11 +55,17 @@ NEIGHBOURHOOD = Grain(("listing_neighbourhood",), month_first=False)
 PROPERTY = Grain(("property_type", "room_type", "accommodates"), month_first=True)
 
 STATES = ("active", "inactive")
-PRICE_KINDS = ("min", "max", "avg", "median")
-PRICES = [f"true_{kind}_price_active_listings" for kind in PRICE_KINDS]
+
+# Column names of the published marts; for the prices, with the statistic that each one holds.
+PRICES = {
+    "true_min_price_active_listings": "min_price",
+    "true_max_price_active_listings": "max_price",
+    "true_avg_price_active_listings": "avg_price",
+    "true_median_price_active_listings": "median_price",
+}
 RATING = "true_avg_review_score_rating"
 HOSTS = ["total_distinct_hosts", "total_superhost_count"]
-CHANGES = [f"percentage_change_{state}" for state in STATES]
+CHANGES = ["percentage_change_active", "percentage_change_inactive"]
 
 
 def weighted_listings(listings: DataFrame, hosting: DataFrame, links: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ def star_statistics(weighted: DataFrame, grain: Grain) -> DataFrame:
         *grain.keys,
         F.col("hosts").alias("total_distinct_hosts"),
         superhosts.alias("total_superhost_count"),
-        *(F.col(f"{kind}_price").alias(name) for kind, name in zip(PRICE_KINDS, PRICES)),
+        *(F.col(statistic).alias(name) for name, statistic in PRICES.items()),
         F.col("avg_rating").alias(RATING),
     )
 

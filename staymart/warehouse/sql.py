@@ -10,6 +10,8 @@ VALID_MONTH = "regexp_full_match(month_year, '(0[1-9]|1[0-2])_[0-9]{4}')"
 FIRST_DAY = "try_strptime(month_year, '%m_%Y')::DATE"
 GREATEST_FIRST = ", ".join(f"s.{name} DESC NULLS LAST" for name in schemas.SNAPSHOTS.names)
 NUMBER = r"-?[0-9]{1,18}(\.[0-9]+)?"
+
+# The path pattern of each source.
 LISTING_FILES = ".*[0-9]_[0-9]*.csv"
 SOURCE_FILES = {
     "listing": LISTING_FILES,

@@ -1,5 +1,6 @@
 """Comparing results as bags of rows, and running the DuckDB statements."""
 
+import re
 from collections.abc import Iterable
 from math import isclose
 from pathlib import Path
@@ -11,6 +12,12 @@ from tests.markets import LAYOUTS
 
 DUCKDB_TYPES = {"string": "VARCHAR"}
 
+# Plan steps that form all pairs, run Python row by row or put a whole table into one task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Coalesce 1\b"
+    r"|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+)
+
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -1,7 +1,6 @@
 """Fixtures shared by all tests. `TEST_DATA_DIR` names the folder with the sample markets."""
 
 import os
-import re
 from pathlib import Path
 
 import pytest
@@ -9,14 +8,9 @@ from pyspark.sql import DataFrameWriter
 
 from staymart.session import build_session
 from staymart.sources.store import Warehouse
-from tests.compare import physical_plan
+from tests.compare import UNSCALABLE, physical_plan
 from tests.markets import write_awkward_market
 
-UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Coalesce 1\b"
-    r"|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
-)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -133,7 +133,7 @@ _CHOICES = {
     "has_availability": ["t", "t", "t", "t", "f", "T"],
     "availability_30": [0, 5, 10, 29, 30, -1, 365],
     "number_of_reviews": [0, 1, 5, 9, -1],
-    **{f"review_scores_{aspect}": [0, 9, 100, 950] for aspect in schemas.REVIEW_ASPECTS},
+    **dict.fromkeys(schemas.REVIEW_SCORES, [0, 9, 100, 950]),
 }
 
 

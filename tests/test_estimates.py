@@ -13,6 +13,8 @@ from staymart.warehouse.sql import READINGS
 from tests.compare import assert_same_rows, fetch
 from tests.markets import frame, reading
 
+pytestmark = pytest.mark.usefixtures("checked_plans")
+
 
 @pytest.fixture(params=["sample_market", "awkward_market"])
 def market(request) -> str:

@@ -44,6 +44,8 @@ def test_fields_bind_by_position_and_keep_their_text(spark, tmp_path):
 def test_patterns_match_the_whole_path_below_the_folder(spark, tmp_path):
     taken = ["data/05_2020.csv", "data/late/05_2020_3.csv"]
     strays = ["data/05_2020_old.csv", "data/05_2020.CSV", "data/05_2020.csv.bak", "data/notes.csv"]
+    # Not really compressed, so that the scan would fail if it so much as opened a stray file.
+    strays.append("data/05_2020.csv.gz")
     files = dict.fromkeys(taken + strays, listing_file([reading("1", None)]))
     landing = Landing(spark, write_folder(tmp_path / "drop é 1_2.csv", files))
     assert_same_rows(landing.read(LISTINGS).select("file_path"), zip(taken))

@@ -20,6 +20,8 @@ from staymart.warehouse.sql import CURRENT_ROWS
 from tests.compare import assert_same_rows, fetch
 from tests.markets import frame, label, reading, write_market
 
+pytestmark = pytest.mark.usefixtures("checked_plans")
+
 LATEST = "10_2020"
 
 
