@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from staymart.sources.scratch import materialise
 
+# A key with this many rows is spread over many tasks.
 HOT_ROWS = 50_000
+# The bound on the only broadcast that the library asks for.
 MAX_HOT_KEYS = 100_000
 
 

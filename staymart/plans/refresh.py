@@ -1,7 +1,7 @@
 """One entry point for the first build, every refresh and every restart of the warehouse.
 
 A finished table is stamped with a fingerprint of the files it came from. A run rebuilds the tables
-whose stamp is missing or out of date and leaves the rest, so it costs nothing when no file has
+whose stamp is missing or out of date and leaves the rest, so it writes nothing when no file has
 changed and picks up where a failed run stopped. Stale tables are rebuilt whole, not month by month:
 in the published marts a new or withdrawn file changes the weights of every other month.
 """
@@ -9,10 +9,11 @@ in the published marts a new or withdrawn file changes the weights of every othe
 import hashlib
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from threading import Semaphore
 
 from pyspark import inheritable_thread_target
@@ -62,17 +63,50 @@ def table_stamps(landing: Landing) -> dict[str, str]:
     return stamps
 
 
-def _with_retries(name: str, write: Callable[[], DataFrame], policy: RunPolicy) -> DataFrame:
-    for _ in range(policy.retries):
-        try:
-            return write()
-        except Exception as error:
-            log.warning("table %s failed and will be tried again: %s", name, error)
-            time.sleep(policy.retry_delay_seconds)
-    try:
-        return write()
-    except Exception as error:
-        raise RefreshFailed(name, policy.retries + 1) from error
+class _Run:
+    """The tables of one refresh. Each has a thread that waits for the tables it reads."""
+
+    def __init__(self, warehouse: Warehouse, stamps: dict[str, str], policy: RunPolicy):
+        self.warehouse, self.stamps, self.policy = warehouse, stamps, policy
+        self.threads = ThreadPoolExecutor(len(stamps))
+        self.writers = Semaphore(policy.concurrent_tables)
+        self.tables: dict[str, Future] = {}
+
+    def add(self, name: str, write: Callable[..., DataFrame], inputs: Sequence[str] = ()) -> None:
+        """Unless the table is up to date, call `write` with its stored `inputs`."""
+        task = inheritable_thread_target(self.warehouse.spark)(self._bring_up_to_date)
+        self.tables[name] = self.threads.submit(task, name, write, inputs)
+
+    def finish(self) -> dict[str, DataFrame]:
+        """Let everything that can be built finish, then raise the first failure, if any."""
+        self.threads.shutdown()
+        return {name: table.result() for name, table in self.tables.items()}
+
+    def _bring_up_to_date(self, name: str, write: Callable, inputs: Sequence[str]) -> DataFrame:
+        stored_inputs = [self.tables[source].result() for source in inputs]
+        table = self.warehouse.table(LAYER_OF[name], name)
+        if table.note == self.stamps[name] and table.is_complete():
+            return table.read()
+        with self.writers:
+            table.note = ""
+            rows = self._with_retries(name, partial(write, *stored_inputs))
+            table.note = self.stamps[name]
+        log.info("rebuilt %s", table.path)
+        return rows
+
+    def _with_retries(self, name: str, write: Callable[[], DataFrame]) -> DataFrame:
+        for attempt in count(1):
+            try:
+                return write()
+            except Exception as error:
+                if attempt > self.policy.retries:
+                    raise RefreshFailed(name, attempt) from error
+                log.warning("table %s failed and will be tried again: %s", name, error)
+                time.sleep(self.policy.retry_delay_seconds)
+
+
+def _derive(step: Derivation, warehouse: Warehouse, *inputs: DataFrame) -> DataFrame:
+    return warehouse.table(step.layer, step.name).replace(step.build(*inputs))
 
 
 def refresh(
@@ -82,40 +116,16 @@ def refresh(
 
     `rebuild` clears all stamps first and so replaces every table, stale or not.
     """
-    stamps = table_stamps(landing)
+    run = _Run(warehouse, table_stamps(landing), policy)
     if rebuild:
         for name, layer in LAYER_OF.items():
             warehouse.table(layer, name).note = ""
-    writers = Semaphore(policy.concurrent_tables)
-
-    def derive(step: Derivation, *inputs: DataFrame) -> DataFrame:
-        return warehouse.table(step.layer, step.name).replace(step.build(*inputs))
-
-    def up_to_date(name: str, write: Callable[..., DataFrame], inputs: list[Future]) -> DataFrame:
-        stored_inputs = [table.result() for table in inputs]
-        table = warehouse.table(LAYER_OF[name], name)
-        if table.note == stamps[name] and table.is_complete():
-            return table.read()
-        with writers:
-            table.note = ""
-            rows = _with_retries(name, partial(write, *stored_inputs), policy)
-            table.note = stamps[name]
-        log.info("rebuilt %s", table.path)
-        return rows
-
-    tables: dict[str, Future] = {}
-    with ThreadPoolExecutor(len(LAYER_OF)) as pool:
-
-        def start(name: str, write: Callable[..., DataFrame], inputs: list[str]) -> None:
-            task = inheritable_thread_target(landing.spark)(up_to_date)
-            tables[name] = pool.submit(task, name, write, [tables[source] for source in inputs])
-
-        for name in staging.STAGING_TABLES:
-            start(name, partial(staging.load, name, landing, warehouse), [])
-        for step in DERIVATIONS:
-            start(step.name, partial(derive, step), step.inputs)
-    stored = {name: table.result() for name, table in tables.items()}
-    return {name: stored[name] for name in PUBLISHED}
+    for name in staging.STAGING_TABLES:
+        run.add(name, partial(staging.load, name, landing, warehouse))
+    for step in DERIVATIONS:
+        run.add(step.name, partial(_derive, step, warehouse), step.inputs)
+    tables = run.finish()
+    return {name: tables[name] for name in PUBLISHED}
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField
 
 from staymart.functions.measures import HORIZON_NIGHTS
-from staymart.operators.joins import attach_salted
+from staymart.operators.joins import attach_salted, stack
 from staymart.warehouse.current import KEY, PLACE_COLUMNS
 
 
@@ -71,7 +71,7 @@ def rule_failures(passing: DataFrame, failing: DataFrame) -> DataFrame:
     failed = {name: F.array_contains(failed_rules, name) for name in rules()}
     failed["all"] = failed_rules.isNotNull()
     counts = (
-        failing.unionByName(passing, allowMissingColumns=True)
+        stack([failing, passing])
         .groupBy("month_year")
         .agg(
             F.count("*").alias("checked_rows"),
