@@ -28,8 +28,12 @@ def _relistings(lifespans: DataFrame) -> DataFrame:
     def comparable(end: str) -> DataFrame:
         return lifespans.select("listing_id", f"{end}.*").dropna().where(F.col("price") > 0)
 
-    closed = comparable("last").withColumn("month", F.col("month") + 1)
-    return nearest_match(comparable("first"), closed, ["month", *SAME_HOME], "price", "listing_id")
+    # Most listings are there from the start or until the end, and so have no partner on that side.
+    earliest, latest = lifespans.agg(F.min("first.month"), F.max("first.month")).first()
+    month = F.col("month")
+    opened = comparable("first").where(month > earliest)
+    closed = comparable("last").where(month < latest).withColumn("month", month + 1)
+    return nearest_match(opened, closed, ["month", *SAME_HOME], "price", "listing_id")
 
 
 def relisting_matches(current: CurrentRows) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import (
@@ -12,6 +12,7 @@ from staymart.functions.measures import (
     is_on_offer,
     revenue,
 )
+from staymart.functions.months import month_label, year_of
 from staymart.operators.joins import attach_salted, stack
 from staymart.operators.quantiles import MEDIAN, cumulate, quantile
 from staymart.operators.ranking import number_rows
@@ -75,27 +76,34 @@ def price_positions(current: CurrentRows) -> DataFrame:
     )
 
 
-def _appearances(rows: DataFrame, identifier: str, name: str) -> DataFrame:
-    """One row, with `name` set to 1, for each id and each cell of the cube in which it appears.
+def _id_counts(rows: DataFrame, identifier: str, name: str) -> DataFrame:
+    """Rows whose `name` adds up to the number of distinct ids in each cell of the cube.
 
-    The months of an id travel as one array until the last step. The shuffles therefore carry four
-    rows per id where a plain cube of distinct counts would carry eight per id and month.
+    A plain cube of distinct counts would shuffle eight rows per id and month. Here an id's months
+    are first packed into a bit mask per place, room type and year. These few rows are brought
+    together, and only then multiplied by the eight levels.
     """
     place, room = CUBE[:2]
-    subtotals = [[identifier, *kept] for kept in ([place, room], [place], [room], [])]
-    months = F.array_distinct(F.flatten(F.collect_set("months")))
+
+    def unless_summed(value: Column, level_bit: int) -> Column:
+        return F.when(F.getbit("grouping_level", F.lit(level_bit)) == 0, value)
+
+    cell = {key: unless_summed(F.col(key), bit) for bit, key in enumerate(["year", room, place])}
+    month = month_label(F.col("year") * 12 + F.col("bit")).alias("month_year")
     return (
         rows.where(F.col(identifier).isNotNull())
-        .groupBy(identifier, place, room)
-        .agg(F.sort_array(F.collect_set("month_year")).alias("months"))
-        .groupingSets(subtotals, identifier, place, room)
-        .agg(F.grouping_id().alias("level"), months.alias("months"))
-        .withColumn("month_year", F.explode(F.array_append("months", F.lit(None).cast("string"))))
-        .select(
-            (2 * F.col("level") + F.col("month_year").isNull().cast("int")).alias("grouping_level"),
-            *CUBE,
-            F.lit(1).alias(name),
-        )
+        .groupBy(identifier, place, room, year_of(F.col("month")).alias("year"))
+        .agg(F.expr("bit_or(shiftleft(1, month % 12))").alias("mask"))
+        .repartition(identifier)
+        .withColumn("grouping_level", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .withColumns(cell)
+        .groupBy(identifier, "grouping_level", *cell)
+        .agg(F.bit_or(unless_summed(F.col("mask"), 0).otherwise(1)).alias("mask"))
+        .groupBy("grouping_level", *cell, "mask")
+        .agg(F.count("*").alias(name))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        .where(F.getbit("mask", "bit") == 1)
+        .select("grouping_level", place, room, month, name)
     )
 
 
@@ -112,7 +120,7 @@ def revenue_cube(current: CurrentRows) -> DataFrame:
         F.grouping_id().alias("grouping_level"), *(F.sum(name).alias(name) for name in additive)
     )
     measures = "listing_months", "active_months", "listings", "hosts", "revenue"
-    ids = _appearances(rows, "listing_id", "listings"), _appearances(rows, "host_id", "hosts")
+    ids = _id_counts(rows, "listing_id", "listings"), _id_counts(rows, "host_id", "hosts")
     return (
         stack([totals, *ids])
         .groupBy("grouping_level", *CUBE)
