@@ -32,7 +32,7 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return str(Location(spark, shared_folder(spark)).temporary_child(f"staymart-{label}"))
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, **write_options) -> DataFrame:
     """Compute `rows` once and return them from a Parquet table in the shared folder.
 
     This cuts lineage as a reliable checkpoint does. Unlike one, the result can be read column by
@@ -40,7 +40,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{temporary_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
