@@ -113,13 +113,11 @@ class _Matcher:
             entries = as_bytes(rows["entries"].combine_chunks())[0].view(_ENTRY)
             if key[0].as_py() > 0:
                 entries = entries.take(self._found(*_repeats(entries)))
-            entries = entries.take(np.argsort(entries["doc_id"], kind="stable"))
-            bounds = group_bounds(entries["doc_id"])
-            found = pa.ListArray.from_arrays(bounds, entries["position"].copy())
-            return pa.table({"doc_id": entries["doc_id"][bounds[:-1]], "found": found})
+            positions = entries["position"].astype(np.int32)
+            return pa.table({"doc_id": entries["doc_id"].copy(), "position": positions})
 
-        parts = sent.groupBy("bucket").applyInArrow(match, "doc_id bigint, found array<int>")
-        return parts.groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("positions"))
+        found = sent.groupBy("bucket").applyInArrow(match, "doc_id bigint, position int")
+        return found.groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
 
 
 def _near(words: Words, positions: pa.ListArray, before: int, after: int) -> np.ndarray:
