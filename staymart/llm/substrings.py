@@ -28,7 +28,10 @@ from staymart.llm.words import Words, scramble, window_hashes
 # The smallest cover is found by trying all, which is quick up to this period.
 MAX_PERIOD = 31
 
-_ENTRY = np.dtype([("key", "<u8"), ("position", "<i4"), ("check", "<u4"), ("doc_id", "<i8")])
+# A hash is a key and a check. Anchors get 48 bits, as a collision only costs a needless extension.
+# The unpredictable bytes of an entry lie side by side, so shuffle compression removes all others.
+_ANCHOR = np.dtype([("position", ">i4"), ("key", "<u4"), ("check", "<u2"), ("doc_id", "<i8")])
+_WINDOW = np.dtype([("position", ">i4"), ("key", "<u8"), ("check", "<u4"), ("doc_id", "<i8")])
 _CHECK_MULTIPLIER = 0xD1342543DE82EF95
 _PACKED = "bucket bigint, entries binary"
 # Entries that a task compares among themselves before it sends any.
@@ -44,9 +47,13 @@ def difference_cover(period: int) -> tuple[int, ...]:
     return next(c for c in covers if len({(a - b) % period for a in c for b in c}) == period)
 
 
-def _entries(batch: pa.RecordBatch, words: Words, starts: np.ndarray, width: int) -> np.ndarray:
-    entries = np.zeros(len(starts), _ENTRY)
+def _entries(
+    layout: np.dtype, batch: pa.RecordBatch, words: Words, is_start: np.ndarray, width: int
+) -> np.ndarray:
+    starts = np.flatnonzero(is_start & (words.remaining >= width))
+    entries = np.empty(len(starts), layout)
     entries["key"] = window_hashes(words.hashes, starts, width)
+    entries["check"] = window_hashes(words.hashes, starts, width, _CHECK_MULTIPLIER)
     entries["position"] = words.positions.take(starts)
     entries["doc_id"] = batch["doc_id"].to_numpy().take(words.owners.take(starts))
     return entries
@@ -54,7 +61,7 @@ def _entries(batch: pa.RecordBatch, words: Words, starts: np.ndarray, width: int
 
 def _repeats(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of the first entry of each value that recurs, and of all its later entries."""
-    suspects = np.flatnonzero(pd.Index(entries["key"]).duplicated(keep=False))
+    suspects = np.flatnonzero(pd.Index(entries["key"].copy()).duplicated(keep=False))
     fields = ("position", "doc_id", "check", "key")
     suspects = suspects[np.lexsort([entries[name][suspects] for name in fields])]
     keys, checks = entries["key"][suspects], entries["check"][suspects]
@@ -69,10 +76,10 @@ def _piles(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         pile.append(part)
         size += len(part)
         if size >= _PILE_ENTRIES:
-            yield np.concatenate(pile)
+            yield np.concatenate(pile, dtype=pile[0].dtype)
             pile, size = [], 0
     if size:
-        yield np.concatenate(pile)
+        yield np.concatenate(pile, dtype=pile[0].dtype)
 
 
 class _Matcher:
@@ -82,8 +89,8 @@ class _Matcher:
     hot bucket. The others are known to be repeats and go to negative buckets, spread by document.
     """
 
-    def __init__(self, buckets: int, with_first: bool):
-        self._buckets, self._with_first = buckets, with_first
+    def __init__(self, layout: np.dtype, buckets: int, with_first: bool):
+        self._layout, self._buckets, self._with_first = layout, buckets, with_first
 
     def _found(self, first: np.ndarray, later: np.ndarray) -> np.ndarray:
         return np.concatenate([first, later]) if self._with_first else later
@@ -102,7 +109,7 @@ class _Matcher:
         buckets = (hashes % self._buckets + 1).astype(np.min_scalar_type(self._buckets))
         order = np.argsort(buckets, kind="stable")
         bounds = group_bounds(buckets[order])
-        packed = as_binary(entries.take(order), bounds * _ENTRY.itemsize).cast(pa.binary())
+        packed = as_binary(entries.take(order), bounds * self._layout.itemsize).cast(pa.binary())
         numbers = sign * buckets[order[bounds[:-1]]].astype(np.int64)
         return pa.record_batch({"bucket": numbers, "entries": packed})
 
@@ -110,7 +117,7 @@ class _Matcher:
         """`doc_id` and the `positions` found in that document."""
 
         def match(key: tuple, rows: pa.Table) -> pa.Table:
-            entries = as_bytes(rows["entries"].combine_chunks())[0].view(_ENTRY)
+            entries = as_bytes(rows["entries"].combine_chunks())[0].view(self._layout)
             if key[0].as_py() > 0:
                 entries = entries.take(self._found(*_repeats(entries)))
             positions = entries["position"].astype(np.int32)
@@ -175,22 +182,19 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, period: int
     rows = rows.where(F.col("doc_id").isNotNull())
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(2 * partitions, size // _BUCKET_TEXT_BYTES)
-    anchors, windows = _Matcher(buckets, with_first=True), _Matcher(buckets, with_first=False)
+    buckets = max(4 * partitions, size // _BUCKET_TEXT_BYTES)
+    anchors = _Matcher(_ANCHOR, buckets, with_first=True)
+    windows = _Matcher(_WINDOW, buckets, with_first=False)
     in_cover, width = np.isin(np.arange(period), difference_cover(period)), window - period + 1
 
     def anchor(batch: pa.RecordBatch) -> np.ndarray:
         words = Words.between_spaces(batch["text"])
-        is_anchor = in_cover.take(words.positions % period) & (words.remaining >= width)
-        return _entries(batch, words, np.flatnonzero(is_anchor), width)
+        return _entries(_ANCHOR, batch, words, in_cover.take(words.positions % period), width)
 
     def extend(batch: pa.RecordBatch) -> np.ndarray:
         words = Words.between_spaces(batch["text"])
         holds_anchor = _near(words, batch["positions"], period - 1, 0)
-        starts = np.flatnonzero(holds_anchor & (words.remaining >= window))
-        entries = _entries(batch, words, starts, window)
-        entries["check"] = window_hashes(words.hashes, starts, window, _CHECK_MULTIPLIER) >> 32
-        return entries
+        return _entries(_WINDOW, batch, words, holds_anchor, window)
 
     # The one shuffle of the texts, which all three passes read.
     texts = rows.groupBy("doc_id").agg(F.max("text").alias("text"))
