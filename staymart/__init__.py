@@ -1,3 +1,3 @@
 """A PySpark warehouse for short-stay rental markets: CSV deliveries in, monthly marts out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

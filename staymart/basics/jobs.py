@@ -215,7 +215,7 @@ def sum_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sum_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per room type and month."""
-    return _room_activity(spark, data_dir, "rev")
+    return _room_activity(spark, data_dir, F.col("rev").cast("bigint"))
 
 
 def aggregate_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

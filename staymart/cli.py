@@ -18,7 +18,8 @@ from staymart.warehouse.current import CURRENT_ROWS_SETTING
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    landing, warehouse = Landing(spark, args.landing), Warehouse(spark, args.warehouse)
+    line_end, warehouse = "\r\n" if args.crlf else "\n", Warehouse(spark, args.warehouse)
+    landing = Landing(spark, args.landing, line_end, not args.split_files).as_of_now()
     policy = RunPolicy(retries=args.retries, retry_delay_seconds=args.retry_delay)
     tables = refresh(landing, warehouse, policy, args.rebuild)
     if not args.reconcile:
@@ -60,6 +61,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("warehouse", help="folder for the stored layers")
     options.add_argument("--rebuild", action="store_true", help="replace up-to-date tables too")
     options.add_argument("--reconcile", action="store_true", help="fail unless totals agree")
+    options.add_argument("--crlf", action="store_true", help="records end with CR and LF")
+    options.add_argument("--split-files", action="store_true", help="no field holds a line break")
     options.add_argument("--retries", type=int, default=RunPolicy.retries)
     options.add_argument("--retry-delay", type=float, default=RunPolicy.retry_delay_seconds)
 
@@ -67,9 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=all_jobs(), metavar="job", help="see `staymart jobs`")
     options.add_argument("data_dir", help="folder with the market's tables")
     options.add_argument("--warehouse", help="folder for the tables that the job stores")
-    options.add_argument("--current-rows", help="stored table of current rows to analyse")
+    options.add_argument("--current-rows", help="warehouse whose monthly_readings to analyse")
 
-    options = command("sql", _query, "query a built warehouse, for example datamart.est_rev")
+    options = command("sql", _query, "query datamart.est_rev, raw_listing, quarantine and others")
     options.add_argument("warehouse", help="folder with the stored layers")
     options.add_argument("statement", help="a Spark SQL statement")
     return parser

@@ -6,6 +6,8 @@ Bookings are not observed. A night of the next thirty that is no longer free cou
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staymart.functions.ratios import WIDE_INTEGER
+
 HORIZON_NIGHTS = 30
 
 
@@ -49,6 +51,11 @@ def revenue() -> Column:
     return F.col("price") * booked_nights()
 
 
+def exact_revenue() -> Column:
+    """`revenue` in 38 digits, which hold the product of any two accepted figures."""
+    return F.col("price").cast(WIDE_INTEGER) * booked_nights()
+
+
 def earned_revenue() -> Column:
     """Revenue of an active listing; 0 if it is inactive or a figure is missing."""
     return F.coalesce(if_active(revenue()), F.lit(0))

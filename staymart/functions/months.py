@@ -37,11 +37,6 @@ def month_label(index: Column) -> Column:
     return F.concat(F.lpad(month, 2, "0"), F.lit("_"), F.lpad(year, 4, "0"))
 
 
-def month_partition(label: Column | str = "month_year") -> Column:
-    """The folder value for tables stored by month: the month index, or -1 for invalid labels."""
-    return F.when(is_valid_month(label), month_index(label)).otherwise(-1)
-
-
 def week_start(day: Column | str) -> Column:
     """The Monday of the day's week, whatever the session's time zone."""
     return F.date_sub(day, F.weekday(day))

@@ -3,13 +3,16 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staymart.functions.measures import earned_revenue
 from staymart.history import merges, versions
+from staymart.history.deliveries import ViewUpkeep, delivered_readings
 from staymart.sources.landing import LISTINGS
 from staymart.sources.market import Market
-from staymart.sources.store import DATAWAREHOUSE, QUARANTINE, Warehouse, publish
-from staymart.warehouse import corrected
-from staymart.warehouse.current import KEY, REVENUE_INPUTS, current_of
+from staymart.sources.store import DATAWAREHOUSE, QUARANTINE, WORK, Warehouse, publish
+from staymart.warehouse import corrected, staging
+from staymart.warehouse.current import KEY, REVENUE_INPUTS, current_of, keyed_readings
 from staymart.warehouse.marts import NEIGHBOURHOOD
 
 
@@ -36,8 +39,9 @@ def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     market, warehouse = Market(spark, data_dir), Warehouse.of(spark)
     states = merges.latest_states(warehouse)
     states.load(market.snapshots)
+    delivery = delivered_readings(staging.check(market.landing(LISTINGS).read(LISTINGS), LISTINGS))
     quarantine = warehouse.table(QUARANTINE, "latest_listing_state")
-    merges.merge_delivery(market.landing(LISTINGS), states, quarantine)
+    states.merge(warehouse.table(WORK, "delivery").replace_accepted(delivery, quarantine.replace))
     return states.table.read().select(*KEY, *merges.LATEST_STATE, "outcome")
 
 
@@ -54,7 +58,8 @@ def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_neighbourhood_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the newest delivery to the corrected neighbourhood mart, recomputing only its months.
 
-    The snapshots are read on the first run alone, to start the stored readings and the mart.
+    The snapshots are read on the first run alone, to start the stored readings and the mart. Later
+    runs read only the files that are new.
     """
     market, warehouse = Market(spark, data_dir), Warehouse.of(spark)
     monthly = merges.monthly_readings(warehouse, "mart_readings")
@@ -63,6 +68,16 @@ def incremental_neighbourhood_mart(spark: SparkSession, data_dir: str) -> DataFr
     if not mart.table.is_started():
         monthly.load(market.snapshots)
         mart.rebuild()
-    quarantine = warehouse.table(QUARANTINE, "mart_readings")
-    mart.update(merges.merge_delivery(market.landing(LISTINGS), monthly, quarantine))
-    return mart.read()
+    records = market.listing_file_stream(restore_to=f"{warehouse.root}/landing")
+    return ViewUpkeep(records, mart, warehouse).catch_up()
+
+
+def compact_reading_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the readings by month of collection, compact the table and account for its rows."""
+    readings = keyed_readings(Market(spark, data_dir).snapshots)
+    monthly = merges.monthly_readings(Warehouse.of(spark))
+    monthly.merge_in_batches(readings, F.year("scraped_date") * 12 + F.month("scraped_date"))
+    monthly.table.compact()
+    delivered = readings.groupBy("month_year").agg(F.count("*").alias("delivered_rows"))
+    totals = F.count("*").alias("stored_rows"), F.sum(earned_revenue()).alias("revenue")
+    return delivered.join(monthly.table.stored().groupBy("month_year").agg(*totals), "month_year")

@@ -1,28 +1,25 @@
 """Stored tables of winning readings, kept up to date by merging instead of reloading."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staymart import schemas
 from staymart.functions.months import is_valid_month, month_index, month_start
-from staymart.functions.parsing import file_month, iso_date, serial_number
 from staymart.operators.ranking import greatest_row
-from staymart.sources.landing import LISTINGS, Landing
-from staymart.sources.scratch import held
-from staymart.sources.store import (
-    DATAMART,
-    DATAWAREHOUSE,
-    PartitionedTable,
-    Table,
-    Warehouse,
-    no_rows,
+from staymart.sources.commits import COMMIT, MergedTable, PartitionedTable
+from staymart.sources.files import Location
+from staymart.sources.scratch import temporary_folder
+from staymart.sources.store import DATAMART, DATAWAREHOUSE, Warehouse, no_rows, overwrite
+from staymart.warehouse.current import (
+    CURRENT_ROWS_TABLE,
+    KEY,
+    PRECEDENCE,
+    CurrentRows,
+    keyed_readings,
+    stored_layout,
 )
-from staymart.warehouse import staging
-from staymart.warehouse.current import KEY, PRECEDENCE, CurrentRows, keyed_readings
 
 # Folders of a table with one row per listing. A large bucket is split into many files and tasks.
 LISTING_BUCKETS = 16
@@ -42,82 +39,69 @@ def listing_bucket() -> Column:
     return F.pmod(F.xxhash64("listing_id"), F.lit(LISTING_BUCKETS)).cast("int")
 
 
-@dataclass(frozen=True)
 class WinnerTable:
-    """A table that holds, for each key, the greatest reading ever offered to it.
+    """A table that shows, for each key, the greatest reading ever offered to it.
 
     Taking the greatest is idempotent and indifferent to order, so rows may be merged twice or in
     any sequence. Column `outcome` tells how a row got there: `kept` since the first load,
     `inserted` under a new key, or `updated` by beating a stored row.
     """
 
-    table: PartitionedTable
-    keys: Sequence[str]
-    order: Sequence[str]
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        order: Sequence[str],
+    ):
+        self.keys, self.order = keys, order
+        self.table = MergedTable(warehouse, DATAWAREHOUSE, name, schema, self._resolve)
 
     def load(self, readings: DataFrame) -> None:
         """Start over with the winners among `readings`."""
         self.table.replace(self._winners(readings, "kept"))
 
-    def merge(self, readings: DataFrame) -> set:
-        """Offer `readings`, rewriting only their partitions; returns those partitions."""
-        return self.table.merge(self._winners(readings, "inserted"), self._combine)
+    def merge(self, readings: DataFrame) -> set[int]:
+        """Offer `readings` without reading or rewriting a stored row; returns their partitions."""
+        return self.table.append(self._winners(readings, "inserted"))
+
+    def merge_in_batches(self, readings: DataFrame, batch: Column) -> None:
+        """Merge once for each value of `batch`, a whole number, in order and starting with null.
+
+        The readings are first stored by batch, so that each merge reads only its own.
+        """
+        spark = readings.sparkSession
+        folder = Location(spark, temporary_folder(spark, "batches")) / "rows"
+        overwrite(readings.withColumn("batch", F.coalesce(batch, F.lit(-1))), str(folder), "batch")
+        for name in sorted(folder.children(), key=lambda name: int(name.partition("=")[2])):
+            self.merge(spark.read.schema(readings.schema).parquet(str(folder / name)))
 
     def _winners(self, readings: DataFrame, outcome: str) -> DataFrame:
         rows = keyed_readings(readings).withColumns(
             {"month": month_index(), "bucket": listing_bucket(), "outcome": F.lit(outcome)}
         )
-        return greatest_row(rows, self.keys, self.order).select(*self.table.schema.names)
-
-    def _combine(self, stored: DataFrame, offers: DataFrame) -> DataFrame:
-        values = [name for name in offers.columns if name not in self.keys]
+        return greatest_row(rows, self.keys, self.order)
 
-        def side(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(*self.keys, F.struct(*values).alias(name))
+    def _resolve(self, offers: DataFrame) -> DataFrame:
+        """A key has one offer per commit at most. Of equal offers, the earliest wins."""
+        rivals = Window.partitionBy(*self.keys)
+        place = F.row_number().over(rivals.orderBy(*map(F.desc_nulls_last, self.order), COMMIT))
+        has_beaten = F.col(COMMIT) > F.min(COMMIT).over(rivals)
+        outcome = F.when(has_beaten, "updated").otherwise(F.col("outcome"))
+        ranked = offers.withColumns({"place": place, "outcome": outcome})
+        return ranked.where(F.col("place") == 1).drop("place")
 
-        def rank(name: str) -> Column:
-            return F.struct(*(F.col(name)[column].alias(column) for column in self.order))
 
-        update = F.col("offer").withField("outcome", F.lit("updated"))
-        winner = (
-            F.when(F.col("stored").isNull(), F.col("offer"))
-            .when(rank("offer") > rank("stored"), update)
-            .otherwise(F.col("stored"))
-        )
-        pairs = side(stored, "stored").join(side(offers, "offer"), list(self.keys), "full")
-        return pairs.select(*self.keys, winner.alias("winner")).select(*self.keys, "winner.*")
-
-
-def _layout(columns: Sequence[str]) -> StructType:
-    fields = [schemas.SNAPSHOTS[name] for name in (*KEY, *columns)]
-    return StructType(fields).add("outcome", "string").add("month", "integer")
-
-
-def monthly_readings(
-    warehouse: Warehouse, name: str = "monthly_readings", columns: Sequence[str] = PRECEDENCE
-) -> WinnerTable:
+def monthly_readings(warehouse: Warehouse, name: str = CURRENT_ROWS_TABLE) -> WinnerTable:
     """The current row of every listing and month, stored by month."""
-    table = warehouse.partitioned(DATAWAREHOUSE, name, _layout(columns))
-    return WinnerTable(table, KEY, columns)
+    return WinnerTable(warehouse, name, stored_layout(), KEY, PRECEDENCE)
 
 
 def latest_states(warehouse: Warehouse) -> WinnerTable:
     """Every listing's state in the last month it was seen, stored by hash bucket."""
-    layout = _layout(LATEST_STATE).add("bucket", "integer")
-    table = warehouse.partitioned(DATAWAREHOUSE, "latest_listing_state", layout)
-    return WinnerTable(table, ["listing_id"], ["month", *LATEST_STATE])
-
-
-def merge_delivery(landing: Landing, winners: WinnerTable, quarantine: Table) -> set:
-    """Merge a landing folder's sound listing records; returns the partitions that they touched."""
-    with held(staging.check(landing.read(LISTINGS), LISTINGS)) as checked:
-        quarantine.replace(staging.rejected(checked))
-        collection = {
-            "scrape_id": serial_number(F.col("scrape_id")),
-            "scraped_date": iso_date(F.col("scraped_date")),
-            "month_year": file_month(),
-        }
-        return winners.merge(staging.accepted(checked, LISTINGS).withColumns(collection))
+    layout, order = stored_layout(LATEST_STATE).add("bucket", "integer"), ["month", *LATEST_STATE]
+    return WinnerTable(warehouse, "latest_listing_state", layout, ["listing_id"], order)
 
 
 class MonthlyView:
@@ -134,16 +118,18 @@ class MonthlyView:
         monthly: WinnerTable,
         report: Callable[[CurrentRows], DataFrame],
     ):
-        self._monthly, self._report = monthly, report
+        self.monthly, self._report = monthly, report
         nothing = no_rows(warehouse.spark, monthly.table.schema)
-        self.table = warehouse.partitioned(DATAMART, name, self._derive(nothing).schema)
+        self.table = PartitionedTable(warehouse, DATAMART, name, self._derive(nothing).schema)
 
     def rebuild(self) -> None:
-        self.table.replace(self._derive(self._monthly.table.read()))
+        self.table.replace(self._derive(self.monthly.table.read()))
 
-    def update(self, touched: set) -> None:
+    def update(self, touched: set[int]) -> None:
+        if not touched:
+            return
         affected = touched | {month + 1 for month in touched}
-        needed = self._monthly.table.read(affected | {month - 1 for month in touched})
+        needed = self.monthly.table.read(affected | {month - 1 for month in touched})
         rows = self._derive(needed).where(F.col("month").isin(*affected))
         self.table.replace_partitions(rows, affected)
 

@@ -84,3 +84,9 @@ INCREMENTAL_NEIGHBOURHOOD_MART = f"""
 WITH offered AS ({_STORED_AND_LANDED})
 FROM (WITH listing_snapshots AS (FROM offered) FROM ({sql.CORRECTED_NEIGHBOURHOOD_MART}))
 """
+
+COMPACT_READING_STORE = f"""
+FROM (SELECT month_year, count(listing_id) AS delivered_rows FROM listing_snapshots GROUP BY ALL)
+JOIN (SELECT month_year, count(*) AS stored_rows, sum(earned)::BIGINT AS revenue
+      FROM ({sql.CURRENT_ROWS}) GROUP BY ALL) USING (month_year)
+"""

@@ -1,19 +1,101 @@
-"""The warehouse in Spark's catalog, for those who query it with SQL."""
+"""The warehouse, its raw sources and its quarantine by name, for those who query with SQL."""
 
+import json
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staymart.operators.joins import stack
 from staymart.plans.tables import LAYER_OF, PUBLISHED
-from staymart.sources.files import Location
-from staymart.sources.store import Warehouse
+from staymart.sources.archive import RestoredLanding
+from staymart.sources.files import FileStatus, Location
+from staymart.sources.landing import Landing
+from staymart.sources.store import QUARANTINE, IncompleteTable, Warehouse
+from staymart.warehouse.staging import STAGING_TABLES
+
+
+def _sources_note(warehouse: Warehouse) -> Location:
+    return Location(warehouse.spark, f"{warehouse.root}/_sources.json")
+
+
+def record_sources(warehouse: Warehouse, landing: Landing) -> None:
+    """Note which files a refresh found and how it read them."""
+    settings = {name: value for name, value in vars(landing.as_of_now()).items() if name != "spark"}
+    settings["restored"] = isinstance(landing, RestoredLanding)
+    _sources_note(warehouse).write_note(json.dumps(settings))
+
+
+def recorded_sources(warehouse: Warehouse) -> Landing:
+    """The landing folder as the latest refresh found it."""
+    note = _sources_note(warehouse).read_note()
+    if not note:
+        raise IncompleteTable(f"{warehouse.root} has never been refreshed")
+    settings = json.loads(note)
+    settings["pinned"] = tuple(FileStatus(*file) for file in settings["pinned"])
+    return (RestoredLanding if settings.pop("restored") else Landing)(warehouse.spark, **settings)
+
+
+def _quarantine(warehouse: Warehouse) -> DataFrame:
+    def records(name: str) -> DataFrame:
+        source, rows = STAGING_TABLES[name], warehouse.table(QUARANTINE, name).read()
+        origin = F.lit(source.name).alias("source_name")
+        fields = F.array(*source.layout.names).alias("fields")
+        return rows.select(origin, "file_path", fields, "malformed_fields")
+
+    return stack(records(name) for name, source in STAGING_TABLES.items() if source.numbers)
+
+
+def register_sources(warehouse: Warehouse) -> None:
+    """Give the session what it takes to trace a record, as temporary views.
+
+    `raw_listing`, `raw_code`, `raw_suburb`, `raw_g01` and `raw_g02` read the CSV files of the latest
+    refresh in place, as `file_path` and the text fields `c1`, `c2` and so on. Beside them are the
+    five staging tables and `quarantine`.
+    """
+    landing = recorded_sources(warehouse)
+    for name, source in STAGING_TABLES.items():
+        positions = (f"c{number + 1}" for number in range(len(source.layout)))
+        raw = landing.read(source).toDF("file_path", *positions)
+        raw.createOrReplaceTempView(f"raw_{source.name}")
+        warehouse.table(LAYER_OF[name], name).read().createOrReplaceTempView(name)
+    _quarantine(warehouse).createOrReplaceTempView(QUARANTINE)
 
 
 def register(warehouse: Warehouse) -> None:
-    """Make each layer a schema with a view per table, such as `datamart.dm_property_type`.
+    """`register_sources`, and a schema of views per layer, such as `datamart.dm_property_type`.
 
-    A view lists its folder anew for every query, so it needs no upkeep after a refresh, and
-    dropping it never touches the data.
+    A view shows the version that is current now, so register again after a refresh. Dropping a view
+    never touches the data.
     """
     spark = warehouse.spark
+    register_sources(warehouse)
     for name in PUBLISHED:
         layer = LAYER_OF[name]
-        folder = str(Location(spark, warehouse.table(layer, name).path)).replace("`", "``")
+        table = warehouse.table(layer, name)
+        folder = table.folder().replace("`", "``")
+        rows = f"SELECT {', '.join(table.read().columns)} FROM parquet.`{folder}`"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-        spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{folder}`")
+        spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {rows}")
+
+
+def trace_records(warehouse: Warehouse) -> DataFrame:
+    """Per source and value of the first field: how many records were delivered, and their fate."""
+    register_sources(warehouse)
+    table, each = warehouse.spark.table, F.lit(True)
+    parts = [table(QUARANTINE).selectExpr("source_name", "fields[0] record_key", "true quarantined")]
+    for name, source in STAGING_TABLES.items():
+        origin = F.lit(source.name).alias("source_name")
+        raw, staged = table(f"raw_{source.name}"), table(name)
+        parts.append(raw.select(origin, raw["c1"].alias("record_key"), "file_path"))
+        parts.append(staged.select(origin, staged[0].alias("record_key"), each.alias("staged")))
+    return (
+        stack(parts)
+        .groupBy("source_name", "record_key")
+        .agg(
+            F.count("file_path").alias("raw_records"),
+            F.count("staged").alias("staged_records"),
+            F.count("quarantined").alias("quarantined_records"),
+            F.count_distinct("file_path").alias("file_count"),
+            F.min("file_path").alias("first_file_path"),
+        )
+    )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymart.plans.catalog import trace_records
 from staymart.plans.reconcile import reconcile
-from staymart.plans.refresh import refresh, row_counts
+from staymart.plans.refresh import refresh, row_counts, stage
 from staymart.sources.market import Market
 from staymart.sources.store import Warehouse
 
@@ -15,5 +16,12 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the warehouse up to date and check its totals from the files through to the marts."""
-    landing, warehouse = Market(spark, data_dir).landing(), Warehouse.of(spark)
+    landing, warehouse = Market(spark, data_dir).landing().as_of_now(), Warehouse.of(spark)
     return reconcile(landing, warehouse, refresh(landing, warehouse))
+
+
+def raw_record_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the delivery and follow every delivered id or name to staging or to the quarantine."""
+    warehouse = Warehouse.of(spark)
+    stage(Market(spark, data_dir).landing(), warehouse)
+    return trace_records(warehouse)

@@ -1,43 +1,120 @@
-"""Control totals that show whether a refresh lost or doubled anything between its layers."""
+"""Control totals that show whether a refresh lost or doubled anything between its layers.
+
+Each of the 22 tables has at least one. A staging table is held against the delivered files, and
+every other table against the staging tables.
+"""
+
+from collections.abc import Callable, Collection, Iterator
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.functions.measures import booked_nights, if_active, revenue
-from staymart.operators.joins import stack
+from staymart.functions.measures import booked_nights, exact_revenue, if_active, is_active
+from staymart.functions.ratios import WIDE_INTEGER
+from staymart.operators.joins import attach, stack
+from staymart.plans.tables import PUBLISHED
 from staymart.sources.landing import Landing
 from staymart.sources.store import QUARANTINE, Warehouse
+from staymart.warehouse import star
+from staymart.warehouse.marts import NEIGHBOURHOOD, PROPERTY, Grain
 from staymart.warehouse.staging import STAGING_TABLES
 
+Tables = dict[str, DataFrame]
+
 
-def reconcile(landing: Landing, warehouse: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per check, with the total `upstream`, the total `stored` and whether they agree.
+class _Total(NamedTuple):
+    """The sum of `stored` over a table must be that of `expected` over the `upstream` rows.
 
-    Every delivered record must be staged or quarantined, every staged listing must reach the
-    dimensions, and the marts of both grains must add up to the staged listings.
+    Where either is None, rows are counted.
     """
-    parts = []
 
-    def add(table: str, measure: str, side: str, rows: DataFrame, value: Column | str) -> None:
-        names = F.lit(table).alias("table_name"), F.lit(measure).alias("measure")
-        parts.append(rows.select(*names, F.coalesce(F.sum(value), F.lit(0)).alias(side)))
+    table: str
+    measure: str
+    upstream: Callable[[], DataFrame]
+    expected: Column | None = None
+    stored: Column | None = None
 
-    each = F.lit(1)
-    for name, source in STAGING_TABLES.items():
-        add(name, "records", "upstream", landing.read_verbatim(source), each)
-        add(name, "records", "stored", tables[name], each)
-        if source.numbers:
-            add(name, "records", "stored", warehouse.table(QUARANTINE, name).read(), each)
+
+def _mart_totals(
+    readings: Callable[[], DataFrame], grain: Grain, prefix: str, prices: str, final: str
+) -> Iterator[_Total]:
+    def groups() -> DataFrame:
+        return readings().select(*grain.keys).distinct()
+
+    def listings() -> DataFrame:
+        return readings().select(*grain.keys, "listing_id").dropna(subset="listing_id").distinct()
+
+    def hosts() -> DataFrame:
+        identified = readings().dropna(subset=["listing_id", "host_id"])
+        return identified.select(*grain.keys, "host_id").distinct()
+
+    stays, change, earned = (prefix + name for name in ("total_stays", "percent_change", "est_rev"))
     nights = if_active(booked_nights())
-    for measure, value, column, names in (
-        ("readings", each, each, ("dim_listing", "dim_hosting")),
-        ("readings", each, "total_listings", ("total_stays", "property_total_stays")),
-        ("nights", nights, "total_number_of_stays", ("total_stays", "property_total_stays")),
-        ("revenue", revenue(), "rev", ("est_rev", "property_est_rev")),
-    ):
-        for name in names:
-            add(name, measure, "upstream", tables["staging_listing"], value)
-            add(name, measure, "stored", tables[name], column)
+    yield _Total(stays, "readings", readings, stored=F.col("total_listings"))
+    yield _Total(stays, "nights", readings, nights, F.col("total_number_of_stays"))
+    yield _Total(change, "rows", groups)
+    yield _Total(change, "active", readings, is_active(), F.col("total_active_listings"))
+    yield _Total(earned, "revenue", readings, exact_revenue(), F.col("rev"))
+    for name in (prices, final):
+        yield _Total(name, "listings", listings, stored=F.col("total_listings"))
+        yield _Total(name, "hosts", hosts, stored=F.col("total_distinct_hosts"))
+
+
+def _totals(landing: Landing, tables: Tables) -> Iterator[_Total]:
+    staged, codes = tables["staging_listing"], tables["staging_code"]
+
+    def readings() -> DataFrame:
+        return star.dim_listing(staged)
+
+    def areas() -> DataFrame:
+        return star.dim_lga(codes, tables["staging_suburb"])
+
+    def host_months() -> DataFrame:
+        names = codes.select(F.lower("lga_name").alias("home")).distinct()
+        homes = staged.select("host_id", F.lower("host_neighbourhood").alias("home"))
+        homes = attach(homes, names.withColumn("lga", F.col("home")), ["home"]).drop("home")
+        return staged.select("host_id", "month_year").distinct().join(homes.distinct(), "host_id")
+
+    for name, source in STAGING_TABLES.items():
+        yield _Total(name, "records", partial(landing.read_verbatim, source))
+    yield _Total("dim_listing", "readings", readings)
+    yield _Total("dim_hosting", "readings", readings)
+    yield _Total("dim_lga", "rows", areas)
+    yield _Total("dim_censusg01", "rows", lambda: tables["staging_g01"])
+    yield _Total("dim_censusg02", "rows", lambda: tables["staging_g02"])
+    yield _Total("fact_table", "rows", lambda: star.listing_links(staged, codes))
+    yield from _mart_totals(
+        readings, NEIGHBOURHOOD, "", "dm_superhost_price", "dm_listing_neighbourhood"
+    )
+    yield from _mart_totals(
+        readings, PROPERTY, "property_", "dm_superhost_score", "dm_property_type"
+    )
+    yield _Total("dm_host_neighbourhood", "hosts", host_months, stored=F.col("unique_hosts"))
+
+
+def reconcile(
+    landing: Landing, warehouse: Warehouse, tables: Tables, names: Collection[str] = PUBLISHED
+) -> DataFrame:
+    """One row per total of the tables in `names`: `upstream`, `stored` and whether they agree.
+
+    Quarantined records count towards their staging table.
+    """
+    parts = []
+
+    def add(total: _Total, side: str, rows: DataFrame, value: Column | None) -> None:
+        amount = F.count("*") if value is None else F.sum(value.cast(WIDE_INTEGER))
+        labels = F.lit(total.table).alias("table_name"), F.lit(total.measure).alias("measure")
+        amount = F.coalesce(amount, F.lit(0)).cast(WIDE_INTEGER)
+        parts.append(rows.select(*labels, amount.alias(side)))
+
+    for total in _totals(landing.as_of_now(), tables):
+        if total.table in names:
+            add(total, "upstream", total.upstream(), total.expected)
+            add(total, "stored", tables[total.table], total.stored)
+            if total.table in STAGING_TABLES and STAGING_TABLES[total.table].numbers:
+                add(total, "stored", warehouse.table(QUARANTINE, total.table).read(), None)
     totals = stack(parts).groupBy("table_name", "measure")
     totals = totals.agg(F.sum("upstream").alias("upstream"), F.sum("stored").alias("stored"))
     return totals.withColumn("agrees", F.col("upstream") == F.col("stored"))

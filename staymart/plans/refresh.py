@@ -20,10 +20,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+import staymart
 from staymart.operators.joins import stack
+from staymart.plans.catalog import record_sources
 from staymart.plans.tables import DERIVATIONS, LAYER_OF, PUBLISHED, Derivation
 from staymart.sources.landing import Landing
-from staymart.sources.store import Warehouse
+from staymart.sources.store import QUARANTINE, Warehouse
 from staymart.warehouse import staging
 
 log = logging.getLogger(__name__)
@@ -47,15 +49,14 @@ class RefreshFailed(RuntimeError):
 
 
 def table_stamps(landing: Landing) -> dict[str, str]:
-    """For each table, a fingerprint of the paths, sizes and change times of the files behind it."""
-    identity = F.xxhash64("file_path", "size_bytes", "modified_at")
-    per_source = dict(landing.files().groupBy("source_name").agg(F.bit_xor(identity)).collect())
+    """For each table, a fingerprint of the library's version and of the files behind the table."""
 
     def digest(*parts) -> str:
         return hashlib.sha256(repr(parts).encode()).hexdigest()
 
+    settings = staymart.__version__, landing.folder, landing.line_end, landing.quoted_line_breaks
     stamps = {
-        name: digest(landing.folder, per_source.get(source.name))
+        name: digest(settings, landing.files_of(source))
         for name, source in staging.STAGING_TABLES.items()
     }
     for step in DERIVATIONS:
@@ -88,7 +89,6 @@ class _Run:
         if table.note == self.stamps[name] and table.is_complete():
             return table.read()
         with self.writers:
-            table.note = ""
             rows = self._with_retries(name, partial(write, *stored_inputs))
             table.note = self.stamps[name]
         log.info("rebuilt %s", table.path)
@@ -109,25 +109,48 @@ def _derive(step: Derivation, warehouse: Warehouse, *inputs: DataFrame) -> DataF
     return warehouse.table(step.layer, step.name).replace(step.build(*inputs))
 
 
+def _start_staging(landing: Landing, warehouse: Warehouse, policy: RunPolicy) -> _Run:
+    landing = landing.as_of_now()
+    record_sources(warehouse, landing)
+    run = _Run(warehouse, table_stamps(landing), policy)
+    for name in staging.STAGING_TABLES:
+        run.add(name, partial(staging.load, name, landing, warehouse))
+    return run
+
+
 def refresh(
     landing: Landing, warehouse: Warehouse, policy: RunPolicy = RunPolicy(), rebuild: bool = False
 ) -> dict[str, DataFrame]:
     """Bring the warehouse in line with the files now present; return its 22 tables from storage.
 
-    `rebuild` clears all stamps first and so replaces every table, stale or not.
+    The folder is listed once. `rebuild` clears all stamps first and so replaces every table, stale
+    or not. Each table stays readable throughout, and keeps its old rows if it cannot be written.
     """
-    run = _Run(warehouse, table_stamps(landing), policy)
     if rebuild:
         for name, layer in LAYER_OF.items():
             warehouse.table(layer, name).note = ""
-    for name in staging.STAGING_TABLES:
-        run.add(name, partial(staging.load, name, landing, warehouse))
+    run = _start_staging(landing, warehouse, policy)
     for step in DERIVATIONS:
         run.add(step.name, partial(_derive, step, warehouse), step.inputs)
     tables = run.finish()
     return {name: tables[name] for name in PUBLISHED}
 
 
+def stage(landing: Landing, warehouse: Warehouse, policy: RunPolicy = RunPolicy()) -> None:
+    """The part of `refresh` that brings the staging tables and their quarantine up to date."""
+    _start_staging(landing, warehouse, policy).finish()
+
+
+def purge(warehouse: Warehouse) -> list[str]:
+    """Remove the previous version of every table, for instance because files were withdrawn.
+
+    Only versions that this application wrote are removed. The folders of others are returned.
+    """
+    tables = (warehouse.table(layer, name) for name, layer in LAYER_OF.items())
+    quarantines = (warehouse.table(QUARANTINE, name) for name in staging.STAGING_TABLES)
+    return [folder for table in (*tables, *quarantines) for folder in table.purge()]
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """`layer`, `table_name` and `row_count` of the tables that a refresh returned."""
     counts = (
@@ -139,3 +162,10 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         for name, rows in tables.items()
     )
     return stack(counts)
+
+
+def rows_by_month(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+    """`table_name`, `month_year` and the `count` of rows that a reader finds in each table now."""
+    tables = {name: warehouse.table(LAYER_OF[name], name).read() for name in names}
+    months = (tables[name].select(F.lit(name).alias("table_name"), "month_year") for name in names)
+    return stack(months).groupBy("table_name", "month_year").count()

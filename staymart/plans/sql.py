@@ -2,6 +2,7 @@
 
 from staymart.plans.tables import LAYER_OF, PUBLISHED
 from staymart.warehouse import sql
+from staymart.warehouse.staging import STAGING_TABLES
 
 
 def over_staging(statement: str) -> str:
@@ -23,3 +24,17 @@ BUILD_WAREHOUSE = over_staging(
         for name in PUBLISHED
     )
 )
+
+_DELIVERY = "(FROM landing_listings UNION ALL FROM landing_lookups)"
+
+RAW_RECORD_TRACE = " UNION ALL ".join(
+    f"""SELECT '{source.name}' AS source_name, f[1] AS record_key, count(*) AS raw_records,
+               count(*) FILTER (sound) AS staged_records,
+               count(*) FILTER (NOT sound) AS quarantined_records,
+               count(DISTINCT file_path) AS file_count, min(file_path) AS first_file_path
+        FROM (SELECT *, {sql.all_numbers_sound(source.layout) or "true"} AS sound
+              FROM ({sql.csv_records(_DELIVERY, sql.SOURCE_FILES[source.name])})
+              WHERE record_no > 1)
+        GROUP BY record_key"""
+    for source in STAGING_TABLES.values()
+)

@@ -86,4 +86,15 @@ CENSUS_MEDIANS = StructType(
     )
 )
 
+EARLIER_READINGS = StructType(
+    [
+        *_numbers("listing_id", "scrape_id", "host_id"),
+        *_text("host_superhost", "listing_neighbourhood", "room_type"),
+        *_numbers("accommodates", "price"),
+        *_text("has_availability"),
+        *_numbers("availability_30", "review_scores_rating"),
+        *_text("month_year"),
+    ]
+)
+
 FILE_RECORDS = StructType([*_text("file_path"), *_numbers("record_no"), *_text("record_text")])

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates more classes than the default cache of 100 holds, and reuses many.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a task write accepted and rejected records side by side instead of sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

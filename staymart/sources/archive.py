@@ -2,125 +2,64 @@
 
 A record table keeps every record's place and exact text, which a CSV reader discards.
 `Landing.records` makes one from a folder.
+
+Restoring cuts every file into pieces of the same number of records, so that no task writes or reads
+more than one piece of it. Each piece is an ordinary CSV file below `file_path=<path>/piece=<n>/`,
+written under its final name, and is read exactly as a delivered file is.
 """
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staymart.operators.joins import stack
-from staymart.sources.files import Location
-from staymart.sources.landing import Landing, Source, split_fields, with_source_name
-from staymart.sources.scratch import materialise, temporary_folder
-
-# A file is one stream of bytes and so is written by one task. Larger files stay in the archive.
-RESTORED_FILE_BYTES = 128 << 20
-
-
-def _file_sizes(records: DataFrame) -> DataFrame:
-    size = F.sum(F.octet_length("record_text") + 1)
-    return records.groupBy("file_path").agg(size.alias("size_bytes"))
-
-
-def write_files(records: DataFrame, folder: str) -> None:
-    """Write the files of a record table under `folder`. One that already exists is an error.
-
-    Executors stream the sorted records of each file to storage, and each part is then given its
-    delivered name.
-    """
-    target = Location(records.sparkSession, folder)
-    parts = target.temporary_child("_parts")
-    (
-        records.repartition("file_path")
-        .sortWithinPartitions("file_path", "record_no")
-        .select("file_path", "record_text")
-        .write.partitionBy("file_path")
-        .options(maxRecordsPerFile=0, compression="none")
-        .mode("append")
-        .text(str(parts), lineSep="\n")
-    )
-
-    def rename(name: str) -> None:
-        file_path = unquote(name.removeprefix("file_path="))
-        if {"", ".."} & set(file_path.split("/")):
-            raise ValueError(f"file path leaves the landing folder: {file_path}")
-        written = parts / name
-        (part,) = written.children()
-        (written / part).move_to(target / file_path)
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(rename, parts.children()))
+from staymart.sources.files import FileStatus, Location
+from staymart.sources.landing import Landing
+from staymart.sources.records import percent_decoded
+from staymart.sources.scratch import temporary_folder
 
+PIECE_RECORDS = 1_000_000
+# The header of every piece but the first, which has the file's own.
+CONTINUED = "continued"
 
-def _restore_ordinary_files(records: DataFrame, folder: str) -> DataFrame | None:
-    """Write most files to `folder`; return the paths and sizes of the others, if there are any.
 
-    Files too large for one task stay in the archive, where their records are already split, as do
-    files whose names Spark would hide or Hadoop would refuse.
-    """
-    has_odd_name = F.col("file_path").rlike(r"(\A|/)[._/]|:")
-    kept = _file_sizes(records).where((F.col("size_bytes") > RESTORED_FILE_BYTES) | has_odd_name)
-    if kept.isEmpty():
-        write_files(records, folder)
-        return None
-    kept = materialise(kept)
-    write_files(records.join(kept, "file_path", "anti"), folder)
-    return kept
+@dataclass(frozen=True)
+class RestoredLanding(Landing):
+    """A landing folder whose files lie in pieces."""
 
+    def _delivered(self, piece: FileStatus) -> FileStatus | None:
+        name, _, rest = piece.path.partition("/")
+        if not name.startswith("file_path="):
+            return None
+        added = 0 if rest.startswith("piece=0/") else len(CONTINUED) + 1
+        return piece._replace(path=unquote(name.removeprefix("file_path=")), size=piece.size - added)
 
-def _data_fields(records: DataFrame, source: Source) -> DataFrame:
-    fields = split_fields(records.where(F.col("record_no") > 1), source)
-    return fields.select("file_path", *source.layout.names)
+    def _path(self) -> Column:
+        name = F.substring_index(super()._path(), "/", 1)
+        return percent_decoded(F.substring_index(name, "=", -1))
 
+    def records(self, source=None) -> DataFrame:
+        raise TypeError("the records of a restored folder are the archive that it came from")
 
-@dataclass(frozen=True, kw_only=True)
-class _PartlyArchivedLanding(Landing):
-    """A landing folder together with further files that are read straight from their `archive`."""
 
-    archive: DataFrame
-    archived_sizes: DataFrame
-
-    def files(self) -> DataFrame:
-        return stack([super().files(), with_source_name(self.archived_sizes)])
-
-    def records(self, source: Source | None = None) -> DataFrame:
-        wanted = source.matches(F.col("file_path")) if source else F.lit(True)
-        return stack([super().records(source), self.archive.where(wanted)])
-
-    def read_verbatim(self, source: Source) -> DataFrame:
-        return stack([super().read_verbatim(source), _data_fields(self.archive, source)])
-
-    def stream(self, source: Source, **options) -> DataFrame:
-        raise TypeError("a stream of this folder would miss archived files; use restore_stream")
-
-
-def restore(records: DataFrame) -> Landing:
-    """An archived delivery as a temporary landing folder."""
+def restore(records: DataFrame, folder: str | None = None) -> RestoredLanding:
+    """Add the files of an archive to `folder`, or to a temporary one. Files already there stay."""
     spark = records.sparkSession
-    folder = temporary_folder(spark, "landing")
-    kept = _restore_ordinary_files(records, folder)
-    if kept is None:
-        return Landing(spark, folder)
-    archive = records.join(kept, "file_path", "semi")
-    return _PartlyArchivedLanding(spark, folder, archive=archive, archived_sizes=kept)
-
-
-def restore_stream(
-    records: DataFrame, record_stream: DataFrame, source: Source, folder: str
-) -> DataFrame:
-    """An archive, given both as a table and as a stream, in the form of `Landing.stream`.
-
-    A checkpoint remembers files by path, so `folder` must be the same on every restart. Files that
-    are already there are not written again.
-    """
-    landing = Landing(records.sparkSession, folder)
-    if Location(landing.spark, folder).exists():
+    landing = RestoredLanding(spark, folder or temporary_folder(spark, "landing"))
+    if Location(spark, landing.folder).children():
         records = records.join(landing.files(), "file_path", "anti")
-    kept = _restore_ordinary_files(records, folder)
-    if kept is None:
-        return landing.stream(source)
-    archived = _data_fields(record_stream.join(kept, "file_path", "semi"), source)
-    return stack([landing.stream(source), source.nulls_applied(archived)])
+    pieces = records.withColumn("piece", F.floor((F.col("record_no") - 1) / PIECE_RECORDS))
+    later = pieces.where(F.col("record_no") > PIECE_RECORDS).select("file_path", "piece").distinct()
+    headers = later.withColumns({"record_no": F.lit(0), "record_text": F.lit(CONTINUED)})
+    (
+        pieces.unionByName(headers)
+        .repartition("file_path", "piece")
+        .sortWithinPartitions("file_path", "piece", "record_no")
+        .select("file_path", "piece", "record_text")
+        .write.partitionBy("file_path", "piece")
+        .options(maxRecordsPerFile=0, compression="none")
+        .mode("append")
+        .text(landing.folder, lineSep="\n")
+    )
+    return landing

@@ -1,5 +1,7 @@
 """The few file-system calls that DataFrames do not offer, on Spark's own Hadoop client."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -8,6 +10,17 @@ from pyspark.sql import SparkSession
 # take a whole backlog as one micro-batch.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxFilesPerTrigger": 5000}
 
+# The folders that this application has written. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
+
+class FileStatus(NamedTuple):
+    """A file's path below some folder, its size in bytes and its change time in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
 
 class Location:
     """A path on the local disk, HDFS or an object store."""
@@ -39,6 +52,33 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return [name for name in names if not name.startswith(("_", "."))]
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob."""
+        found = self._fs.globStatus(self._hadoop_path(f"{self}/{pattern}")) or ()
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
+    def walk(self) -> Iterator[FileStatus]:
+        """Every file below this folder, also the empty ones and those that Spark would hide."""
+        waiting = [("", self._path)]
+        while waiting:
+            prefix, folder = waiting.pop()
+            for status in self._fs.listStatus(folder):
+                path = status.getPath()
+                name = prefix + path.getName()
+                if status.isDirectory():
+                    waiting.append((f"{name}/", path))
+                else:
+                    yield FileStatus(name, status.getLen(), status.getModificationTime())
+
+    def mark_own(self) -> None:
+        """Record that this application has just written the folder with all that is in it."""
+        _own_folders.add(f"{self}/")
+
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this application wrote it, and say whether it did."""
+        return f"{self}/".startswith(tuple(_own_folders)) and self._fs.delete(self._path, True)
+
     def move_to(self, target: "Location") -> None:
         """Rename to a name that is still free."""
         if target.exists():

@@ -1,25 +1,33 @@
 """The landing folder: five kinds of CSV file, told apart by their paths.
 
 Fields bind by position, so header names do not matter. Missing fields are null and extra ones are
-ignored. Every call lists the folder afresh and so reflects the files present at that moment.
+ignored. Every file goes through Spark's CSV reader with the same options, whatever its size.
 """
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from staymart import schemas
 from staymart.functions.parsing import file_month, without_null_tokens
-from staymart.sources.files import FILE_STREAM_OPTIONS
+from staymart.sources.files import FILE_STREAM_OPTIONS, FileStatus, Location
 from staymart.sources.records import number_records, read_records, relative_path
+from staymart.sources.store import no_rows
 
 # Comma-separated, optionally in double quotes, with a quote doubled inside a quoted field.
 DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
 
-# Spark reads a CSV file with quoted line breaks in one task. Larger files are read in blocks.
-SINGLE_TASK_BYTES = 1 << 30
+# Spark skips files of such names without a word, or Hadoop cannot open them.
+_UNREADABLE_NAME = re.compile(r"(?:\A|/)[._][^/]*\Z|:[^/]*\Z")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+class UnreadableFile(ValueError):
+    """A file belongs to a source, but Spark cannot read a file of that name."""
 
 
 @dataclass(frozen=True)
@@ -70,30 +78,55 @@ def with_source_name(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder into which senders drop files, in any subfolders."""
+    """A folder into which senders drop files, in any subfolders.
+
+    Records end with `line_end` and nothing is trimmed, so for files from Windows it must be
+    "\\r\\n". A file whose quoted fields may hold line breaks can only be read by one task. If senders
+    rule them out, `quoted_line_breaks=False` lets Spark split large files. Each call lists the folder
+    afresh, unless its files were `pinned` by `as_of_now`.
+    """
 
     spark: SparkSession
     folder: str
-    single_task_bytes: int = SINGLE_TASK_BYTES
+    line_end: str = "\n"
+    quoted_line_breaks: bool = True
+    pinned: tuple[FileStatus, ...] | None = None
+
+    def as_of_now(self) -> "Landing":
+        """The folder listed once, so that all reads from it see the same files."""
+        if self.pinned is not None:
+            return self
+        return replace(self, pinned=tuple(sorted(Location(self.spark, self.folder).walk())))
+
+    def files_of(self, source: Source | None) -> list[FileStatus]:
+        """The stored files of a source, or all of them."""
+        return [
+            stored
+            for stored in self.as_of_now().pinned
+            if (file := self._delivered(stored))
+            and (source is None or re.fullmatch(source.pattern, file.path))
+        ]
 
     def files(self) -> DataFrame:
-        """Path, size and change time of every file, and the source that reads it, if any."""
-        files = self._listing().select(
-            self._path().alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
-        return with_source_name(files)
+        """Path and size of every file, hidden and empty ones too, and the source that reads it."""
+        found = list(map(self._delivered, self.files_of(None)))
+        columns = {
+            "file_path": pa.array([file.path for file in found], pa.string()),
+            "size_bytes": pa.array([file.size for file in found], pa.int64()),
+        }
+        sizes = self.spark.createDataFrame(pa.table(columns)).groupBy("file_path")
+        return with_source_name(sizes.agg(F.sum("size_bytes").alias("size_bytes")))
 
     def manifest(self) -> DataFrame:
         """What has been delivered: every file with its size, source and, for listings, month."""
         month = F.when(F.col("source_name") == LISTINGS.name, file_month())
-        return self.files().drop("modified_at").withColumn("month_year", month)
+        return self.files().withColumn("month_year", month)
 
     def records(self, source: Source | None = None) -> DataFrame:
         """The numbered, unparsed records of all files, or of one source's, for audit or archive."""
-        wanted = source.matches(self._path()) if source else F.lit(True)
-        return number_records(read_records(self.spark, self.folder, wanted))
+        if paths := self._readable_paths(source):
+            return number_records(read_records(self.spark, self.folder, paths))
+        return no_rows(self.spark, schemas.FILE_RECORDS)
 
     def read(self, source: Source) -> DataFrame:
         """The source's records as `file_path` and text fields, without each file's header."""
@@ -101,29 +134,40 @@ class Landing:
 
     def read_verbatim(self, source: Source) -> DataFrame:
         """As `read`, but only an empty field is null."""
-        is_small = F.col("_metadata.file_size") <= self.single_task_bytes
-        oversized = source.matches(self._path()) & ~is_small
-        if self._listing().where(oversized).isEmpty():
-            return self._scan(self.spark.read, source, F.lit(True))
-        records = read_records(self.spark, self.folder, oversized)
-        large = split_fields(records.where(~F.col("is_header")), source)
-        small = self._scan(self.spark.read, source, is_small)
-        return small.unionByName(large.select(*small.columns))
+        if paths := self._readable_paths(source):
+            return self._scan(self.spark.read, source, paths)
+        fields = [StructField("file_path", StringType()), *source.text_schema]
+        return no_rows(self.spark, StructType(fields))
 
     def stream(self, source: Source, **options) -> DataFrame:
-        """As `read`, but as a stream that takes each file once, in one task, when it lands."""
+        """As `read`, but as a stream that takes each file once, when it lands.
+
+        A stream does not look into folders whose names start with `_` or `.`, so it refuses to start
+        while a file of the source lies in one.
+        """
+        for file in self.files_of(source):
+            if any(_UNREADABLE_NAME.search(part) for part in file.path.split("/")):
+                raise UnreadableFile(f"a stream would miss {file.path}")
         reader = self.spark.readStream.options(**(FILE_STREAM_OPTIONS | options))
-        return source.nulls_applied(self._scan(reader, source, F.lit(True)))
+        rows = self._scan(reader, source, self.folder).where(source.matches(F.col("file_path")))
+        return source.nulls_applied(rows)
 
-    def _listing(self) -> DataFrame:
-        return self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
+    def _delivered(self, stored: FileStatus) -> FileStatus | None:
+        """The delivered file that a stored one holds."""
+        return stored
 
     def _path(self) -> Column:
+        """The path of the delivered file that a scanned row came from."""
         return relative_path(self.spark, self.folder)
 
-    def _scan(self, reader, source: Source, files: Column) -> DataFrame:
-        reader = reader.options(header=True, multiLine=True, recursiveFileLookup=True, **DIALECT)
-        path = self._path()
-        scan = reader.schema(source.text_schema).csv(self.folder)
-        scan = scan.where(source.matches(path) & files)
-        return scan.select(path.alias("file_path"), *source.layout.names)
+    def _readable_paths(self, source: Source | None) -> list[str]:
+        paths = [file.path for file in self.files_of(source) if file.size]
+        for path in filter(_UNREADABLE_NAME.search, paths):
+            raise UnreadableFile(f"rename {path}: a name cannot start with _ or . or hold a colon")
+        return [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{self.folder}/{path}") for path in paths]
+
+    def _scan(self, reader, source: Source, paths: list[str] | str) -> DataFrame:
+        layout = {"header": True, "lineSep": self.line_end, "multiLine": self.quoted_line_breaks}
+        reader = reader.schema(source.text_schema).options(**DIALECT, **layout)
+        scan = reader.option("recursiveFileLookup", True).csv(paths)
+        return scan.select(self._path().alias("file_path"), *source.layout.names)

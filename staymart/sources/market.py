@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staymart import schemas
-from staymart.sources.archive import restore, restore_stream
+from staymart.sources.archive import restore
 from staymart.sources.files import FILE_STREAM_OPTIONS, Location
 from staymart.sources.landing import LISTINGS, Landing, Source
 
@@ -29,6 +29,11 @@ class Market:
         """Every reading of a listing delivered so far, uncleaned."""
         return self._read("listing_snapshots", schemas.SNAPSHOTS)
 
+    @cached_property
+    def earlier_years(self) -> DataFrame:
+        """The readings of the years before the snapshots, with fewer columns and other ids."""
+        return self._read("listing_archive", schemas.EARLIER_READINGS)
+
     @cached_property
     def codes(self) -> DataFrame:
         """Codes and names of the local government areas (LGAs)."""
@@ -73,8 +78,7 @@ class Market:
         """The newest delivery's listing files as a stream. An archive needs a lasting folder."""
         if not self._is_archived():
             return self.landing().stream(LISTINGS)
-        arriving = self._stream("landing_listings", schemas.FILE_RECORDS)
-        return restore_stream(self.records(LISTINGS), arriving, LISTINGS, restore_to)
+        return restore(self.records(LISTINGS), restore_to).stream(LISTINGS)
 
     def _is_archived(self) -> bool:
         return not Location(self.spark, f"{self.data_dir}/landing").exists()

@@ -1,4 +1,4 @@
-"""Whole CSV records from files of any size, read block by block in many tasks.
+"""The exact text and place of CSV records, for audits. Loading uses Spark's CSV reader instead.
 
 Spark cannot split a CSV file whose quoted fields may hold line breaks, because a task does not know
 whether its block begins inside quotes. A line with an odd number of quotes opens or closes such a
@@ -20,6 +20,11 @@ QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++(?![^,\r])'
 BLOCK = ["file_path", "block"]
 
 
+def percent_decoded(text: Column) -> Column:
+    """Text with its `%XX` escapes undone. A plus sign stays one."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def relative_path(spark: SparkSession, folder: str) -> Column:
     """The path below `folder` of the file that a scanned row came from.
 
@@ -27,8 +32,7 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     """
     root = Location(spark, folder).uri().rstrip("/") + "/"
     encoded = F.substr("_metadata.file_path", F.lit(len(root) + 1))
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    return F.when(encoded.contains("%"), percent_decoded(encoded)).otherwise(encoded)
 
 
 def _unless_stray_quote(is_broken: Column, value: Column) -> Column:
@@ -36,12 +40,12 @@ def _unless_stray_quote(is_broken: Column, value: Column) -> Column:
     return F.when(is_broken, F.raise_error(complaint)).otherwise(value)
 
 
-def _lines(spark: SparkSession, folder: str, files: Column) -> DataFrame:
+def _lines(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:
     """Every line with a `position` that is unique, and consecutive within its block.
 
     Stored, because block bounds and positions must be the same in both passes.
     """
-    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(files)
+    scan = spark.read.text(files, lineSep="\n", recursiveFileLookup=True)
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return materialise(
         scan.select(
@@ -87,8 +91,8 @@ def _marks(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, folder: str, files: Column) -> DataFrame:
-    """`file_path`, `record_text` and `is_header` of the files whose metadata satisfies `files`.
+def read_records(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:
+    """`file_path`, `record_text` and `is_header` of some `files` below `folder`.
 
     `block` and `position` give the order of the records within a file.
     """

@@ -1,11 +1,13 @@
-"""Stored tables: plain Parquet folders `<root>/<layer>/<name>` that any engine can read.
+"""Stored tables: Parquet folders below `<root>/<layer>/<name>` that any engine can read.
 
-Each table has one writer at a time. Beside its folder lies a small note, `_<name>.note`, from
-which a later run learns what an interrupted one had finished.
+A table has two slots, `a` and `b`. A replacement is written to the spare one and then marked with
+the next version number, and readers take the slot with the highest. So they find the table wholly
+old or wholly new at any moment, a failed write changes nothing, and a running query keeps its files
+until the replacement after next. Each table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staymart.sources.files import Location
-from staymart.sources.scratch import held, shared_folder
+from staymart.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,9 +27,15 @@ DATAMART = "datamart"
 QUARANTINE = "quarantine"
 WORK = "work"
 
+# The column in which a row that failed its checks carries the record as it was delivered.
+REJECTED = "_rejected"
+
+_SLOTS = ("a", "b")
+_VERSION = "_version-"
+
 
 class IncompleteTable(RuntimeError):
-    """The table was never written, or its last write did not finish."""
+    """The table was never written, or no write of it has finished."""
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -43,14 +51,14 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return no_rows(spark, schema)
 
 
-def overwrite(rows: DataFrame, path: str, partition_by: str = "", whole: bool = True) -> None:
-    """Write over a Parquet folder: all of it, or only the partitions that `rows` fall into."""
-    writer = rows.write
-    if partition_by:
+def overwrite(rows: DataFrame, path: str, partition_by: str = "", rebalance: bool = True) -> None:
+    """Write a Parquet folder in place of whatever an earlier write left there."""
+    if partition_by and rebalance:
         # Rebalancing gathers a small partition into one file and splits a large one among tasks.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    scope = "static" if whole else "dynamic"
-    writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)
+        rows = rows.hint("rebalance", partition_by)
+    writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    Location(rows.sparkSession, path).mark_own()
 
 
 class Table:
@@ -59,113 +67,67 @@ class Table:
     def __init__(self, spark: SparkSession, layer_path: str, name: str):
         self.spark = spark
         self.path = f"{layer_path}/{name}"
-        self._note_path = f"{layer_path}/_{name}.note"
+        self._root = Location(spark, self.path)
 
     @property
     def note(self) -> str:
-        return Location(self.spark, self._note_path).read_note()
+        """A remark on the current version, from which a later run learns what that holds."""
+        version, slot, _ = self._state()
+        return (slot / "_note").read_note() if version else ""
 
     @note.setter
     def note(self, text: str) -> None:
-        if text != self.note:
-            Location(self.spark, self._note_path).write_note(text)
+        version, slot, _ = self._state()
+        if version:
+            (slot / "_note").write_note(text)
 
     def is_complete(self) -> bool:
-        return Location(self.spark, f"{self.path}/_SUCCESS").exists()
+        return self._state()[0] > 0
 
-    def read(self) -> DataFrame:
-        if not self.is_complete():
+    def folder(self) -> str:
+        """The Parquet folder of the current version."""
+        version, slot, _ = self._state()
+        if not version:
             raise IncompleteTable(self.path)
-        return self.spark.read.parquet(self.path)
-
-    def replace(self, rows: DataFrame, note: str = "", partition_by: str = "") -> DataFrame:
-        """Store `rows` in place of the old table and return them from storage.
+        accepted = slot / "accepted=true"
+        return str(accepted if accepted.exists() else slot)
 
-        The note is blank while the write is under way, so it never describes half a table.
-        """
-        self.note = ""
-        overwrite(rows, self.path, partition_by)
-        self.note = note
-        return self.spark.read.schema(rows.schema).parquet(self.path).selectExpr(*rows.columns)
-
-
-class PartitionedTable:
-    """A table that changes a few partitions at a time and leaves the files of the others alone.
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.folder()).drop(REJECTED)
 
-    The last column of the schema names the partition. It holds a month or a bucket, so its values
-    are few enough to collect.
-    """
+    def replace(self, rows: DataFrame, partition_by: str = "") -> DataFrame:
+        """Make `rows`, which may read this table, its next version; return them from storage."""
+        version, _, spare = self._state()
+        overwrite(rows, str(spare), partition_by)
+        (spare / f"{_VERSION}{version + 1}").write_note("")
+        return self.spark.read.schema(rows.schema).parquet(str(spare)).selectExpr(*rows.columns)
 
-    _UNPUBLISHED = "unpublished"
+    def replace_accepted(self, rows: DataFrame, set_aside: Callable[[DataFrame], object]) -> DataFrame:
+        """`replace` with the rows whose `REJECTED` is null; `set_aside` gets the other records.
 
-    def __init__(self, spark: SparkSession, layer_path: str, name: str, schema: StructType):
-        self.spark = spark
-        self.path = f"{layer_path}/{name}"
-        self.schema = schema
-        self.column = schema.names[-1]
-        self._journal = Table(spark, f"{layer_path}/_journal", name)
-
-    def is_started(self) -> bool:
-        """Whether a `replace` of the whole table has ever finished."""
-        return Location(self.spark, f"{self.path}/_SUCCESS").exists()
-
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions; no rows before the first write."""
-        if self._journal.note == self._UNPUBLISHED:
-            raise IncompleteTable(f"{self.path}: a merge was interrupted, run it again")
-        rows = read_if_present(self.spark, self.path, self.schema)
-        return rows if partitions is None else rows.where(F.col(self.column).isin(*partitions))
-
-    def partitions_of(self, rows: DataFrame) -> set:
-        return {value for (value,) in rows.select(self.column).distinct().collect()}
-
-    def replace(self, rows: DataFrame) -> None:
-        """Store `rows` in place of the whole table."""
-        self._journal.note = ""
-        overwrite(rows, self.path, self.column)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection) -> None:
-        """Make `rows` the content of `partitions`, emptying those for which there is no row."""
-        stored = self._stored(partitions)
-        if not stored:
-            self._swap_in(rows)
-            return
-        with held(rows):
-            self._swap_in(rows)
-            nothing = rows.drop(self.column).limit(0)
-            for value in stored - self.partitions_of(rows):
-                overwrite(nothing, f"{self.path}/{self.column}={value}")
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> set:
-        """Rewrite the partitions that `changes` touches as `combine(stored, changes)`.
-
-        Swapping Parquet folders is not atomic, so the new partitions go to a journal first. If the
-        swap is interrupted, the next merge completes it before doing anything else. With an
-        idempotent `combine`, a merge is therefore safe to repeat. Returns the touched partitions.
+        `rows` are computed and written once, and only the rejected ones are read again.
         """
-        self._publish_journal()
-        with held(changes):
-            touched = self.partitions_of(changes)
-            if self._stored(touched):
-                self._journal.replace(combine(self.read(touched), changes), self._UNPUBLISHED)
-                self._publish_journal()
-            else:
-                self._swap_in(changes)
-        return touched
-
-    def _stored(self, partitions: Collection) -> set:
-        folders = set(Location(self.spark, self.path).children())
-        return {value for value in partitions if f"{self.column}={value}" in folders}
-
-    def _publish_journal(self) -> None:
-        if self._journal.note == self._UNPUBLISHED:
-            self._swap_in(self._journal.read())
-            self._journal.replace(no_rows(self.spark, self.schema))
-
-    def _swap_in(self, rows: DataFrame) -> None:
-        overwrite(rows, self.path, self.column, whole=False)
+        version, _, spare = self._state()
+        sorted_out = rows.withColumn("accepted", F.col(REJECTED).isNull())
+        overwrite(sorted_out, str(spare), "accepted", rebalance=False)
+        accepted, schema = spare / "accepted=true", rows.drop(REJECTED).schema
+        if not accepted.exists():
+            overwrite(no_rows(self.spark, schema), str(accepted))
+        others = read_if_present(self.spark, f"{spare}/accepted=false", rows.schema)
+        set_aside(others.select(f"{REJECTED}.*"))
+        (spare / f"{_VERSION}{version + 1}").write_note("")
+        return self.spark.read.schema(schema).parquet(str(accepted))
+
+    def purge(self) -> list[str]:
+        """Remove the previous version if this application wrote it; otherwise return its folder."""
+        _, _, spare = self._state()
+        return [str(spare)] if spare.exists() and not spare.remove_if_own() else []
+
+    def _state(self) -> tuple[int, Location, Location]:
+        """The current version, 0 if there is none, its slot and the spare slot."""
+        marks = (mark.split(f"/{_VERSION}") for mark in self._root.matches(f"?/{_VERSION}*"))
+        version = max((int(number) for _, number in marks), default=0)
+        return version, self._root / _SLOTS[1 - version % 2], self._root / _SLOTS[version % 2]
 
 
 class Warehouse:
@@ -177,7 +139,10 @@ class Warehouse:
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Warehouse":
-        """The warehouse that the session names, or else a new one in the shared folder."""
+        """The warehouse that the session names, or else a new one in the shared folder.
+
+        A job asks once and passes the answer on, so that all its tables lie in one root.
+        """
         root = spark.conf.get(WAREHOUSE_SETTING, None)
         if not root:
             root = f"{shared_folder(spark)}/staymart-warehouse-{uuid4().hex}"
@@ -187,14 +152,11 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{layer}", name)
 
-    def partitioned(self, layer: str, name: str, schema: StructType) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/{layer}", name, schema)
-
     def model_path(self, name: str) -> str:
         return f"{self.root}/models/{name}"
 
 
 def publish(rows: DataFrame, layer: str, name: str, partition_by: str = "") -> DataFrame:
-    """Replace one table of the session's warehouse and return it from storage."""
+    """Replace the only table of a job in the session's warehouse and return it from storage."""
     table = Warehouse.of(rows.sparkSession).table(layer, name)
     return table.replace(rows, partition_by=partition_by)

@@ -1,57 +1,26 @@
 """Append-only tables with one folder per micro-batch."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staymart.sources.scratch import held
 from staymart.sources.store import Warehouse, overwrite, read_if_present
 
 
 class BatchLog:
-    """A Parquet table `<name>/batch_id=<n>/`, optionally partitioned by a calendar `period` below.
+    """A Parquet table `<name>/batch_id=<n>/`.
 
     A replayed batch replaces whatever its first try left behind, so appending is idempotent.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, layer: str, name: str, schema: StructType, period: str = ""
-    ):
+    def __init__(self, warehouse: Warehouse, layer: str, name: str, schema: StructType):
         self.spark = warehouse.spark
         self.path = warehouse.table(layer, name).path
         self.schema = schema
-        self.period = period
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a given one."""
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
         stored = StructType(list(self.schema)).add("batch_id", "long")
-        rows = read_if_present(self.spark, self.path, stored)
-        rows = rows if before is None else rows.where(F.col("batch_id") < before)
-        return rows.select(*self.schema.names)
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return read_if_present(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
+        return read_if_present(self.spark, self.path, stored).select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        overwrite(rows.select(*self.schema.names), f"{self.path}/batch_id={batch_id}", self.period)
-
-    def append_unseen(self, rows: DataFrame, batch_id: int) -> None:
-        """Append each row that no earlier batch has stored, once.
-
-        Without a watermark, `dropDuplicates` would keep a second copy of the table as state and
-        send all copies of a row to one task. Here the table is its own memory and copies collapse
-        on the map side. Only the batch's periods are read, and of those only rows with a hash from
-        the batch go on to be compared in full.
-        """
-        rows = rows.select(*self.schema.names).distinct()
-        if batch_id == 0:
-            self.append(rows, batch_id)
-            return
-        with held(rows):
-            periods = [period for (period,) in rows.select(self.period).distinct().collect()]
-            row_hash = F.xxhash64(*self.schema.names).alias("row_hash")
-            earlier = self.read(before=batch_id).where(F.col(self.period).isin(periods))
-            alike = earlier.select("*", row_hash).join(rows.select(row_hash), "row_hash", "semi")
-            whole_row = F.struct(*self.schema.names).alias("whole_row")
-            unseen = rows.select("*", whole_row).join(alike.select(whole_row), "whole_row", "anti")
-            self.append(unseen, batch_id)
+        overwrite(rows.select(*self.schema.names), f"{self.path}/batch_id={batch_id}")

@@ -1,33 +1,26 @@
 """The streams. Each class ties a feed to the tables that it maintains in a warehouse."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import booked_nights, if_active, is_active, is_inactive, revenue
-from staymart.functions.months import month_index, month_label, month_partition, week_start
+from staymart.functions.months import month_index, month_label, week_start
 from staymart.functions.ratios import percent_change
-from staymart.history.merges import MonthlyView, listing_bucket, monthly_readings
+from staymart.history.merges import listing_bucket
 from staymart.operators.joins import stack
+from staymart.sources.commits import MergedTable, last_write_wins
 from staymart.sources.landing import LISTINGS
 from staymart.sources.scratch import held
-from staymart.sources.store import DATAMART, DATAWAREHOUSE, QUARANTINE, STAGING, WORK, Warehouse
+from staymart.sources.store import DATAMART, DATAWAREHOUSE, QUARANTINE, STAGING, Warehouse
 from staymart.streaming.batch_log import BatchLog
 from staymart.streaming.runner import Stream
 from staymart.warehouse import staging
-from staymart.warehouse.current import (
-    KEY,
-    REVENUE_INPUTS,
-    CurrentRows,
-    deciding_columns,
-    keyed_readings,
-    month_before,
-    timeline,
-)
+from staymart.warehouse.current import REVENUE_INPUTS, deciding_columns, keyed_readings
 from staymart.warehouse.marts import NEIGHBOURHOOD
 from staymart.warehouse.places import with_listing_lga
 from staymart.warehouse.star import dim_listing
 
-WEEKLY_SUMS = ("readings", "listings", "active_readings", "price_sum", "price_count")
+WEEKLY_SUMS = ("readings", "active_readings", "price_sum", "price_count")
 
 
 class LandingIngest(Stream):
@@ -81,28 +74,38 @@ class NeighbourhoodTotals(Stream):
         return self.table.read()
 
 
+def _sightings(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """The keys that a batch holds, each with `is_new` if no earlier batch held it.
+
+    Seen keys live in the state store. Unlike `dropDuplicates`, an aggregation combines copies before
+    the shuffle, so they make no hot key. A batch is told by its time, which a replay keeps.
+    """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    timed = rows.withColumn("batch_time", F.current_timestamp())
+    return timed.groupBy(*keys).agg(is_new, *aggregates)
+
+
 class DistinctReadings(Stream):
     """Passes each reading on once, however often and however late it is delivered again."""
 
     name = "distinct_snapshots"
+    output_mode = "update"
 
     def __init__(self, readings: DataFrame, warehouse: Warehouse):
-        rows = readings.withColumn("month", month_partition())
-        super().__init__(rows, warehouse)
-        self.log = BatchLog(warehouse, STAGING, self.name, rows.schema, period="month")
+        super().__init__(_sightings(readings, readings.columns), warehouse)
+        self.log = BatchLog(warehouse, STAGING, self.name, readings.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append_unseen(batch, batch_id)
+        self.log.append(batch.where("is_new"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.log.read().drop("month")
+        return self.log.read()
 
 
 class CurrentListings(Stream):
     """Every listing's winning reading and the months it was seen, as one state row per listing.
 
-    A batch rewrites the buckets that hold its listings. That suits deliveries which cover much of
-    the market at once; for a trickle of small files, choose a long trigger interval.
+    A batch appends the listings that it changed. Run `table.compact()` from time to time.
     """
 
     name = "live_listing_state"
@@ -125,96 +128,116 @@ class CurrentListings(Stream):
             .withColumn("bucket", listing_bucket())
         )
         super().__init__(states, warehouse)
-        self.table = warehouse.partitioned(DATAWAREHOUSE, self.name, states.schema)
+        upsert = last_write_wins(["listing_id"])
+        self.table = MergedTable(warehouse, DATAWAREHOUSE, self.name, states.schema, upsert)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return stored.join(changed, "listing_id", "anti").unionByName(changed)
-
-        self.table.merge(batch, replace_changed)
+        self.table.append(batch)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("bucket")
 
 
-def _weekly_contributions(readings: DataFrame, codes: DataFrame) -> DataFrame:
-    """What each dated reading adds to its week and LGA. Whether it adds a listing is still open."""
+def _weekly_cells(readings: DataFrame, codes: DataFrame) -> DataFrame:
+    """For each week and LGA, a row of running sums without a listing, and a row for each listing."""
     dated = readings.where(F.col("scraped_date").isNotNull())
     dated = dated.withColumn("listing_neighbourhood", F.lower("listing_neighbourhood"))
-    week, price = week_start("scraped_date"), if_active(F.col("price"))
-    amounts = F.lit(1), F.lit(0), is_active(), price, price.isNotNull()
-    return with_listing_lga(dated, codes).select(
-        week.alias("week_start"),
-        "lga_code",
-        "listing_id",
-        (F.year(week) * 12 + F.month(week) - 1).alias("month"),
-        *(amount.cast("bigint").alias(name) for name, amount in zip(WEEKLY_SUMS, amounts)),
-    )
+    price, is_total = if_active(F.col("price")), F.col("listing").isNull()
+    amounts = F.lit(1), is_active(), price, price.isNotNull()
+    sums = (F.sum(F.when(is_total, amount.cast("bigint"))) for amount in amounts)
+    rows = with_listing_lga(dated, codes).withColumn("week_start", week_start("scraped_date"))
+    rows = rows.withColumn("listing", F.explode(F.array_distinct(F.array("listing_id", F.lit(None)))))
+    named = (total.alias(name) for total, name in zip(sums, WEEKLY_SUMS))
+    return _sightings(rows, ["week_start", "lga_code", "listing"], *named)
 
 
 class WeeklyCoverage(Stream):
     """Readings and distinct listings per LGA and week of collection.
 
-    A distinct count cannot be added up over batches, but first sightings can. Each batch logs the
-    listings that are new to their week and LGA, and adds them to the previous batch's totals.
+    A distinct count cannot be added up over batches, but first sightings can. Each batch adds its
+    own to the result table, whose size is bounded by the calendar and the list of LGAs.
     """
 
     name = "weekly_lga_readings"
+    output_mode = "update"
 
     def __init__(self, readings: DataFrame, codes: DataFrame, warehouse: Warehouse):
-        rows = _weekly_contributions(readings, codes)
-        super().__init__(rows, warehouse)
-        sighting, total = rows.drop(*WEEKLY_SUMS).schema, rows.drop("listing_id", "month").schema
-        self.sightings = BatchLog(warehouse, WORK, "weekly_sightings", sighting, period="month")
-        self.totals = BatchLog(warehouse, WORK, "weekly_totals", total)
+        super().__init__(_weekly_cells(readings, codes), warehouse)
         self.table = warehouse.table(DATAMART, self.name)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.sightings.append_unseen(batch.where(F.col("listing_id").isNotNull()), batch_id)
-        first_seen = self.sightings.read_batch(batch_id).withColumn("listings", F.lit(1))
-        totals = (
-            stack([self.totals.read_batch(batch_id - 1), batch, first_seen])
-            .groupBy("week_start", "lga_code")
-            .agg(*(F.sum(name).alias(name) for name in WEEKLY_SUMS))
+        cells = batch.withColumns({"listings": F.lit(0), "batch_id": F.lit(-1)})
+        if self.table.is_complete():
+            cells = stack([cells, self.table.read()])
+        is_replay = F.max("batch_id") == batch_id
+        first_seen = F.when(is_replay, 0).otherwise(F.count(F.when(cells.is_new, cells.listing)))
+        totals = cells.groupBy("week_start", "lga_code").agg(
+            (F.sum("listings") + first_seen).alias("listings"),
+            *(F.max_by(name, "readings").alias(name) for name in WEEKLY_SUMS),
         )
-        self.totals.append(totals, batch_id)
-        mean_price = F.try_divide("price_sum", "price_count")
-        result = self.totals.read_batch(batch_id).withColumn("avg_active_price", mean_price)
-        self.table.replace(result.drop("price_sum", "price_count"))
+        self.table.replace(totals.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        counts = "readings", "listings", "active_readings"
+        mean_price = F.try_divide("price_sum", "price_count").alias("avg_active_price")
+        return self.table.read().select("week_start", "lga_code", *counts, mean_price)
 
 
-def price_jumps(current: CurrentRows) -> DataFrame:
-    """The listing months whose price is at least half above or below that of the month before."""
-    price, previous = F.col("price"), F.col("previous_price")
-    change = percent_change(price, previous).alias("percent_change")
+def _is_jump(previous: Column, price: Column) -> Column:
+    """Whether a real price is at least half above or below the real price before it."""
+    return F.when((previous > 0) & (price > 0), 2 * F.abs(price - previous) >= previous)
+
+
+def _price_pairs(readings: DataFrame) -> DataFrame:
+    """The current prices of each listing's month and of the month before, as one state row.
+
+    Pairs in which no two prices ever seen would make a jump are left out: they raise no alert and
+    cannot have one to withdraw.
+    """
+    reading, real_price = F.struct(*deciding_columns(["price"])), F.expr("if(price > 0, price, null)")
+    before, now = F.col("step") == 1, F.col("step") == 0
+
+    def lowest(role: Column) -> Column:
+        return F.min(F.when(role, real_price))
+
+    def highest(role: Column) -> Column:
+        return F.max(F.when(role, real_price))
+
+    could_jump = _is_jump(lowest(before), highest(now)) | _is_jump(highest(before), lowest(now))
     return (
-        current.select("price")
-        .where(price > 0)
-        .withColumn("previous_price", month_before(price, timeline("listing_id")))
-        .where(2 * F.abs(price - previous) >= previous)
-        .select(*KEY, "previous_price", "price", change)
+        keyed_readings(readings)
+        .withColumn("step", F.explode(F.lit([0, 1])))
+        .groupBy("listing_id", (month_index() + F.col("step")).alias("month"))
+        .agg(
+            F.max(F.when(before, reading))["price"].alias("previous_price"),
+            F.max(F.when(now, reading))["price"].alias("price"),
+            could_jump.alias("could_jump"),
+        )
+        .where("could_jump")
+        .select("listing_id", "previous_price", "price", "month")
     )
 
 
 class PriceAlerts(Stream):
     """The standing price alerts. A late reading can raise, change or withdraw one.
 
-    Each batch is merged into a table of current monthly prices, of which the alerts are a view.
+    A batch appends the price pairs that it changed. Run `table.compact()` from time to time.
     """
 
     name = "price_alerts"
+    output_mode = "update"
 
     def __init__(self, readings: DataFrame, warehouse: Warehouse):
-        columns = deciding_columns(["price"])
-        super().__init__(readings.select(*KEY, *columns), warehouse)
-        self.prices = monthly_readings(warehouse, "monthly_prices", columns)
-        self.alerts = MonthlyView(warehouse, self.name, self.prices, price_jumps)
+        pairs, upsert = _price_pairs(readings), last_write_wins(["listing_id", "month"])
+        super().__init__(pairs, warehouse)
+        self.table = MergedTable(warehouse, DATAMART, self.name, pairs.schema, upsert)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.update(self.prices.merge(batch))
+        self.table.append(batch)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        previous, price = F.col("previous_price"), F.col("price")
+        month = month_label(F.col("month")).alias("month_year")
+        change = percent_change(price, previous).alias("percent_change")
+        alerts = self.table.read().where(_is_jump(previous, price))
+        return alerts.select("listing_id", month, previous, price, change)

@@ -10,13 +10,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staymart import schemas
 from staymart.functions.months import is_valid_month, month_index
 from staymart.operators.ranking import greatest_row
+from staymart.sources.commits import PartitionedTable
 from staymart.sources.market import Market
+from staymart.sources.store import DATAWAREHOUSE, IncompleteTable, Warehouse
 
 CURRENT_ROWS_SETTING = "spark.staymart.currentRows"
+CURRENT_ROWS_TABLE = "monthly_readings"
 
 KEY = ("listing_id", "month_year")
 PRECEDENCE = tuple(name for name in schemas.SNAPSHOTS.names if name not in KEY)
@@ -31,7 +35,7 @@ def keyed_readings(snapshots: DataFrame) -> DataFrame:
 
 def deciding_columns(wanted: Iterable[str]) -> tuple[str, ...]:
     """The columns that can decide which values of `wanted` win. Later ones need not be read."""
-    return PRECEDENCE[: max(PRECEDENCE.index(name) for name in wanted) + 1]
+    return PRECEDENCE[: max(map(PRECEDENCE.index, wanted), default=0) + 1]
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,8 @@ class CurrentRows:
     def select(self, *columns: str) -> DataFrame:
         """`listing_id`, `month_year`, its index `month`, and `columns`, places in lower case."""
         rows = keyed_readings(self.readings)
-        winners = rows if self.settled else greatest_row(rows, KEY, deciding_columns(columns))
+        order = [name for name in deciding_columns(columns) if name in rows.columns]
+        winners = rows if self.settled else greatest_row(rows, KEY, order)
         values = (F.lower(name).alias(name) if name in PLACE_COLUMNS else name for name in columns)
         return winners.select(*KEY, month_index().alias("month"), *values)
 
@@ -62,12 +67,22 @@ class CurrentRows:
         return months.agg(F.sort_array(F.collect_list(month_index()))).scalar()
 
 
+def stored_layout(columns: Iterable[str] = PRECEDENCE) -> StructType:
+    """The schema of a stored table of winning readings."""
+    fields = [schemas.SNAPSHOTS[name] for name in (*KEY, *columns)]
+    return StructType(fields).add("outcome", "string").add("month", "integer")
+
+
 def current_of(spark: SparkSession, data_dir: str) -> CurrentRows:
-    """A market's current rows: from the table that the session names, or else its snapshots."""
-    stored = spark.conf.get(CURRENT_ROWS_SETTING, None)
-    if stored:
-        return CurrentRows(spark.read.parquet(stored), settled=True)
-    return CurrentRows(Market(spark, data_dir).snapshots)
+    """A market's current rows: from the warehouse that the session names, or else its snapshots."""
+    root = spark.conf.get(CURRENT_ROWS_SETTING, None)
+    if not root:
+        return CurrentRows(Market(spark, data_dir).snapshots)
+    warehouse = Warehouse(spark, root)
+    table = PartitionedTable(warehouse, DATAWAREHOUSE, CURRENT_ROWS_TABLE, stored_layout())
+    if not table.is_started():
+        raise IncompleteTable(table.path)
+    return CurrentRows(table.read(), settled=not table.fragmented())
 
 
 def timeline(*owner: str) -> WindowSpec:

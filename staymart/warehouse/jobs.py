@@ -174,13 +174,14 @@ def sorted_property_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dm_host_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the final mart of hosts and revenue per month and the hosts' home LGA."""
-    market = Market(spark, data_dir)
+    market, warehouse = Market(spark, data_dir), Warehouse.of(spark)
+    areas = star.dim_lga(market.codes, market.suburbs)
     rows = marts.host_report(
         star.dim_listing(market.snapshots),
         star.dim_hosting(market.snapshots),
-        dim_lga(spark, data_dir),
+        warehouse.table(DATAWAREHOUSE, "dim_lga").replace(areas),
     )
-    return publish(rows, DATAMART, "dm_host_neighbourhood")
+    return warehouse.table(DATAMART, "dm_host_neighbourhood").replace(rows)
 
 
 def corrected_neighbourhood_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import (
     booked_nights,
+    exact_revenue,
     has_badge,
     if_active,
     is_active,
     is_inactive,
-    revenue,
 )
 from staymart.functions.ratios import WIDE_INTEGER, percent_text, percentage, rounded_ratio
 from staymart.operators.joins import attach, attach_salted, is_hot
+from staymart.sources.scratch import held
 from staymart.warehouse import star
 from staymart.warehouse.summary import summarise
 
@@ -74,13 +75,17 @@ def weighted_listings(listings: DataFrame, hosting: DataFrame, links: DataFrame)
     `price` and `rating` are null unless the listing is active. A reading without a host joins to no
     host row, and one without a listing id joins to nothing at all, which leaves a blank row.
     """
+    hosts = hosting.groupBy("host_id").agg(
+        F.count("*").alias("host_rows"), F.count_if(has_badge()).alias("badge_rows")
+    )
+    return _weighted(listings, hosts, links)
+
+
+def _weighted(listings: DataFrame, hosts: DataFrame, links: DataFrame) -> DataFrame:
     has_id, has_host = F.col("listing_id").isNotNull(), F.col("host_id").isNotNull()
     values = {name: F.col(name) for name in ("host_id", *NEIGHBOURHOOD.entity, *PROPERTY.keys)}
     values["price"] = if_active(F.col("price"))
     values["rating"] = if_active(F.col("review_scores_rating"))
-    hosts = hosting.groupBy("host_id").agg(
-        F.count("*").alias("host_rows"), F.count_if(has_badge()).alias("badge_rows")
-    )
     # Most listings have one fact row and need no entry, unless they are hot enough to be salted.
     unusual = (
         links.groupBy("listing_id")
@@ -99,9 +104,17 @@ def weighted_listings(listings: DataFrame, hosting: DataFrame, links: DataFrame)
 
 
 def weigh_readings(readings: DataFrame, codes: DataFrame) -> DataFrame:
-    """`weighted_listings` straight from readings, without a stored star schema."""
-    links = star.listing_links(readings, codes)
-    return weighted_listings(star.dim_listing(readings), star.dim_hosting(readings), links)
+    """`weighted_listings` straight from readings, without a stored star schema.
+
+    One scan counts the readings per listing, host and place, and both weights come from that.
+    """
+    counts = readings.groupBy("listing_id", "host_id", "listing_neighbourhood").agg(
+        F.count("*").alias("host_rows"), F.count_if(has_badge()).alias("badge_rows")
+    )
+    with held(counts):
+        sums = (F.sum(name).alias(name) for name in ("host_rows", "badge_rows"))
+        links = star.listing_links(counts, codes, F.sum("host_rows"))
+        return _weighted(star.dim_listing(readings), counts.groupBy("host_id").agg(*sums), links)
 
 
 def star_statistics(weighted: DataFrame, grain: Grain) -> DataFrame:
@@ -128,9 +141,10 @@ def activity(listings: DataFrame, grain: Grain) -> DataFrame:
         F.count_if(is_active()).alias("total_active_listings"),
         F.count_if(is_inactive()).alias("total_inactive_listings"),
         F.sum(if_active(booked_nights())).alias("total_number_of_stays"),
-        F.sum(revenue()).alias("rev"),
+        F.sum(exact_revenue()).alias("rev"),
     )
-    return totals.withColumn("avg_rev", F.try_divide("rev", "total_listings"))
+    per_listing = F.try_divide(F.col("rev").cast("double"), "total_listings")
+    return totals.withColumn("avg_rev", per_listing)
 
 
 def _with_activity(statistics: DataFrame, monthly: DataFrame, grain: Grain) -> DataFrame:
@@ -174,7 +188,7 @@ def supply_changes(monthly: DataFrame, grain: Grain) -> DataFrame:
 
 def estimated_revenue(monthly: DataFrame, grain: Grain) -> DataFrame:
     """Revenue of all readings, inactive ones too, in total and per distinct listing."""
-    return monthly.select(*grain.heading, "total_listings", "rev", "avg_rev")
+    return monthly.select(*grain.heading, "total_listings", F.col("rev").cast("bigint"), "avg_rev")
 
 
 def monthly_report(statistics: DataFrame, monthly: DataFrame, grain: Grain) -> DataFrame:
@@ -210,8 +224,8 @@ def host_report(listings: DataFrame, hosting: DataFrame, areas: DataFrame) -> Da
         .groupBy("host_id", "lga_name")
         .agg(F.sum(F.coalesce("count", F.lit(1))).alias("repeats"))
     )
-    exact_revenue = if_active(F.col("price").cast(WIDE_INTEGER) * booked_nights())
-    earnings = listings.groupBy("host_id", "month_year").agg(F.sum(exact_revenue).alias("earned"))
+    earned = F.sum(if_active(exact_revenue())).alias("earned")
+    earnings = listings.groupBy("host_id", "month_year").agg(earned)
     totals = (
         earnings.join(homes, "host_id", "left")
         .groupBy("month_year", "lga_name")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from staymart.functions.parsing import file_month, is_malformed_number, whole_number
 from staymart.sources import landing
 from staymart.sources.landing import Landing, Source
-from staymart.sources.scratch import held
-from staymart.sources.store import QUARANTINE, STAGING, Warehouse
+from staymart.sources.store import QUARANTINE, REJECTED, STAGING, Warehouse
 
 STAGING_TABLES = {
     "staging_listing": landing.LISTINGS,
@@ -45,24 +44,27 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("malformed_fields") != "")
 
 
-def listing_rows(checked: DataFrame) -> DataFrame:
-    """Sound listing records without their collection fields, tagged with their file's month."""
-    rows = accepted(checked, landing.LISTINGS).drop("scrape_id", "scraped_date")
-    return rows.withColumn("month_year", file_month())
+def typed_or_rejected(checked: DataFrame, source: Source) -> DataFrame:
+    """All records with whole numbers. The unsound ones also carry their text in `REJECTED`."""
+    as_delivered = F.when(F.col("malformed_fields") != "", F.struct(*checked.columns))
+    numbers = {name: whole_number(F.col(name)) for name in source.numbers}
+    return checked.withColumns({REJECTED: as_delivered, **numbers}).drop("malformed_fields")
+
 
+def _by_file_month(listings: DataFrame) -> DataFrame:
+    return listings.drop("scrape_id", "scraped_date").withColumn("month_year", file_month())
 
-def staged_rows(checked: DataFrame, source: Source) -> DataFrame:
-    """The rows of the source's staging table."""
-    rows = listing_rows(checked) if source is landing.LISTINGS else accepted(checked, source)
-    return rows.drop("file_path")
+
+def listing_rows(checked: DataFrame) -> DataFrame:
+    """Sound listing records without their collection fields, tagged with their file's month."""
+    return _by_file_month(accepted(checked, landing.LISTINGS))
 
 
 def load(name: str, folder: Landing, warehouse: Warehouse) -> DataFrame:
     """Replace one staging table, and its quarantine, from a single parse of the files present."""
-    source = STAGING_TABLES[name]
-    checked = check(folder.read(source), source)
+    source, table = STAGING_TABLES[name], warehouse.table(STAGING, name)
     if not source.numbers:
-        return warehouse.table(STAGING, name).replace(staged_rows(checked, source))
-    with held(checked):
-        warehouse.table(QUARANTINE, name).replace(rejected(checked))
-        return warehouse.table(STAGING, name).replace(staged_rows(checked, source))
+        return table.replace(folder.read(source).drop("file_path"))
+    rows = typed_or_rejected(check(folder.read(source), source), source)
+    rows = _by_file_month(rows) if source is landing.LISTINGS else rows
+    return table.replace_accepted(rows.drop("file_path"), warehouse.table(QUARANTINE, name).replace)

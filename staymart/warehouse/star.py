@@ -4,7 +4,7 @@ The listing and host dimensions keep one row per reading; they are not deduplica
 marts depend on that, see `marts`. For keyed dimensions with history, see `staymart.history`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.parsing import census_lga_code, day_first_date, is_malformed_date
@@ -58,16 +58,18 @@ def dim_census(census: DataFrame) -> DataFrame:
     return census.select(census_lga_code().alias("clean_lga_code"), "*")
 
 
-def listing_links(readings: DataFrame, codes: DataFrame) -> DataFrame:
+def listing_links(readings: DataFrame, codes: DataFrame, count: Column | None = None) -> DataFrame:
     """The number of `readings` for each combination of listing, host and LGA code.
 
     The code is null for a place that is no LGA. Neither suburbs nor the census can change which
-    combinations occur, so only the code list is joined.
+    combinations occur, so only the code list is joined. Readings that are already summed up say
+    how to `count` them.
     """
     areas = codes.select(F.lower("lga_name").alias("place"), "lga_code").dropna(subset="place")
     placed = readings.withColumn("place", F.lower("listing_neighbourhood"))
     coded = attach(placed, areas, ["place"])
-    return coded.groupBy("listing_id", "host_id", "lga_code").agg(F.count("*").alias("readings"))
+    count = F.count("*") if count is None else count
+    return coded.groupBy("listing_id", "host_id", "lga_code").agg(count.alias("readings"))
 
 
 def fact_table(links: DataFrame) -> DataFrame:

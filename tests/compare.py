@@ -8,8 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tests.markets import LAYOUTS
-
 DUCKDB_TYPES = {"string": "VARCHAR"}
 
 # Plan steps that form all pairs, run Python row by row or put a whole table into one task.
@@ -42,10 +40,10 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the market's tables as views."""
+    """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in LAYOUTS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return connection
 
 

@@ -14,6 +14,7 @@ from staymart import schemas
 
 LAYOUTS = {
     "listing_snapshots": schemas.SNAPSHOTS,
+    "listing_archive": schemas.EARLIER_READINGS,
     "lga_codes": schemas.LGA_CODES,
     "lga_suburbs": schemas.LGA_SUBURBS,
     "census_g01": schemas.CENSUS_POPULATION,
@@ -163,6 +164,19 @@ def awkward_readings(seed: int, listings: int = 260) -> list[tuple]:
     return rows
 
 
+def _earlier_readings(chance: random.Random) -> list[tuple]:
+    """Thirty months with a gap, in which some places are busy and others have few readings."""
+
+    def value(name: str):
+        return None if chance.random() < 0.06 else chance.choice(choices[name])
+
+    choices = _CHOICES | {"listing_id": range(60), "host_id": [9, 10], "price": [50, 90, 400, -5]}
+    choices |= {"listing_neighbourhood": [*_PLACES, *["Alder", None] * 6], "availability_30": [0, 9]}
+    months = [*(label(month) for month in range(30) if month != 8), "13_2020"]
+    names = schemas.EARLIER_READINGS.names[:-1]
+    return [(*map(value, names), chance.choice(months)) for _ in range(1500)]
+
+
 def _census(chance: random.Random, layout) -> list[tuple]:
     codes = ["LGA10001", "LGA10001", "LGA10002A", "LGA10004", "10004", "LGA", "LGA99999", None]
     figures = [None, 0, 7, 350, 420, 2000]
@@ -221,6 +235,7 @@ def write_awkward_market(folder: Path, seed: int) -> str:
     return write_market(
         folder,
         listing_snapshots=awkward_readings(seed),
+        listing_archive=_earlier_readings(chance),
         lga_codes=CODES,
         lga_suburbs=SUBURBS,
         census_g01=population,

@@ -6,6 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from staymart.analytics import jobs, sql
+from staymart.basics.jobs import order_by
 from staymart.history.merges import monthly_readings
 from staymart.operators import joins
 from staymart.registry import PACKAGES, jobs_of
@@ -43,7 +44,13 @@ def test_on_the_sample_with_plans_that_scale(spark, tiny_market, checked_plans,
 def test_stored_current_rows_spare_the_analyses_a_shuffle(spark, warehouse, awkward_market):
     monthly, session = monthly_readings(warehouse), spark.newSession()
     monthly.load(Market(spark, awkward_market).snapshots)
-    session.conf.set(CURRENT_ROWS_SETTING, monthly.table.path)
+    session.conf.set(CURRENT_ROWS_SETTING, warehouse.root)
     result = jobs.mortgage_coverage(session, awkward_market)
     assert "Window" not in physical_plan(result)
     assert_matches_sql(result, sql.MORTGAGE_COVERAGE, awkward_market)
+
+
+def test_the_ordered_report_is_in_order_with_nulls_last(spark, awkward_market):
+    keys = [row[:2] for row in order_by(spark, awkward_market).collect()]
+    assert keys == sorted(keys, key=lambda key: [(part is None, part) for part in key])
+    assert keys[0][0] is not None and keys[-1][0] is None

@@ -2,14 +2,12 @@
 
 import csv
 import random
-from pathlib import Path
 
 import pytest
 
 from staymart import schemas
-from staymart.sources.archive import restore, write_files
-from staymart.sources.files import Location
-from staymart.sources.landing import CODES, LISTINGS, Landing
+from staymart.sources.archive import restore
+from staymart.sources.landing import CODES, LISTINGS, Landing, UnreadableFile
 from staymart.sources.store import QUARANTINE
 from staymart.warehouse import staging
 from tests import markets
@@ -63,20 +61,52 @@ def test_records_with_malformed_numbers_are_quarantined_as_delivered(spark, tmp_
     )
 
 
-def test_a_record_table_restores_its_files_byte_for_byte(spark, tmp_path):
-    files = markets.awkward_listing_files(seed=3)
-    write_files(frame(spark, record_rows(files)[::-1], schemas.FILE_RECORDS), str(tmp_path))
-    for name, records in files.items():
-        assert (tmp_path / name).read_bytes().decode() == "".join(f"{r}\n" for r in records)
+def test_hidden_and_empty_files_are_listed_and_never_skipped_silently(spark, tmp_path):
+    one = listing_file([reading("1", None)])
+    files = {"data/_late/12_2020.csv": one, "data/[x]{*}/1_2.csv": one, "data/01_2021.csv": []}
+    landing = Landing(spark, write_folder(tmp_path, files | {"data/.note": ["hello"]}))
+    assert_same_rows(landing.manifest().select("file_path"), zip([*files, "data/.note"]))
+    assert_same_rows(landing.read(LISTINGS).select("file_path"), zip(list(files)[:2]))
+    with pytest.raises(UnreadableFile, match="_late"):
+        landing.stream(LISTINGS)
+    write_folder(tmp_path, {"data/_1_2020.csv": one})
+    with pytest.raises(UnreadableFile, match="_1_2020"):
+        landing.read(LISTINGS)
+
+
+@pytest.mark.parametrize("quoted_line_breaks", [True, False], ids=["whole", "split"])
+def test_line_ends_and_stray_quotes_mean_the_same_at_any_size(
+    small_blocks, tmp_path, quoted_line_breaks
+):
+    records = ['1,a 40" screen', "2,plain"]
+    files = {"a/NSW_LGA_CODE.csv": ["h", *records], "b/NSW_LGA_CODE.csv": ["h", *records * 299]}
+    folder = write_folder(tmp_path, files, "\r\n")
+    for line_end, rest in (("\n", "\r"), ("\r\n", "")):
+        rows = Landing(small_blocks, folder, line_end, quoted_line_breaks).read(CODES)
+        expected = [("1", 'a 40" screen' + rest), ("2", "plain" + rest)] * 300
+        assert_same_rows(rows.drop("file_path"), expected)
+    assert (rows.rdd.getNumPartitions() > 2) != quoted_line_breaks
+
+
+def test_a_restored_archive_reads_like_the_delivered_folder(spark, tmp_path, monkeypatch):
+    files = markets.awkward_listing_files(seed=6)
+    files["data/09_2020.csv"] = ["a third of all records", *["1,2\r", '3,a 9" shelf'] * 120]
+    monkeypatch.setattr("staymart.sources.archive.PIECE_RECORDS", 50)
+    restored = restore(frame(spark, record_rows(files)[::-1], schemas.FILE_RECORDS))
+    delivered = Landing(spark, write_folder(tmp_path, files))
+    assert_same_rows(restored.manifest(), delivered.manifest())
+    assert_same_rows(restored.read(LISTINGS), delivered.read(LISTINGS))
+    assert sum("09_2020" in piece.path for piece in restored.files_of(LISTINGS)) == 5
 
 
-def test_restoring_neither_escapes_the_folder_nor_replaces_a_file(spark, tmp_path):
-    folder = write_folder(tmp_path / "in", {"data/a.csv": ["old"]})
-    with pytest.raises(ValueError):
-        write_files(frame(spark, [("data/../../a.csv", 1, "new")], schemas.FILE_RECORDS), folder)
-    with pytest.raises(FileExistsError):
-        write_files(frame(spark, [("data/a.csv", 1, "new")], schemas.FILE_RECORDS), folder)
-    assert Path(folder, "data/a.csv").read_text() == "old\n"
+def test_restoring_takes_any_name_and_never_replaces_a_file(spark, tmp_path):
+    names = ["data/_1_2020.csv", "data/12:00_1.csv", "data/../../1_1.csv"]
+    for text, count in (("old", 2), ("new", 3)):
+        records = record_rows(dict.fromkeys(names[:count], ["h", text]))
+        landing = restore(frame(spark, records, schemas.FILE_RECORDS), str(tmp_path / "in"))
+    found = landing.read(LISTINGS).select("file_path", "listing_id")
+    assert_same_rows(found, zip(names, ["old", "old", "new"]))
+    assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
 def test_records_survive_block_boundaries_inside_quotes(small_blocks, tmp_path):
@@ -86,15 +116,6 @@ def test_records_survive_block_boundaries_inside_quotes(small_blocks, tmp_path):
     assert_same_rows(landing.records(), record_rows(files))
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_oversized_files_are_read_in_blocks_with_the_same_result(small_blocks, tmp_path, line_end):
-    files = markets.awkward_listing_files(seed=5)
-    files["data/01_2021.csv"][0] = markets.LISTING_HEADER
-    folder = write_folder(tmp_path, files | {"data/03_2020.csv": ["h", "1,2"]}, line_end)
-    whole = Landing(small_blocks, folder).read(LISTINGS)
-    assert_same_rows(Landing(small_blocks, folder, single_task_bytes=1000).read(LISTINGS), whole)
-
-
 @pytest.mark.parametrize("last", ["3,sound", '3,a 9" shelf'])
 def test_stray_quotes_are_reported_instead_of_gluing_records(spark, tmp_path, last):
     folder = write_folder(tmp_path, {"data/a.csv": ["h", '1,a 40" screen', "2,sound", last]})
@@ -102,22 +123,7 @@ def test_stray_quotes_are_reported_instead_of_gluing_records(spark, tmp_path, la
         Landing(spark, folder).records().collect()
 
 
-def test_files_left_in_the_archive_are_read_like_restored_ones(spark, monkeypatch):
-    files = markets.awkward_listing_files(seed=6)
-    files |= dict.fromkeys(["data/_1_2020.csv", "data/.note", "data/12:00_1.csv"], ["h", "1,2"])
-    records = frame(spark, record_rows(files), schemas.FILE_RECORDS)
-    mostly_restored = restore(records)
-    monkeypatch.setattr("staymart.sources.archive.RESTORED_FILE_BYTES", 1000)
-    mostly_archived = restore(records)
-    assert Location(spark, f"{mostly_archived.folder}/data").children() == ["02_2020.csv"]
-    assert mostly_restored.manifest().count() == len(files)
-    assert_same_rows(mostly_archived.manifest(), mostly_restored.manifest())
-    assert_same_rows(mostly_archived.read(LISTINGS), mostly_restored.read(LISTINGS))
-    assert_same_rows(mostly_archived.records(), records)
-
-
-@pytest.mark.parametrize("single_task_bytes", [1, 10**9], ids=["blocks", "whole"])
-def test_random_fields_survive_a_trip_through_csv(small_blocks, tmp_path, single_task_bytes):
+def test_random_fields_survive_a_trip_through_csv(small_blocks, tmp_path):
     chance = random.Random(8)
 
     def field() -> str:
@@ -126,5 +132,5 @@ def test_random_fields_survive_a_trip_through_csv(small_blocks, tmp_path, single
     rows = [(field(), field()) for _ in range(1500)]
     records = [csv_record(row, chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])) for row in rows]
     folder = write_folder(tmp_path, {"data/NSW_LGA_CODE.csv": ["header", *records]})
-    landing = Landing(small_blocks, folder, single_task_bytes)
+    landing = Landing(small_blocks, folder)
     assert_same_rows(landing.read(CODES).drop("file_path"), rows)

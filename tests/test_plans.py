@@ -58,3 +58,11 @@ def test_nothing_is_broadcast_without_a_size_check(spark, tiny_market, checked_p
     for job in ("dm_listing_neighbourhood", "dm_host_neighbourhood", "corrected_host_mart"):
         all_jobs()[job](session, tiny_market)
     assert not [plan for plan in checked_plans if "Broadcast" in plan]
+
+
+@pytest.mark.parametrize("job", ["dm_listing_neighbourhood", "dm_property_type"])
+def test_final_marts_scan_the_snapshots_three_times(verbose, tiny_market, checked_plans, job):
+    all_jobs()[job](verbose, tiny_market)
+    *weights, final = checked_plans
+    assert all("InMemoryTableScan" in plan for plan in weights)
+    assert final.count("listing_snapshots.parquet") == 2

@@ -7,11 +7,14 @@ import pytest
 
 from staymart.cli import main
 from staymart.plans.reconcile import reconcile
-from staymart.plans.refresh import RefreshFailed, RunPolicy, refresh
+from staymart.plans.refresh import RefreshFailed, RunPolicy, purge, refresh
 from staymart.plans.sql import over_staging
+from staymart.plans.tables import LAYER_OF, PUBLISHED
 from staymart.quality.sql import LISTING_REJECTS
+from staymart.sources.files import Location
 from staymart.sources.landing import Landing
-from staymart.sources.store import DATAMART, QUARANTINE, STAGING, Table
+from staymart.sources.market import Market
+from staymart.sources.store import DATAMART, QUARANTINE, STAGING, Table, Warehouse
 from staymart.warehouse import sql
 from tests.compare import assert_matches_sql, assert_same_rows, data_files, fetch
 from tests.markets import listing_file, reading, write_folder
@@ -39,11 +42,11 @@ def break_writes(monkeypatch, failures: dict[str, int]) -> Counter:
     """Let tables fail some times, each time after storing what looks like a finished table."""
     attempts, replace = Counter(), Table.replace
 
-    def flaky(table, rows, note=""):
+    def flaky(table, rows):
         name = Path(table.path).name
         attempts[name] += 1
         if attempts[name] > failures.get(name, 0):
-            return replace(table, rows, note)
+            return replace(table, rows)
         replace(table, rows.limit(1))
         raise OSError("storage is away")
 
@@ -72,6 +75,7 @@ def test_arrivals_and_withdrawals_rebuild_only_what_they_affect(landing, warehou
     refresh(landing, warehouse)
     assert data_files(warehouse.root) == all_files
     refresh(landing, warehouse, rebuild=True)
+    assert purge(warehouse) == []
     assert not data_files(warehouse.root) & all_files
 
 
@@ -90,7 +94,8 @@ def test_a_failed_run_names_its_table_and_resumes(landing, warehouse, awkward_ma
 def test_reconciliation_finds_unloaded_files_and_doubled_rows(landing, warehouse):
     tables = refresh(landing, warehouse)
     checks = reconcile(landing, warehouse, tables).collect()
-    assert len(checks) == 13 and all(check.agrees and check.stored for check in checks)
+    assert {check.table_name for check in checks} == set(PUBLISHED)
+    assert all(check.agrees and check.stored for check in checks)
 
     write_folder(Path(landing.folder), {"data/03_2021.csv": listing_file([reading("1", None)])})
     tables["est_rev"] = tables["est_rev"].union(tables["est_rev"])
@@ -98,6 +103,39 @@ def test_reconciliation_finds_unloaded_files_and_doubled_rows(landing, warehouse
     assert_same_rows(failed.select("table_name"), [("staging_listing",), ("est_rev",)])
 
 
+@pytest.fixture(scope="module")
+def built(spark, awkward_market):
+    landing, warehouse = Market(spark, awkward_market).landing().as_of_now(), Warehouse.of(spark)
+    return landing, warehouse, refresh(landing, warehouse)
+
+
+@pytest.mark.parametrize("name", PUBLISHED)
+@pytest.mark.parametrize("damage", ["doubled", "emptied"])
+def test_reconciliation_notices_damage_to_any_table(built, name, damage):
+    landing, warehouse, tables = built
+    rows = tables[name].union(tables[name]) if damage == "doubled" else tables[name].limit(0)
+    checks = reconcile(landing, warehouse, tables | {name: rows}, [name]).collect()
+    assert checks and not any(check.agrees for check in checks)
+
+
+def test_a_huge_price_blocks_only_the_tables_that_publish_its_revenue(spark, tmp_path, warehouse):
+    files = {"data/05_2020.csv": listing_file([reading("1", None, price=10**18 - 1)])}
+    with pytest.raises(RefreshFailed, match="est_rev"):
+        refresh(Landing(spark, write_folder(tmp_path / "in", files)), warehouse, RunPolicy(0))
+    missing = {n for n in PUBLISHED if not warehouse.table(LAYER_OF[n], n).is_complete()}
+    assert missing == {"est_rev", "property_est_rev"}
+
+
+def test_a_new_version_rebuilds_from_one_listing_of_the_folder(landing, warehouse, monkeypatch):
+    before = refresh(landing, warehouse)
+    listings, walk = [], Location.walk
+    monkeypatch.setattr(Location, "walk", lambda folder: listings.append(folder) or walk(folder))
+    monkeypatch.setattr("staymart.__version__", "next")
+    after = refresh(landing, warehouse)
+    assert len(listings) == 1
+    assert all(before[name].inputFiles() != after[name].inputFiles() for name in PUBLISHED)
+
+
 def test_the_command_line_builds_and_then_answers_sql(spark, landing, warehouse, awkward_market):
     answer = f"{warehouse.root}-answer"
     main(["refresh", landing.folder, warehouse.root])
@@ -105,6 +143,14 @@ def test_the_command_line_builds_and_then_answers_sql(spark, landing, warehouse,
     expected = over_staging(sql.DM_PROPERTY_TYPE)
     assert_matches_sql(spark.read.parquet(answer), expected, awkward_market)
 
+    write_folder(Path(landing.folder), {"data/03_2021.csv": listing_file([reading("1", None)])})
+    counts = """SELECT (SELECT count(file_path) FROM raw_listing) AS delivered,
+                       (SELECT count(*) FROM staging.staging_listing) AS staged,
+                       (SELECT count(*) FROM quarantine WHERE source_name = 'listing') AS kept_out"""
+    main(["sql", warehouse.root, counts, "--output", f"{answer}-2"])
+    delivered, staged, kept_out = spark.read.parquet(f"{answer}-2").first()
+    assert delivered == staged + kept_out and kept_out > 0
+
 
 def test_jobs_read_a_landing_folder_as_they_read_its_archive(spark, landing, awkward_market):
     data_dir = Path(landing.folder).parent

@@ -2,23 +2,21 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from staymart.history.jobs import incremental_neighbourhood_mart
 from staymart.history.merges import latest_states, monthly_readings
+from staymart.sources.files import Location
 from staymart.sources.scratch import SHARED_FOLDER_SETTING, materialise, shared_folder
-from staymart.sources.store import (
-    DATAMART,
-    WAREHOUSE_SETTING,
-    IncompleteTable,
-    PartitionedTable,
-    publish,
-)
+from staymart.sources.store import DATAMART, WAREHOUSE_SETTING, IncompleteTable, publish
+from staymart.warehouse.jobs import dm_host_neighbourhood
 from tests import markets
 from tests.compare import assert_same_rows, data_files
 from tests.markets import awkward_readings, frame, label, listing_file, reading, write_folder
 
+JANUARY = f"month={2020 * 12}"
 FIRST_LOAD = [reading("1", "01_2020"), reading("2", "01_2020"), reading("1", "02_2020")]
 LATE_ROWS = [
     reading("1", "01_2020", scrape_id=2, price=None),
@@ -46,14 +44,38 @@ def test_publishing_replaces_the_table_in_the_configured_warehouse(spark, wareho
     assert_same_rows(warehouse.table(DATAMART, "numbers").read(), [(7,), (8,)])
 
 
-def test_a_failed_write_is_never_taken_for_a_table(spark, warehouse):
+def test_a_failed_write_changes_nothing_and_the_next_leaves_no_trace_of_it(spark, warehouse):
+    def fail_midway():
+        with pytest.raises(Exception, match="disk full"):
+            table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) id"))
+
     table = warehouse.table(DATAMART, "numbers")
-    table.replace(spark.range(5), note="finished")
-    with pytest.raises(Exception, match="disk full"):
-        table.replace(spark.range(5).selectExpr("if(id < 4, id, raise_error('disk full')) AS id"))
-    assert table.note == ""
+    fail_midway()
     with pytest.raises(IncompleteTable):
         table.read()
+    table.replace(spark.range(2))
+    table.note = "finished"
+    fail_midway()
+    assert table.note == "finished"
+    running = table.read()
+    table.replace(spark.range(7, 8))
+    assert_same_rows(running, [(0,), (1,)])
+    assert (table.note, table.purge()) == ("", [])
+    assert_same_rows(spark.read.parquet(*map(str, data_files(table.path))), [(7,)])
+
+
+def test_files_of_earlier_applications_are_reported_not_removed(spark, warehouse, monkeypatch):
+    table = warehouse.table(DATAMART, "numbers")
+    table.replace(spark.range(2))
+    previous, files = table.folder(), data_files(table.path)
+    monkeypatch.setattr("staymart.sources.files._own_folders", set())
+    table.replace(spark.range(3))
+    assert table.purge() == [previous] and files < data_files(table.path)
+
+
+def test_the_tables_of_a_job_share_one_root(spark, awkward_market):
+    file = Path(dm_host_neighbourhood(spark, awkward_market).inputFiles()[0].removeprefix("file:"))
+    assert (file.parents[3] / "datawarehouse/dim_lga").is_dir()
 
 
 def test_a_mart_stays_readable_if_computing_its_successor_fails(spark, warehouse):
@@ -68,30 +90,49 @@ def test_a_mart_stays_readable_if_computing_its_successor_fails(spark, warehouse
 def test_a_merge_is_repeatable_and_leaves_other_months_untouched(spark, warehouse):
     monthly = monthly_readings(warehouse)
     monthly.load(frame(spark, FIRST_LOAD))
-    february = f"{monthly.table.path}/month={2020 * 12 + 1}"
-    files = data_files(february)
+    files = data_files(monthly.table.path)
     for _ in range(2):
         monthly.merge(frame(spark, LATE_ROWS))
         assert_same_rows(outcomes(monthly), MERGED)
-    assert files and data_files(february) == files
+    assert {file.parent.name for file in data_files(monthly.table.path) ^ files} == {JANUARY}
 
 
-def test_a_merge_that_stopped_between_dropping_and_renaming_loses_nothing(
+@pytest.mark.parametrize("table", [latest_states, monthly_readings])
+def test_a_small_merge_neither_reads_nor_rewrites_a_stored_file(spark, warehouse, table):
+    winners = table(warehouse)
+    winners.load(frame(spark, [reading(str(n), "01_2020") for n in range(2000)]))
+    files = data_files(winners.table.path)
+    for file in files:
+        # Deliberately corrupted, so that any read of it would fail.
+        file.write_bytes(b"unreadable")
+    winners.merge(frame(spark, [reading(str(n), "01_2020", scrape_id=2) for n in range(100)]))
+    assert all(file.read_bytes() == b"unreadable" for file in files)
+    added = map(str, data_files(winners.table.path) - files)
+    assert spark.read.parquet(*added).count() == 100
+
+
+def test_merges_and_compactions_that_stop_before_their_commit_lose_nothing(
     spark, warehouse, monkeypatch
 ):
-    def drop_and_stop(table, rows):
-        for file in data_files(f"{table.path}/month={2020 * 12}"):
-            file.unlink()
-        raise OSError("connection lost")
+    def stopped(step) -> None:
+        before = outcomes(monthly).collect()
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(Location, "move_to", Mock(side_effect=OSError("connection lost")))
+            step()
+        assert_same_rows(outcomes(monthly), before)
+        step()
+        assert_same_rows(outcomes(monthly), MERGED)
 
     monthly = monthly_readings(warehouse)
     monthly.load(frame(spark, FIRST_LOAD))
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "_swap_in", drop_and_stop)
-        monthly.merge(frame(spark, LATE_ROWS))
-    with pytest.raises(IncompleteTable):
-        monthly.table.read()
-    monthly.merge(frame(spark, LATE_ROWS))
+    first_files = data_files(monthly.table.path)
+    stopped(lambda: monthly.merge(frame(spark, LATE_ROWS)))
+    stopped(monthly.table.compact)
+
+    files = data_files(monthly.table.path)
+    assert len(files) == 2 and spark.read.parquet(*map(str, files)).count() == len(MERGED)
+    assert {file.parent.name for file in files - first_files} == {JANUARY}
+    monthly.merge(frame(spark, FIRST_LOAD))
     assert_same_rows(outcomes(monthly), MERGED)
 
 
@@ -122,6 +163,10 @@ def test_a_delivery_recomputes_only_its_own_month_and_the_next(spark, warehouse,
     rewritten = {file.parent.name for file in data_files(f"{warehouse.root}/datamart") - before}
     assert rewritten == {f"month={2020 * 12 + 1}", f"month={2020 * 12 + 2}"}
 
+    files = data_files(warehouse.root)
+    assert_same_rows(mart_after({}), mart)
+    assert data_files(warehouse.root) == files
+
 
 def test_lineage_is_cut_in_the_sessions_shared_folder(spark):
     shared = Path(shared_folder(spark).removeprefix("file:")).as_uri()

@@ -75,11 +75,22 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path, warehouse):
     assert_same_rows(ingest.quarantine.read(), staging.rejected(checked))
 
 
-@pytest.mark.parametrize("largest_file", [1000, 10**9])
-def test_an_archive_is_ingested_whole_and_only_once(
-    spark, warehouse, awkward_market, monkeypatch, largest_file
-):
-    monkeypatch.setattr("staymart.sources.archive.RESTORED_FILE_BYTES", largest_file)
+def test_deduplication_does_not_read_earlier_batches_again(spark, tmp_path, warehouse):
+    def files_after(*listings):
+        deliver(tmp_path, [reading(listing, "01_2020") for listing in listings])
+        feeds.DistinctReadings(Market(spark, str(tmp_path)).snapshot_stream(), warehouse).catch_up()
+        return data_files(f"{warehouse.root}/staging")
+
+    earlier = files_after("1", "2")
+    for file in earlier:
+        # Deliberately corrupted, so that any read of it would fail.
+        file.write_bytes(b"unreadable")
+    added = spark.read.parquet(*map(str, files_after("2", "3", "3") - earlier))
+    assert_same_rows(added.select("listing_id"), [("3",)])
+
+
+def test_an_archive_is_ingested_whole_and_only_once(spark, warehouse, awkward_market, monkeypatch):
+    monkeypatch.setattr("staymart.sources.archive.PIECE_RECORDS", 25)
     session = spark.newSession()
     session.conf.set(WAREHOUSE_SETTING, warehouse.root)
     for _ in range(2):
@@ -96,9 +107,9 @@ def test_a_late_reading_withdraws_the_alerts_of_its_month_and_the_next(spark, tm
     prices = {"12_2019": 100, "01_2020": 200, "02_2020": 100, "03_2020": 150}
     first = alerts_after(*(reading("1", month, price=price) for month, price in prices.items()))
     assert_same_rows(first, [("01_2020", 100.0), ("02_2020", -50.0), ("03_2020", 50.0)])
-    march = f"{warehouse.root}/datamart/price_alerts/month={2020 * 12 + 2}"
-    files = data_files(march)
+    files = data_files(f"{warehouse.root}/datamart")
 
     assert alerts_after(reading("1", "01_2020", scrape_id=2, price=149)) == [("03_2020", 50.0)]
     assert alerts_after(reading(None, "03_2020")) == [("03_2020", 50.0)]
-    assert files and data_files(march) == files
+    changed = {file.parent.name for file in data_files(f"{warehouse.root}/datamart") ^ files}
+    assert files and f"month={2020 * 12 + 2}" not in changed
