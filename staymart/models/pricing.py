@@ -20,8 +20,6 @@ PREDICTORS = (
     "review_scores_rating",
 )
 
-# The model has a coefficient for at most this many of the commonest traits, whatever the market.
-MAX_TRAITS = 1 << 18
 # Suggested when there is nothing to learn from.
 DEFAULT_PRICE = 100
 NEGLIGIBLE = 1e-9
@@ -52,7 +50,7 @@ def fit_prices(rows: DataFrame) -> PipelineModel:
 
     Every month but the last has an effect of its own, so suggestions are at the last month's price
     level. Rows with equal traits are pooled into one weighted row, which leaves the least-squares
-    solution unchanged and leaves the solver far fewer rows.
+    solution unchanged and leaves the solver far fewer rows. Every trait gets a coefficient.
     """
     pooled = materialise(
         rows.where(F.col("price") > 0)
@@ -67,7 +65,8 @@ def fit_prices(rows: DataFrame) -> PipelineModel:
     prior = rows.sparkSession.range(1).select(
         F.array(), F.lit(log(DEFAULT_PRICE)), F.lit(NEGLIGIBLE)
     )
-    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+    traits = max(1, examples.select(F.explode("traits")).distinct().count())
+    vocabulary = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=traits)
     regression = LinearRegression(weightCol="weight", regParam=1e-3)
     return Pipeline(stages=[vocabulary, regression]).fit(examples.union(prior))
 

@@ -1,11 +1,13 @@
 """Distinct counts, price quantiles and heavy hosts from mergeable sketches."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import is_active
 from staymart.operators.ranking import top_per_group
-from staymart.sources.scratch import materialise
 from staymart.warehouse.marts import NEIGHBOURHOOD
 from staymart.warehouse.star import dim_listing
 
@@ -16,10 +18,8 @@ HLL_LOG_REGISTERS = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 PERCENTILES = (10, 25, 50, 75, 90, 99)
-# With this many counters a host's row count is off by at most 0.022% of the month's rows.
+# With this many counters a host's row count is off by at most 0.01% of the month's rows.
 HOSTS_TRACKED = 10_000
-# A month has one sketch per input partition. This many tasks share the merging of them.
-MERGE_TASKS = 256
 
 
 def id_summaries(snapshots: DataFrame) -> DataFrame:
@@ -65,33 +65,35 @@ def price_quantiles(snapshots: DataFrame) -> DataFrame:
 
 
 def heavy_hosts(snapshots: DataFrame, limit: int = 20, tracked: int = HOSTS_TRACKED) -> DataFrame:
-    """The hosts with most readings in each month, from a frequent-items sketch.
+    """The hosts with most readings in each month, from mergeable Misra-Gries summaries.
 
-    If a month's hosts are all about equally small, the sketch can end up remembering fewer than
-    `limit` of them. Such months are counted exactly instead.
+    Each task keeps the `tracked` largest counters of a month, less the largest that it drops, so the
+    summed counters fall short by at most one row in `tracked`. Counters that reach 0 are kept, which
+    leaves hosts to name even in a month where all are equally small.
     """
-    readings = snapshots.where(F.col("host_id").isNotNull())
-    merged = f"approx_top_k_combine(sketch, {tracked:d})"
-    months = materialise(
-        readings.withColumn("share", F.spark_partition_id() % MERGE_TASKS)
-        .groupBy("month_year", "share")
-        .agg(
-            F.count("*").alias("count"),
-            F.expr(f"approx_top_k_accumulate(host_id, {tracked:d})").alias("sketch"),
-        )
-        .groupBy("month_year")
-        .agg(
-            F.sum("count").alias("month_rows"),
-            F.expr(f"approx_top_k_estimate({merged}, {limit:d})").alias("top"),
-        )
-    )
-    is_full = F.size("top") == limit
-    estimated = months.where(is_full).select("month_year", "month_rows", F.inline("top"))
-    hosts = estimated.withColumnRenamed("item", "host_id")
-    if not months.where(~is_full).isEmpty():
-        recounted = readings.join(months.where(~is_full), "month_year")
-        hosts = hosts.union(recounted.groupBy("month_year", "month_rows", "host_id").count())
-    ranked = top_per_group(hosts, ["month_year"], [F.desc("count"), "host_id"], limit, "host_rank")
+    keys = ["month_year", "host_id"]
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters, totals = {}, {}
+        for batch in batches:
+            for month, hosts in batch.groupby("month_year")["host_id"]:
+                totals[month] = totals.get(month, 0) + len(hosts)
+                both = pd.concat([counters.get(month), hosts.value_counts(sort=False)])
+                top = both.groupby(level=0, sort=False).sum().nlargest(tracked + 1)
+                counters[month] = top.iloc[:tracked] - top.iloc[tracked:].sum()
+        for month, top in counters.items():
+            # The month's exact total travels as the counter of the null host.
+            columns = {"host_id": [None, *top.index], "count": [totals[month], *top]}
+            yield pd.DataFrame({"month_year": month, **columns})
+
+    readings = snapshots.where(F.col("host_id").isNotNull()).select(*keys)
+    summaries = readings.mapInPandas(summarise, "month_year string, host_id string, count bigint")
+    merged = summaries.groupBy(*keys).agg(F.sum("count").alias("count"))
+    ranked = top_per_group(merged, ["month_year"], [F.desc("count"), "host_id"], limit + 1, "place")
     return ranked.select(
-        "month_year", "host_rank", "host_id", "month_rows", F.col("count").alias("approx_rows")
-    )
+        "month_year",
+        (F.col("place") - 1).alias("host_rank"),
+        "host_id",
+        F.max("count").over(Window.partitionBy("month_year")).alias("month_rows"),
+        F.greatest("count", F.lit(1)).alias("approx_rows"),
+    ).where(F.col("host_rank") > 0)
