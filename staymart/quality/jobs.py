@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staymart.quality import deliveries, readings, schema_audit
-from staymart.sources.landing import LISTINGS
+from staymart.quality.editions import Edition, edition_impact
+from staymart.sources.landing import CODES, LISTINGS, SUBURBS
 from staymart.sources.market import Market
 from staymart.sources.store import QUARANTINE, STAGING, Warehouse, publish
 from staymart.warehouse import star
+from staymart.warehouse.current import current_of
 
 
 def listing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +69,11 @@ def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which published figures of past months the newest month has changed."""
     market = Market(spark, data_dir)
     return schema_audit.restatements(market.snapshots, market.codes)
+
+
+def lookup_edition_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what would move between LGAs if the newly delivered lookups were adopted."""
+    market = Market(spark, data_dir)
+    landed = (market.landing(source).read(source).drop("file_path") for source in (CODES, SUBURBS))
+    old, new = Edition(market.codes, market.suburbs), Edition(*landed)
+    return edition_impact(current_of(spark, data_dir), old, new)

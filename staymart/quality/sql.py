@@ -118,3 +118,20 @@ FROM (WITH listing_snapshots AS (FROM earlier) FROM ({sql.DM_SUPERHOST_PRICE}))
 JOIN ({sql.DM_SUPERHOST_PRICE}) a ON a.month_year = b.month_year
  AND a.listing_neighbourhood IS NOT DISTINCT FROM b.listing_neighbourhood
 """
+
+_PLACED = f"""
+SELECT 'listing' AS place_role, *, {sql.LISTING_LGA} AS code FROM winners
+UNION ALL SELECT 'host', *, {sql.HOST_LGA} FROM winners
+"""
+
+LOOKUP_EDITION_IMPACT = f"""
+WITH winners AS MATERIALIZED ({sql.CURRENT_ROWS})
+SELECT place_role, month_year, o.code AS old_lga_code, n.code AS new_lga_code,
+       count(*) AS listings, count(DISTINCT o.host_id) AS hosts, sum(o.earned)::BIGINT AS revenue
+FROM ({_PLACED}) o
+JOIN (WITH lga_codes AS MATERIALIZED ({sql.STAGING_CODE}),
+           lga_suburbs AS MATERIALIZED ({sql.STAGING_SUBURB})
+      FROM ({_PLACED})) n USING (place_role, listing_id, month_year)
+WHERE o.code IS DISTINCT FROM n.code
+GROUP BY ALL
+"""
