@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.functions.measures import has_badge
-from staymart.models.earnings import plausible_earnings
+from staymart.models.earnings import SPIKE_FACTOR, plausible_earnings
+from staymart.operators.joins import attach
+from staymart.sources.scratch import materialise
 from staymart.warehouse.current import CurrentRows, month_before, timeline
 
 OUTCOMES = ("booked_nights", "revenue")
@@ -21,15 +23,17 @@ EVENT_MONTHS = (-2, 0, 1, 2)
 NORMAL_95 = 1.96
 
 
-def _host_months(current: CurrentRows) -> DataFrame:
+def _host_months(current: CurrentRows, spike_factor: float) -> DataFrame:
     """Per host and month: the badge on most rows, and outcomes per active listing."""
-    rows = plausible_earnings(current, "host_id", "host_superhost", "review_scores_rating")
+    columns = "host_id", "host_superhost", "review_scores_rating"
+    rows = plausible_earnings(current, spike_factor, *columns)
     rows, rating = rows.where(F.col("host_id").isNotNull()), F.col("review_scores_rating")
     votes = F.when(F.col("host_superhost").isin("t", "f"), has_badge().cast("int"))
     return rows.groupBy("host_id", "month").agg(
         (F.avg(votes) > 0.5).alias("badge"),
         F.avg("nights").alias("booked_nights"),
         F.avg("revenue").alias("revenue"),
+        F.count_if("is_replaced").alias("replaced_prices"),
         F.struct(
             (F.count("*") > 1).alias("several_listings"),
             F.floor(F.avg(F.when(rating.between(0, 100), rating)) / 5).alias("rating"),
@@ -78,45 +82,57 @@ def _changes(hosts: DataFrame) -> DataFrame:
     )
 
 
-def badge_effect(current: CurrentRows) -> DataFrame:
+def badge_effect(current: CurrentRows, spike_factor: float = SPIKE_FACTOR) -> DataFrame:
     """The mean effect on nights and revenue per active listing, by month since the badge.
 
     Hosts are compared within strata of baseline month, portfolio, rating, price and bookings.
     Gainers whose stratum has nobody to compare with are counted as `unmatched_hosts`. The standard
-    error treats host-months as independent.
+    error is clustered by host, as one host serves for comparison in many months. `replaced_prices`
+    counts the spikes that `plausible_earnings` took out of the whole input.
     """
     gains, change = F.col("gains"), F.col("change")
     event = "outcome", "months_since_badge"
-    strata = (
-        _changes(_host_months(current))
-        .groupBy(*event, "month", "likeness")
+    stratum = [*event, "month", "likeness"]
+    hosts = materialise(_host_months(current, spike_factor))
+    changes = _changes(hosts).select(*stratum, "host_id", "gains", "baseline", "change")
+    strata = changes.groupBy(*stratum).agg(
+        F.count_if(gains).alias("gainers"),
+        F.count_if(~gains).alias("others"),
+        F.avg(change).alias("mean"),
+    )
+    is_matched, size = gains & (F.col("others") > 0), F.col("gainers") + F.col("others")
+    weight = F.when(gains, is_matched.cast("int")).otherwise(-F.try_divide("gainers", "others"))
+    # Widened, because the mean of a stratum is estimated from the same rows.
+    residual = (change - F.col("mean")) * F.sqrt(F.try_divide(size, size - 1))
+    per_host = (
+        attach(changes, strata, stratum)
+        .where(F.col("gainers") > 0)
+        .groupBy(*event, "host_id")
         .agg(
-            F.count_if(gains).alias("gainers"),
-            F.count_if(~gains).alias("others"),
-            F.avg(F.when(gains, F.col("baseline"))).alias("baseline"),
-            (F.avg(F.when(gains, change)) - F.avg(F.when(~gains, change))).alias("gap"),
-            F.var_samp(change).alias("variance"),
+            F.count_if(is_matched).alias("gaining_hosts"),
+            F.count_if(gains & ~is_matched).alias("unmatched_hosts"),
+            F.count_if(~gains).alias("comparison_host_months"),
+            F.sum(F.when(is_matched, F.col("baseline"))).alias("baseline"),
+            F.sum(weight * change).alias("effect"),
+            F.sum(weight * residual).alias("influence"),
         )
-        .where(F.col("gainers") > 0)
     )
-    matched = F.when(F.col("others") > 0, F.col("gainers"))
-    gap_variance = F.col("variance") * (1 / F.col("gainers") + F.try_divide(F.lit(1), "others"))
+    counts = "gaining_hosts", "unmatched_hosts", "comparison_host_months"
+    matched = F.sum("gaining_hosts")
     margin = NORMAL_95 * F.col("standard_error")
     return (
-        strata.groupBy(*event)
+        per_host.groupBy(*event)
         .agg(
-            F.sum(matched.otherwise(0)).alias("gaining_hosts"),
-            F.sum(F.col("gainers") - matched.otherwise(0)).alias("unmatched_hosts"),
-            F.sum("others").alias("comparison_host_months"),
-            (F.sum(matched * F.col("baseline")) / F.sum(matched)).alias("baseline"),
-            (F.sum(matched * F.col("gap")) / F.sum(matched)).alias("effect"),
-            (F.sqrt(F.sum(matched**2 * gap_variance)) / F.sum(matched)).alias("standard_error"),
+            *(F.sum(name).alias(name) for name in counts),
+            *(F.try_divide(F.sum(name), matched).alias(name) for name in ("baseline", "effect")),
+            F.try_divide(F.sqrt(F.sum(F.col("influence") ** 2)), matched).alias("standard_error"),
         )
         .withColumns(
             {
                 "lower_95": F.col("effect") - margin,
                 "upper_95": F.col("effect") + margin,
                 "relative_effect": F.try_divide("effect", "baseline"),
+                "replaced_prices": hosts.agg(F.sum("replaced_prices")).scalar(),
             }
         )
     )

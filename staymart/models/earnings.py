@@ -10,23 +10,25 @@ from pyspark.sql import functions as F
 from staymart.functions.measures import plausible_nights
 from staymart.warehouse.current import REVENUE_INPUTS, CurrentRows
 
-# A price of more than this many times a listing's usual one is taken for a mistake.
+# By default, a price of more than this many times a listing's usual one counts as a mistake.
 SPIKE_FACTOR = 5
 
 
-def plausible_earnings(current: CurrentRows, *columns: str) -> DataFrame:
+def plausible_earnings(current: CurrentRows, spike_factor: float, *columns: str) -> DataFrame:
     """Current rows with `nights` and `revenue`, null where inactive or out of range.
 
-    A spike in `price` is replaced by the listing's median over its months, the lower of two.
+    A `price` above `spike_factor` times the listing's median over its months, the lower of two, is
+    replaced by that median and marked `is_replaced`. An infinite factor leaves every price alone.
     """
     price = F.when(F.col("price") > 0, F.col("price"))
     history = F.sort_array(F.collect_list(price).over(Window.partitionBy("listing_id")))
     usual = F.get("history", ((F.size("history") - 1) / 2).cast("int"))
-    steady = F.when(price / SPIKE_FACTOR > usual, usual).otherwise(price)
+    is_spike = price / spike_factor > usual
+    steady = F.when(is_spike, usual).otherwise(price)
     return (
         current.select(*REVENUE_INPUTS, *columns)
         .withColumn("history", history)
-        .withColumns({"price": steady, "nights": plausible_nights()})
+        .withColumns({"is_replaced": is_spike, "price": steady, "nights": plausible_nights()})
         .withColumn("revenue", F.col("price") * F.col("nights"))
         .drop("history")
     )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import HORIZON_NIGHTS, plausible_nights
 from staymart.functions.months import month_label
-from staymart.models.earnings import plausible_earnings
-from staymart.models.series import extend_series
+from staymart.models.earnings import SPIKE_FACTOR, plausible_earnings
+from staymart.models.series import backtested_forecast, extend_series
 from staymart.sources.scratch import materialise
 from staymart.warehouse.current import CurrentRows, present_next_month, timeline
 
@@ -22,8 +22,9 @@ PLACE = "listing_neighbourhood"
 
 # The share of a listing's present and of its usual lead that carries over, unless the data differ.
 PRIOR_CARRY_OVER = 0.5
-# The weight of a month in a neighbourhood's market share, relative to the month after it.
-SHARE_DECAY = 0.7
+# The weight of a month in a neighbourhood's market share, relative to the month after it. How much
+# the share varies is judged over a longer past.
+SHARE_DECAY, SPREAD_DECAY = 0.5, 0.7
 # The variance assumed for the logarithm of a share that was seen in a single month.
 UNKNOWN_SHARE_VARIANCE = 1.0
 
@@ -92,10 +93,10 @@ def _market_shares(monthly: DataFrame, totals: dict[int, int]) -> DataFrame:
 
     A month without rows is a share of 0, so the weights run from the place's first month on.
     """
-    weights = {month: SHARE_DECAY ** (max(totals) - month) for month in totals}
-    weight_since = {first: sum(w for m, w in weights.items() if m >= first) for first in totals}
 
-    def recent_mean(value: Column) -> Column:
+    def recent_mean(value: Column, decay: float = SPREAD_DECAY) -> Column:
+        weights = {month: decay ** (max(totals) - month) for month in totals}
+        weight_since = {first: sum(w for m, w in weights.items() if m >= first) for first in totals}
         return F.sum(_by_month(weights) * value) / F.max(_by_month(weight_since))
 
     share, months = F.coalesce(F.try_divide("revenue", _by_month(totals)), F.lit(0.0)), F.count("*")
@@ -103,9 +104,10 @@ def _market_shares(monthly: DataFrame, totals: dict[int, int]) -> DataFrame:
     # Widened, because the share and its spread are themselves estimated from few months.
     variance = F.when(months > 1, F.ln(spread) * (months + 1) / (months - 1))
     return monthly.groupBy(PLACE).agg(
-        recent_mean(share).alias("share"),
+        recent_mean(share, SHARE_DECAY).alias("share"),
         variance.otherwise(UNKNOWN_SHARE_VARIANCE).alias("log_variance"),
         months.alias("history_months"),
+        F.sum("replaced_prices").alias("replaced_prices"),
     )
 
 
@@ -114,22 +116,29 @@ def _band(forecast: Column, log_variance: Column, level: int) -> tuple[Column, C
     return (forecast / factor).alias(f"lower_{level}"), (forecast * factor).alias(f"upper_{level}")
 
 
-def neighbourhood_revenue(current: CurrentRows, horizon: int = 6) -> DataFrame:
+def neighbourhood_revenue(
+    current: CurrentRows, horizon: int = 6, spike_factor: float = SPIKE_FACTOR
+) -> DataFrame:
     """Each neighbourhood's revenue in the `horizon` months after the latest, with bands.
 
-    Revenue is that of `plausible_earnings`. The forecast is the market's times the neighbourhood's
-    recent share of it. The 80% and 95% bands are log-normal and combine the market's forecast
-    variance with how much that share has varied, so small places get wide ones.
+    Revenue is that of `plausible_earnings`, and `replaced_prices` counts the spikes taken out of it.
+    The forecast is the market's times the neighbourhood's recent share of it. The 80% and 95% bands
+    are log-normal and combine the market's backtest errors with how much that share has varied, so
+    small places get wide ones.
     """
     monthly = materialise(
-        plausible_earnings(current, PLACE)
+        plausible_earnings(current, spike_factor, PLACE)
         .groupBy(PLACE, "month")
-        .agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"))
+        .agg(
+            F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+            F.count_if("is_replaced").alias("replaced_prices"),
+        )
     )
     totals = dict(monthly.groupBy("month").agg(F.sum("revenue")).collect()) or {0: 0}
     latest = max(totals)
     future = range(latest + 1, latest + horizon + 1)
-    means, variances = extend_series({m: np.log1p(float(v)) for m, v in totals.items()}, future)
+    logarithms = {month: np.log1p(float(total)) for month, total in totals.items()}
+    means, variances = backtested_forecast(logarithms, horizon)
 
     forecast = F.col("share") * _by_month(dict(zip(future, np.expm1(means).clip(0))))
     log_variance = F.col("log_variance") + _by_month(dict(zip(future, variances)))
@@ -142,4 +151,5 @@ def neighbourhood_revenue(current: CurrentRows, horizon: int = 6) -> DataFrame:
         *_band(forecast, log_variance, 80),
         *_band(forecast, log_variance, 95),
         "history_months",
+        "replaced_prices",
     )

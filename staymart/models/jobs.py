@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymart.models import badge_effect, delisting, forecasts, price_index, pricing, segments
+from staymart.models.seasons import seasonal_adjustment
+from staymart.sources.market import Market
 from staymart.sources.scratch import materialise
 from staymart.sources.store import Warehouse
-from staymart.warehouse.current import current_of
+from staymart.warehouse.current import CurrentRows, current_of
 
 
 def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +58,8 @@ def repeat_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def superhost_badge_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what the badge itself adds to a host's nights and revenue."""
     return badge_effect.badge_effect(current_of(spark, data_dir))
+
+
+def seasonally_adjusted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the season out of each neighbourhood's revenue in the earlier years."""
+    return seasonal_adjustment(CurrentRows(Market(spark, data_dir).earlier_years))

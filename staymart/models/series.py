@@ -2,6 +2,11 @@
 
 import numpy as np
 
+YEAR = 12
+# Half a year cannot tell a trend from one side of a season. From there, trust in a fitted movement
+# grows until it is complete at three quarters of a year.
+_TRUST_MONTHS = (6, 9)
+
 
 def _autoregression(values: np.ndarray, order: int) -> tuple[np.ndarray, float]:
     """Yule-Walker slopes, oldest lag first, and the noise variance. The fit is always stable."""
@@ -22,18 +27,45 @@ def _project(last_two: np.ndarray, slopes: np.ndarray, noise: float, steps: int)
     return np.array([path[2:], noise * np.cumsum(np.square(response[1:-1]))])
 
 
+def _without_gaps(series: dict[int, float]) -> np.ndarray:
+    known = sorted(series)
+    return np.interp(range(known[0], known[-1] + 1), known, [series[month] for month in known])
+
+
 def extend_series(series: dict[int, float], months: range) -> tuple[np.ndarray, np.ndarray]:
     """Means and variances of a monthly series in the later `months`.
 
     A year or less of history cannot tell a seasonal swing from a lasting shift. The forecast is the
     average of a model for each: an autoregression that returns to the mean, and a damped trend.
     """
-    known = sorted(series)
-    values = np.interp(range(known[0], known[-1] + 1), known, [series[month] for month in known])
+    values = _without_gaps(series)
     centred = values - values.mean()
-    last_two, steps = np.append(0.0, centred)[-2:], months[-1] - known[-1]
+    last_two, steps = np.append(0.0, centred)[-2:], months[-1] - max(series)
     (damping,), trend_noise = _autoregression(np.diff(values), order=1)
     swing = _project(last_two, *_autoregression(centred, order=2), steps)
     shift = _project(last_two, np.array([-damping, 1 + damping]), trend_noise, steps)
     means, variances = ((swing + shift) / 2)[:, -len(months) :]
     return values.mean() + means, variances
+
+
+def _cautious_path(values: np.ndarray, steps: int) -> np.ndarray:
+    """The next values. Beyond a year of history, each month repeats its usual change in the past."""
+    if len(values) > YEAR:
+        changes = np.diff(values)
+        usual = [changes[(len(changes) + step) % YEAR :: YEAR].mean() for step in range(steps)]
+        return values[-1] + np.cumsum(usual)
+    fitted, _ = extend_series(dict(enumerate(values)), range(len(values), len(values) + steps))
+    return values[-1] + np.interp(len(values), _TRUST_MONTHS, (0, 1)) * (fitted - values[-1])
+
+
+def backtested_forecast(series: dict[int, float], steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Means and variances of the next `steps` months, shrunk to the last value if history is short.
+
+    Each of the last twelve months is forecast from those before it. The mean squared error of these
+    backtests is the variance of one step, and errors are taken to add up from step to step.
+    """
+    values = _without_gaps(series)
+    tested = range(1, len(values))[-YEAR:]
+    errors = [values[month] - _cautious_path(values[:month], 1)[0] for month in tested]
+    noise = np.square(errors).sum() / max(len(errors), 1)
+    return _cautious_path(values, steps), noise * np.arange(1, steps + 1)
