@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staymart.functions.measures import HORIZON_NIGHTS, plausible_nights
 from staymart.functions.months import month_label
 from staymart.models.earnings import SPIKE_FACTOR, plausible_earnings
-from staymart.models.series import backtested_forecast, extend_series
+from staymart.models.series import YEAR, backtested_forecast, extend_series
 from staymart.sources.scratch import materialise
 from staymart.warehouse.current import CurrentRows, present_next_month, timeline
 
@@ -24,7 +24,7 @@ PLACE = "listing_neighbourhood"
 PRIOR_CARRY_OVER = 0.5
 # The weight of a month in a neighbourhood's market share, relative to the month after it. How much
 # the share varies is judged over a longer past.
-SHARE_DECAY, SPREAD_DECAY = 0.5, 0.7
+SHARE_DECAY, SPREAD_DECAY = 0.5, 0.9
 # The variance assumed for the logarithm of a share that was seen in a single month.
 UNKNOWN_SHARE_VARIANCE = 1.0
 
@@ -112,7 +112,11 @@ def _market_shares(monthly: DataFrame, totals: dict[int, int]) -> DataFrame:
 
 
 def _band(forecast: Column, log_variance: Column, level: int) -> tuple[Column, Column]:
-    factor = F.exp(NormalDist().inv_cdf(0.5 + level / 200) * F.sqrt(log_variance))
+    """The variance rests on few backtests, so the quantile is Student's (Cornish-Fisher series)."""
+    backtests = F.greatest(F.least(F.col("history_months") - 1, F.lit(YEAR)), F.lit(1))
+    z = NormalDist().inv_cdf(0.5 + level / 200)
+    terms = (z**3 + z) / 4 / backtests, (5 * z**5 + 16 * z**3 + 3 * z) / 96 / backtests**2
+    factor = F.exp(sum(terms, z) * F.sqrt(log_variance))
     return (forecast / factor).alias(f"lower_{level}"), (forecast * factor).alias(f"upper_{level}")
 
 
@@ -123,7 +127,7 @@ def neighbourhood_revenue(
 
     Revenue is that of `plausible_earnings`, and `replaced_prices` counts the spikes taken out of it.
     The forecast is the market's times the neighbourhood's recent share of it. The 80% and 95% bands
-    are log-normal and combine the market's backtest errors with how much that share has varied, so
+    are multiplicative and combine the market's backtest errors with how much that share has varied, so
     small places get wide ones.
     """
     monthly = materialise(
@@ -141,7 +145,9 @@ def neighbourhood_revenue(
     means, variances = backtested_forecast(logarithms, horizon)
 
     forecast = F.col("share") * _by_month(dict(zip(future, np.expm1(means).clip(0))))
-    log_variance = F.col("log_variance") + _by_month(dict(zip(future, variances)))
+    # Part of a share's variation passes and part stays, so it adds up more slowly than the market's.
+    share_variance = F.col("log_variance") * F.sqrt(F.col("month") - latest)
+    log_variance = share_variance + _by_month(dict(zip(future, variances)))
     ahead = _market_shares(monthly, totals).withColumn("month", F.explode(F.lit(list(future))))
     return ahead.select(
         PLACE,

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from math import exp, isfinite
+from math import exp, inf, isfinite
 
 import numpy as np
 import pytest
@@ -162,18 +162,13 @@ def test_price_index_equals_the_full_regression(spark, request, market):
     assert_same_rows(jobs.repeat_listing_price_index(spark, data_dir), expected)
 
 
-HALF_A_SEASON = pytest.mark.xfail(
-    strict=True, reason="with six months of history, repeating the last month is more accurate"
-)
-
-
-@pytest.mark.parametrize("held_out", [2, 4, pytest.param(6, marks=HALF_A_SEASON)])
-def test_revenue_forecast_on_held_out_months(spark, sample_market, held_out):
-    known = Market(spark, sample_market).snapshots.where(month_index() <= 2020 * 12 + 9 - held_out)
+def assert_forecast_holds(spark, market: str, last_known: int) -> None:
+    """Forecast from the months up to the n-th of 2020, and compare with the later ones."""
+    known = Market(spark, market).snapshots.where(month_index() <= 2020 * 12 + last_known)
     forecast = forecasts.neighbourhood_revenue(CurrentRows(known)).collect()
     earned = dict(
         fetch(
-            sample_market,
+            market,
             f"""SELECT (listing_neighbourhood, month_year),
                        sum(if(price > 5 * usual, usual, price) * nights * active::INT)
                 FROM (SELECT *, quantile_disc(price, 0.5) OVER (PARTITION BY listing_id) AS usual
@@ -183,7 +178,7 @@ def test_revenue_forecast_on_held_out_months(spark, sample_market, held_out):
     )
     tested = [(row, earned[row[:2]]) for row in forecast if row[:2] in earned]
     error = sum(abs(row.forecast_revenue - actual) for row, actual in tested)
-    last = label(9 - held_out)
+    last = label(last_known)
     naive_error = sum(abs(earned.get((row[0], last), 0) - actual) for row, actual in tested)
     assert len(forecast) == 6 * len({row[0] for row in forecast})
     assert error < naive_error
@@ -191,6 +186,26 @@ def test_revenue_forecast_on_held_out_months(spark, sample_market, held_out):
     assert 0.88 < np.mean([row.lower_95 <= actual <= row.upper_95 for row, actual in tested])
 
 
+@pytest.mark.parametrize("held_out", [2, 4, 6])
+def test_revenue_forecast_on_held_out_months(spark, sample_market, held_out):
+    assert_forecast_holds(spark, sample_market, last_known=9 - held_out)
+
+
+def test_revenue_forecast_on_a_market_with_years_of_history(spark, sample_market, tmp_path):
+    rows = fetch(
+        sample_market, "(FROM listing_snapshots LIMIT 0) UNION ALL BY NAME FROM listing_archive"
+    )
+    assert_forecast_holds(spark, write_market(tmp_path, listing_snapshots=rows), last_known=-9)
+
+
+@pytest.mark.parametrize(("spike_factor", "replaced"), [(5, 1), (inf, 0)])
+def test_price_cleaning_is_reported_and_can_be_switched_off(spark, spike_factor, replaced):
+    rows = [reading("1", label(n), price=price) for n, price in enumerate([100, 100, 900])]
+    current = CurrentRows(frame(spark, rows))
+    row = forecasts.neighbourhood_revenue(current, spike_factor=spike_factor).first()
+    assert (row.replaced_prices, row.forecast_revenue < 2001) == (replaced, replaced == 1)
+
+
 def _hosts_with_badge_effect(effect: int) -> list[tuple]:
     """Busy hosts are likelier to gain the badge, and they gain it while the market is rising."""
     chance, rows = random.Random(3), []
@@ -213,4 +228,5 @@ def test_a_planted_badge_effect_is_recovered_despite_selection_and_trend(spark,
         unit = 100 if row.outcome == "revenue" else 1
         truth = unit * effect * (row.months_since_badge >= 0)
         assert row.effect == pytest.approx(truth, abs=0.25 * unit)
+        assert abs(row.effect - truth) < 3 * row.standard_error
         assert 0 < row.standard_error < 0.15 * unit and row.gaining_hosts > 350
