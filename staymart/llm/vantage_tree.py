@@ -81,6 +81,9 @@ class TreeSearch:
     By the triangle inequality, nothing beyond a node's sphere is nearer than the gap between the
     query and that sphere. The far side is skipped if `relaxation` times the gap exceeds the
     distance of the worst neighbour so far. With a relaxation of 1 the search is exact.
+
+    The allowance never exceeds the same share of the node's radius. Otherwise, once one long vector
+    has pushed all others into a small cap of the sphere, every node would look far enough to skip.
     """
 
     def __init__(self, tree: VantageTree, k: int, relaxation: float):
@@ -118,8 +121,9 @@ class TreeSearch:
             return
         gap = _distance(self._queries[rows] @ self._tree.vantages[node]) - self._tree.radii[node]
         for child, at_least in ((2 * node, gap), (2 * node + 1, -gap)):
-            reach = _distance(self._best[rows, 0]) / self._relaxation + _DISTANCE_SLACK
-            self._visit(child, rows[at_least <= reach])
+            reach = _distance(self._best[rows, 0])
+            reach -= (1 - 1 / self._relaxation) * np.minimum(reach, self._tree.radii[node])
+            self._visit(child, rows[at_least <= reach + _DISTANCE_SLACK])
 
     def _scan(self, leaf: int, rows: np.ndarray) -> None:
         start, end = self._tree.leaf_bounds[leaf - self._leaves :][:2]

@@ -56,6 +56,16 @@ def test_a_larger_factor_prunes_more():
     assert len(found & exact) >= 0.9 * len(exact)
 
 
+@pytest.mark.parametrize("dimension", [8, 64])
+@pytest.mark.parametrize("spread", [0.0, 0.3, 1.0])
+def test_recall_survives_unequal_lengths_and_one_huge_vector(dimension, spread):
+    chance = np.random.default_rng(4)
+    matrix = chance.normal(size=(4000, dimension)) * chance.lognormal(0, spread, size=(4000, 1))
+    matrix[-1] *= 100
+    (exact, _), (found, _) = walk(matrix, 1), walk(matrix, 2)
+    assert len(found & exact) >= 0.9 * len(exact)
+
+
 def test_shards_and_blocks_with_odd_rows(spark):
     chance = np.random.default_rng(3)
     usable = dict(enumerate(chance.integers(1, 4, size=(200, 4)).astype(float).tolist()))
