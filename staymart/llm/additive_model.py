@@ -131,7 +131,8 @@ class _Trainer:
     """Adds terms to a model, keeping the log odds of the training rows up to date."""
 
     def __init__(self, model: AdditiveModel, features: np.ndarray, labels: np.ndarray, rate: float):
-        self._model, self._bins, self._labels, self._rate = model, model.bins(features), labels, rate
+        self._model, self._labels, self._rate = model, labels, rate
+        self._bins = model.bins(features)
         self._log_odds = np.full(len(labels), model.intercept)
 
     def _histograms(self, cells: np.ndarray, shape: list[int]) -> list[np.ndarray]:

@@ -76,7 +76,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """Text with single spaces, the share of it that lies in links, and the element that holds it."""
+    """Text with single spaces, the share of it in links, and the element that holds it."""
 
     text: str
     link_density: float

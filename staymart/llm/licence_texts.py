@@ -115,7 +115,7 @@ class Licence(NamedTuple):
 
 def _gnu(short: str, kind: str, version: str, work: str = "program") -> Licence:
     name = f"GNU {kind} Public License"
-    names = (f"the {name}, version {version}", f"the {name} v{float(version)}", f"{short}v{version}")
+    names = f"the {name}, version {version}", f"the {name} v{float(version)}", f"{short}v{version}"
     header = _GNU_HEADER.format(work=work, name=name, version=version)
     return Licence(f"{short}-{float(version)}", "copyleft", names, (header,))
 

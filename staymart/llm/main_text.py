@@ -11,7 +11,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -71,7 +71,7 @@ def _weight(block: Block) -> float:
 
 
 def _wrappers(blocks: list[Block]) -> set[Element | None]:
-    """Suspect elements that wrap the page: those around `main`, or the title and most of the text."""
+    """Suspect elements that wrap the page: around `main`, or the title and most of the text."""
     weights, wrappers = Counter(), {None}
     for block in blocks:
         weights[block.element.suspect] += _weight(block)
@@ -138,6 +138,13 @@ def _second_pass(blocks: list[Block], labels: list[Label], in_article: bool) ->
             yield block
 
 
+def _title_above(first: Block, blocks: list[Block]) -> list[Block]:
+    """The last main heading before a marked article, if that does not open with a heading."""
+    earlier = takewhile(lambda block: block is not first, blocks)
+    titles = [block for block in earlier if block.element.tag == "h1" and not block.link_density]
+    return [] if first.element.tag in _HEADINGS else titles[-1:]
+
+
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page's article in page order, one to a line."""
     blocks = _candidates(page_blocks(html))
@@ -147,11 +154,10 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
         any(block.element.tag == "h1" for block in marked)
         or 4 * sum(map(_weight, marked)) >= sum(map(_weight, blocks))
     )
+    kept, parts = [], [blocks]
     if in_article:
+        kept = _title_above(marked[0], blocks)
         parts = [list(part) for _, part in groupby(marked, lambda block: block.element.article)]
-    else:
-        parts = [blocks]
-    kept = []
     for part in parts:
         labels = [rules.label(block) for block in part]
         if Label.GOOD not in labels:

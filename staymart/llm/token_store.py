@@ -196,6 +196,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     }
                 )
 
+    # Twelve bytes for each task that wrote the store, which is always little enough to broadcast.
     shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
     start = (F.col("shard_start") + F.col("start_in_shard")).alias("start")
     placed = _blocks(spark, folder).join(F.broadcast(shards), "shard").select(start, "content")

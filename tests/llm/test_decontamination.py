@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 
 from staymart.llm import decontamination, jobs
+from staymart.llm.decontamination import drop_contaminated, find_overlaps, flag_contaminated
 from tests.llm.rows import ODD_TEXTS, documents, prose, table
 
 # Benchmark questions made up for this test.
@@ -51,10 +52,10 @@ def test_verdicts(spark, monkeypatch, large):
         monkeypatch.setattr(decontamination, "_BROADCAST_WINDOWS", 0)
         monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", 1)
     planted = [*COPIES, *((None, text) for text in LOOK_ALIKES)]
-    cases = [(item, f"{prose(n, 30)} {text} {prose(-n, 30)}") for n, (item, text) in enumerate(planted)]
+    cases = [(item, f"{prose(1, 30)} {text} {prose(2, 30)}") for item, text in planted]
     cases += [*((None, text) for text in ODD_TEXTS), *[COPIES[0]] * 30]
     given = documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])
-    found = {r.doc_id: r for r in decontamination.flag_contaminated(given, benchmark(spark)).collect()}
+    found = {r.doc_id: r for r in flag_contaminated(given, benchmark(spark)).collect()}
     assert [found[n].item_id for n in range(len(cases))] == [item for item, _ in cases]
     assert all(row.contaminated == (row.n_items > 0) for row in found.values())
     assert (found[2].matched_words, found[2].slot_consistency) == (found[2].item_words, 1)
@@ -62,22 +63,22 @@ def test_verdicts(spark, monkeypatch, large):
 
 def test_the_end_of_a_very_long_text_is_read(spark):
     text = f"{prose(3, 150_000)} {ITEMS[1][1]}"
-    (found,) = decontamination.find_overlaps(documents(spark, [(1, text)]), benchmark(spark)).collect()
+    (found,) = find_overlaps(documents(spark, [(1, text)]), benchmark(spark)).collect()
     assert text[found.start : found.end].endswith(ITEMS[1][1].rstrip("."))
 
 
 def test_dropping_keeps_other_rows_as_they_are(spark):
-    rows = [(1, ITEMS[0][1]), (1, ITEMS[0][1]), (None, ITEMS[1][1]), (2, None), (3, "ok"), (3, "ok")]
+    rows = [(None, ITEMS[1][1]), (2, None), *[(1, ITEMS[0][1]), (3, "ok")] * 2]
     given = documents(spark, rows)
-    kept = decontamination.drop_contaminated(given, benchmark(spark))
+    kept = drop_contaminated(given, benchmark(spark))
     assert kept.columns == given.columns
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 3]
 
 
 def test_empty_tables(spark):
-    assert decontamination.flag_contaminated(documents(spark, []), benchmark(spark)).collect() == []
+    assert flag_contaminated(documents(spark, []), benchmark(spark)).collect() == []
     given = documents(spark, [(1, ITEMS[0][1])])
-    assert decontamination.drop_contaminated(given, benchmark(spark, [])).count() == 1
+    assert drop_contaminated(given, benchmark(spark, [])).count() == 1
 
 
 def test_the_job_finds_every_item_that_a_plain_search_finds(spark, sample_market):

@@ -30,6 +30,7 @@ LAYOUTS = {
         <div>© The site</div><h3>2 comments</h3><div><p>{OTHER}</div>""",
     "tables": f"<table><tr><td>Menu{LINKS}<td>{BODY}<tr><td>{LINKS}<td>Imprint</table>",
     "wrapped in a form": f"<form>{LINKS}<div>{BODY}</div><div class=footer>{OTHER}</div></form>",
+    "title above the marks": LINKS + BODY.replace("</h1>", "</h1><div class=post-body>"),
     "misleading wrapper": f"<div class=content-sidebar-wrap><main>{BODY}</main>{LINKS}</div>",
 }
 

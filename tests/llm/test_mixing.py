@@ -60,11 +60,13 @@ def test_from_labels_to_a_sample(spark):
     sample = resample(given, classifier, plan)
     assert sample.columns == given.columns
     drawn = Counter(row.doc_id for row in sample.collect())
-    assert drawn == Counter(r.doc_id for r in resample(given.coalesce(1), classifier, plan).collect())
+    again = resample(given.coalesce(1), classifier, plan)
+    assert drawn == Counter(row.doc_id for row in again.collect())
     counts = Counter(languages.get(doc_id) for doc_id in drawn.elements())
     assert [counts[lang] for lang in ("en", "de", "fr")] == pytest.approx([450, 450, 900], rel=0.1)
 
-    long = memberships(documents(spark, [(1, prose(2, 200) + " und" * 300_000)]), classifier).first()
+    mostly_german = documents(spark, [(1, prose(2, 200) + " und" * 300_000)])
+    long = memberships(mostly_german, classifier).first()
     assert (long.n_tokens, long.posteriors) == (300_200, [1, 0, 0])
 
 

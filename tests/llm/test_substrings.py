@@ -57,7 +57,7 @@ def test_against_every_window(spark, window, period):
 
 
 def test_layout_is_kept_and_odd_ids_are_defined(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (2, " x\n\na b  c\ny\n"), (3, "a b c"), (3, "a"), (None, "q")]
+    rows = [*[(1, "a b c")] * 2, (2, " x\n\na b  c\ny\n"), (3, "a b c"), (3, "a"), (None, "q")]
     found = remove_repeated_passages(documents(spark, rows), window=3, period=2)
     assert_same_rows(found.select("doc_id", "text"), [(1, "a b c"), (2, " x\n\ny\n"), (3, "")])
 

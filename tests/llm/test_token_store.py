@@ -14,7 +14,8 @@ from staymart.llm import range_coder, tokenizing
 from staymart.llm.token_store import Block, CorruptBlock, read_tokens, write_tokens
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
-TRICKY = [*" \n\t\r.,'sé1<\u00a0\u0085\u2003\u3000\x1c", "  ", "\n\n", "word", "'ll", "<|endoftext|>"]
+TRICKY = [*" \n\t\r.,'sé1<\u00a0\u0085\u2003\u3000\x1c"]
+TRICKY += ["  ", "\n\n", "word", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[False, True], ids=["specials", "specials as text"])
