@@ -125,10 +125,10 @@ def neighbourhood_revenue(
 ) -> DataFrame:
     """Each neighbourhood's revenue in the `horizon` months after the latest, with bands.
 
-    Revenue is that of `plausible_earnings`, and `replaced_prices` counts the spikes taken out of it.
-    The forecast is the market's times the neighbourhood's recent share of it. The 80% and 95% bands
-    are multiplicative and combine the market's backtest errors with how much that share has varied, so
-    small places get wide ones.
+    Revenue is that of `plausible_earnings`, whose changes are counted in `replaced_prices`. The
+    forecast is the market's times the neighbourhood's recent share of it. The 80% and 95% bands
+    combine the market's backtest errors with how much that share has varied, so small places get
+    wide ones.
     """
     monthly = materialise(
         plausible_earnings(current, spike_factor, PLACE)
@@ -145,7 +145,7 @@ def neighbourhood_revenue(
     means, variances = backtested_forecast(logarithms, horizon)
 
     forecast = F.col("share") * _by_month(dict(zip(future, np.expm1(means).clip(0))))
-    # Part of a share's variation passes and part stays, so it adds up more slowly than the market's.
+    # Part of a share's variation passes and part stays, so it adds up only slowly.
     share_variance = F.col("log_variance") * F.sqrt(F.col("month") - latest)
     log_variance = share_variance + _by_month(dict(zip(future, variances)))
     ahead = _market_shares(monthly, totals).withColumn("month", F.explode(F.lit(list(future))))

@@ -49,7 +49,7 @@ def extend_series(series: dict[int, float], months: range) -> tuple[np.ndarray,
 
 
 def _cautious_path(values: np.ndarray, steps: int) -> np.ndarray:
-    """The next values. Beyond a year of history, each month repeats its usual change in the past."""
+    """The next values. Beyond a year of history, each month repeats its usual change."""
     if len(values) > YEAR:
         changes = np.diff(values)
         usual = [changes[(len(changes) + step) % YEAR :: YEAR].mean() for step in range(steps)]

@@ -48,9 +48,9 @@ def _quarantine(warehouse: Warehouse) -> DataFrame:
 def register_sources(warehouse: Warehouse) -> None:
     """Give the session what it takes to trace a record, as temporary views.
 
-    `raw_listing`, `raw_code`, `raw_suburb`, `raw_g01` and `raw_g02` read the CSV files of the latest
-    refresh in place, as `file_path` and the text fields `c1`, `c2` and so on. Beside them are the
-    five staging tables and `quarantine`.
+    `raw_listing`, `raw_code`, `raw_suburb`, `raw_g01` and `raw_g02` read the CSV files of the
+    latest refresh in place, as `file_path` and the text fields `c1`, `c2` and so on. Beside them
+    are the five staging tables and `quarantine`.
     """
     landing = recorded_sources(warehouse)
     for name, source in STAGING_TABLES.items():
@@ -82,7 +82,8 @@ def trace_records(warehouse: Warehouse) -> DataFrame:
     """Per source and value of the first field: how many records were delivered, and their fate."""
     register_sources(warehouse)
     table, each = warehouse.spark.table, F.lit(True)
-    parts = [table(QUARANTINE).selectExpr("source_name", "fields[0] record_key", "true quarantined")]
+    key = F.col("fields")[0].alias("record_key")
+    parts = [table(QUARANTINE).select("source_name", key, each.alias("quarantined"))]
     for name, source in STAGING_TABLES.items():
         origin = F.lit(source.name).alias("source_name")
         raw, staged = table(f"raw_{source.name}"), table(name)

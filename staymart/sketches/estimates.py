@@ -67,9 +67,9 @@ def price_quantiles(snapshots: DataFrame) -> DataFrame:
 def heavy_hosts(snapshots: DataFrame, limit: int = 20, tracked: int = HOSTS_TRACKED) -> DataFrame:
     """The hosts with most readings in each month, from mergeable Misra-Gries summaries.
 
-    Each task keeps the `tracked` largest counters of a month, less the largest that it drops, so the
-    summed counters fall short by at most one row in `tracked`. Counters that reach 0 are kept, which
-    leaves hosts to name even in a month where all are equally small.
+    Each task keeps the `tracked` largest counters of a month, less the largest that it drops, so
+    the summed counters fall short by at most one row in `tracked`. Counters that reach 0 are kept,
+    which leaves hosts to name even in a month where all are equally small.
     """
     keys = ["month_year", "host_id"]
 

@@ -33,7 +33,7 @@ class RestoredLanding(Landing):
         if not name.startswith("file_path="):
             return None
         added = 0 if rest.startswith("piece=0/") else len(CONTINUED) + 1
-        return piece._replace(path=unquote(name.removeprefix("file_path=")), size=piece.size - added)
+        return FileStatus(unquote(name.partition("=")[2]), piece.size - added, piece.modified)
 
     def _path(self) -> Column:
         name = F.substring_index(super()._path(), "/", 1)

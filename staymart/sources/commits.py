@@ -37,7 +37,7 @@ class PartitionedTable:
         return {partition for partition, commits in self._latest()[1].items() if commits[1:]}
 
     def stored(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows in storage, or those of some partitions, each with the number of its `commit`."""
+        """The rows in storage, or those of some partitions, each with its `commit` number."""
         _, commits = self._latest()
         return self._scan({p: commits[p] for p in commits if partitions is None or p in partitions})
 

@@ -80,9 +80,9 @@ def with_source_name(files: DataFrame) -> DataFrame:
 class Landing:
     """A folder into which senders drop files, in any subfolders.
 
-    Records end with `line_end` and nothing is trimmed, so for files from Windows it must be
-    "\\r\\n". A file whose quoted fields may hold line breaks can only be read by one task. If senders
-    rule them out, `quoted_line_breaks=False` lets Spark split large files. Each call lists the folder
+    Records end with `line_end` and nothing is trimmed, so files from Windows need CR and LF there.
+    A file whose quoted fields may hold line breaks can only be read by one task. If senders rule
+    them out, `quoted_line_breaks=False` lets Spark split large files. Each call lists the folder
     afresh, unless its files were `pinned` by `as_of_now`.
     """
 
@@ -142,8 +142,8 @@ class Landing:
     def stream(self, source: Source, **options) -> DataFrame:
         """As `read`, but as a stream that takes each file once, when it lands.
 
-        A stream does not look into folders whose names start with `_` or `.`, so it refuses to start
-        while a file of the source lies in one.
+        A stream does not look into folders whose names start with `_` or `.`, so it refuses to
+        start while a file of the source lies in one.
         """
         for file in self.files_of(source):
             if any(_UNREADABLE_NAME.search(part) for part in file.path.split("/")):

@@ -102,7 +102,9 @@ class Table:
         (spare / f"{_VERSION}{version + 1}").write_note("")
         return self.spark.read.schema(rows.schema).parquet(str(spare)).selectExpr(*rows.columns)
 
-    def replace_accepted(self, rows: DataFrame, set_aside: Callable[[DataFrame], object]) -> DataFrame:
+    def replace_accepted(
+        self, rows: DataFrame, set_aside: Callable[[DataFrame], object]
+    ) -> DataFrame:
         """`replace` with the rows whose `REJECTED` is null; `set_aside` gets the other records.
 
         `rows` are computed and written once, and only the rejected ones are read again.

@@ -77,8 +77,8 @@ class NeighbourhoodTotals(Stream):
 def _sightings(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     """The keys that a batch holds, each with `is_new` if no earlier batch held it.
 
-    Seen keys live in the state store. Unlike `dropDuplicates`, an aggregation combines copies before
-    the shuffle, so they make no hot key. A batch is told by its time, which a replay keeps.
+    Seen keys live in the state store. Unlike `dropDuplicates`, an aggregation combines copies
+    before the shuffle, so they make no hot key. A batch is told by its time, which a replay keeps.
     """
     is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     timed = rows.withColumn("batch_time", F.current_timestamp())
@@ -139,14 +139,15 @@ class CurrentListings(Stream):
 
 
 def _weekly_cells(readings: DataFrame, codes: DataFrame) -> DataFrame:
-    """For each week and LGA, a row of running sums without a listing, and a row for each listing."""
+    """For each week and LGA, a row of running sums without a listing, and a row per listing."""
     dated = readings.where(F.col("scraped_date").isNotNull())
     dated = dated.withColumn("listing_neighbourhood", F.lower("listing_neighbourhood"))
     price, is_total = if_active(F.col("price")), F.col("listing").isNull()
     amounts = F.lit(1), is_active(), price, price.isNotNull()
     sums = (F.sum(F.when(is_total, amount.cast("bigint"))) for amount in amounts)
     rows = with_listing_lga(dated, codes).withColumn("week_start", week_start("scraped_date"))
-    rows = rows.withColumn("listing", F.explode(F.array_distinct(F.array("listing_id", F.lit(None)))))
+    own_and_total = F.array_distinct(F.array("listing_id", F.lit(None)))
+    rows = rows.withColumn("listing", F.explode(own_and_total))
     named = (total.alias(name) for total, name in zip(sums, WEEKLY_SUMS))
     return _sightings(rows, ["week_start", "lga_code", "listing"], *named)
 
@@ -194,7 +195,8 @@ def _price_pairs(readings: DataFrame) -> DataFrame:
     Pairs in which no two prices ever seen would make a jump are left out: they raise no alert and
     cannot have one to withdraw.
     """
-    reading, real_price = F.struct(*deciding_columns(["price"])), F.expr("if(price > 0, price, null)")
+    reading = F.struct(*deciding_columns(["price"]))
+    real_price = F.when(F.col("price") > 0, F.col("price"))
     before, now = F.col("step") == 1, F.col("step") == 0
 
     def lowest(role: Column) -> Column:

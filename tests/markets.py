@@ -171,7 +171,7 @@ def _earlier_readings(chance: random.Random) -> list[tuple]:
         return None if chance.random() < 0.06 else chance.choice(choices[name])
 
     choices = _CHOICES | {"listing_id": range(60), "host_id": [9, 10], "price": [50, 90, 400, -5]}
-    choices |= {"listing_neighbourhood": [*_PLACES, *["Alder", None] * 6], "availability_30": [0, 9]}
+    choices |= {"listing_neighbourhood": _PLACES + ["Alder", None] * 6, "availability_30": [0, 9]}
     months = [*(label(month) for month in range(30) if month != 8), "13_2020"]
     names = schemas.EARLIER_READINGS.names[:-1]
     return [(*map(value, names), chance.choice(months)) for _ in range(1500)]

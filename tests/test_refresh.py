@@ -146,10 +146,10 @@ def test_the_command_line_builds_and_then_answers_sql(spark, landing, warehouse,
     write_folder(Path(landing.folder), {"data/03_2021.csv": listing_file([reading("1", None)])})
     counts = """SELECT (SELECT count(file_path) FROM raw_listing) AS delivered,
                        (SELECT count(*) FROM staging.staging_listing) AS staged,
-                       (SELECT count(*) FROM quarantine WHERE source_name = 'listing') AS kept_out"""
+                       (SELECT count(*) FROM quarantine WHERE source_name = 'listing') AS unsound"""
     main(["sql", warehouse.root, counts, "--output", f"{answer}-2"])
-    delivered, staged, kept_out = spark.read.parquet(f"{answer}-2").first()
-    assert delivered == staged + kept_out and kept_out > 0
+    delivered, staged, unsound = spark.read.parquet(f"{answer}-2").first()
+    assert delivered == staged + unsound and unsound > 0
 
 
 def test_jobs_read_a_landing_folder_as_they_read_its_archive(spark, landing, awkward_market):
