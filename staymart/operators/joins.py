@@ -50,7 +50,13 @@ def attach_salted(
 
     `per_key` is stored first. If it turns out small, `rows` are not shuffled at all.
     """
-    per_key = materialise(per_key)
+    return attach_stored(rows, materialise(per_key), keys, size)
+
+
+def attach_stored(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size: str
+) -> DataFrame:
+    """`attach_salted` for a `per_key` that is already stored."""
     hot = per_key.where(is_hot(size))
     if hot.first() is None:
         return attach(rows, per_key, keys)

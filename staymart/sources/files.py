@@ -1,6 +1,7 @@
 """The few file-system calls that DataFrames do not offer, on Spark's own Hadoop client."""
 
 from collections.abc import Iterator
+from copy import copy
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -27,7 +28,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(self._hadoop_path(path))
         self._text = self._path.toString()
@@ -36,7 +37,11 @@ class Location:
         return self._text
 
     def __truediv__(self, child: str) -> "Location":
-        return Location(self.spark, f"{self}/{child}")
+        # A copy shares the file system, whose lookup takes a dozen calls into the JVM.
+        below = copy(self)
+        below._path = self._hadoop_path(f"{self}/{child}")
+        below._text = below._path.toString()
+        return below
 
     def uri(self) -> str:
         """The percent-encoded form in which Spark reports `_metadata.file_path`."""

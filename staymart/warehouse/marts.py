@@ -24,8 +24,8 @@ from staymart.functions.measures import (
     is_inactive,
 )
 from staymart.functions.ratios import WIDE_INTEGER, percent_text, percentage, rounded_ratio
-from staymart.operators.joins import attach, attach_salted, is_hot
-from staymart.sources.scratch import held
+from staymart.operators.joins import attach, attach_stored, is_hot, stack
+from staymart.sources.scratch import materialise
 from staymart.warehouse import star
 from staymart.warehouse.summary import summarise
 
@@ -69,31 +69,27 @@ HOSTS = ["total_distinct_hosts", "total_superhost_count"]
 CHANGES = ["percentage_change_active", "percentage_change_inactive"]
 
 
-def weighted_listings(listings: DataFrame, hosting: DataFrame, links: DataFrame) -> DataFrame:
-    """Each reading with its `weight` in the star join and the badges its host ever showed.
-
-    `price` and `rating` are null unless the listing is active. A reading without a host joins to no
-    host row, and one without a listing id joins to nothing at all, which leaves a blank row.
-    """
-    hosts = hosting.groupBy("host_id").agg(
-        F.count("*").alias("host_rows"), F.count_if(has_badge()).alias("badge_rows")
+def _key_counts(hosts: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of `hosts`, which have `host_rows`, and below them listings with `fact_rows`."""
+    # Most listings have one fact row and need no entry, unless they are hot enough to be salted.
+    unusual = (
+        links.groupBy("listing_id")
+        .agg(F.count("*").alias("fact_rows"), F.sum("readings").alias("readings"))
+        .where((F.col("fact_rows") > 1) | is_hot("readings"))
     )
-    return _weighted(listings, hosts, links)
+    return stack([hosts, unusual])
 
 
-def _weighted(listings: DataFrame, hosts: DataFrame, links: DataFrame) -> DataFrame:
+def _weighted(listings: DataFrame, key_counts: DataFrame) -> DataFrame:
     has_id, has_host = F.col("listing_id").isNotNull(), F.col("host_id").isNotNull()
     values = {name: F.col(name) for name in ("host_id", *NEIGHBOURHOOD.entity, *PROPERTY.keys)}
     values["price"] = if_active(F.col("price"))
     values["rating"] = if_active(F.col("review_scores_rating"))
-    # Most listings have one fact row and need no entry, unless they are hot enough to be salted.
-    unusual = (
-        links.groupBy("listing_id")
-        .agg(F.count("*").alias("fact_rows"), F.sum("readings").alias("readings"))
-        .where((F.col("fact_rows") > 1) | is_hot("readings"))
-    )
-    rows = attach_salted(listings, unusual, ["listing_id"], "readings")
-    rows = attach_salted(rows, hosts, ["host_id"], "host_rows")
+    stored = materialise(key_counts)
+    unusual = stored.select("listing_id", "fact_rows", "readings").where(F.col("fact_rows") > 0)
+    hosts = stored.select("host_id", "host_rows", "badge_rows").where(F.col("host_rows") > 0)
+    rows = attach_stored(listings, unusual, ["listing_id"], "readings")
+    rows = attach_stored(rows, hosts, ["host_id"], "host_rows")
     fact_rows = F.coalesce("fact_rows", F.lit(1)).cast(WIDE_INTEGER)
     return rows.select(
         *(F.when(has_id, value).alias(name) for name, value in values.items()),
@@ -103,18 +99,30 @@ def _weighted(listings: DataFrame, hosts: DataFrame, links: DataFrame) -> DataFr
     )
 
 
-def weigh_readings(readings: DataFrame, codes: DataFrame) -> DataFrame:
-    """`weighted_listings` straight from readings, without a stored star schema.
+def weighted_listings(listings: DataFrame, hosting: DataFrame, links: DataFrame) -> DataFrame:
+    """Each reading with its `weight` in the star join and the badges its host ever showed.
 
-    One scan counts the readings per listing, host and place, and both weights come from that.
+    `price` and `rating` are null unless the listing is active. A reading without a host joins to no
+    host row, and one without a listing id joins to nothing at all, which leaves a blank row.
     """
-    counts = readings.groupBy("listing_id", "host_id", "listing_neighbourhood").agg(
+    hosts = hosting.groupBy("host_id").agg(
         F.count("*").alias("host_rows"), F.count_if(has_badge()).alias("badge_rows")
     )
-    with held(counts):
-        sums = (F.sum(name).alias(name) for name in ("host_rows", "badge_rows"))
-        links = star.listing_links(counts, codes, F.sum("host_rows"))
-        return _weighted(star.dim_listing(readings), counts.groupBy("host_id").agg(*sums), links)
+    return _weighted(listings, _key_counts(hosts, links))
+
+
+def count_keys(readings: DataFrame, codes: DataFrame) -> DataFrame:
+    """The counts behind both weights, from one scan and one shared pre-aggregate."""
+    badge, count = has_badge().alias("badge"), F.col("count")
+    counts = readings.groupBy("listing_id", "host_id", "listing_neighbourhood", badge).count()
+    badged = F.sum(count * F.col("badge").cast("int")).alias("badge_rows")
+    hosts = counts.groupBy("host_id").agg(F.sum(count).alias("host_rows"), badged)
+    return _key_counts(hosts, star.listing_links(counts, codes, F.sum(count)))
+
+
+def weigh_readings(readings: DataFrame, codes: DataFrame) -> DataFrame:
+    """`weighted_listings` straight from readings, without a stored star schema."""
+    return _weighted(star.dim_listing(readings), count_keys(readings, codes))
 
 
 def star_statistics(weighted: DataFrame, grain: Grain) -> DataFrame:

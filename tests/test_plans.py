@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from staymart.analytics.jobs import top_hosts
 from staymart.registry import all_jobs
+from staymart.sources.market import Market
+from staymart.warehouse.marts import count_keys
 from tests.compare import UNSCALABLE, physical_plan
 
 MARKET = {"listing_neighbourhood", "month_year"}
@@ -63,6 +65,9 @@ def test_nothing_is_broadcast_without_a_size_check(spark, tiny_market, checked_p
 @pytest.mark.parametrize("job", ["dm_listing_neighbourhood", "dm_property_type"])
 def test_final_marts_scan_the_snapshots_three_times(verbose, tiny_market, checked_plans, job):
     all_jobs()[job](verbose, tiny_market)
-    *weights, final = checked_plans
-    assert all("InMemoryTableScan" in plan for plan in weights)
-    assert final.count("listing_snapshots.parquet") == 2
+    _, mart = checked_plans
+    market = Market(verbose, tiny_market)
+    counts = count_keys(market.snapshots, market.codes)
+    counts.collect()
+    weights = physical_plan(counts).split("== Initial Plan ==")[0]
+    assert (weights + mart).count("listing_snapshots.parquet") == 3
