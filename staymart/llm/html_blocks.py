@@ -48,7 +48,7 @@ _FURNITURE_WORDS = _names(
 # Classes that start with these describe a state or a topic, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = _names("category has is no tag with without")
 _ARTICLE_NAME = re.compile(
-    r"(?:article|blog|entry|main|post|story)[-_]*(?:body|content|text)|article|main|story"
+    r"(?:article|blog|entry|main|post|story)[-_]*(?:body|content|text)|article|main|post|story"
 )
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -60,15 +60,16 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Element:
     """An element and what it inherits.
 
-    `article` is the outermost element around it that says it is the main text. `is_furniture` rests
-    on tags and roles. `suspect` is the innermost form or element named like furniture, which may
-    yet turn out to wrap the whole page.
+    `article` is the outermost article element around it, or else the outermost that says it is the
+    main text. `is_furniture` rests on tags and roles. `suspect` is the innermost form or element
+    named like furniture, which may yet turn out to wrap the `main` element or the whole page.
     """
 
     tag: str
     parent: "Element | None" = None
     article: "Element | None" = None
     suspect: "Element | None" = None
+    main: "Element | None" = None
     is_furniture: bool = False
     is_hidden: bool = False
     is_link: bool = False
@@ -94,7 +95,7 @@ def _is_named_furniture(names: list[str], in_article: bool) -> bool:
 
 def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
     role, in_article = attributes.get("role", "").lower(), parent.article is not None
-    element = Element(tag, parent, parent.article, parent.suspect)
+    element = Element(tag, parent, parent.article, parent.suspect, parent.main)
     element.is_link = parent.is_link or (tag == "a" and "href" in attributes)
     element.is_hidden = parent.is_hidden or tag in _UNSEEN
     element.is_furniture = (
@@ -117,7 +118,9 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         is_article |= any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names)
     if is_suspect:
         element.suspect = element
-    if is_article and not in_article:
+    if tag == "main":
+        element.main = element
+    if is_article and (not in_article or tag == "article" != parent.article.tag):
         element.article = element
     return element
 

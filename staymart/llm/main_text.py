@@ -80,8 +80,8 @@ def _wrappers(blocks: list[Block]) -> set[Element | None]:
         element, wrapper = block.element, None
         if element.tag == "h1" and weights[element.suspect] > half:
             wrapper = element.suspect
-        elif element.article and element.article.tag == "main":
-            wrapper = element.article.suspect
+        elif element.main:
+            wrapper = element.main.suspect
         while wrapper not in wrappers:
             wrappers.add(wrapper)
             wrapper = wrapper.parent.suspect
@@ -138,6 +138,19 @@ def _second_pass(blocks: list[Block], labels: list[Label], in_article: bool) ->
             yield block
 
 
+def _marked_article(blocks: list[Block]) -> list[Block]:
+    """The blocks in article elements, or else those with any mark of being the main text.
+
+    A teaser may be marked too, so the marks must cover the title or a fair part of the text.
+    """
+    marked = [block for block in blocks if block.element.article]
+    for chosen in ([block for block in marked if block.element.article.tag == "article"], marked):
+        has_title = any(block.element.tag == "h1" for block in chosen)
+        if has_title or 4 * sum(map(_weight, chosen)) > sum(map(_weight, blocks)):
+            return chosen
+    return []
+
+
 def _title_above(first: Block, blocks: list[Block]) -> list[Block]:
     """The last main heading before a marked article, if that does not open with a heading."""
     earlier = takewhile(lambda block: block is not first, blocks)
@@ -148,21 +161,15 @@ def _title_above(first: Block, blocks: list[Block]) -> list[Block]:
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page's article in page order, one to a line."""
     blocks = _candidates(page_blocks(html))
-    marked = [block for block in blocks if block.element.article]
-    # A teaser may be marked as an article too, so the marks must cover a fair part of the text.
-    in_article = bool(marked) and (
-        any(block.element.tag == "h1" for block in marked)
-        or 4 * sum(map(_weight, marked)) >= sum(map(_weight, blocks))
-    )
     kept, parts = [], [blocks]
-    if in_article:
+    if marked := _marked_article(blocks):
         kept = _title_above(marked[0], blocks)
         parts = [list(part) for _, part in groupby(marked, lambda block: block.element.article)]
     for part in parts:
         labels = [rules.label(block) for block in part]
         if Label.GOOD not in labels:
             labels = [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
-        kept += _second_pass(part, labels, in_article)
+        kept += _second_pass(part, labels, in_article=bool(marked))
     return "\n".join(block.text for block in kept)
 
 

@@ -31,6 +31,8 @@ LAYOUTS = {
     "tables": f"<table><tr><td>Menu{LINKS}<td>{BODY}<tr><td>{LINKS}<td>Imprint</table>",
     "wrapped in a form": f"<form>{LINKS}<div>{BODY}</div><div class=footer>{OTHER}</div></form>",
     "title above the marks": LINKS + BODY.replace("</h1>", "</h1><div class=post-body>"),
+    "unmarked comments": f"<main><p>Sale<article>{BODY}</article><div><p>{OTHER}</div></main>",
+    "marked teaser": f"<div>{BODY}</div>{LINKS}<article><p>Read this next</article>",
     "misleading wrapper": f"<div class=content-sidebar-wrap><main>{BODY}</main>{LINKS}</div>",
 }
 
