@@ -37,10 +37,9 @@ def neighbours(value: str, at: Fraction, over: WindowSpec | None = None) -> tupl
     They are aggregates, or window functions if `over` is given. Positions are compared after
     scaling by the denominator, so that weights beyond 2**53 stay exact.
     """
-    position = at.numerator * (F.col("weight_total") - 1)
-    through = F.col("weight_through")
-    lower = F.min(F.when(through * at.denominator > position, F.col(value)))
-    upper = F.min(F.when((through - 1) * at.denominator >= position, F.col(value)))
+    lead = F.col("weight_through") * at.denominator - F.col("weight_total") * at.numerator
+    lower = F.min(F.when(lead > -at.numerator, F.col(value)))
+    upper = F.min(F.when(lead >= at.denominator - at.numerator, F.col(value)))
     return (lower.over(over), upper.over(over)) if over else (lower, upper)
 
 

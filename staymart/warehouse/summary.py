@@ -8,14 +8,20 @@ from pyspark.sql import functions as F
 from staymart.operators.quantiles import MEDIAN, cumulate, quantile
 
 
-def weight_if_present(value: str) -> Column:
-    """The row's weight, or null if it has no `value`."""
-    return F.when(F.col(value).isNotNull(), F.col("weight"))
+def _mean_terms(value: str) -> tuple[Column, Column]:
+    """What a row adds to the two sums of a weighted mean; nulls if it has no `value`.
+
+    Doubles add whole numbers exactly up to 2**53, and to about 15 digits beyond. That is enough
+    for a mean, and much cheaper than 38-digit decimals. Only a median needs exact weights.
+    """
+    weight = F.expr(f"if({value} IS NULL, NULL, double(weight))")
+    return F.col(value) * weight, weight
 
 
 def weighted_mean(value: str) -> Column:
-    """The mean of `value` over rows repeated by weight: exact sums and one division."""
-    return F.sum(F.col(value) * F.col("weight")).cast("double") / F.sum(weight_if_present(value))
+    """The mean of `value` over rows repeated by weight."""
+    amount, weight = _mean_terms(value)
+    return F.sum(amount) / F.sum(weight)
 
 
 def summarise(rows: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame:
@@ -28,11 +34,8 @@ def summarise(rows: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame
     the costly input is computed once, each row enters one aggregation twice, once in each role. The
     host cells then fold into the histogram's row for the null price.
     """
-    sums |= {
-        "weight": F.col("weight"),
-        "rating_sum": F.col("rating") * F.col("weight"),
-        "rating_weight": weight_if_present("rating"),
-    }
+    rating_sum, rating_weight = _mean_terms("rating")
+    sums |= {"weight": F.col("weight"), "rating_sum": rating_sum, "rating_weight": rating_weight}
     by_host = F.col("by_host")
     by_price = ~by_host
     host, price = F.when(by_host, F.col("host_id")), F.when(by_price, F.col("price"))
@@ -60,7 +63,7 @@ def summarise(rows: DataFrame, keys: Sequence[str], **sums: Column) -> DataFrame
             F.max("price").alias("max_price"),
             weighted_mean("price").alias("avg_price"),
             quantile("price", MEDIAN).alias("median_price"),
-            (F.sum("rating_sum").cast("double") / F.sum("rating_weight")).alias("avg_rating"),
+            (F.sum("rating_sum") / F.sum("rating_weight")).alias("avg_rating"),
             *totals,
         )
     )
