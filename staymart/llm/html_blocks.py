@@ -45,6 +45,8 @@ _FURNITURE_WORDS = _names(
     popup promo recommended related replies reply respond share sharing side sidebar signup social
     sponsor sponsored subscribe tags toolbar topbar widget"""
 )
+# Within a line only these count: a "comment" there is usually highlighted code.
+_INSERT_WORDS = _names("ad ads adsbygoogle advert advertisement adverts share sharing sponsored")
 # Classes that start with these describe a state or a topic, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = _names("category has is no tag with without")
 _ARTICLE_NAME = re.compile(
@@ -63,6 +65,7 @@ class Element:
     `article` is the outermost article element around it, or else the outermost that says it is the
     main text. `is_furniture` rests on tags and roles. `suspect` is the innermost form or element
     named like furniture, which may yet turn out to wrap the `main` element or the whole page.
+    `is_insert` marks furniture within a line of text, such as an advert in a `span`.
     """
 
     tag: str
@@ -72,6 +75,7 @@ class Element:
     main: "Element | None" = None
     is_furniture: bool = False
     is_hidden: bool = False
+    is_insert: bool = False
     is_link: bool = False
 
 
@@ -84,13 +88,10 @@ class Block:
     element: Element
 
 
-def _is_named_furniture(names: list[str], in_article: bool) -> bool:
-    for name in names:
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if words and words[0] not in _QUALIFIERS:
-            if not _FURNITURE_WORDS.isdisjoint(words) or ("header" in words and not in_article):
-                return True
-    return False
+def _name_words(names: list[str]) -> set[str]:
+    """The words with which classes, ids or custom tags say what an element is."""
+    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    return {word for words in split if words and words[0] not in _QUALIFIERS for word in words}
 
 
 def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
@@ -104,7 +105,9 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         or role in _FURNITURE_ROLES
         or (tag == "header" and not in_article)
     )
-    is_suspect, is_article = tag == "form", tag in ("article", "main") or role == "main"
+    is_insert = "-" in tag and not _FURNITURE_WORDS.isdisjoint(_name_words([tag]))
+    is_suspect = is_insert or tag == "form"
+    is_article = tag in ("article", "main") or role == "main"
     if attributes and tag != "body":
         element.is_hidden |= (
             "hidden" in attributes
@@ -114,8 +117,11 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         # The id of a heading is usually made from its words.
         keys = ("class",) if re.fullmatch("h[1-6]", tag) else ("class", "id", "itemprop")
         names = " ".join(attributes.get(key, "") for key in keys).split()
-        is_suspect |= _is_named_furniture(names, in_article)
+        words = _name_words(names)
+        is_suspect |= bool(words & _FURNITURE_WORDS) or ("header" in words and not in_article)
+        is_insert |= bool(words & _INSERT_WORDS)
         is_article |= any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names)
+    element.is_insert = tag not in _BLOCKS and (is_insert or parent.is_insert)
     if is_suspect:
         element.suspect = element
     if tag == "main":
@@ -157,6 +163,9 @@ class _BlockParser(HTMLParser):
                 self._holders.append(self._element)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "p":
+            # Even without its start tag, browsers end a paragraph here.
+            self.end_block()
         while self._open[tag]:
             closed = self._element
             if closed is self._holders[-1]:
@@ -168,7 +177,7 @@ class _BlockParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._element.is_hidden:
+        if not (self._element.is_hidden or self._element.is_insert):
             self._pieces.append(data)
             self._after_break &= data.isspace()
             if self._element.is_link:

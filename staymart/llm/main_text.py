@@ -27,6 +27,7 @@ _AFTERWORD = re.compile(
     r"|leave a (?:comment|reply)|related (?:articles|posts|stories))(?: \(\d+\))?:?"
 )
 _NOTICE = re.compile(r"(?i)©|all rights reserved|\buses? cookies\b|\bour newsletter\b")
+_ADVERT_LABEL = re.compile("(?i)advertisement|sponsored(?: content)?|anzeige|publicité|publicidad")
 
 
 class Label(Enum):
@@ -70,15 +71,23 @@ def _weight(block: Block) -> float:
     return len(block.text) * (1 - block.link_density)
 
 
-def _wrappers(blocks: list[Block]) -> set[Element | None]:
-    """Suspect elements that wrap the page: around `main`, or the title and most of the text."""
-    weights, wrappers = Counter(), {None}
+def _wrappers(blocks: list[Block], rules: BlockRules) -> set[Element | None]:
+    """Suspect elements that wrap the page: around `main`, or the title and most of the text.
+
+    An `h2` can be the title only if nothing outside the suspects could be the article.
+    """
+    weights, wrappers, titles = Counter(), {None}, {"h1", "h2"}
     for block in blocks:
-        weights[block.element.suspect] += _weight(block)
+        element, weight = block.element, _weight(block)
+        weights[element.suspect] += weight
+        is_rival = not element.suspect and (element.article or weight >= rules.short_length)
+        if is_rival or element.tag == "h1":
+            titles.discard("h2")
     half = weights.total() / 2
     for block in blocks:
         element, wrapper = block.element, None
-        if element.tag == "h1" and weights[element.suspect] > half:
+        is_title = element.tag in titles and not _AFTERWORD.fullmatch(block.text)
+        if is_title and weights[element.suspect] > half:
             wrapper = element.suspect
         elif element.main:
             wrapper = element.main.suspect
@@ -88,13 +97,13 @@ def _wrappers(blocks: list[Block]) -> set[Element | None]:
     return wrappers
 
 
-def _candidates(blocks: list[Block]) -> list[Block]:
+def _candidates(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks that neither their markup nor a heading such as "Comments" rules out."""
     blocks = [block for block in blocks if not block.element.is_furniture]
-    wrappers, kept, closing_tag = _wrappers(blocks), [], None
+    wrappers, kept, closing_tag = _wrappers(blocks, rules), [], None
     for block in blocks:
         tag = block.element.tag
-        if block.element.suspect not in wrappers:
+        if block.element.suspect not in wrappers or _ADVERT_LABEL.fullmatch(block.text):
             continue
         if tag in _HEADINGS and tag <= (closing_tag or tag):
             closing_tag = tag if kept and _AFTERWORD.fullmatch(block.text) else None
@@ -138,13 +147,26 @@ def _second_pass(blocks: list[Block], labels: list[Label], in_article: bool) ->
             yield block
 
 
+def _is_title(block: Block) -> bool:
+    """A main heading that does not lead elsewhere, as that of a teaser or a site does."""
+    return block.element.tag == "h1" and not block.link_density
+
+
+def _titled(blocks: list[Block]) -> list[Block]:
+    """The articles with a title and a body, or all if none has. Others are teasers or comments."""
+    titled = {block.element.article for block in filter(_is_title, blocks)}
+    chosen = [block for block in blocks if block.element.article in titled]
+    return chosen if any(block.element.tag not in _HEADINGS for block in chosen) else blocks
+
+
 def _marked_article(blocks: list[Block]) -> list[Block]:
     """The blocks in article elements, or else those with any mark of being the main text.
 
     A teaser may be marked too, so the marks must cover the title or a fair part of the text.
     """
     marked = [block for block in blocks if block.element.article]
-    for chosen in ([block for block in marked if block.element.article.tag == "article"], marked):
+    articles = [block for block in marked if block.element.article.tag == "article"]
+    for chosen in (_titled(articles), marked):
         has_title = any(block.element.tag == "h1" for block in chosen)
         if has_title or 4 * sum(map(_weight, chosen)) > sum(map(_weight, blocks)):
             return chosen
@@ -154,13 +176,12 @@ def _marked_article(blocks: list[Block]) -> list[Block]:
 def _title_above(first: Block, blocks: list[Block]) -> list[Block]:
     """The last main heading before a marked article, if that does not open with a heading."""
     earlier = takewhile(lambda block: block is not first, blocks)
-    titles = [block for block in earlier if block.element.tag == "h1" and not block.link_density]
-    return [] if first.element.tag in _HEADINGS else titles[-1:]
+    return [] if first.element.tag in _HEADINGS else list(filter(_is_title, earlier))[-1:]
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page's article in page order, one to a line."""
-    blocks = _candidates(page_blocks(html))
+    blocks = _candidates(page_blocks(html), rules)
     kept, parts = [], [blocks]
     if marked := _marked_article(blocks):
         kept = _title_above(marked[0], blocks)

@@ -34,6 +34,11 @@ LAYOUTS = {
     "unmarked comments": f"<main><p>Sale<article>{BODY}</article><div><p>{OTHER}</div></main>",
     "marked teaser": f"<div>{BODY}</div>{LINKS}<article><p>Read this next</article>",
     "misleading wrapper": f"<div class=content-sidebar-wrap><main>{BODY}</main>{LINKS}</div>",
+    "comments as articles": f"<article>{BODY}</article><div><article><p>{OTHER}</article></div>",
+    "teasers as articles": f"<article><h2>Next</h2><p>{OTHER}</article><article>{BODY}</article>",
+    "inline adverts": f"""<article>{BODY} <span class=ad><b>Buy</b> now</span></p>
+        <ins class=adsbygoogle>Sale</ins><div>Advertisement</div><a class=share>Share</a>""",
+    "custom elements": f"""<article>{BODY}</p><cookie-banner>Accept<p>{OTHER}</cookie-banner>""",
 }
 
 
@@ -42,6 +47,25 @@ def test_only_the_article_remains(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "opening", ["<form>", "<div class=content-sidebar-wrap>", "<article class='x comments-open'>"]
+)
+def test_a_wrapper_is_recognised_by_a_lesser_title(opening):
+    assert main_text(LINKS + opening + BODY.replace("h1>", "h2>")) == ARTICLE
+
+
+def test_long_furniture_with_a_heading_is_no_wrapper():
+    sidebar = f"<div class=sidebar><h2>About us</h2><p>{OTHER}<p>{OTHER}</div>"
+    assert main_text(f"<article>Brief.</article>{sidebar}") == "Brief."
+    assert main_text(f"<div>{FIRST}</div>{sidebar}") == FIRST
+    assert main_text(f"<div id=comments><h2>Comments</h2><p>{OTHER}</div>") == ""
+
+
+def test_a_teaser_with_a_main_heading_does_not_displace_the_article():
+    teaser = "<article><h1><a href=/next>Next</a></h1><p>Read on</article>"
+    assert FIRST in main_text(f"<article><p>{FIRST}</article>{teaser}")
+
+
 def test_short_blocks_follow_their_neighbours():
     page = f"{LINKS}<div>one</div>{LINKS}<div>{FIRST}</div><div>two</div><div>{SECOND}</div>"
     assert main_text(f"{page}<div>three</div>{LINKS}") == f"{FIRST}\ntwo\n{SECOND}"
@@ -58,8 +82,10 @@ def test_short_blocks_follow_their_neighbours():
         ("a<![oops]>b<p class='cut", "ab"),
         (f"a&#{'9' * 5000};&#{'0' * 5000}65;", "a\ufffdA"),
         ("<div><b>" * 20_000 + "deep", "deep"),
+        ("a</p>b", "a\nb"),
+        ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_markup(markup, text):
     assert main_text(f"<title>no</title><article>{markup}") == text
