@@ -11,6 +11,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymart.llm.tasks import as_lists, group_bounds, map_chunks, whole_text
-from staymart.llm.templates import Templates
+from staymart.llm.templates import readings
 from staymart.llm.words import Words
 from staymart.operators.joins import attach
 from staymart.sources.scratch import materialise
@@ -57,21 +58,21 @@ def _windows(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            templates = Templates(batch["text"])
-            words = templates.words
-            for width, allowed in choose(words).items():
-                fitting = np.flatnonzero(allowed & (words.remaining >= width))
-                for verbatim, starts, keys in templates.windows(fitting, width):
+            written, template = readings(batch["text"])
+            for reading in (written, template):
+                words = reading.words
+                for width, allowed in choose(words).items():
+                    starts, keys = reading.windows(width, allowed)
                     owners = words.owners[starts]
                     yield pa.record_batch(
                         {
                             id_column: batch[id_column].take(owners),
-                            "shape": templates.shapes[owners],
+                            "shape": template.shapes[owners],
                             "n_words": words.counts[owners],
                             "position": words.positions[starts],
                             "key": keys.view(np.int64),
-                            "verbatim": np.full(len(starts), verbatim),
-                            "slots": as_lists(templates.slots[starts[:, None] + np.arange(width)]),
+                            "verbatim": np.full(len(starts), reading.verbatim),
+                            "slots": as_lists(reading.slots[starts[:, None] + np.arange(width)]),
                         }
                     )
 
@@ -120,13 +121,14 @@ class _Screen:
     longest_item: int
 
     def passages(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        templates = Templates(batch["text"])
-        words = templates.words
+        written, template = readings(batch["text"])
+        words = written.words
         is_covered = np.zeros(len(words), bool)
-        for width in self.widths:
-            fitting = np.flatnonzero(words.remaining >= width)
-            for _, starts, keys in templates.windows(fitting, width):
-                is_covered[starts[_passing(self.bloom, keys), None] + np.arange(width)] = True
+        for reading, width in product((written, template), self.widths):
+            starts, keys = reading.windows(width)
+            passed = starts[_passing(self.bloom, keys), None] + np.arange(width)
+            is_covered[np.searchsorted(words.starts, reading.words.starts[passed])] = True
+            is_covered[np.searchsorted(words.ends, reading.words.ends[passed])] = True
 
         # Words further apart than any item is long cannot belong to one alignment.
         covered = np.flatnonzero(is_covered)
@@ -155,25 +157,33 @@ def _accepted_alignments(joined: DataFrame, rule: MatchRule) -> DataFrame:
     pairings = F.filter(both, lambda pair: F.least(pair["asked"], pair["given"]) >= 0)
     offset = F.col("found.position") - F.col("item.position")
     # A window that several items share names the first, so the greatest id is the most specific.
-    alignments = joined.groupBy("passage", "item.shape", offset).agg(
-        F.max("item_id").alias("item_id"),
-        F.max("item.n_words").alias("item_words"),
+    named = F.max("item_id").alias("item_id")
+    item_words, matched = F.col("item.n_words").alias("item_words"), F.col("matched_words")
+    alignments = joined.groupBy("passage", "item.shape", "verbatim", item_words, offset).agg(
+        named,
         F.size(_distinct(covered)).alias("matched_words"),
-        F.size(_distinct(F.when(F.col("item.verbatim"), covered))).alias("verbatim_words"),
         _distinct(pairings).alias("pairings"),
     )
     values = (F.size(F.array_distinct(f"pairings.{side}")) for side in ("asked", "given"))
     consistency = F.coalesce(F.try_divide(F.least(*values), F.size("pairings")), F.lit(1.0))
-    needed = F.least("item_words", F.lit(rule.min_words))
-    as_template = (F.col("matched_words") >= needed) & (consistency >= rule.min_consistency)
     evidence = F.struct(
-        "matched_words", "verbatim_words", "item_words", consistency.alias("slot_consistency")
+        matched,
+        F.when(F.col("verbatim"), matched).otherwise(0).alias("verbatim_words"),
+        "item_words",
+        consistency.alias("slot_consistency"),
     )
     return (
-        alignments.where((F.col("verbatim_words") >= needed) | as_template)
-        .groupBy("passage", "item_id")
-        .agg(F.max(evidence).alias("evidence"))
-        .select("passage", "item_id", "evidence.*")
+        alignments.where(matched >= F.least("item_words", F.lit(rule.min_words)))
+        .where(F.col("verbatim") | (consistency >= rule.min_consistency))
+        .withColumn("evidence", evidence)
+        .groupBy("passage", "shape")
+        .agg(
+            named,
+            F.max("evidence")
+            .withField("verbatim_words", F.max("evidence.verbatim_words"))
+            .alias("best"),
+        )
+        .select("passage", "item_id", "best.*")
     )
 
 
@@ -183,9 +193,10 @@ def find_overlaps(
     """The passages of documents that copy an item of `benchmark` (`item_id`, `text`).
 
     Returns `doc_id`, the `start` and `end` in code points of a stretch that holds the copy,
-    `item_id`, `matched_words`, `verbatim_words`, `item_words` and `slot_consistency`. Of items that
-    are renamings of each other, one is named. Null and empty texts match nothing on either side,
-    null ids are reported as they are, and repeated documents are each reported.
+    `item_id`, `matched_words`, `verbatim_words` (0 if only the template matches), `item_words` and
+    `slot_consistency`. In a template, a value of several words counts as one. Of items that are
+    renamings of each other, one is named. Null and empty texts match nothing on either side, null
+    ids are reported as they are, and repeated documents are each reported.
     """
     items = _item_windows(benchmark, rule)
     count, widths, shortest, longest = items.agg(
@@ -205,8 +216,8 @@ def find_overlaps(
     found = _windows(passages, "passage", lambda _: dict.fromkeys(widths, True))
     if count <= _BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    accepted = _accepted_alignments(found.alias("found").join(items.alias("item"), "key"), rule)
-    return suspects.drop("text").join(accepted, "passage").drop("passage")
+    joined = found.alias("found").join(items.alias("item"), ["key", "verbatim"])
+    return suspects.drop("text").join(_accepted_alignments(joined, rule), "passage").drop("passage")
 
 
 def flag_contaminated(

@@ -1,10 +1,10 @@
 """Texts as templates: numbers, names and units become typed placeholders.
 
-"Mia walks 3 km before she rests" and "Omar walks 12 miles before he rests" share the template
-"NAME walks NUMBER UNIT before PRONOUN rests". Case and punctuation are ignored.
+"Mia walks 3 km before she rests" and "Omar Haddad walks twenty-five miles before he rests" share
+the template "NAME walks NUMBER UNIT before PRONOUN rests". Case and punctuation are ignored.
 """
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from enum import IntEnum
 from functools import cache, cached_property
 
@@ -12,7 +12,16 @@ import numpy as np
 import pyarrow as pa
 
 from staymart.llm.stop_words import STOP_WORDS
-from staymart.llm.words import Characters, Kind, lookup, scramble, window_hashes, word_list_hashes
+from staymart.llm.tasks import offsets_of
+from staymart.llm.words import (
+    Characters,
+    Kind,
+    Words,
+    lookup,
+    scramble,
+    window_hashes,
+    word_list_hashes,
+)
 
 
 class Role(IntEnum):
@@ -56,27 +65,23 @@ def _listed_words() -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(list(lists.values())), roles.astype(np.uint8)
 
 
-class Templates:
+@dataclass(frozen=True)
+class Reading:
     """The `words` of a batch of texts, their `roles`, and the `tokens` that stand for them."""
 
-    def __init__(self, texts: pa.Array):
-        characters = Characters(texts)
-        self.words = words = characters.words()
-        hashes, roles = _listed_words()
-        listed = lookup(words.hashes, hashes)
-        first, second = (characters.kinds[at:].take(words.starts) for at in (0, 1))
-        self.roles = roles.take(listed)
-        self.roles[(listed < 0) & (first == Kind.UPPER) & (second == Kind.LOWER)] = Role.NAME
-        self.roles[first == Kind.DIGIT] = Role.NUMBER
-        self.tokens = np.where(self.roles == Role.LITERAL, words.hashes, _PLACEHOLDERS[self.roles])
-
-    def windows(self, starts: np.ndarray, width: int) -> Iterator[tuple]:
-        """(verbatim, starts, keys) of all windows as written, then of those with placeholders."""
-        yield True, starts, window_hashes(self.words.hashes, starts, width)
-        running = np.concatenate([[0], np.cumsum(self.roles == Role.LITERAL)])
-        literals = running[width:].take(starts) - running.take(starts)
-        starts = starts.compress((literals >= _MIN_LITERALS) & (literals < width))
-        yield False, starts, window_hashes(self.tokens, starts, width)
+    words: Words
+    roles: np.ndarray
+    tokens: np.ndarray
+    verbatim: bool
+
+    def windows(self, width: int, allowed: np.ndarray | bool = True) -> tuple[np.ndarray, ...]:
+        """The starts and keys of the windows that begin at `allowed` words and tell something."""
+        starts = np.flatnonzero(allowed & (self.words.remaining >= width))
+        if not self.verbatim:
+            running = offsets_of(self.roles == Role.LITERAL)
+            literals = running[width:].take(starts) - running.take(starts)
+            starts = starts.compress(literals >= _MIN_LITERALS)
+        return starts, window_hashes(self.tokens, starts, width)
 
     @cached_property
     def slots(self) -> np.ndarray:
@@ -93,3 +98,32 @@ class Templates:
         """One hash for each text, equal for texts that differ only by a consistent renaming."""
         places = scramble(self.words.positions << 32 | self.slots + 1)
         return self.words.sum_by_text(scramble(self.tokens ^ places)).view(np.int64)
+
+
+def _opens_value(words: Words, roles: np.ndarray, in_digits: np.ndarray) -> np.ndarray:
+    """False for the later words of values such as "Mary Ann", "twenty-five", "2 million", "3/4"."""
+    is_same = (roles[1:] == roles[:-1]) & np.isin(roles[1:], (Role.NAME, Role.NUMBER))
+    later = np.flatnonzero(is_same & (words.starts[1:] == words.ends[:-1] + 1)) + 1
+    marks = words.units[words.starts[later] - 1].view("U1")
+    links = np.where(in_digits[later], np.isin(marks, ("/", ":")), np.isin(marks, (" ", "-")))
+    is_first = np.ones(len(words), bool)
+    is_first[later[links]] = False
+    return is_first
+
+
+def readings(texts: pa.Array) -> tuple[Reading, Reading]:
+    """Texts as written, and as templates, where a value is one word however it is spelt."""
+    characters = Characters(texts)
+    words = characters.words()
+    hashes, listed_roles = _listed_words()
+    listed = lookup(words.hashes, hashes)
+    first, second = (characters.kinds[at:].take(words.starts) for at in (0, 1))
+    roles = listed_roles.take(listed)
+    roles[(listed < 0) & (first == Kind.UPPER) & (second == Kind.LOWER)] = Role.NAME
+    roles[first == Kind.DIGIT] = Role.NUMBER
+    tokens = np.where(roles == Role.LITERAL, words.hashes, _PLACEHOLDERS[roles])
+    kept = _opens_value(words, roles, first == Kind.DIGIT)
+    return (
+        Reading(words, roles, words.hashes, verbatim=True),
+        Reading(words.joined(kept), roles[kept], tokens[kept], verbatim=False),
+    )

@@ -52,25 +52,36 @@ def _terminated(texts: pa.Array) -> pa.Array:
 class Words:
     """The words of a batch of texts, in order, as ranges of `units` (bytes or code points).
 
-    A word is a run of units of one non-zero class. Text `n` has the units from `offsets[n]`, the
-    last of which is an added line feed, and the words from `bounds[n]`.
+    Text `n` has the units from `offsets[n]`, the last of which is an added line feed, and the words
+    from `bounds[n]`.
     """
 
-    def __init__(self, units: np.ndarray, offsets: np.ndarray, classes: np.ndarray):
+    def __init__(
+        self, units: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ):
+        self.units, self.offsets, self.starts, self.ends = units, offsets, starts, ends
+        self.bounds = np.searchsorted(starts, offsets)
+        self.counts = np.diff(self.bounds)
+
+    @classmethod
+    def of_classes(cls, units: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> "Words":
+        """The runs of units of one non-zero class."""
         changes = classes != 0
         changes[1:] = classes[1:] != classes[:-1]
         edges = np.flatnonzero(changes)
         opening = np.flatnonzero(classes.take(edges) != 0)
-        self.units, self.offsets = units, offsets
-        self.starts, self.ends = edges.take(opening), edges[1:].take(opening)
-        self.bounds = np.searchsorted(self.starts, offsets)
-        self.counts = np.diff(self.bounds)
+        return cls(units, offsets, edges.take(opening), edges[1:].take(opening))
 
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> "Words":
         """Whatever stands between ASCII white space, unchanged."""
         data, offsets = as_bytes(_terminated(texts))
-        return cls(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+        return cls.of_classes(data, offsets, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+
+    def joined(self, is_first: np.ndarray) -> "Words":
+        """Longer words, each from one that `is_first` up to the next such."""
+        starts, ends = self.starts.compress(is_first), self.ends.compress(np.roll(is_first, -1))
+        return Words(self.units, self.offsets, starts, ends)
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -165,7 +176,7 @@ class Characters:
         between = np.flatnonzero(is_number[:-2] & is_number[2:]) + 1
         is_number[between[np.isin(self.points[between], (ord("."), ord(",")))]] = True
         classes = (self.kinds <= Kind.UPPER.value).view(np.int8) - is_number.view(np.int8)
-        return Words(_unicode_tables()[1].take(self.points), self.offsets, classes)
+        return Words.of_classes(_unicode_tables()[1].take(self.points), self.offsets, classes)
 
 
 def word_list_hashes(entries: Iterable[str]) -> np.ndarray:

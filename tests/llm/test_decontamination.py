@@ -9,6 +9,7 @@ from tests.llm.rows import ODD_TEXTS, documents, prose, table
 
 # Benchmark questions made up for this test.
 WALK = "{} walks {} {} to meet {} at the old mill. How far does {} walk if {} meets {} halfway?"
+BAKE = "{} buys {} {} of flour and uses {} of it. How much flour has {} left?"
 ITEMS = [
     (1, WALK.format("Mia", 3, "km", "Tom", "Mia", "Tom", "her")),
     (2, prose(77, 40)),
@@ -19,6 +20,7 @@ ITEMS = [
     (7, None),
     (8, ""),
     (2, prose(77, 40)),
+    (9, BAKE.format("Anna Maria Berg", "two hundred", "grams", "3/4", "Anna Maria Berg")),
 ]
 
 COPIES = [
@@ -32,10 +34,14 @@ COPIES = [
     (2, " ".join("changed" if n % 9 == 8 else w for n, w in enumerate(ITEMS[1][1].split()))),
     (3, "Name the largest known moon!"),
     (5, ITEMS[4][1]),
+    (1, WALK.format("Li Na", "twenty-five", "km", "Jean-Luc", "Li Na", "Jean-Luc", "her")),
+    (9, BAKE.format("Piet", 5, "pounds", "half", "Piet")),
+    (9, ITEMS[-1][1].upper()),
 ]
 LOOK_ALIKES = [
     WALK.format("Omar", 9, "miles", "Lena", "Piet", "Ruth", "him"),
     WALK.format("Omar", 9, "miles", "Omar", "Omar", "Omar", "him"),
+    WALK.format("Li Na", 9, "miles", "Li Wei", "Li Jun", "Li Min", "him"),
     " ".join(ITEMS[1][1].split()[9:20]),
     "Why not?",
     " ".join(map(str, range(100, 140))),
