@@ -4,6 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymart.llm.tasks import whole_text
+from staymart.sources.scratch import materialise
+
+
+def contenders(labels: DataFrame, bound: int) -> DataFrame:
+    """The rows that can be among the `bound` whose ids hash lowest: about a tenth more than that.
+
+    Sorting with a limit gathers `bound` rows from every partition in one place. Hashes are uniform,
+    so a threshold rules out the others where they lie.
+    """
+    share = (1.1 * bound + 100) / max(labels.count(), 1)
+    return labels.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, name: str, bound: int) -> DataFrame:
@@ -13,12 +24,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, name: str, bound: i
     partitioning. Null labels are skipped and repeated ones count once. Only the sample is
     broadcast, and no text is shuffled.
     """
-    chosen = (
+    usable = materialise(
         labels.select("doc_id", F.col(name).alias("label"))
         .dropna()
         .join(documents.select("doc_id"), "doc_id", "semi")
         .distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(bound)
     )
+    chosen = contenders(usable, bound).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(bound)
     return documents.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
