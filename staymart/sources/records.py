@@ -5,7 +5,8 @@ whether its block begins inside quotes. A line with an odd number of quotes open
 field, so counting these few lines per block settles the question (Ge et al., SIGMOD 2019, the
 two-pass approach). Only the lines of multi-line records are then shuffled.
 
-This relies on quotes only enclosing whole fields. A file that breaks the rule is an error.
+This relies on quotes only enclosing whole fields. A file that breaks the rule is an error, which the
+first or last line of a supposed record shows before the lines between them are gathered.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,6 +41,10 @@ def _unless_stray_quote(is_broken: Column, value: Column) -> Column:
     return F.when(is_broken, F.raise_error(complaint)).otherwise(value)
 
 
+def _breaks_outside_quotes(text: Column) -> Column:
+    return F.regexp_replace(text, QUOTED_FIELD, "").contains("\n")
+
+
 def _lines(spark: SparkSession, folder: str, files: list[str]) -> DataFrame:
     """Every line with a `position` that is unique, and consecutive within its block.
 
@@ -74,19 +79,22 @@ def _blocks(lines: DataFrame) -> DataFrame:
 def _marks(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """The toggling lines and the block starts, each with what follows it.
 
-    `span` numbers a file's multi-line records. `enclosed` lists the positions from this mark to the
-    next if they lie inside quotes.
+    `span` numbers a file's multi-line records. If the lines from this mark to the next lie inside
+    quotes, `enclosed_to` is the position of the last of them.
     """
     starts = blocks.select(*BLOCK, (F.col("first") - 1).alias("position"), F.lit(0).alias("toggle"))
     in_order = Window.partitionBy(*BLOCK).orderBy("position")
     toggles = F.col("before") + F.sum("toggle").over(in_order)
     end = F.coalesce(F.lead("position").over(in_order) - 1, "last")
-    encloses = (toggles % 2 == 1) & (end > F.col("position"))
+    is_open = toggles % 2 == 1
+    # Given the quote that it lacks, a line that opens or closes a field holds that field whole.
+    closed, opened = F.concat("value", F.lit('\n"')), F.concat(F.lit('"\n'), "value")
+    is_stray = _breaks_outside_quotes(F.when(is_open, closed).otherwise(opened))
     marks = stack([lines.where(F.col("toggle") == 1), starts]).join(blocks, BLOCK)
     return marks.withColumns(
         {
-            "span": F.ceil(toggles / 2),
-            "enclosed": F.when(encloses, F.sequence(F.col("position") + 1, end)),
+            "span": _unless_stray_quote(is_stray, F.ceil(toggles / 2)),
+            "enclosed_to": F.when(is_open & (end > F.col("position")), end),
         }
     )
 
@@ -99,12 +107,13 @@ def read_records(spark: SparkSession, folder: str, files: list[str]) -> DataFram
     lines = _lines(spark, folder, files)
     blocks = _blocks(lines)
     marks = materialise(_marks(lines, blocks))
-    enclosed = materialise(marks.select("span", F.explode("enclosed").alias("position")))
+    positions = F.explode(F.sequence(F.col("position") + 1, "enclosed_to"))
+    enclosed = materialise(marks.select("span", positions.alias("position")))
     others = lines.where(F.col("toggle") == 0)
 
     line = F.struct("block", "position", "value")
     text = F.array_join(F.sort_array(F.collect_list(line))["value"], "\n")
-    is_glued = F.regexp_replace(text, QUOTED_FIELD, "").contains("\n")
+    is_glued = _breaks_outside_quotes(text)
     joined = (
         stack([marks.where(F.col("toggle") == 1), others.join(enclosed, "position")])
         .groupBy("file_path", "span")

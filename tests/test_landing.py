@@ -123,6 +123,18 @@ def test_stray_quotes_are_reported_instead_of_gluing_records(spark, tmp_path, la
         Landing(spark, folder).records().collect()
 
 
+@pytest.mark.parametrize(
+    ("first", "last"),
+    [('1,a 40" screen', '3,a 9" shelf'), ('1,a 40" screen', '3,9"'), ('1,"open', '3,"again')],
+)
+def test_distant_stray_quotes_fail_before_any_record_is_gathered(
+    small_blocks, tmp_path, first, last
+):
+    folder = write_folder(tmp_path, {"data/a.csv": ["h", first, *["2,sound"] * 500, last]})
+    with pytest.raises(Exception, match="stray quote .* data/a.csv"):
+        Landing(small_blocks, folder).records()
+
+
 def test_random_fields_survive_a_trip_through_csv(small_blocks, tmp_path):
     chance = random.Random(8)
 
