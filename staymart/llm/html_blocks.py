@@ -16,6 +16,7 @@ _BLOCKS = _names(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
     pre section summary table tbody td tfoot th thead tr ul"""
 )
+_RUNNING_TEXT = _names("blockquote dd dl dt li ol p pre ul")
 _EMPTY = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names(
     """audio button canvas iframe noembed noframes noscript object script select style svg template
@@ -65,7 +66,8 @@ class Element:
     `article` is the outermost article element around it, or else the outermost that says it is the
     main text. `is_furniture` rests on tags and roles. `suspect` is the innermost form or element
     named like furniture, which may yet turn out to wrap the `main` element or the whole page.
-    `is_insert` marks furniture within a line of text, such as an advert in a `span`.
+    `is_insert` marks furniture within a line of text, such as an advert in a `span`. Paragraphs,
+    lists and quotations have a `container`: the nearest element around them that is none of these.
     """
 
     tag: str
@@ -73,6 +75,7 @@ class Element:
     article: "Element | None" = None
     suspect: "Element | None" = None
     main: "Element | None" = None
+    container: "Element | None" = None
     is_furniture: bool = False
     is_hidden: bool = False
     is_insert: bool = False
@@ -126,6 +129,8 @@ def _child(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         element.suspect = element
     if tag == "main":
         element.main = element
+    if tag in _RUNNING_TEXT:
+        element.container = parent.container or parent
     if is_article and (not in_article or tag == "article" != parent.article.tag):
         element.article = element
     return element

@@ -112,6 +112,25 @@ def _candidates(blocks: list[Block], rules: BlockRules) -> list[Block]:
     return kept
 
 
+def _first_pass(blocks: list[Block], rules: BlockRules) -> list[Label]:
+    """The label of each block. If none is good, the best kind of undecided block is.
+
+    Those that nearly passed come first, then long ones, which may be in a language whose stop words
+    are unknown, and last the paragraphs beside a title, which may be a very brief article.
+    """
+    labels = [rules.label(block) for block in blocks]
+    if Label.GOOD in labels:
+        return labels
+    undecided = {index: blocks[index] for index, label in enumerate(labels) if label is Label.OPEN}
+    titled = {block.element.parent for block in filter(_is_title, blocks)}
+    best = (
+        {index for index, label in enumerate(labels) if label is Label.NEAR_GOOD}
+        or {index for index, block in undecided.items() if len(block.text) >= rules.long_length}
+        or {index for index, block in undecided.items() if block.element.container in titled}
+    )
+    return [Label.GOOD if index in best else label for index, label in enumerate(labels)]
+
+
 def _nearest_decided(labels: list[Label], order: range) -> list[int | None]:
     """For each block in `order`, the last decided block so far."""
     decided = (index if labels[index] in (Label.GOOD, Label.BAD) else None for index in order)
@@ -119,7 +138,12 @@ def _nearest_decided(labels: list[Label], order: range) -> list[int | None]:
 
 
 def _are_siblings(one: Element, other: Element) -> bool:
-    """Whether two elements are paragraphs, items or the like of one parent. A `div` is anything."""
+    """Whether two elements are running text of one part of the page, or of one kind and parent.
+
+    The page as a whole is no such part, and a `div` is no kind: both can hold anything.
+    """
+    if one.container and one.container.tag not in ("html", "body"):
+        return one.container is other.container
     return one.parent is other.parent and one.tag == other.tag != "div"
 
 
@@ -187,10 +211,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
         kept = _title_above(marked[0], blocks)
         parts = [list(part) for _, part in groupby(marked, lambda block: block.element.article)]
     for part in parts:
-        labels = [rules.label(block) for block in part]
-        if Label.GOOD not in labels:
-            labels = [Label.GOOD if label is Label.NEAR_GOOD else label for label in labels]
-        kept += _second_pass(part, labels, in_article=bool(marked))
+        kept += _second_pass(part, _first_pass(part, rules), in_article=bool(marked))
     return "\n".join(block.text for block in kept)
 
 

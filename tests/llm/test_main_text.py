@@ -66,6 +66,30 @@ def test_a_teaser_with_a_main_heading_does_not_displace_the_article():
     assert FIRST in main_text(f"<article><p>{FIRST}</article>{teaser}")
 
 
+@pytest.mark.parametrize("tag", ["p", "div"])
+@pytest.mark.parametrize("sentence", ["Река течёт мимо старого города. ", "河水流过古老的城市。"])
+def test_an_unmarked_article_in_a_language_without_stop_words(tag, sentence):
+    text = (sentence * 25).strip()
+    page = f"{LINKS}<div><h1>Title</h1>{f'<{tag}>{text}</{tag}>' * 2}</div>{LINKS}<p>Imprint"
+    assert main_text(page) == f"Title\n{text}\n{text}"
+
+
+def test_a_brief_unmarked_article_needs_its_title():
+    page = f"{LINKS}<div><h1>Closed</h1><p>Back soon.<p>Thanks.</div>{LINKS}<p>Imprint"
+    assert main_text(page) == "Closed\nBack soon.\nThanks."
+    assert main_text(page.replace("<h1>Closed</h1>", "")) == ""
+
+
+def test_keyword_lists_do_not_count_beside_real_prose():
+    assert main_text(f"<div>{FIRST}</div>{LINKS}<div>{'cheap hotels ' * 30}</div>") == FIRST
+
+
+def test_lists_and_quotations_at_the_ends_of_an_unmarked_article_stay():
+    body = f"<blockquote><p>Motto</blockquote><p>{FIRST}<ul><li>one<li>two</ul><pre>x = 1</pre>"
+    page = f"{LINKS}<div>{body}</div><div><ul><li>Open daily</ul></div>{LINKS}"
+    assert main_text(page) == f"Motto\n{FIRST}\none\ntwo\nx = 1"
+
+
 def test_short_blocks_follow_their_neighbours():
     page = f"{LINKS}<div>one</div>{LINKS}<div>{FIRST}</div><div>two</div><div>{SECOND}</div>"
     assert main_text(f"{page}<div>three</div>{LINKS}") == f"{FIRST}\ntwo\n{SECOND}"
