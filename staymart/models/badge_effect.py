@@ -82,6 +82,18 @@ def _changes(hosts: DataFrame) -> DataFrame:
     )
 
 
+def _clustered_error(matched: Column) -> Column:
+    """An aggregate over hosts: the standard error of the mean effect.
+
+    A host's `influence` holds the effect itself, `exposure` times, and that part is not noise.
+    Expanding the square takes it out in the same pass that estimates the effect.
+    """
+    influence, exposure = F.col("influence"), F.col("exposure")
+    effect = F.try_divide(F.sum("effect"), matched)
+    explained = effect * (2 * F.sum(influence * exposure) - effect * F.sum(exposure**2))
+    return F.try_divide(F.sqrt(F.greatest(F.sum(influence**2) - explained, F.lit(0.0))), matched)
+
+
 def badge_effect(current: CurrentRows, spike_factor: float = SPIKE_FACTOR) -> DataFrame:
     """The mean effect on nights and revenue per active listing, by month since the badge.
 
@@ -103,7 +115,7 @@ def badge_effect(current: CurrentRows, spike_factor: float = SPIKE_FACTOR) -> Da
     is_matched, size = gains & (F.col("others") > 0), F.col("gainers") + F.col("others")
     weight = F.when(gains, is_matched.cast("int")).otherwise(-F.try_divide("gainers", "others"))
     # Widened, because the mean of a stratum is estimated from the same rows.
-    residual = (change - F.col("mean")) * F.sqrt(F.try_divide(size, size - 1))
+    widened = weight * F.sqrt(F.try_divide(size, size - 1))
     per_host = (
         attach(changes, strata, stratum)
         .where(F.col("gainers") > 0)
@@ -114,7 +126,8 @@ def badge_effect(current: CurrentRows, spike_factor: float = SPIKE_FACTOR) -> Da
             F.count_if(~gains).alias("comparison_host_months"),
             F.sum(F.when(is_matched, F.col("baseline"))).alias("baseline"),
             F.sum(weight * change).alias("effect"),
-            F.sum(weight * residual).alias("influence"),
+            F.sum(widened * (change - F.col("mean"))).alias("influence"),
+            F.sum(widened * (gains.cast("int") - F.col("gainers") / size)).alias("exposure"),
         )
     )
     counts = "gaining_hosts", "unmatched_hosts", "comparison_host_months"
@@ -125,7 +138,7 @@ def badge_effect(current: CurrentRows, spike_factor: float = SPIKE_FACTOR) -> Da
         .agg(
             *(F.sum(name).alias(name) for name in counts),
             *(F.try_divide(F.sum(name), matched).alias(name) for name in ("baseline", "effect")),
-            F.try_divide(F.sqrt(F.sum(F.col("influence") ** 2)), matched).alias("standard_error"),
+            _clustered_error(matched).alias("standard_error"),
         )
         .withColumns(
             {

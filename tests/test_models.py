@@ -230,3 +230,28 @@ def test_a_planted_badge_effect_is_recovered_despite_selection_and_trend(spark,
         assert row.effect == pytest.approx(truth, abs=0.25 * unit)
         assert abs(row.effect - truth) < 3 * row.standard_error
         assert 0 < row.standard_error < 0.15 * unit and row.gaining_hosts > 350
+
+
+def _drifting_hosts(seed: int, effect: int) -> list[tuple]:
+    """Each host has a trend of their own, so that their months are not independent."""
+    chance, rows = random.Random(seed), []
+    for host in range(400):
+        drift, gained = chance.uniform(-1, 1), chance.choice([3, 4, 99, 99])
+        for month in range(7):
+            nights = round(12 + drift * month + chance.uniform(-2, 2)) + effect * (month >= gained)
+            badge = "t" if month >= gained else "f"
+            values = {"host_id": str(host), "host_superhost": badge, "availability_30": 30 - nights}
+            rows.append(reading(str(host), label(month), **values))
+    return rows
+
+
+def test_badge_intervals_cover_the_effect_across_markets_without_being_too_wide(spark):
+    covered, errors = [], []
+    for seed in range(12):
+        estimates = badge_effect(CurrentRows(frame(spark, _drifting_hosts(seed, effect=3))))
+        for row in estimates.where(F.col("outcome") == "booked_nights").collect():
+            truth = 3 * (row.months_since_badge >= 0)
+            covered.append(row.lower_95 <= truth <= row.upper_95)
+            errors.append((row.effect - truth) / row.standard_error)
+    assert len(covered) == 48 and np.mean(covered) >= 0.85
+    assert 0.7 < np.sqrt(np.mean(np.square(errors))) < 1.3
