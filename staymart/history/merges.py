@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staymart.functions.months import is_valid_month, month_index, month_start
-from staymart.operators.ranking import greatest_row
+from staymart.operators.ranking import gather_rivals, greatest_row
+from staymart.session import side_by_side_writes
 from staymart.sources.commits import COMMIT, MergedTable, PartitionedTable
 from staymart.sources.files import Location
 from staymart.sources.scratch import temporary_folder
@@ -23,6 +24,8 @@ from staymart.warehouse.current import (
 
 # Folders of a table with one row per listing. A large bucket is split into many files and tasks.
 LISTING_BUCKETS = 16
+# The folders to which one task writes at once. Each open file has a buffer of its own.
+OPEN_FOLDERS = 24
 
 LATEST_STATE = (
     "scrape_id",
@@ -45,6 +48,9 @@ class WinnerTable:
     Taking the greatest is idempotent and indifferent to order, so rows may be merged twice or in
     any sequence. Column `outcome` tells how a row got there: `kept` since the first load,
     `inserted` under a new key, or `updated` by beating a stored row.
+
+    Rivals meet in ranges of partition and key. These also make whole files, so a load or a
+    compaction shuffles its rows once.
     """
 
     def __init__(
@@ -56,15 +62,24 @@ class WinnerTable:
         order: Sequence[str],
     ):
         self.keys, self.order = keys, order
-        self.table = MergedTable(warehouse, DATAWAREHOUSE, name, schema, self._resolve)
+        self.table = MergedTable(
+            warehouse, DATAWAREHOUSE, name, schema, self._resolve, rebalance=False
+        )
+        self._file_order = self.table.column, *keys
 
     def load(self, readings: DataFrame) -> None:
         """Start over with the winners among `readings`."""
-        self.table.replace(self._winners(readings, "kept"))
+        offers = self._offers(readings, "kept")
+        rivals = gather_rivals(offers, self.keys, self.order, self._file_order, ranges=True)
+        self.table.replace(greatest_row(rivals, self._file_order, self.order))
 
     def merge(self, readings: DataFrame) -> set[int]:
-        """Offer `readings` without reading or rewriting a stored row; returns their partitions."""
-        return self.table.append(self._winners(readings, "inserted"))
+        """Offer `readings` without reading or rewriting a stored row; returns their partitions.
+
+        They are not shuffled: whoever reads or compacts a partition compares all its rivals anyway.
+        """
+        with side_by_side_writes(readings.sparkSession, OPEN_FOLDERS):
+            return self.table.append(self._offers(readings, "inserted"), settled=False)
 
     def merge_in_batches(self, readings: DataFrame, batch: Column) -> None:
         """Merge once for each value of `batch`, a whole number, in order and starting with null.
@@ -73,19 +88,22 @@ class WinnerTable:
         """
         spark = readings.sparkSession
         folder = Location(spark, temporary_folder(spark, "batches")) / "rows"
-        overwrite(readings.withColumn("batch", F.coalesce(batch, F.lit(-1))), str(folder), "batch")
+        batched = readings.withColumn("batch", F.coalesce(batch, F.lit(-1)))
+        with side_by_side_writes(spark, OPEN_FOLDERS):
+            overwrite(batched, str(folder), "batch", rebalance=False)
         for name in sorted(folder.children(), key=lambda name: int(name.partition("=")[2])):
             self.merge(spark.read.schema(readings.schema).parquet(str(folder / name)))
 
-    def _winners(self, readings: DataFrame, outcome: str) -> DataFrame:
-        rows = keyed_readings(readings).withColumns(
+    def _offers(self, readings: DataFrame, outcome: str) -> DataFrame:
+        return keyed_readings(readings).withColumns(
             {"month": month_index(), "bucket": listing_bucket(), "outcome": F.lit(outcome)}
         )
-        return greatest_row(rows, self.keys, self.order)
 
     def _resolve(self, offers: DataFrame) -> DataFrame:
-        """A key has one offer per commit at most. Of equal offers, the earliest wins."""
-        rivals = Window.partitionBy(*self.keys)
+        """Of equal offers, the one in the earliest commit wins."""
+        per_commit = *self.keys, COMMIT
+        offers = gather_rivals(offers, per_commit, self.order, self._file_order, ranges=True)
+        rivals = Window.partitionBy(*self._file_order)
         place = F.row_number().over(rivals.orderBy(*map(F.desc_nulls_last, self.order), COMMIT))
         has_beaten = F.col(COMMIT) > F.min(COMMIT).over(rivals)
         outcome = F.when(has_beaten, "updated").otherwise(F.col("outcome"))

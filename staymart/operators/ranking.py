@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staymart.operators.partitions import distribute, key_load
 from staymart.sources.scratch import materialise
 
 # `monotonically_increasing_id` keeps the position within the partition in its low 33 bits.
@@ -31,6 +32,25 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return top_per_group(rows, keys, descending, 1, "_place").drop("_place")
 
 
+def gather_rivals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    by: Sequence[str],
+    ranges: bool = False,
+) -> DataFrame:
+    """`distribute` rows by some of their `keys`, so that `greatest_row` needs no further shuffle.
+
+    On its own, `greatest_row` sorts every input partition whole, which only pays where that
+    discards many rows. Here it is done for the crowded values of the first key alone.
+    """
+    row_count, is_crowded = key_load(rows, keys[0])
+    if is_crowded is not None:
+        thinned = greatest_row(rows.where(is_crowded), keys, order)
+        rows = rows.where(~is_crowded).unionByName(thinned)
+    return distribute(rows, by, row_count, ranges)
+
+
 def number_within(
     rows: DataFrame, keys: Sequence[str], band: str, order: Sequence[str], name: str
 ) -> DataFrame:

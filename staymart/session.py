@@ -3,6 +3,9 @@
 Every job gives the same rows on any session; these settings only make it faster.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -27,3 +30,15 @@ def build_session(app_name: str = "staymart", overrides: dict | None = None) ->
     """Start or reuse a session. Master, memory and partition counts are left to the launcher."""
     settings = SETTINGS | (overrides or {})
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def side_by_side_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Within the block, a task writes to this many folders at once before it sorts rows apart."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, max(int(before), folders))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -16,17 +16,30 @@ from staymart.sources.files import Location
 from staymart.sources.store import Warehouse, no_rows, overwrite
 
 COMMIT = "commit"
+# The empty table before the first write. Naming it makes a partition count as several commits.
+_ORIGIN = 0
 
 
 class PartitionedTable:
-    """A table whose last column, a month or a bucket number, names the partition of a row."""
+    """A table whose last column, a month or a bucket number, names the partition of a row.
 
-    def __init__(self, warehouse: Warehouse, layer: str, name: str, schema: StructType):
+    A writer whose rows already lie together by partition saves a shuffle with `rebalance=False`.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        layer: str,
+        name: str,
+        schema: StructType,
+        rebalance: bool = True,
+    ):
         self.spark = warehouse.spark
         self.path = f"{warehouse.root}/{layer}/{name}"
         self.schema = schema
         self.column = schema.names[-1]
         self._folder = Location(self.spark, self.path)
+        self._rebalance = rebalance
 
     def is_started(self) -> bool:
         """Whether any write has ever finished."""
@@ -49,19 +62,24 @@ class PartitionedTable:
         """Make `rows` the content of the whole table."""
         self.replace_partitions(rows, self._latest()[1])
 
-    def append(self, rows: DataFrame) -> set[int]:
-        """Add `rows` without reading any stored row; returns the partitions that they fall into."""
-        return self.replace_partitions(rows, ())
+    def append(self, rows: DataFrame, settled: bool = True) -> set[int]:
+        """Add `rows` without reading any stored row; returns the partitions that they fall into.
+
+        Rows that are not `settled` may supersede each other, so even a new partition is fragmented.
+        """
+        return self.replace_partitions(rows, (), settled)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> set[int]:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[int], settled: bool = True
+    ) -> set[int]:
         """Empty `partitions` and add `rows`, in one step; returns the partitions of the rows."""
         last, commits = self._latest()
         folder = self._folder / f"{COMMIT}={last + 1}"
-        overwrite(rows.select(*self.schema.names), str(folder), self.column)
+        overwrite(rows.select(*self.schema.names), str(folder), self.column, self._rebalance)
         written = {int(name.partition("=")[2]) for name in folder.children()}
         commits = {partition: commits[partition] for partition in commits.keys() - set(partitions)}
         for partition in written:
-            commits.setdefault(partition, []).append(last + 1)
+            commits.setdefault(partition, [] if settled else [_ORIGIN]).append(last + 1)
         (folder / "_draft").write_note(json.dumps(sorted(commits.items())))
         (folder / "_draft").move_to(folder / "_manifest")
         return written
@@ -84,7 +102,8 @@ class PartitionedTable:
         return last, dict(json.loads(manifest or "[]"))
 
     def _parts(self, commits: dict[int, list[int]]) -> list[str]:
-        return [f"{COMMIT}={n}/{self.column}={p}" for p in commits for n in commits[p]]
+        written = ((n, p) for p in commits for n in commits[p] if n != _ORIGIN)
+        return [f"{COMMIT}={n}/{self.column}={p}" for n, p in written]
 
     def _scan(self, commits: dict[int, list[int]]) -> DataFrame:
         schema = StructType(list(self.schema)).add(COMMIT, "integer")
@@ -98,7 +117,7 @@ class PartitionedTable:
 class MergedTable(PartitionedTable):
     """A table in which appended rows may supersede stored ones, which is settled when it is read.
 
-    `resolve` takes rows with their `commit` and keeps those that count. A single commit must need
+    `resolve` takes rows with their `commit` and keeps those that count. A settled commit must need
     no resolving, and rivals must share a partition. Appending thus costs what the new rows cost,
     while reading gets slower with every commit until `compact` is run.
     """
@@ -110,8 +129,9 @@ class MergedTable(PartitionedTable):
         name: str,
         schema: StructType,
         resolve: Callable[[DataFrame], DataFrame],
+        rebalance: bool = True,
     ):
-        super().__init__(warehouse, layer, name, schema)
+        super().__init__(warehouse, layer, name, schema, rebalance)
         self._resolve = resolve
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
