@@ -55,3 +55,12 @@ def test_rivals_in_the_only_merge_of_a_month_are_settled(spark, warehouse):
     (file,) = data_files(monthly.table.path)
     stored = spark.read.parquet(str(file))
     assert_same_rows(stored.select("scrape_id", "outcome"), [(999, "inserted")])
+
+
+@pytest.mark.parametrize("table", [latest_states, monthly_readings])
+def test_a_load_shuffles_once_into_few_files(spark, warehouse, market, checked_plans, table):
+    winners = table(warehouse)
+    winners.load(Market(spark, market).snapshots)
+    files = data_files(winners.table.path)
+    assert shuffles(checked_plans) == [1]
+    assert TASKS <= len(files) < TASKS + len({file.parent for file in files})
