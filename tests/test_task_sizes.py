@@ -64,3 +64,12 @@ def test_a_load_shuffles_once_into_few_files(spark, warehouse, market, checked_p
     files = data_files(winners.table.path)
     assert shuffles(checked_plans) == [1]
     assert TASKS <= len(files) < TASKS + len({file.parent for file in files})
+
+
+def test_late_readings_are_settled_in_tasks_that_follow_the_rows(spark, warehouse):
+    monthly = monthly_readings(warehouse)
+    monthly.load(frame(spark, FLOOD[:1]))
+    monthly.merge(frame(spark, FLOOD[1:]))
+    merged = monthly.table.read().select("scrape_id", "outcome")
+    assert re.search(rf"rangepartitioning\(.*, {len(FLOOD) // TASK_ROWS}\)", physical_plan(merged))
+    assert_same_rows(merged, [(999, "updated")])
