@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from staymart import schemas
 from staymart.functions.months import is_valid_month, month_index
-from staymart.operators.ranking import greatest_row
+from staymart.operators.ranking import gather_rivals, greatest_row
 from staymart.sources.commits import PartitionedTable
 from staymart.sources.market import Market
 from staymart.sources.store import DATAWAREHOUSE, IncompleteTable, Warehouse
@@ -50,12 +50,17 @@ class CurrentRows:
     settled: bool = False
 
     def select(self, *columns: str) -> DataFrame:
-        """`listing_id`, `month_year`, its index `month`, and `columns`, places in lower case."""
+        """`listing_id`, `month_year`, its index `month`, and `columns`, places in lower case.
+
+        They are picked with each listing's months in one task, so a window or an aggregate per
+        listing needs no second shuffle.
+        """
         rows = keyed_readings(self.readings)
         order = [name for name in deciding_columns(columns) if name in rows.columns]
-        winners = rows if self.settled else greatest_row(rows, KEY, order)
+        if not self.settled:
+            rows = greatest_row(gather_rivals(rows, KEY, order, ["listing_id"]), KEY, order)
         values = (F.lower(name).alias(name) if name in PLACE_COLUMNS else name for name in columns)
-        return winners.select(*KEY, month_index().alias("month"), *values)
+        return rows.select(*KEY, month_index().alias("month"), *values)
 
     def latest_month(self) -> Column:
         """The index of the last month, as a subquery that reads two columns."""

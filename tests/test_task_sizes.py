@@ -23,6 +23,10 @@ READINGS = [
 TASKS = len(READINGS) // TASK_ROWS
 FLOOD = [reading("flood", label(0), scrape_id=number) for number in range(1000)]
 
+JOBS_ON_CURRENT_ROWS = [
+    "listing_change_feed",
+]
+
 
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
@@ -73,3 +77,24 @@ def test_late_readings_are_settled_in_tasks_that_follow_the_rows(spark, warehous
     merged = monthly.table.read().select("scrape_id", "outcome")
     assert re.search(rf"rangepartitioning\(.*, {len(FLOOD) // TASK_ROWS}\)", physical_plan(merged))
     assert_same_rows(merged, [(999, "updated")])
+
+
+@pytest.mark.parametrize("job", JOBS_ON_CURRENT_ROWS)
+def test_readings_are_sorted_only_in_tasks_that_follow_the_rows(spark, market, monkeypatch, job):
+    def stop_with_plan(writer, *_):
+        raise InterruptedError(physical_plan(writer._df))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_with_plan)
+    with pytest.raises(InterruptedError) as first_write:
+        all_jobs()[job](spark, market).write.parquet("unused")
+    by_listing = rf"Exchange hashpartitioning\(listing_id#\d+, {TASKS}\)"
+    after, before = re.split(by_listing, str(first_write.value))
+    assert "Sort" not in before.partition("FileScan")[0]
+    assert "hashpartitioning(listing_id" not in after
+
+
+def test_a_flood_of_readings_of_one_listing_is_thinned_before_it_is_gathered(spark):
+    rows = CurrentRows(frame(spark, READINGS + FLOOD)).select("scrape_id").drop("month")
+    _, before = re.split(r"Exchange hashpartitioning\(listing_id#\d+, 26\)", physical_plan(rows))
+    assert "row_number(), 1, Partial" in before
+    assert_same_rows(rows, [(row[0], row[-1], row[1]) for row in READINGS + FLOOD[-1:]])
