@@ -26,6 +26,7 @@ FLOOD = [reading("flood", label(0), scrape_id=number) for number in range(1000)]
 JOBS_ON_CURRENT_ROWS = [
     "listing_change_feed",
     "listing_cohort_retention",
+    "listing_history",
 ]
 
 
