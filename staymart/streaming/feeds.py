@@ -86,17 +86,20 @@ def _sightings(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFra
 
 
 class DistinctReadings(Stream):
-    """Passes each reading on once, however often and however late it is delivered again."""
+    """Passes each reading on once, however often and however late it is delivered again.
+
+    Nearly all readings differ, so combining them first would hold a whole batch in memory. Instead
+    they are looked up one by one in the state store, which is on disk.
+    """
 
     name = "distinct_snapshots"
-    output_mode = "update"
 
     def __init__(self, readings: DataFrame, warehouse: Warehouse):
-        super().__init__(_sightings(readings, readings.columns), warehouse)
+        super().__init__(readings.dropDuplicates(), warehouse)
         self.log = BatchLog(warehouse, STAGING, self.name, readings.schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append(batch.where("is_new"), batch_id)
+        self.log.append(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.log.read()

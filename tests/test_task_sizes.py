@@ -100,3 +100,13 @@ def test_a_flood_of_readings_of_one_listing_is_thinned_before_it_is_gathered(spa
     _, before = re.split(r"Exchange hashpartitioning\(listing_id#\d+, 26\)", physical_plan(rows))
     assert "row_number(), 1, Partial" in before
     assert_same_rows(rows, [(row[0], row[-1], row[1]) for row in READINGS + FLOOD[-1:]])
+
+
+def test_deduplication_holds_no_batch_in_memory(spark, warehouse, market, capsys):
+    stream = DistinctReadings(Market(spark, market).snapshot_stream(), warehouse)
+    query = stream.start(availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and not re.search("Aggregate|Sort", plan)
+    assert_same_rows(stream.read(), READINGS)
