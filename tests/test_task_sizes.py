@@ -27,6 +27,7 @@ JOBS_ON_CURRENT_ROWS = [
     "listing_change_feed",
     "listing_cohort_retention",
     "listing_history",
+    "repeat_listing_price_index",
 ]
 
 
