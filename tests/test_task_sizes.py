@@ -28,6 +28,7 @@ JOBS_ON_CURRENT_ROWS = [
     "listing_cohort_retention",
     "listing_history",
     "repeat_listing_price_index",
+    "listing_lineage",
 ]
 
 
