@@ -29,6 +29,7 @@ JOBS_ON_CURRENT_ROWS = [
     "listing_history",
     "repeat_listing_price_index",
     "listing_lineage",
+    "relisted_listing_matches",
 ]
 
 
