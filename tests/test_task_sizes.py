@@ -30,6 +30,7 @@ JOBS_ON_CURRENT_ROWS = [
     "repeat_listing_price_index",
     "listing_lineage",
     "relisted_listing_matches",
+    "delisting_risk",
 ]
 
 
