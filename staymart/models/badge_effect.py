@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staymart.functions.measures import has_badge
 from staymart.models.earnings import SPIKE_FACTOR, plausible_earnings
 from staymart.operators.joins import attach
+from staymart.operators.partitions import distribute
 from staymart.sources.scratch import materialise
 from staymart.warehouse.current import CurrentRows, month_before, timeline
 
@@ -106,7 +107,8 @@ def badge_effect(current: CurrentRows, spike_factor: float = SPIKE_FACTOR) -> Da
     event = "outcome", "months_since_badge"
     stratum = [*event, "month", "likeness"]
     hosts = materialise(_host_months(current, spike_factor))
-    changes = _changes(hosts).select(*stratum, "host_id", "gains", "baseline", "change")
+    by_host = distribute(hosts, ["host_id"], hosts.count())
+    changes = _changes(by_host).select(*stratum, "host_id", "gains", "baseline", "change")
     strata = changes.groupBy(*stratum).agg(
         F.count_if(gains).alias("gainers"),
         F.count_if(~gains).alias("others"),
@@ -117,7 +119,7 @@ def badge_effect(current: CurrentRows, spike_factor: float = SPIKE_FACTOR) -> Da
     # Widened, because the mean of a stratum is estimated from the same rows.
     widened = weight * F.sqrt(F.try_divide(size, size - 1))
     per_host = (
-        attach(changes, strata, stratum)
+        attach(changes, materialise(strata), stratum)
         .where(F.col("gainers") > 0)
         .groupBy(*event, "host_id")
         .agg(

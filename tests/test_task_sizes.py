@@ -31,6 +31,7 @@ JOBS_ON_CURRENT_ROWS = [
     "listing_lineage",
     "relisted_listing_matches",
     "delisting_risk",
+    "superhost_badge_effect",
 ]
 
 
@@ -114,3 +115,8 @@ def test_deduplication_holds_no_batch_in_memory(spark, warehouse, market, capsys
     plan = capsys.readouterr().out
     assert "FileScan" in plan and not re.search("Aggregate|Sort", plan)
     assert_same_rows(stream.read(), READINGS)
+
+
+def test_the_changes_of_hosts_stay_in_tasks_that_follow_the_rows(spark, market):
+    plan = physical_plan(all_jobs()["superhost_badge_effect"](spark, market))
+    assert re.findall(r"hashpartitioning\(.*host_id.*, (\d+)\)", plan) == [str(TASKS)]
