@@ -32,6 +32,7 @@ JOBS_ON_CURRENT_ROWS = [
     "relisted_listing_matches",
     "delisting_risk",
     "superhost_badge_effect",
+    "review_velocity",
 ]
 
 
