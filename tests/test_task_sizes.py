@@ -33,6 +33,7 @@ JOBS_ON_CURRENT_ROWS = [
     "delisting_risk",
     "superhost_badge_effect",
     "review_velocity",
+    "price_model",
 ]
 
 
