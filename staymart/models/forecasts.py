@@ -15,6 +15,7 @@ from staymart.functions.measures import HORIZON_NIGHTS, plausible_nights
 from staymart.functions.months import month_label
 from staymart.models.earnings import SPIKE_FACTOR, plausible_earnings
 from staymart.models.series import YEAR, backtested_forecast, extend_series
+from staymart.operators.partitions import distribute
 from staymart.sources.scratch import materialise
 from staymart.warehouse.current import CurrentRows, present_next_month, timeline
 
@@ -78,7 +79,7 @@ def booked_nights(current: CurrentRows) -> DataFrame:
     target = max(means, default=0)
     market = {month: mean for month, mean in means.items() if month < target and mean is not None}
     (expected,), _ = extend_series(market or {target - 1: 0.0}, range(target, target + 1))
-    leads = materialise(_leads(rows, market))
+    leads = materialise(_leads(distribute(rows, ["listing_id"], rows.count()), market))
     forecast = float(expected) + _expected_lead(leads)
     return leads.where(F.col("month") == target - 1).select(
         "listing_id",

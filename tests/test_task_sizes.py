@@ -34,6 +34,7 @@ JOBS_ON_CURRENT_ROWS = [
     "superhost_badge_effect",
     "review_velocity",
     "price_model",
+    "booked_nights_forecast",
 ]
 
 
@@ -122,3 +123,8 @@ def test_deduplication_holds_no_batch_in_memory(spark, warehouse, market, capsys
 def test_the_changes_of_hosts_stay_in_tasks_that_follow_the_rows(spark, market):
     plan = physical_plan(all_jobs()["superhost_badge_effect"](spark, market))
     assert re.findall(r"hashpartitioning\(.*host_id.*, (\d+)\)", plan) == [str(TASKS)]
+
+
+def test_leads_are_found_in_tasks_that_follow_the_rows(spark, market, checked_plans):
+    all_jobs()["booked_nights_forecast"](spark, market)
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", "".join(checked_plans)) == [str(TASKS)] * 2
