@@ -35,6 +35,7 @@ JOBS_ON_CURRENT_ROWS = [
     "review_velocity",
     "price_model",
     "booked_nights_forecast",
+    "monthly_listing_fact",
 ]
 
 
