@@ -36,6 +36,7 @@ JOBS_ON_CURRENT_ROWS = [
     "price_model",
     "booked_nights_forecast",
     "monthly_listing_fact",
+    "neighbourhood_revenue_forecast",
 ]
 
 
