@@ -37,6 +37,7 @@ JOBS_ON_CURRENT_ROWS = [
     "booked_nights_forecast",
     "monthly_listing_fact",
     "neighbourhood_revenue_forecast",
+    "replace_table",
 ]
 
 
