@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staymart.functions.measures import is_on_offer, plausible_nights
 from staymart.sources.scratch import materialise
-from staymart.warehouse.current import REVENUE_INPUTS, CurrentRows
+from staymart.warehouse.current import KEY, REVENUE_INPUTS, CurrentRows
 
 # A smaller spread is rounding noise around a constant.
 NO_SPREAD = 1e-12
@@ -22,7 +22,7 @@ def _profiles(current: CurrentRows) -> DataFrame:
         "z_nights": plausible_nights(),
         "z_reviews": F.when(reviews >= 0, F.log1p(reviews)),
     }
-    rows = current.select("accommodates", *REVENUE_INPUTS, "number_of_reviews")
+    rows = current.select("accommodates", *REVENUE_INPUTS, "number_of_reviews", by=KEY)
     usable = rows.where(is_on_offer()).withColumns(features).dropna(subset=list(features))
     return usable.groupBy("listing_id").agg(*(F.avg(name).alias(name) for name in features))
 

@@ -5,7 +5,7 @@ the greatest in column order, so the later collection run wins and ties break th
 row order. Readings without a listing id or with an invalid month have no current row.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -49,16 +49,16 @@ class CurrentRows:
     readings: DataFrame
     settled: bool = False
 
-    def select(self, *columns: str) -> DataFrame:
+    def select(self, *columns: str, by: Sequence[str] = ("listing_id",)) -> DataFrame:
         """`listing_id`, `month_year`, its index `month`, and `columns`, places in lower case.
 
-        They are picked with each listing's months in one task, so a window or an aggregate per
-        listing needs no second shuffle.
+        They are picked in tasks split `by` some of `KEY`. By default each listing's months share a
+        task, so a window or an aggregate per listing needs no second shuffle.
         """
         rows = keyed_readings(self.readings)
         order = [name for name in deciding_columns(columns) if name in rows.columns]
         if not self.settled:
-            rows = greatest_row(gather_rivals(rows, KEY, order, ["listing_id"]), KEY, order)
+            rows = greatest_row(gather_rivals(rows, KEY, order, by), KEY, order)
         values = (F.lower(name).alias(name) if name in PLACE_COLUMNS else name for name in columns)
         return rows.select(*KEY, month_index().alias("month"), *values)
 

@@ -131,3 +131,10 @@ def test_the_changes_of_hosts_stay_in_tasks_that_follow_the_rows(spark, market):
 def test_leads_are_found_in_tasks_that_follow_the_rows(spark, market, checked_plans):
     all_jobs()["booked_nights_forecast"](spark, market)
     assert re.findall(r"hashpartitioning\(.*, (\d+)\)", "".join(checked_plans)) == [str(TASKS)] * 2
+
+
+def test_profiles_are_built_from_tasks_that_follow_the_rows(spark, market, checked_plans):
+    all_jobs()["listing_segments"](spark, market)
+    by_key = rf"Exchange hashpartitioning\(listing_id#\d+, month_year#\d+, {TASKS}\)"
+    _, before = re.split(by_key, checked_plans[0])
+    assert "Sort" not in before
