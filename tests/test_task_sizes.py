@@ -38,6 +38,7 @@ JOBS_ON_CURRENT_ROWS = [
     "monthly_listing_fact",
     "neighbourhood_revenue_forecast",
     "replace_table",
+    "revenue_change_bridge",
 ]
 
 
