@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from staymart.functions.months import is_valid_month, month_index, month_start
 from staymart.operators.ranking import gather_rivals, greatest_row
+from staymart.operators.repeats import resolve_repeats
 from staymart.session import side_by_side_writes
 from staymart.sources.commits import COMMIT, MergedTable, PartitionedTable
 from staymart.sources.files import Location
@@ -49,8 +50,8 @@ class WinnerTable:
     any sequence. Column `outcome` tells how a row got there: `kept` since the first load,
     `inserted` under a new key, or `updated` by beating a stored row.
 
-    Rivals meet in ranges of partition and key. These also make whole files, so a load or a
-    compaction shuffles its rows once.
+    Rivals meet in ranges of partition and key. Loading and reading leave most rows without a rival
+    unshuffled. A compaction shuffles all its rows once, because the ranges also make whole files.
     """
 
     def __init__(
@@ -63,15 +64,15 @@ class WinnerTable:
     ):
         self.keys, self.order = keys, order
         self.table = MergedTable(
-            warehouse, DATAWAREHOUSE, name, schema, self._resolve, rebalance=False
+            warehouse, DATAWAREHOUSE, name, schema, self._resolve, rebalance=False, keys=keys
         )
         self._file_order = self.table.column, *keys
 
     def load(self, readings: DataFrame) -> None:
         """Start over with the winners among `readings`."""
-        offers = self._offers(readings, "kept")
-        rivals = gather_rivals(offers, self.keys, self.order, self._file_order, ranges=True)
-        self.table.replace(greatest_row(rivals, self._file_order, self.order))
+        winners = resolve_repeats(self._offers(readings, "kept"), self.keys, self._greatest)
+        with side_by_side_writes(readings.sparkSession, OPEN_FOLDERS):
+            self.table.replace(winners)
 
     def merge(self, readings: DataFrame) -> set[int]:
         """Offer `readings` without reading or rewriting a stored row; returns their partitions.
@@ -99,6 +100,10 @@ class WinnerTable:
             {"month": month_index(), "bucket": listing_bucket(), "outcome": F.lit(outcome)}
         )
 
+    def _greatest(self, offers: DataFrame) -> DataFrame:
+        rivals = gather_rivals(offers, self.keys, self.order, self._file_order, ranges=True)
+        return greatest_row(rivals, self._file_order, self.order)
+
     def _resolve(self, offers: DataFrame) -> DataFrame:
         """Of equal offers, the one in the earliest commit wins."""
         per_commit = *self.keys, COMMIT

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from staymart.operators import partitions
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,11 +36,19 @@ def build_session(app_name: str = "staymart", overrides: dict | None = None) ->
 
 @contextmanager
 def side_by_side_writes(spark: SparkSession, folders: int) -> Iterator[None]:
-    """Within the block, a task writes to this many folders at once before it sorts rows apart."""
-    name = "spark.sql.maxConcurrentOutputFileWriters"
-    before = spark.conf.get(name)
-    spark.conf.set(name, max(int(before), folders))
+    """Within the block, a task writes to this many folders at once before it sorts rows apart.
+
+    Parquet holds the rows of an open file in memory, so a large task starts new files as it goes.
+    """
+    writers, file_rows = (
+        "spark.sql.maxConcurrentOutputFileWriters",
+        "spark.sql.files.maxRecordsPerFile",
+    )
+    before = {name: spark.conf.get(name) for name in (writers, file_rows)}
+    spark.conf.set(writers, max(int(before[writers]), folders))
+    spark.conf.set(file_rows, int(before[file_rows]) or partitions.TASK_ROWS)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

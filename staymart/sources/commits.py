@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from staymart.operators.ranking import greatest_row
+from staymart.operators.repeats import resolve_repeats
 from staymart.sources.files import Location
 from staymart.sources.store import Warehouse, no_rows, overwrite
 
@@ -120,6 +121,9 @@ class MergedTable(PartitionedTable):
     `resolve` takes rows with their `commit` and keeps those that count. A settled commit must need
     no resolving, and rivals must share a partition. Appending thus costs what the new rows cost,
     while reading gets slower with every commit until `compact` is run.
+
+    If rivals share `keys` and `resolve` keeps a row without any as it is, naming the keys spares
+    readers the shuffle of such rows.
     """
 
     def __init__(
@@ -130,9 +134,10 @@ class MergedTable(PartitionedTable):
         schema: StructType,
         resolve: Callable[[DataFrame], DataFrame],
         rebalance: bool = True,
+        keys: Sequence[str] = (),
     ):
         super().__init__(warehouse, layer, name, schema, rebalance)
-        self._resolve = resolve
+        self._resolve, self._keys = resolve, keys
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows that count. Only partitions with several commits are shuffled."""
@@ -140,7 +145,12 @@ class MergedTable(PartitionedTable):
         for partition, commits in self._latest()[1].items():
             if partitions is None or partition in partitions:
                 (settled if len(commits) == 1 else open_)[partition] = commits
-        return self._scan(settled).unionByName(self._resolve(self._scan(open_))).drop(COMMIT)
+        rows = self._scan(open_)
+        if open_ and self._keys:
+            rows = resolve_repeats(rows, self._keys, self._resolve)
+        else:
+            rows = self._resolve(rows)
+        return self._scan(settled).unionByName(rows).drop(COMMIT)
 
     def compact(self) -> list[str]:
         """Rewrite each partition that has several commits as one, then `purge`.
@@ -148,7 +158,7 @@ class MergedTable(PartitionedTable):
         Readers see the same rows before and after, also if it is stopped and run again.
         """
         if changed := self.fragmented():
-            self.replace_partitions(self.read(changed), changed)
+            self.replace_partitions(self._resolve(self.stored(changed)), changed)
         return self.purge()
 
 
