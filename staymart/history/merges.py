@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staymart.functions.months import is_valid_month, month_index, month_start
+from staymart.operators.partitions import shuffles_for
 from staymart.operators.ranking import gather_rivals, greatest_row
 from staymart.operators.repeats import resolve_repeats
 from staymart.session import side_by_side_writes
@@ -146,15 +147,18 @@ class MonthlyView:
         self.table = PartitionedTable(warehouse, DATAMART, name, self._derive(nothing).schema)
 
     def rebuild(self) -> None:
-        self.table.replace(self._derive(self.monthly.table.read()))
+        stored = self.monthly.table.read()
+        with shuffles_for(self.table.spark, self.monthly.table.stored().count()):
+            self.table.replace(self._derive(stored))
 
     def update(self, touched: set[int]) -> None:
         if not touched:
             return
         affected = touched | {month + 1 for month in touched}
-        needed = self.monthly.table.read(affected | {month - 1 for month in touched})
-        rows = self._derive(needed).where(F.col("month").isin(*affected))
-        self.table.replace_partitions(rows, affected)
+        needed = affected | {month - 1 for month in touched}
+        rows = self._derive(self.monthly.table.read(needed)).where(F.col("month").isin(*affected))
+        with shuffles_for(self.table.spark, self.monthly.table.stored(needed).count()):
+            self.table.replace_partitions(rows, affected)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("month")

@@ -1,10 +1,11 @@
 """Shuffles whose number of tasks follows the number of rows, so that tasks stay the same size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Sorting this many whole readings takes about 100 MB.
@@ -44,3 +45,21 @@ def distribute(
     if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         return shuffle(tasks, *keys)
     return shuffle(*keys)
+
+
+@contextmanager
+def shuffles_for(spark: SparkSession, row_count: int) -> Iterator[None]:
+    """Within the block, every shuffle has enough partitions for `row_count` rows.
+
+    Unlike `distribute`, this lets an aggregate combine its rows before they are shuffled.
+    """
+    name = "spark.sql.shuffle.partitions"
+    chosen = spark.conf.get(name, None)
+    spark.conf.set(name, max(int(spark.conf.get(name)), ceil(row_count / TASK_ROWS)))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, chosen)

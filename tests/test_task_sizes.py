@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from staymart.history.merges import latest_states, monthly_readings
+from staymart.history.merges import MonthlyView, latest_states, monthly_readings
 from staymart.registry import all_jobs
 from staymart.sources.market import Market
 from staymart.streaming.feeds import DistinctReadings
@@ -139,3 +139,19 @@ def test_profiles_are_built_from_tasks_that_follow_the_rows(spark, market, check
     by_key = rf"Exchange hashpartitioning\(listing_id#\d+, month_year#\d+, {TASKS}\)"
     _, before = re.split(by_key, checked_plans[0])
     assert "Sort" not in before
+
+
+def test_a_monthly_view_is_summed_in_tasks_that_follow_the_rows(spark, warehouse, checked_plans):
+    def listings_by_host(current):
+        return current.select("host_id").groupBy("host_id", "month_year").count()
+
+    monthly = monthly_readings(warehouse)
+    view = MonthlyView(warehouse, "listings_by_host", monthly, listings_by_host)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    monthly.load(frame(spark, READINGS))
+    view.rebuild()
+    view.update(monthly.merge(frame(spark, READINGS)))
+    tasks = re.findall(r"hashpartitioning\(host_id.*, (\d+)\)", "".join(checked_plans))
+    assert tasks == [str(TASKS), str(2 * TASKS)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    assert_same_rows(view.read(), [(row[0], row[-1], 1) for row in READINGS])
